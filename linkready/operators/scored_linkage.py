@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from linkready.operators.match_keys import FIRST_KEY, KEY_FIELDS, NICKNAME_KEY, NO_MONTH_KEY
 from linkready.operators.match_model import MatchModel
-from linkready.operators.name_statistics import field_values
+from linkready.operators.name_statistics import with_rarity_weights
 from linkready.scaling.joins import lookup_join, never_broadcast
-from linkready.scaling.scratch import materialize
 
 WEIGHTED_FIELDS = ("given", "given_nickname", "given_middle_initial", "family", "month", "year")
 SCORE_TOLERANCE = 1e-9
@@ -73,7 +72,7 @@ def link_by_rarity(records: DataFrame, registry: DataFrame) -> DataFrame:
     )
     near_best = f"filter(classes, class -> class.score >= score - {SCORE_TOLERANCE})"
     return (
-        shortlist(records, _with_rarity_weights(registry), weights)
+        shortlist(records, with_rarity_weights(registry, WEIGHTED_FIELDS), weights)
         .selectExpr("record_id", "registry_id", "n_rows", f"{score} AS score")
         .groupBy("record_id")
         .agg(
@@ -90,20 +89,6 @@ def link_by_rarity(records: DataFrame, registry: DataFrame) -> DataFrame:
     )
 
 
-def _with_rarity_weights(registry: DataFrame) -> DataFrame:
-    counts = field_values(registry, WEIGHTED_FIELDS).groupBy("field", "value").count()
-    totals = counts.groupBy("field").agg(F.expr("sum(count) AS total"))
-    weights = lookup_join(counts, totals, ["field"]).selectExpr(
-        "field", "value", "log2(total / count) AS weight"
-    )
-    weights = materialize(weights, "rarity-weights")
-    for field in WEIGHTED_FIELDS:
-        of_field = weights.where(f"field = '{field}'")
-        of_field = of_field.selectExpr(f"value AS {field}", f"weight AS weight_{field}")
-        registry = lookup_join(registry, of_field, [field])
-    return registry
-
-
 def link_by_model(
     records: DataFrame, registry: DataFrame, model: MatchModel, threshold: float = 0.5
 ) -> DataFrame:
