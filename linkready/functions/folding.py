@@ -94,35 +94,42 @@ def is_ascii(text: Column) -> Column:
     return F.octet_length(text) == F.length(text)
 
 
-def substitute(text: Column, replacements: Mapping[str, str]) -> Column:
-    """Replace characters by texts of any length, and delete unlisted non-ASCII characters.
+class Substitution:
+    """Replaces characters by texts of any length, and deletes unlisted non-ASCII characters.
 
     `translate` does nearly all the work in one pass, but it can only put one character in place
-    of another. A longer replacement is therefore first written as a private-use marker, and only
-    the few values that still hold a non-ASCII character afterwards pay for a second pass.
+    of another. So `mark` writes a longer replacement as a private-use marker, and only the few
+    values that still hold a non-ASCII character afterwards pay for the second pass, `spell_out`.
     """
-    long_texts = sorted({new for new in replacements.values() if not _fits_translate(new)})
-    marker_of = {new: chr(_FIRST_MARKER + index) for index, new in enumerate(long_texts)}
-    table = dict.fromkeys(marker_of.values(), "")
-    table.update({old: marker_of.get(new, new) for old, new in replacements.items()})
-    # `translate` deletes the characters at the end that have no counterpart.
-    replaced_first = sorted(table, key=lambda old: not table[old])
-    marked = F.translate(
-        text, "".join(replaced_first), "".join(table[old] for old in replaced_first)
-    )
-
-    spellings = F.split(F.lit(chr(_FIRST_MARKER).join(long_texts)), chr(_FIRST_MARKER))
-
-    def spell_out(piece: Column) -> Column:
-        code_point = F.ascii(piece)
-        return F.when(code_point < 128, piece).otherwise(
-            F.get(spellings, code_point - _FIRST_MARKER)
-        )
 
-    pieces = F.regexp_extract_all(marked, F.lit(_ASCII_RUN_OR_OTHER_CHARACTER), 0)
-    return F.when(is_ascii(marked), marked).otherwise(
-        F.array_join(F.transform(pieces, spell_out), "")
-    )
+    def __init__(self, replacements: Mapping[str, str]):
+        self._long_texts = sorted({new for new in replacements.values() if not _fits_translate(new)})
+        marker_of = {new: chr(_FIRST_MARKER + n) for n, new in enumerate(self._long_texts)}
+        self._table = dict.fromkeys(marker_of.values(), "")
+        self._table.update({old: marker_of.get(new, new) for old, new in replacements.items()})
+
+    def __call__(self, text: Column) -> Column:
+        return self.spell_out(self.mark(text))
+
+    def mark(self, text: Column) -> Column:
+        """The first pass."""
+        # `translate` deletes the characters at the end that have no counterpart.
+        olds = sorted(self._table, key=lambda old: not self._table[old])
+        return F.translate(text, "".join(olds), "".join(self._table[old] for old in olds))
+
+    def spell_out(self, marked: Column) -> Column:
+        """The second pass."""
+        separator = chr(_FIRST_MARKER)
+        long_texts = F.split(F.lit(separator.join(self._long_texts)), separator)
+
+        def spelling(piece: Column) -> Column:
+            point = F.ascii(piece)
+            return F.when(point < 128, piece).otherwise(F.get(long_texts, point - _FIRST_MARKER))
+
+        pieces = F.regexp_extract_all(marked, F.lit(_ASCII_RUN_OR_OTHER_CHARACTER), 0)
+        return F.when(is_ascii(marked), marked).otherwise(
+            F.array_join(F.transform(pieces, spelling), "")
+        )
 
 
 def _fits_translate(replacement: str) -> bool:
@@ -132,7 +139,7 @@ def _fits_translate(replacement: str) -> bool:
 
 def fold_to_ascii(text: Column, folds: FoldTable) -> Column:
     """Spell the text in ASCII, keeping case and punctuation. Unlisted characters are lost."""
-    return F.when(is_ascii(text), text).otherwise(substitute(text, dict(folds.entries)))
+    return F.when(is_ascii(text), text).otherwise(Substitution(dict(folds.entries))(text))
 
 
 def unlisted_characters(text: Column, folds: FoldTable) -> Column:

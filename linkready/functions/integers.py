@@ -6,21 +6,23 @@ from functools import cache
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_SPACE = r"\p{IsWhite_Space}*+"
-_INTEGER = rf"\A{_SPACE}([+-]?[0-9]++(?:_[0-9]++)*+){_SPACE}\z"
+# The characters with Unicode's White_Space property.
+_WHITE_SPACE = "\t\n\v\f\r \x85\xa0" + "".join(
+    map(chr, [0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000])
+)
+_ANY_SPACE = r"\p{IsWhite_Space}*+"
 _LARGEST_EXACT_DOUBLE = 2**53 - 1
 
 
 @cache
-def _decimal_digits() -> tuple[str, str]:
-    """The decimal digits of all scripts, and the ASCII digit that each stands for."""
-    digits = "".join(filter(str.isdecimal, map(chr, range(0x20000))))
-    return digits, "".join(str(unicodedata.decimal(digit)) for digit in digits)
+def _decimal_digits() -> str:
+    """The digits zero to nine of one script after another."""
+    return "".join(filter(str.isdecimal, map(chr, range(0x20000))))
 
 
 def is_blank(text: Column) -> Column:
     """Whether the text is null, empty or only white space."""
-    return text.isNull() | text.rlike(rf"\A{_SPACE}\z")
+    return text.isNull() | text.rlike(rf"\A{_ANY_SPACE}\z")
 
 
 def parse_integer(raw: Column) -> Column:
@@ -30,18 +32,26 @@ def parse_integer(raw: Column) -> Column:
     underscores between digits. Spark's own cast both rejects some of these and accepts control
     characters. The result is a double so that numbers of any size still compare with a bound.
     """
+    digits = _decimal_digits()
+    scripts = "".join(f"{zero}-{nine}" for zero, nine in zip(digits[::10], digits[9::10]))
+    integer = rf"\A{_ANY_SPACE}[+-]?(?!_)(?:_?[{scripts}])++{_ANY_SPACE}\z"
+    in_ascii = "".join(str(unicodedata.decimal(digit)) for digit in digits)
+
     text = raw.cast("string")
-    digits = F.regexp_extract(F.translate(text, *_decimal_digits()), _INTEGER, 1)
     return (
         F.when(text.rlike(r"\A[0-9]+\z"), text)
-        .when(digits != "", F.replace(digits, F.lit("_")))
+        .when(text.rlike(integer), F.translate(text, f"{digits}_{_WHITE_SPACE}", in_ascii))
         .cast("double")
     )
 
 
-def clean_integer(raw: Column, low: int, high: int) -> Column:
-    """Plain ASCII digits if the text is an integer from `low` to `high`, else the empty string."""
+def digits_if_within(number: Column, low: int, high: int) -> Column:
+    """A parsed integer in plain digits if it lies from `low` to `high`, else the empty string."""
     if not -_LARGEST_EXACT_DOUBLE <= low <= high <= _LARGEST_EXACT_DOUBLE:
         raise ValueError(f"unusable bounds: {low} to {high}")
-    number = parse_integer(raw)
     return F.when(number.between(low, high), number.cast("long").cast("string")).otherwise("")
+
+
+def clean_integer(raw: Column, low: int, high: int) -> Column:
+    """Plain ASCII digits if the text is an integer from `low` to `high`, else the empty string."""
+    return digits_if_within(parse_integer(raw), low, high)

@@ -1,6 +1,6 @@
 """Cleaning names and taking them apart.
 
-Except for `clean_name`, the functions expect a clean name: letters a-z and spaces, never null.
+The functions that take a name apart expect it clean: letters a-z and spaces, and never null.
 """
 
 import re
@@ -8,20 +8,28 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from linkready.functions.folding import FoldTable, substitute
+from linkready.functions.folding import FoldTable, Substitution
 
 
 def clean_name(raw: Column, folds: FoldTable, keep_spaces: bool = True) -> Column:
     """Fold a name to ASCII, lower its case and delete all but a-z and, optionally, spaces.
 
     Punctuation is deleted and not turned into spaces, so "Anne-Sophie" is one word. Null gives
-    the empty string. The three steps are applied to the table instead of the data, which leaves
-    a single pass over each name.
+    the empty string.
     """
+    return name_substitution(folds, keep_spaces)(as_text(raw))
+
+
+def name_substitution(folds: FoldTable, keep_spaces: bool = True) -> Substitution:
+    """What each character cleans to. Cleaning the table up front leaves one pass over each name."""
     unwanted = re.compile("[^a-z ]" if keep_spaces else "[^a-z]")
     spellings = {chr(point): chr(point) for point in range(128)} | dict(folds.entries)
-    letters = {character: unwanted.sub("", text.lower()) for character, text in spellings.items()}
-    return substitute(F.coalesce(raw.cast("string"), F.lit("")), letters)
+    return Substitution({old: unwanted.sub("", new.lower()) for old, new in spellings.items()})
+
+
+def as_text(raw: Column) -> Column:
+    """The value as text, with null as the empty string."""
+    return F.coalesce(raw.cast("string"), F.lit(""))
 
 
 def without_spaces(name: Column) -> Column:

@@ -7,10 +7,11 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from linkready.functions.folding import FoldTable
+from linkready.functions.folding import FoldTable, unlisted_characters
 from linkready.operators import deliveries
 from linkready.operators.conform import conform, working_names
 from linkready.operators.nicknames import NicknameLookup
+from linkready.operators.romanize import extend_to_all_scripts
 from linkready.operators.standardize import Standardizer
 from linkready.scaling.scratch import materialize
 from linkready.schema import RAW_FIELDS, YEARS, InputError, check_person_columns
@@ -23,10 +24,11 @@ logger = logging.getLogger(__name__)
 
 
 class CleaningReport(NamedTuple):
-    """The records found in the input, and the records written."""
+    """The records in the input, those written, and those with a character the table lacks."""
 
     rows_read: int
     rows_completed: int
+    rows_with_unmapped: int
 
 
 def clean_csv(
@@ -36,12 +38,13 @@ def clean_csv(
     output_path: str,
     folds: FoldTable | None = None,
     years: tuple[int, int] = YEARS,
+    romanize: bool = False,
 ) -> CleaningReport:
     """Standardize the people in CSV files and replace the output by a folder of clean CSV files.
 
     Further columns pass through exactly. All input is checked before the output is touched, so a
     faulty file raises `InputError` and leaves the earlier output as it was. Without `folds`, the
-    built-in table for the Latin script is used.
+    built-in table for the Latin script is used; `romanize` extends the table to all scripts.
     """
     for path in (input_path, lookup_path):
         if Folder(spark, output_path).encloses(path):
@@ -53,10 +56,21 @@ def clean_csv(
     logger.info("read %d rows from %s", files.n_records, input_path)
 
     names = working_names(files.columns)
-    clean = Standardizer(folds or FoldTable.latin(), lookup, years).standardize(files.select(names))
-    report = CleaningReport(files.n_records, write_clean_csv(clean, output_path, names))
-    logger.info("completed %d rows in %s", report.rows_completed, output_path)
-    return report
+    people = files.select(names)
+    folds = folds or FoldTable.latin()
+    if romanize:
+        folds = extend_to_all_scripts(folds, people)
+
+    losses = Observation()
+    lost = unlisted_characters(F.concat("name_first_middle", "name_last"), folds)
+    people = people.observe(losses, F.count_if(lost != "").alias("n_rows"))
+    clean = Standardizer(folds, lookup, years).standardize(people)
+    n_completed = write_clean_csv(clean, output_path, names)
+    logger.info("completed %d rows in %s", n_completed, output_path)
+    n_lossy = losses.get["n_rows"] if n_completed else 0
+    if n_lossy:
+        logger.warning("%d rows have a name with a character that the fold table lacks", n_lossy)
+    return CleaningReport(files.n_records, n_completed, n_lossy)
 
 
 def clean_each_file(files: DataFrame, standardizer: Standardizer, output_path: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from linkready.functions import names
 from linkready.functions.folding import FoldTable
-from linkready.functions.integers import clean_integer
+from linkready.functions.integers import digits_if_within, parse_integer
 from linkready.operators.nicknames import NicknameLookup
 from linkready.scaling.evaluation import evaluate_once
 from linkready.schema import (
@@ -41,10 +41,9 @@ class Standardizer:
     ) -> DataFrame:
         """Replace the raw fields by `given`, `family`, `month` and `year`; names keep spaces."""
         check_person_columns(people.columns, [RAW_FIELD_OF[field] for field in fields])
-        expressions = _base_fields(self.folds, tuple(self.years))
-        others = [quoted(name) for name in people.columns if keep_raw or name not in RAW_FIELDS]
-        cleaned = people.select(*others, *(expressions[field] for field in fields))
-        return evaluate_once(cleaned, fields)
+        for step in _cleaning_steps(self.folds, tuple(self.years)):
+            people = people.withColumns({field: step[field] for field in fields})
+        return evaluate_once(people if keep_raw else people.drop(*RAW_FIELDS), fields)
 
     def standardize(
         self, people: DataFrame, fields: Sequence[str] = CLEAN_FIELDS, keep_raw: bool = False
@@ -54,17 +53,16 @@ class Standardizer:
         Only the raw columns that `fields` derive from are required, and only those are cleaned.
         Raises `InputError` if one is absent or if another column is named like a clean field.
         """
-        normalized = self.normalize(people, base_fields_of(fields), keep_raw)
         others = [quoted(name) for name in people.columns if keep_raw or name not in RAW_FIELDS]
-        expressions = _derived_fields()
-        if "given_nickname" not in fields:
-            return normalized.select(*others, *(expressions[field] for field in fields))
-
-        if self.nicknames is None:
-            raise ValueError("given_nickname needs a nickname lookup")
-        needed = [field for field in expressions if field in (*fields, "given_first_word")]
-        parts = normalized.select(*others, *(expressions[field] for field in needed))
-        return self.nicknames.assign(parts).selectExpr(*others, *fields)
+        needed = {"given_first_word" if field == "given_nickname" else field for field in fields}
+        clean = self.normalize(people, base_fields_of(fields), keep_raw).withColumns(
+            {field: value for field, value in _derived_fields().items() if field in needed}
+        )
+        if "given_nickname" in fields:
+            if self.nicknames is None:
+                raise ValueError("given_nickname needs a nickname lookup")
+            clean = self.nicknames.assign(clean)
+        return clean.selectExpr(*others, *fields)
 
 
 def base_fields_of(fields: Sequence[str]) -> list[str]:
@@ -85,29 +83,32 @@ def raw_fields_of(fields: Sequence[str]) -> list[str]:
 
 # Expressions are immutable, and building these takes hundreds of calls into the JVM.
 @lru_cache(maxsize=8)
-def _base_fields(folds: FoldTable, years: tuple[int, int]) -> dict[str, Column]:
-    given, family, month, year = map(F.col, RAW_FIELDS)
-    return _named(
-        given=names.clean_name(given, folds),
-        family=names.clean_name(family, folds),
-        month=clean_integer(month, *MONTHS),
-        year=clean_integer(year, *years),
-    )
+def _cleaning_steps(folds: FoldTable, years: tuple[int, int]) -> list[dict[str, Column]]:
+    """Two projections rather than one, so that the plan holds each long table once per field."""
+    letters = names.name_substitution(folds)
+    return [
+        {
+            "given": letters.mark(names.as_text(F.col("name_first_middle"))),
+            "family": letters.mark(names.as_text(F.col("name_last"))),
+            "month": parse_integer(F.col("mob")),
+            "year": parse_integer(F.col("yob")),
+        },
+        {
+            "given": letters.spell_out(F.col("given")),
+            "family": letters.spell_out(F.col("family")),
+            "month": digits_if_within(F.col("month"), *MONTHS),
+            "year": digits_if_within(F.col("year"), *years),
+        },
+    ]
 
 
 @cache
 def _derived_fields() -> dict[str, Column]:
-    given, family, month, year = map(F.col, BASE_FIELDS)
-    return _named(
-        given=names.without_spaces(given),
-        family=names.without_spaces(family),
-        month=month,
-        year=year,
-        complete=names.complete_name(given, family),
+    given, family = F.col("given"), F.col("family")
+    return {
+        "given": names.without_spaces(given),
+        "family": names.without_spaces(family),
+        "complete": names.complete_name(given, family),
         **names.split_after_first_word(given),
         **names.split_before_final_word(given),
-    )
-
-
-def _named(**columns: Column) -> dict[str, Column]:
-    return {name: column.alias(name) for name, column in columns.items()}
+    }
