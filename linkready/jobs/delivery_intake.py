@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from linkready.operators import deliveries
 from linkready.operators.standardize import Standardizer
 from linkready.scaling.joins import restrict_to
+from linkready.scaling.partitions import use_all_cores
 from linkready.scaling.scratch import materialize_counted
 from linkready.schema import CLEAN_FIELDS, RAW_FIELDS
 from linkready.sources.parts import SECTION, Part, PartFolder
@@ -38,9 +39,9 @@ class DeliveryIntake:
         new_ids, n_new = materialize_counted(unlisted, "new-files")
         if not n_new:
             return None
-        new_files = restrict_to(files.select("file_id", "sender", "body"), new_ids, n_new)
 
-        inspected = deliveries.inspect_files(new_files)
+        files = use_all_cores(files.select("file_id", "sender", "body"))
+        inspected = deliveries.inspect_files(restrict_to(files, new_ids, n_new))
         columns = {name: name for name in ("person_ref", *RAW_FIELDS)}
         raw = deliveries.file_records(inspected, columns, keep=("file_id", "sender"))
         records = self._standardizer.standardize(raw).selectExpr("*", f"'records' AS {SECTION}")

@@ -5,12 +5,12 @@ Each file has its own columns. A faulty file gets a status and never affects ano
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkready.functions import csv_text
 from linkready.operators.standardize import Standardizer
-from linkready.scaling.evaluation import evaluate_once
+from linkready.scaling.evaluation import applied, evaluate_once
 from linkready.schema import CLEAN_FIELDS, RAW_FIELDS, quoted
 
 _RESERVED_NAME = rf"(?i)\A({'|'.join(CLEAN_FIELDS)})\z"
@@ -32,26 +32,15 @@ def inspect_files(files: DataFrame) -> DataFrame:
     `long_record` (the number of the first record longer than the header), else `ok`. Header and
     records are null unless the status is `ok`.
     """
-    header = F.col("header")
     checked = (
-        files.withColumn("body", csv_text.split_records(F.col("body")))
-        .withColumns(
-            {
-                "header": csv_text.split_fields(F.expr("body[0]")),
-                "records": F.expr("slice(body, 2, array_size(body))"),
-            }
-        )
-        .withColumns(
-            {
-                "absent": F.array_except(csv_text.text_array(RAW_FIELDS), header),
-                "reserved": F.filter(header, lambda name: name.rlike(_RESERVED_NAME)),
-                "long_record": F.array_position(
-                    F.transform(
-                        "records", lambda record: csv_text.count_fields(record) > F.size(header)
-                    ),
-                    True,
-                ),
-            }
+        files.withColumn("body", applied(csv_text.split_records, "body"))
+        .selectExpr("*", "body[0] AS header", "slice(body, 2, array_size(body)) AS records")
+        .withColumn("header", applied(csv_text.split_fields, "header"))
+        .withColumn("long_record", applied(_first_long_record, "header", "records"))
+        .selectExpr(
+            "*",
+            f"array_except(array{RAW_FIELDS}, header) AS absent",
+            f"filter(header, name -> name RLIKE r'{_RESERVED_NAME}') AS reserved",
         )
         .withColumn("fault", F.expr(_FIRST_FAULT))
         .selectExpr(
@@ -65,6 +54,11 @@ def inspect_files(files: DataFrame) -> DataFrame:
     return evaluate_once(checked, ["status", "detail", "header", "records"])
 
 
+def _first_long_record(header: Column, records: Column) -> Column:
+    is_long = F.transform(records, lambda record: csv_text.count_fields(record) > F.size(header))
+    return F.array_position(is_long, True)
+
+
 def file_report(inspected: DataFrame) -> DataFrame:
     """The `status` and `detail` of each file, and `n_records` if it is accepted."""
     return inspected.selectExpr(
@@ -89,7 +83,7 @@ def file_records(
     return (
         inspected.withColumn("positions", csv_text.positions_in(F.col("header"), names))
         .selectExpr(*keep, "positions", "posexplode(records) AS (place, text)")
-        .withColumn("fields", csv_text.split_fields(F.col("text")))
+        .withColumn("fields", applied(csv_text.split_fields, "text"))
         .selectExpr(*keep, "place + 1L AS record_no", *values)
     )
 
@@ -108,6 +102,7 @@ def clean_lines(inspected: DataFrame, standardizer: Standardizer) -> DataFrame:
     """
     clean_names, raw_names = csv_text.text_array(CLEAN_FIELDS), csv_text.text_array(RAW_FIELDS)
     header, written = F.col("header"), F.col("written")
+    joined = applied(csv_text.join_fields, "written")
     raw = (
         inspected.where("status = 'ok'")
         .withColumn(
@@ -117,7 +112,7 @@ def clean_lines(inspected: DataFrame, standardizer: Standardizer) -> DataFrame:
             {
                 "inputs": csv_text.positions_in(header, raw_names),
                 "outputs": csv_text.positions_in(F.concat(clean_names, header), written),
-                "header_line": csv_text.join_fields(written),
+                "header_line": joined,
             }
         )
         .selectExpr(
@@ -126,13 +121,13 @@ def clean_lines(inspected: DataFrame, standardizer: Standardizer) -> DataFrame:
             "outputs",
             "posexplode(array(header_line) || records) AS (record_no, text)",
         )
-        .withColumn("fields", csv_text.split_fields(F.col("text")))
+        .withColumn("fields", applied(csv_text.split_fields, "text"))
         .selectExpr(
             "* EXCEPT (inputs)",
             *(f"get(fields, inputs[{index}]) AS {name}" for index, name in enumerate(RAW_FIELDS)),
         )
     )
-    line = F.when(F.expr("record_no = 0"), F.col("text")).otherwise(csv_text.join_fields(written))
+    line = F.when(F.expr("record_no = 0"), F.col("text")).otherwise(joined)
     return (
         standardizer.standardize(raw)
         .selectExpr("*", f"array({', '.join(CLEAN_FIELDS)}) || fields AS available")

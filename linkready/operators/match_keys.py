@@ -43,13 +43,14 @@ def key_rows(clean: DataFrame, keep: Sequence[str], keep_keyless: bool = False)
 
     With `keep_keyless`, a row that has no key at all appears once, with both null.
     """
-    tokens = ", ".join(key.text for key in MATCH_KEYS)
+    numbers = [str(key.number) for key in MATCH_KEYS]
     # Whoever has any key also has the loosest.
-    wanted = f"token IS NOT NULL OR ({keep_keyless} AND place + 1 = {NO_MONTH_KEY.number})"
+    wanted = f"token IS NOT NULL OR ({keep_keyless} AND key_no = '{NO_MONTH_KEY.number}')"
     return (
-        clean.selectExpr(*keep, f"posexplode(array({tokens})) AS (place, token)")
+        clean.selectExpr(*keep, *(f"{key.text} AS `{key.number}`" for key in MATCH_KEYS))
+        .unpivot(list(keep), numbers, "key_no", "token")
         .where(wanted)
-        .selectExpr(*keep, "IF(token IS NULL, NULL, place + 1) AS key_no", "token")
+        .selectExpr(*keep, "IF(token IS NULL, NULL, int(key_no)) AS key_no", "token")
     )
 
 

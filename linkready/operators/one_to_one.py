@@ -5,12 +5,12 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkready.operators.match_keys import MATCH_KEYS, key_rows
-from linkready.scaling.joins import lookup_join, never_broadcast
+from linkready.operators.match_keys import KEY_FIELDS, MATCH_KEYS, key_rows
+from linkready.scaling.joins import lookup_join
 from linkready.scaling.scratch import materialize, materialize_counted
 from linkready.schema import HAS_PERSON_REF, PERSON_REF
 
-_BLOCK = ("sender", "key_no", "block")
+_BLOCK = ("sender", "token")
 
 
 def link_one_to_one(records: DataFrame, registry: DataFrame) -> DataFrame:
@@ -19,73 +19,66 @@ def link_one_to_one(records: DataFrame, registry: DataFrame) -> DataFrame:
     A person is a `sender` and `person_ref`. Accepting a pair takes both out of that sender's other
     pairs, which may settle a looser tie. Ties that remain stay unlinked.
 
-    Candidate pairs are never listed. A block is the set of registry rows that share a token, and
-    each person only keeps, per block, how many of its rows are still free and the XOR of their
-    ids, which is the id itself once a single row is left. Accepting a pair can only settle pairs
-    with a looser key, so there are at most as many passes as keys.
+    Candidate pairs are never listed. For each of their tokens, a person only keeps how many of the
+    registry rows with that token are still free, and the XOR of their ids, which is the id itself
+    once a single row is left. Accepting a pair can only settle pairs with a looser key, so there
+    are at most as many passes as keys.
     """
-    registry_keys = key_rows(registry, ["registry_id"])
-    blocks = materialize(
-        registry_keys.groupBy("token").agg(
-            F.expr("min(registry_id) AS block"),
-            F.expr("count(*) AS n_free"),
-            F.expr("bit_xor(registry_id) AS free_xor"),
-        ),
-        "blocks",
-    )
-    blocks_of_rows = materialize(
-        lookup_join(registry_keys, blocks.where("n_free > 1"), ["token"]).selectExpr(
-            "registry_id", "key_no", "coalesce(block, registry_id) AS block"
-        ),
-        "row-blocks",
+    registry = materialize(registry.select("registry_id", *KEY_FIELDS), "clean-registry")
+    blocks = (
+        key_rows(registry, ["registry_id"])
+        .groupBy("token")
+        .agg(F.expr("count(*) AS n_free"), F.expr("bit_xor(registry_id) AS free_xor"))
     )
     person_keys = key_rows(records.where(HAS_PERSON_REF), PERSON_REF)
-    options = lookup_join(person_keys, never_broadcast(blocks), ["token"], "inner")
-    options = materialize(options.drop("token").distinct(), "options")
+    options = lookup_join(person_keys, blocks, ["token"], "inner").distinct()
+    options = materialize(options, "options")
 
     passes = []
     for settled in MATCH_KEYS:
-        accepted, n_accepted = materialize_counted(_accept(options, blocks_of_rows), "accepted")
-        passes.append(accepted.select(*PERSON_REF, "registry_id", "key_no"))
+        accepted, n_accepted = materialize_counted(_accept(options, registry), "accepted")
+        passes.append(accepted)
         if not n_accepted:
             break
-        options, n_hopeful = materialize_counted(
-            _without(options, accepted), "options", f"n_free = 1 AND key_no > {settled.number}"
-        )
+        hopeful = f"n_free = 1 AND key_no > {settled.number}"
+        remaining = _without(options, accepted, registry)
+        options, n_hopeful = materialize_counted(remaining, "options", where=hopeful)
         if not n_hopeful:
             break
     return reduce(DataFrame.union, passes)
 
 
-def _accept(options: DataFrame, blocks_of_rows: DataFrame) -> DataFrame:
-    """The pairs that are strictly best for both sides, with all `blocks` of the registry row."""
+def _accept(options: DataFrame, registry: DataFrame) -> DataFrame:
+    """The pairs that are strictly best for both sides.
+
+    A person claims a row if their strictest key leads to that row alone. The claim stands if no
+    other person of the sender holds that token or a stricter one of the row.
+    """
     n_partners = ", ".join(f"sum(IF(key_no = {key.number}, n_free, 0))" for key in MATCH_KEYS)
     claims = (
         options.groupBy(*PERSON_REF)
         .agg(
-            F.expr("min(key_no) AS best_key"),
             F.expr("min_by(free_xor, key_no) AS registry_id"),
+            F.expr("min(key_no) AS best_key"),
             F.expr(f"element_at(array({n_partners}), min(key_no)) AS n_partners"),
         )
         .where("n_partners = 1")
+        .drop("n_partners")
     )
-    claimed_blocks = lookup_join(claims, blocks_of_rows, ["registry_id"], "inner")
+    contested = _with_row_keys(claims, registry).where("key_no <= best_key")
     return (
-        lookup_join(claimed_blocks, options.groupBy(*_BLOCK).count(), _BLOCK, "inner")
-        .groupBy(*PERSON_REF, "registry_id", "best_key")
-        .agg(
-            F.expr("sum(IF(key_no <= best_key, count, 0)) AS n_suitors"),
-            F.expr("collect_list(struct(key_no, block)) AS blocks"),
-        )
+        lookup_join(contested, options.groupBy(*_BLOCK).count(), _BLOCK, "inner")
+        .groupBy(*claims.columns)
+        .agg(F.expr("sum(count) AS n_suitors"))
         .where("n_suitors = 1")
-        .selectExpr(*PERSON_REF, "registry_id", "best_key AS key_no", "blocks")
+        .selectExpr(*PERSON_REF, "registry_id", "best_key AS key_no")
     )
 
 
-def _without(options: DataFrame, accepted: DataFrame) -> DataFrame:
+def _without(options: DataFrame, accepted: DataFrame, registry: DataFrame) -> DataFrame:
     """The options that are left once the accepted people and registry rows are gone."""
     taken = (
-        accepted.selectExpr("sender", "registry_id", "inline(blocks)")
+        _with_row_keys(accepted.select("sender", "registry_id"), registry)
         .groupBy(*_BLOCK)
         .agg(F.expr("count(*) AS n_taken"), F.expr("bit_xor(registry_id) AS taken_xor"))
     )
@@ -93,10 +86,16 @@ def _without(options: DataFrame, accepted: DataFrame) -> DataFrame:
     return (
         lookup_join(waiting, taken, _BLOCK)
         .selectExpr(
-            *_BLOCK,
-            "person_ref",
+            *PERSON_REF,
+            "key_no",
+            "token",
             "n_free - coalesce(n_taken, 0) AS n_free",
             "free_xor ^ coalesce(taken_xor, 0) AS free_xor",
         )
         .where("n_free > 0")
     )
+
+
+def _with_row_keys(pairs: DataFrame, registry: DataFrame) -> DataFrame:
+    """Each pair once for every key of its registry row."""
+    return key_rows(lookup_join(pairs, registry, ["registry_id"]), pairs.columns)

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linkready.operators.linkage import index_registry
 from linkready.operators.match_keys import FIRST_KEY, KEY_FIELDS, NICKNAME_KEY, NO_MONTH_KEY
 from linkready.operators.match_model import MatchModel
 from linkready.operators.name_statistics import with_rarity_weights
@@ -18,7 +19,7 @@ _BY_NAME = NO_MONTH_KEY.text
 _BY_FIRST_NAME = f"coalesce({NICKNAME_KEY.text}, {FIRST_KEY.text})"
 
 
-def shortlist(records: DataFrame, registry: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+def shortlist(records: DataFrame, registry: DataFrame, weighted: Sequence[str] = ()) -> DataFrame:
     """Pair each record with one representative for each class of its candidates.
 
     Registry rows fall into one class when no field comparison could tell them apart, and the row
@@ -27,34 +28,33 @@ def shortlist(records: DataFrame, registry: DataFrame, carry: Sequence[str] = ()
     key are limited by the alphabet, the months and the lookup, however many rows share the key.
 
     The result has the record's columns, the representative's key fields prefixed with `registry_`,
-    its `carry` columns, and `n_rows`, which adds up to the record's number of candidates.
+    its weights for the `weighted` fields, and `n_rows`, which adds up to the number of candidates.
     """
     keys = (
         f"{_BY_FIRST_NAME} AS first_name_key",
         f"stack(2, true, {_BY_NAME}, false, {_BY_FIRST_NAME}) AS (by_name, token)",
     )
-    described = [f"{name} AS registry_{name}" for name in (*KEY_FIELDS, "first_name_key")]
-    classes = (
+    # A row that agrees in the whole given name is found by name anyway. Under a first name the
+    # middle names can therefore be hidden, which keeps them from dividing the classes.
+    hidden = "given_first_word || '*'"
+    described = {name: name for name in (*KEY_FIELDS, "first_name_key")} | {
+        name: f"IF(by_name, {name}, {hidden})" for name in ("given", "complete")
+    }
+    weights = {name: f"weight_{name}" for name in weighted}
+    if "given" in weights:
+        weights["given"] = "IF(by_name, weight_given, 0)"
+    rows = (
         registry.selectExpr("*", *keys)
         .where("token IS NOT NULL")
-        # Rows that also agree in the whole given name are found by name, so that middle names
-        # need not divide the classes under a first name.
-        .groupBy(
+        .selectExpr(
+            "registry_id",
             "token",
-            "given_first_word",
-            "given_middle_initial",
-            "month",
-            F.expr("IF(by_name, given, '')"),
-        )
-        .agg(
-            F.expr(f"min(struct(registry_id, {', '.join([*described, *carry])})) AS lowest"),
-            F.expr("count(*) AS n_rows"),
+            *(f"{value} AS weight_{name}" for name, value in weights.items()),
+            *(f"{value} AS registry_{name}" for name, value in described.items()),
         )
-        .select("token", "lowest.*", "n_rows")
-    )
-    pairs = lookup_join(
-        records.selectExpr("*", *keys), never_broadcast(classes), ["token"], "inner"
     )
+    classes = never_broadcast(index_registry(rows, rows.columns[1:]))
+    pairs = lookup_join(records.selectExpr("*", *keys), classes, ["token"], "inner")
     found_twice = "by_name AND first_name_key = registry_first_name_key"
     return pairs.withColumn("n_rows", F.expr(f"IF({found_twice}, 0, n_rows)"))
 
@@ -65,14 +65,13 @@ def link_by_rarity(records: DataFrame, registry: DataFrame) -> DataFrame:
     A field that agrees adds log2(N / c), where c of the N registry rows that have the field have
     this value. Among candidates within `SCORE_TOLERANCE` of the best, the lowest id wins.
     """
-    weights = [f"weight_{field}" for field in WEIGHTED_FIELDS]
     score = " + ".join(
         f"IF({field} = registry_{field} AND {field} <> '', weight_{field}, 0)"
         for field in WEIGHTED_FIELDS
     )
     near_best = f"filter(classes, class -> class.score >= score - {SCORE_TOLERANCE})"
     return (
-        shortlist(records, with_rarity_weights(registry, WEIGHTED_FIELDS), weights)
+        shortlist(records, with_rarity_weights(registry, WEIGHTED_FIELDS), WEIGHTED_FIELDS)
         .selectExpr("record_id", "registry_id", "n_rows", f"{score} AS score")
         .groupBy("record_id")
         .agg(

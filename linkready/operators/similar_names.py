@@ -72,7 +72,7 @@ def _signatures(names: DataFrame, ranks: list[int], threshold: float) -> DataFra
     # Two fillers that every name has complete the triples of names with fewer than three pairs.
     padded = f"(pairs || array({_N_PAIRS}, {_N_PAIRS + 1}))"
     ranked = (
-        names.repartition(task_count(names.sparkSession), "name")
+        names.repartition(task_count(names.sparkSession))
         .withColumn("ranks", F.from_json(F.lit(str(ranks)), "array<int>"))
         .selectExpr("name", f"sort_array(transform({_LETTER_PAIRS}, p -> ranks[p])) AS pairs")
         .transform(evaluate_once, ["pairs"])

@@ -3,16 +3,17 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkready.operators.linkage import index_registry
 from linkready.scaling.joins import lookup_join, never_broadcast
-from linkready.scaling.partitions import task_count
+from linkready.scaling.partitions import use_all_cores
+from linkready.scaling.scratch import materialize
 from linkready.schema import HAS_IDENTITY, IDENTITY
 
-# Two different names that are equal once at most one letter is cut from each are one edit apart
-# if only one was cut, if both were cut in one place, or if one letter was cut from adjacent places.
-_ONE_EDIT = """
-    place = 0 OR registry_place = 0 OR place = registry_place
-    OR (abs(place - registry_place) = 1 AND letter = registry_letter)"""
+_ONE_EDIT_APART = """
+    levenshtein(complete, registry_complete, 1) = 1
+    OR exists(
+        sequence(1, length(complete) - 1),
+        place -> overlay(complete, reverse(substr(complete, place, 2)), place) = registry_complete)
+"""
 
 
 def link_one_typo(records: DataFrame, registry: DataFrame) -> DataFrame:
@@ -21,49 +22,52 @@ def link_one_typo(records: DataFrame, registry: DataFrame) -> DataFrame:
     An edit inserts, deletes or replaces a letter, or exchanges two neighbours. `registry_id` is
     the lowest of the `n_candidates`. No candidate is missed.
 
-    Distinct names meet through what remains when one letter is cut out. Only the alphabet and the
-    name's length limit how many names share a remainder, so neither a common family name nor a
-    default birth date makes the work quadratic.
+    Two names one edit apart are equal once at most one letter is cut from each, so distinct names
+    meet on those remainders and are then compared. Only the alphabet and a name's length limit how
+    many names share a remainder: a common family name or a default birth date adds no pairs.
     """
-    identity = (f"{_shortened('complete')} AS name", "int(year) * 100 + int(month) AS birth")
-    usable = records.where(HAS_IDENTITY)
-    enrolled = index_registry(registry.where(HAS_IDENTITY), IDENTITY)
-    unmatched = usable.select(*IDENTITY).distinct().join(enrolled, list(IDENTITY), "anti")
+    usable = records.where(HAS_IDENTITY).select("record_id", *IDENTITY)
+    enrolled = registry.where(HAS_IDENTITY).select("registry_id", *IDENTITY)
+    identities = materialize(
+        usable.unionByName(enrolled, allowMissingColumns=True)
+        .groupBy(*IDENTITY)
+        .agg(
+            F.expr("min(record_id) AS first_record"),
+            F.expr("min(registry_id) AS registry_id"),
+            F.expr("count(registry_id) AS n_rows"),
+        ),
+        "identities",
+    )
+    ours, theirs = identities.where("n_rows = 0"), identities.where("n_rows > 0")
 
-    ours = _remainders(unmatched.selectExpr("complete", *identity))
-    theirs = _remainders(enrolled.selectExpr("complete", identity[1], "n_rows", "registry_id"))
-    theirs = theirs.withColumnsRenamed({"place": "registry_place", "letter": "registry_letter"})
-    found = (
-        ours.join(never_broadcast(theirs), ["remainder_hash", "remainder", "birth"])
-        .where(_ONE_EDIT)
-        .select("name", "birth", "registry_id", "n_rows")
+    pairs = (
+        _remainders(ours, "first_record")
+        .join(never_broadcast(_remainders(theirs, "registry_id")), "remainder")
+        .select("first_record", "registry_id")
         .distinct()
-        .groupBy("name", "birth")
+    )
+    their_names = theirs.selectExpr("registry_id", "n_rows", "complete AS registry_complete")
+    found = (
+        pairs.join(their_names, "registry_id")
+        .join(ours.select("first_record", *IDENTITY), "first_record")
+        .where(_ONE_EDIT_APART)
+        .groupBy(*IDENTITY)
         .agg(F.expr("min(registry_id) AS registry_id"), F.expr("sum(n_rows) AS n_candidates"))
     )
-    return lookup_join(
-        usable.selectExpr("record_id", *identity), found, ["name", "birth"], "inner"
-    ).select("record_id", "registry_id", "n_candidates")
+    linked = lookup_join(usable, found, IDENTITY, "inner")
+    return linked.select("record_id", "registry_id", "n_candidates")
 
 
-def _remainders(names: DataFrame) -> DataFrame:
-    """The whole name as `place` 0, and the name without the `letter` at each `place`."""
+def _remainders(identities: DataFrame, id_column: str) -> DataFrame:
+    """A hash of the birth with the whole name, and with the name less each of its letters."""
+    # Clean names are ASCII, and bytes can be sliced without scanning from the start.
+    names = identities.selectExpr(
+        id_column, "xxhash64(month, year) AS birth", "binary(' ' || complete) AS name"
+    )
+    before, after = "substr(name, 2, place - 2)", "substr(name, place + 1)"
     return (
-        names.repartition(task_count(names.sparkSession), "complete", "birth")
-        .selectExpr("*", "explode(sequence(0, length(complete))) AS place")
-        .selectExpr(
-            "* EXCEPT (complete)",
-            "ascii(substr(complete, place, 1)) AS letter",
-            "left(complete, place - 1) || substr(complete, place + 1) AS rest",
-        )
-        .selectExpr(
-            "* EXCEPT (rest)",
-            f"{_shortened('rest')} AS remainder",
-            "xxhash64(rest, birth) AS remainder_hash",
-        )
+        use_all_cores(names)
+        .selectExpr("*", "explode(sequence(2, length(name) + 1)) AS place")
+        .where("substr(name, place, 1) <> substr(name, place - 1, 1)")
+        .selectExpr(id_column, f"xxhash64(birth, concat({before}, {after})) AS remainder")
     )
-
-
-def _shortened(name: str) -> str:
-    """SQL that stands a digest in for a long name, so that its remainders take linear space."""
-    return f"IF(octet_length({name}) < 64, {name}, sha2({name}, 256))"

@@ -9,6 +9,7 @@ from linkready.functions.folding import FoldTable
 from linkready.operators.nicknames import NicknameLookup
 from linkready.operators.reviews import final_verdicts, side_by_side
 from linkready.operators.standardize import Standardizer, raw_fields_of
+from linkready.scaling.partitions import use_all_cores
 from linkready.sources.tables import read_table
 
 # For trying things out. A real exchange needs a secret salt that only the two parties know.
@@ -51,9 +52,15 @@ class Dataset:
         """`record_id` and the given raw columns, with each redelivered record once."""
         return self["person_records"].selectExpr("record_id", *columns).distinct()
 
-    def clean(self, table: str, fields: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
-        """The `keep` columns and clean `fields` of every row of a table, repeats included."""
-        return self._standardize(self[table].selectExpr(*keep, *raw_fields_of(fields)), fields)
+    def clean(
+        self, table: str, fields: Sequence[str], keep: Sequence[str] = (), spread: bool = False
+    ) -> DataFrame:
+        """The `keep` columns and clean `fields` of every row of a table, repeats included.
+
+        `spread` shares even a small table among all cores, which pays if much work follows.
+        """
+        raw = self[table].selectExpr(*keep, *raw_fields_of(fields))
+        return self._standardize(use_all_cores(raw) if spread else raw, fields)
 
     def clean_records(self, fields: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
         """`record_id`, the `keep` columns and clean `fields`, one row per record."""
@@ -61,7 +68,7 @@ class Dataset:
 
     def clean_registry(self, fields: Sequence[str]) -> DataFrame:
         """`registry_id` and the clean `fields` of every registry row."""
-        return self.clean("registry_records", fields, keep=["registry_id"])
+        return self.clean("registry_records", fields, keep=["registry_id"], spread=True)
 
     def clean_sides(self, fields: Sequence[str]) -> tuple[DataFrame, DataFrame]:
         """The records and the registry, cleaned alike."""

@@ -42,7 +42,7 @@ def conform_output(spark: SparkSession, folder: str, output: str | None = None)
 def write_clean_csv(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Export the standardized person records as ready-to-hash CSV, and return them as read back."""
     keep = ["record_id", "sender", "person_ref", "note"]
-    clean = Dataset(spark, folder).clean("person_records", CLEAN_FIELDS, keep)
+    clean = Dataset(spark, folder).clean("person_records", CLEAN_FIELDS, keep, spread=True)
     output = output or scratch_path(spark, "clean-csv")
     csv_writer.write_clean_csv(clean, output)
     return read_csv(spark, output, CLEAN_FIELDS)

@@ -6,6 +6,7 @@ from linkready.functions.folding import FoldTable
 from linkready.operators import name_statistics, quality
 from linkready.operators.standardize import Standardizer
 from linkready.plans.dataset import Dataset
+from linkready.scaling.partitions import use_all_cores
 from linkready.schema import BASE_FIELDS, PERSON_REF, RAW_FIELDS
 
 _FIRST_GREEK_CODE_POINT = 880
@@ -72,7 +73,8 @@ def compare_clean_runs(spark: SparkSession, folder: str) -> DataFrame:
         tuple(entry for entry in data.folds.entries if ord(entry[0]) < _FIRST_GREEK_CODE_POINT)
     )
     theirs = Standardizer(latin_only, data.draft_nicknames, _WIDER_YEARS)
-    return quality.compare_runs(data["person_records"], data.standardizer(), theirs)
+    people = use_all_cores(data["person_records"].select(*RAW_FIELDS))
+    return quality.compare_runs(people, data.standardizer(), theirs)
 
 
 def sample_for_review(spark: SparkSession, folder: str) -> DataFrame:

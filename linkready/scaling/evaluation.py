@@ -1,8 +1,19 @@
-"""Keeping costly expressions from being computed more than once per row."""
+"""Keeping costly expressions from being built or computed more often than needed."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+@cache
+def applied(function: Callable[..., Column], *columns: str) -> Column:
+    """A column function applied to named columns, built once per process.
+
+    Expressions are immutable, and each node of one takes several calls into the JVM to build.
+    """
+    return function(*map(F.col, columns))
 
 
 def evaluate_once(frame: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -9,7 +9,21 @@ def task_count(spark: SparkSession) -> int:
     return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
 
 
+def memory_per_task(spark: SparkSession) -> int:
+    """The bytes of heap that fall to each running task."""
+    context = spark.sparkContext
+    if is_local(spark):
+        return spark._jvm.java.lang.Runtime.getRuntime().maxMemory() // context.defaultParallelism
+    heap = context.getConf()._jconf.getSizeAsMb("spark.executor.memory", "1g") * 2**20
+    return heap // int(context.getConf().get("spark.executor.cores", "8"))
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs in a single process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def use_all_cores(scan: DataFrame) -> DataFrame:
-    """Spread a scan that has fewer splits than there are cores. Larger scans are not shuffled."""
+    """Spread a scan whose few splits would leave most cores idle. Larger scans are not shuffled."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan

@@ -9,6 +9,10 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Above 2,000 shuffle partitions Spark averages block sizes, which would hide a hot key.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # Rows of names compress well and cost much per byte, so small shuffles still deserve all cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # Jobs share most of their generated code, and the default cache is too small to keep it.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
 }
 

@@ -6,12 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkready.functions import csv_text
+from linkready.scaling.evaluation import applied
 from linkready.scaling.joins import lookup_join
+from linkready.scaling.partitions import memory_per_task
 from linkready.scaling.scratch import materialize_counted
 from linkready.schema import InputError, quoted
 from linkready.sources import csv_records
 
-WHOLE_FILE_BYTES = 16 * 1024 * 1024
+# A file up to this size gains nothing from being split, so it is read whole straight away.
+_SMALL_FILE_BYTES = 8 * 2**20
+
+# Reading a file whole takes about ten times its size in memory, and one task.
+_MEMORY_PER_BYTE = 16
+_MAX_WHOLE_FILE_BYTES = 128 * 2**20
 
 
 class CsvFiles:
@@ -21,8 +28,9 @@ class CsvFiles:
     that is not UTF-8, lacks a `required` column or has a record longer than its header. Short
     records are accepted.
 
-    Large files are split among tasks by line and never shuffled, unless the check finds that a
-    record spans lines. Only then are their lines stitched together first.
+    Large files are split among tasks by line, without a shuffle. If the check finds that a record
+    spans lines, files of up to `whole_file_bytes` are read whole instead, and the lines of larger
+    ones are stitched together. That limit follows from the memory per task unless it is given.
     """
 
     def __init__(
@@ -30,18 +38,13 @@ class CsvFiles:
         spark: SparkSession,
         path: str,
         required: Sequence[str],
-        whole_file_bytes: int = WHOLE_FILE_BYTES,
+        whole_file_bytes: int | None = None,
     ):
-        small = csv_records.records_of_small_files(spark, str(path), whole_file_bytes)
-        small = small.withColumn("guessed", F.lit(False))
-        lines = csv_records.lines_of_large_files(spark, str(path), whole_file_bytes)
-        large = csv_records.lines_as_records(lines, header_word=max(required, key=len))
-        self._records = small.union(large.withColumn("guessed", F.lit(True)))
-        self._files, n_misread = _summarize_files(self._records)
-        if n_misread:
-            large = csv_records.stitch_records(lines)
-            self._records = small.union(large.withColumn("guessed", F.lit(False)))
-            self._files, _ = _summarize_files(self._records)
+        if whole_file_bytes is None:
+            affordable = memory_per_task(spark) // _MEMORY_PER_BYTE
+            whole_file_bytes = min(affordable, _MAX_WHOLE_FILE_BYTES)
+        header_word = max(required, key=len)
+        self._records, self._files = _find_records(spark, str(path), header_word, whole_file_bytes)
 
         layouts = self._files.groupBy("header").agg(
             F.expr("min(path) AS path"),
@@ -77,13 +80,13 @@ class CsvFiles:
         that sorts the records by file and then by their place in it.
         """
         records = self._records.where("NOT is_header AND text <> ''")
-        names = csv_text.text_array(list(columns.values()))
         if len(self._layouts) == 1:
             header = self._layouts[0].header
             places = {name: str(place) for place, name in enumerate(header)}
             positions = ", ".join(places.get(name, "int(NULL)") for name in columns.values())
             records = records.selectExpr("*", f"array({positions}) AS positions")
         else:
+            names = csv_text.text_array(list(columns.values()))
             positions = csv_text.positions_in(F.col("header"), names).alias("positions")
             records = lookup_join(records, self._files.select("path", positions), ["path"])
 
@@ -92,21 +95,39 @@ class CsvFiles:
             for index, column in enumerate(columns)
         ]
         order = [f"struct(path, position) AS {quoted(order_as)}"] if order_as else []
-        fields = csv_text.split_fields(F.col("text"))
+        fields = applied(csv_text.split_fields, "text")
         return records.withColumn("fields", fields).selectExpr(*values, *order)
 
 
+def _find_records(
+    spark: SparkSession, path: str, header_word: str, whole_file_bytes: int
+) -> tuple[DataFrame, DataFrame]:
+    """The records by the cheapest way that proves right, and a stored summary of each file."""
+    limit = min(_SMALL_FILE_BYTES, whole_file_bytes)
+    lines = csv_records.lines_of_large_files(spark, path, limit)
+    records = csv_records.records_of_small_files(spark, path, limit)
+    records = records.union(csv_records.lines_as_records(lines, header_word))
+    files, n_misread = _summarize_files(records)
+    if n_misread:
+        lines = csv_records.lines_of_large_files(spark, path, whole_file_bytes)
+        records = csv_records.records_of_small_files(spark, path, whole_file_bytes)
+        if not lines.isEmpty():
+            records = records.union(csv_records.stitch_records(lines))
+        files, _ = _summarize_files(records)
+    return records, files
+
+
 def _summarize_files(records: DataFrame) -> tuple[DataFrame, int]:
     """One stored row per file, and the number of files whose lines proved not to be records."""
-    text = F.col("text")
     files = (
         records.withColumns(
             {
-                "n_fields": csv_text.count_fields(text),
-                "is_cut_short": F.col("guessed") & csv_text.ends_inside_quotes(text),
+                "n_fields": applied(csv_text.count_fields, "text"),
+                "is_cut_short": F.col("guessed") & applied(csv_text.ends_inside_quotes, "text"),
                 "header_text": F.expr("IF(is_header, text, NULL)"),
             }
         )
+        # Numeric aggregates first: they need no sort, and leave few rows for the rest.
         .groupBy("path", "guessed", "header_text", F.expr("position[0] AS block"))
         .agg(
             F.expr("min(position[1]) AS first_line"),
@@ -124,7 +145,7 @@ def _summarize_files(records: DataFrame) -> tuple[DataFrame, int]:
             F.expr("bool_or(bad_encoding) AS bad_encoding"),
             F.expr("bool_or(is_cut_short) AS is_cut_short"),
         )
-        .withColumn("header", csv_text.split_fields(F.col("header_text")))
+        .withColumn("header", applied(csv_text.split_fields, "header_text"))
         .selectExpr(
             "path",
             "header",

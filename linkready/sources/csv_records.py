@@ -1,13 +1,15 @@
 """Cutting CSV files of any size into records, in parallel.
 
-Each function returns one row per record: the file's `path`, a `position` that orders the records
-of a file, `is_header`, and the record's `text`, which is null where it is not valid UTF-8.
+A record is a row with the file's `path`, a `position` that orders the records of a file,
+`is_header`, and the record's `text`, which is null where it is not valid UTF-8. `guessed` marks
+records whose boundaries have yet to be verified.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from linkready.functions.csv_text import ends_inside_quotes, split_records
+from linkready.scaling.evaluation import applied
 from linkready.scaling.scratch import materialize
 
 
@@ -16,12 +18,13 @@ def records_of_small_files(spark: SparkSession, path: str, max_bytes: int) -> Da
     return (
         spark.read.text(path, wholetext=True)
         .where(f"_metadata.file_size <= {max_bytes}")
-        .select("_metadata.file_path", F.posexplode_outer(split_records(F.col("value"))))
+        .select("_metadata.file_path", F.posexplode_outer(applied(split_records, "value")))
         .selectExpr(
             "file_path AS path",
             "array(0L, pos) AS position",
             "pos = 0 AS is_header",
             "col AS text",
+            "false AS guessed",
         )
     )
 
@@ -50,6 +53,7 @@ def lines_as_records(lines: DataFrame, header_word: str) -> DataFrame:
         "array(block, line_id) AS position",
         "is_header",
         "try_validate_utf8(line) AS text",
+        "true AS guessed",
     )
 
 
@@ -69,12 +73,13 @@ def stitch_records(lines: DataFrame) -> DataFrame:
             "open_from_open": ends_inside_quotes(F.concat(F.lit('"'), line)),
         }
     )
-    lines = _accumulate_quoting(lines, in_block).withColumns(
-        {
-            f"ended_from_{start}": F.count_if(~F.col(f"open_from_{start}")).over(in_block)
-            for start in ("closed", "open")
-        }
-    )
+    tallies = {}
+    for start, starts_open in (("closed", False), ("open", True)):
+        ends_open = F.col(f"open_from_{start}")
+        begins_open = F.lag(ends_open, default=starts_open).over(in_block)
+        tallies[f"ended_from_{start}"] = F.count_if(~ends_open).over(in_block)
+        tallies[f"whole_from_{start}"] = ~(begins_open | ends_open)
+    lines = _accumulate_quoting(lines, in_block).withColumns(tallies)
     # Line ids hold for one scan only, so both readers below must see the same stored one.
     lines = materialize(lines, "csv-lines")
 
@@ -91,18 +96,28 @@ def stitch_records(lines: DataFrame) -> DataFrame:
     )
 
     ends_record = F.expr("int(NOT IF(starts_open, open_from_open, open_from_closed))")
-    records = (
-        lines.join(blocks, ["path", "block"])
-        .groupBy("path", (F.col("ended_before") + ended - ends_record).alias("number"))
+    numbered = lines.join(materialize(blocks, "csv-blocks"), ["path", "block"]).withColumn(
+        "number", F.col("ended_before") + ended - ends_record
+    )
+    is_whole_record = "IF(starts_open, whole_from_open, whole_from_closed)"
+    stitched = (
+        numbered.where(f"NOT {is_whole_record}")
+        .groupBy("path", "number")
         .agg(F.expr("sort_array(collect_list(struct(block, line_id, line))).line AS lines"))
+        .selectExpr("path", "number", r"array_join(lines, '\n') AS line")
+    )
+    return (
+        numbered.where(is_whole_record)
+        .select("path", "number", "line")
+        .union(materialize(stitched, "csv-records"))
         .selectExpr(
             "path",
             "array(0L, number) AS position",
             "number = 0 AS is_header",
-            r"try_validate_utf8(array_join(lines, '\n')) AS text",
+            "try_validate_utf8(line) AS text",
+            "false AS guessed",
         )
     )
-    return materialize(records, "csv-records")
 
 
 def _accumulate_quoting(steps: DataFrame, window: WindowSpec) -> DataFrame:

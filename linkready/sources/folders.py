@@ -34,6 +34,13 @@ class Folder:
         outer = self._files.makeQualified(self._path).toString()
         return f"{inner}/".startswith(f"{outer.rstrip('/')}/")
 
+    def change_suffix(self, old: str, new: str) -> None:
+        """Give every entry whose name ends in `old` the ending `new`."""
+        for name in self.names(f"*{old}"):
+            target = self._path_of(self._path, name.removesuffix(old) + new)
+            if not self._files.rename(self._path_of(self._path, name), target):
+                raise OSError(f"could not create {target.toString()}")
+
     def touch(self, name: str) -> None:
         """Create an empty file, and fail if it is there already."""
         self._files.create(self._path_of(self._path, name), False).close()
