@@ -20,7 +20,7 @@ from linkready.sources.csv_reader import read_lookup_csv
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command. Returns 0 on success, 1 for a lookup with faults and 2 for unusable input."""
+    """Run one command. Returns 0 on success, 1 for a faulty lookup and 2 for unusable input."""
     arguments = _parser().parse_args(argv)
     logging.basicConfig(format="%(message)s")
     logging.getLogger("linkready").setLevel(logging.INFO)

@@ -4,6 +4,7 @@ Clean names get hashed, so one differing letter loses a match. The table is ther
 both parties share, and never something that depends on which packages are installed.
 """
 
+import re
 import sys
 import unicodedata
 from collections.abc import Mapping
@@ -14,22 +15,23 @@ from pyspark.sql import functions as F
 
 from linkready.schema import InputError
 
-# Usual ASCII spellings of Latin letters that Unicode does not decompose into a base and accents.
-_UNDECOMPOSED_LETTERS = {
+# Usual ASCII spellings of characters that Unicode does not describe as a plain one with a mark.
+_SPELLINGS = {
     "ß": "ss",
     "æ": "ae",
     "ð": "d",
-    "ø": "o",
     "þ": "th",
-    "đ": "d",
-    "ħ": "h",
     "ı": "i",
     "ĸ": "k",
-    "ł": "l",
     "ŋ": "ng",
     "œ": "oe",
-    "ŧ": "t",
+    "ɔ": "o",
+    "ə": "e",
+    "ɛ": "e",
+    **dict.fromkeys("ʻʼ‘’", "'"),
+    **dict.fromkeys("«»“”„", '"'),
 }
+_MARKED_LETTER = re.compile("LATIN (?:CAPITAL|SMALL) LETTER ([A-Z]) WITH (?!SMALL)")
 
 _SURROGATES = range(0xD800, 0xE000)
 _FIRST_MARKER = 0xE000
@@ -68,14 +70,9 @@ class FoldTable:
 
     @classmethod
     def latin(cls) -> "FoldTable":
-        """A table for the Latin script, derived from Unicode's compatibility decompositions."""
-        spellings = {}
-        for code_point in range(128, 0x20000):
-            parts = unicodedata.normalize("NFKD", chr(code_point))
-            text = "".join(_latin_spelling(part) for part in parts)
-            if text.isascii():
-                spellings[code_point] = text
-        return cls.of(spellings)
+        """A table for the Latin script, derived from Unicode's names and decompositions."""
+        spellings = {point: _latin_spelling(chr(point)) for point in range(128, 0x20000)}
+        return cls.of({point: text for point, text in spellings.items() if text.isascii()})
 
     def extended(self, spellings: Mapping[int, str]) -> "FoldTable":
         """This table plus `spellings` for characters that it does not list yet."""
@@ -83,10 +80,17 @@ class FoldTable:
 
 
 def _latin_spelling(character: str) -> str:
-    if unicodedata.combining(character):
+    category = unicodedata.category(character)
+    if unicodedata.combining(character) or category == "Cf":
         return ""
-    spelling = _UNDECOMPOSED_LETTERS.get(character.lower(), character)
-    return spelling.upper() if character.isupper() else spelling
+    if category == "Pd":
+        return "-"
+    marked = category in ("Lu", "Ll") and _MARKED_LETTER.match(unicodedata.name(character))
+    spelling = marked[1].lower() if marked else _SPELLINGS.get(character.lower())
+    if spelling:
+        return spelling.upper() if character.isupper() else spelling
+    parts = unicodedata.normalize("NFKD", character)
+    return character if parts == character else "".join(map(_latin_spelling, parts))
 
 
 def is_ascii(text: Column) -> Column:
@@ -103,7 +107,8 @@ class Substitution:
     """
 
     def __init__(self, replacements: Mapping[str, str]):
-        self._long_texts = sorted({new for new in replacements.values() if not _fits_translate(new)})
+        texts = set(replacements.values())
+        self._long_texts = sorted(new for new in texts if not _fits_translate(new))
         marker_of = {new: chr(_FIRST_MARKER + n) for n, new in enumerate(self._long_texts)}
         self._table = dict.fromkeys(marker_of.values(), "")
         self._table.update({old: marker_of.get(new, new) for old, new in replacements.items()})

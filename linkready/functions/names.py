@@ -50,7 +50,7 @@ def first_word(name: Column) -> Column:
 def split_after_first_word(given: Column) -> dict[str, Column]:
     """Read a given name as a first name followed by middle names."""
     first = first_word(given)
-    rest = F.substr(without_spaces(given), F.length(first) + 1)
+    rest = F.substr(without_spaces(given), F.octet_length(first) + 1)
     return {
         "given_first_word": first,
         "given_middle_initial": F.substring(rest, 1, 1),
@@ -63,7 +63,7 @@ def split_before_final_word(given: Column) -> dict[str, Column]:
     trimmed, joined = F.trim(given), without_spaces(given)
     several_words = trimmed.contains(" ")
     final = F.when(several_words, F.substring_index(trimmed, " ", -1)).otherwise("")
-    before = F.substr(joined, F.lit(1), F.length(joined) - F.length(final))
+    before = F.substr(joined, F.lit(1), F.octet_length(joined) - F.octet_length(final))
     return {
         "given_all_but_final": F.when(several_words, before).otherwise(""),
         "given_final_initial": F.substring(final, 1, 1),

@@ -4,6 +4,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from linkready.operators.nicknames import NicknameLookup
 from linkready.scaling.scratch import materialize_counted
@@ -34,7 +35,7 @@ class CleanTable:
 
     def create(self, clean: DataFrame) -> "CleanTable":
         """Store the original rows, which must hold each record once."""
-        if self._folder.parts():
+        if self._folder.latest():
             raise InputError(f"{self._path} already holds a table")
         unchanged = ("bigint(NULL) AS change_id", "timestamp(NULL) AS changed_at")
         self._folder.append(clean.selectExpr("*", *unchanged, "false AS is_delete"), _SNAPSHOT)
@@ -76,18 +77,21 @@ class CleanTable:
 
     def superseded_paths(self) -> list[str]:
         """Folders that the table no longer needs, for a retention job to remove in its own time."""
-        n_superseded = self._current_parts()[0].number
-        return [self._folder.path_of(part) for part in self._folder.parts()[:n_superseded]]
+        snapshot = self._current_parts()[0]
+        parts = self._folder.newest_first()
+        return [self._folder.path_of(part) for part in parts if part.number < snapshot.number]
 
     def _current_parts(self) -> list[Part]:
-        parts = self._folder.parts()
-        snapshots = [part.number for part in parts if part.label == _SNAPSHOT]
-        if not snapshots:
-            raise InputError(f"{self._path} holds no table")
-        return parts[snapshots[-1] :]
+        """The latest snapshot, followed by the patches after it."""
+        patches = []
+        for part in self._folder.newest_first():
+            if part.label == _SNAPSHOT:
+                return [part, *patches]
+            patches.append(part)
+        raise InputError(f"{self._path} holds no table")
 
     @cached_property
-    def _schema(self):
+    def _schema(self) -> StructType:
         return self._spark.read.parquet(self._folder.path_of(self._current_parts()[0])).schema
 
     def _state(self, changes: DataFrame | None = None) -> DataFrame:

@@ -15,7 +15,7 @@ from linkready.operators.romanize import extend_to_all_scripts
 from linkready.operators.standardize import Standardizer
 from linkready.scaling.scratch import materialize
 from linkready.schema import RAW_FIELDS, YEARS, InputError, check_person_columns
-from linkready.sources.csv_reader import CsvFiles, read_lookup_csv
+from linkready.sources.csv_reader import CsvFiles, header_union, read_lookup_csv
 from linkready.sources.csv_writer import write_clean_csv, write_csv, write_one_csv_per_file
 from linkready.sources.folders import Folder
 from linkready.sources.tables import small_table
@@ -100,7 +100,7 @@ def clean_into_one_layout(
     and empty. The counts are taken while writing.
     """
     inspected = deliveries.inspect_files(files.select("body"))
-    names = working_names(deliveries.pass_through_names(inspected))
+    names = working_names(header_union(inspected.where("array_size(records) > 0")))
     raw = deliveries.file_records(inspected, names, keep=()).drop("record_no")
     clean = conform(standardizer.standardize(raw))
 

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from linkready.functions import csv_text
 from linkready.operators.standardize import Standardizer
 from linkready.scaling.evaluation import applied, evaluate_once
+from linkready.scaling.joins import lookup_join
+from linkready.scaling.scratch import materialize
 from linkready.schema import CLEAN_FIELDS, RAW_FIELDS, quoted
 
 _RESERVED_NAME = rf"(?i)\A({'|'.join(CLEAN_FIELDS)})\z"
@@ -88,10 +90,35 @@ def file_records(
     )
 
 
-def pass_through_names(inspected: DataFrame) -> list[str]:
-    """The sorted names of all further columns of the accepted files that have a record."""
-    names = inspected.where("array_size(records) > 0").selectExpr("explode(header)").distinct()
-    return sorted(name for (name,) in names.collect() if name not in RAW_FIELDS)
+def header_inventory(files: DataFrame) -> DataFrame:
+    """Each `column_name` that a sender uses, in how many files, and its `role` in the cleaning.
+
+    Rejected files count too, unless they are not UTF-8, since their headers show what to fix.
+    """
+    role = f"""
+        CASE
+            WHEN column_name IN {RAW_FIELDS} THEN 'required'
+            WHEN column_name RLIKE r'{_RESERVED_NAME}' THEN 'reserved'
+            ELSE 'passed_through'
+        END AS role"""
+    return (
+        files.withColumn("header", applied(csv_text.split_records, "body")[0])
+        .withColumn("header", applied(csv_text.split_fields, "header"))
+        .selectExpr("sender", "explode(array_distinct(header)) AS column_name")
+        .groupBy("sender", "column_name")
+        .count()
+        .selectExpr("sender", "column_name", role, "count AS n_files")
+    )
+
+
+def resent_files(files: DataFrame) -> DataFrame:
+    """Files whose bytes were delivered before, each with the `first_file_id` that had them."""
+    digests = files.selectExpr("file_id", "sender", "delivered_at", "sha2(body, 256) AS digest")
+    digests = materialize(digests, "file-digests")
+    firsts = digests.groupBy("digest").agg(
+        F.expr("min_by(file_id, struct(delivered_at, file_id)) AS first_file_id")
+    )
+    return lookup_join(digests, firsts, ["digest"]).where("file_id <> first_file_id").drop("digest")
 
 
 def clean_lines(inspected: DataFrame, standardizer: Standardizer) -> DataFrame:

@@ -18,6 +18,11 @@ BLOCKING_RULES = {
     "birth": ("month", "year"),
 }
 
+_PRECISION_AND_RECALL = (
+    "try_divide(true_pos, true_pos + false_pos) AS match_precision",
+    "try_divide(true_pos, true_pos + false_neg) AS match_recall",
+)
+
 
 def key_uniqueness(clean: DataFrame) -> DataFrame:
     """Per match key, how many rows have it and how large the groups of rows that share it are."""
@@ -77,9 +82,8 @@ def key_accuracy(verdicts: DataFrame, records: DataFrame, registry: DataFrame) -
             "false_pos",
             "n_matches - true_pos AS false_neg",
             "n_others - false_pos AS true_neg",
-            "try_divide(true_pos, true_pos + false_pos) AS match_precision",
-            "try_divide(true_pos, n_matches) AS match_recall",
         )
+        .selectExpr("*", *_PRECISION_AND_RECALL)
     )
 
 
@@ -127,10 +131,28 @@ def blocking_report(
     )
 
 
+def threshold_report(scored: DataFrame, n_steps: int = 20) -> DataFrame:
+    """What linking at each `threshold` would achieve on pairs with `probability` and `is_match`."""
+    steps = f"sequence(1, {n_steps - 1})"
+    return (
+        scored.groupBy("is_match", F.expr(f"floor(probability * {n_steps}) AS reached"))
+        .count()
+        .selectExpr("*", f"explode({steps}) AS step")
+        .groupBy(F.expr(f"step / {n_steps} AS threshold"))
+        .agg(
+            F.expr("sum(IF(reached >= step AND is_match, count, 0)) AS true_pos"),
+            F.expr("sum(IF(reached >= step AND NOT is_match, count, 0)) AS false_pos"),
+            F.expr("sum(IF(reached < step AND is_match, count, 0)) AS false_neg"),
+        )
+        .selectExpr("*", *_PRECISION_AND_RECALL)
+    )
+
+
 def link_rates(links: DataFrame) -> DataFrame:
-    """The share of records with a `registry_id`, by `sender` and decade of `year`, with subtotals."""
+    """The share of records with a `registry_id`, by sender and birth decade, with subtotals."""
+    decade = F.expr("IF(year = '', NULL, int(year) - int(year) % 10) AS decade")
     return (
-        links.groupBy("sender", F.expr("int(try_cast(nullif(year, '') AS INT) DIV 10) * 10 AS decade"))
+        links.groupBy("sender", decade)
         .agg(F.expr("count(*) AS n_records"), F.expr("count(registry_id) AS n_linked"))
         .cube("sender", "decade")
         .agg(

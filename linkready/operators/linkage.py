@@ -119,15 +119,15 @@ def link_near_birth(records: DataFrame, registry: DataFrame, max_year_gap: int =
     A record meets at most thirteen index rows, one per month and one for none, for each year.
     """
     named = all_filled(["given", "family", "year"])
-    index = index_registry(registry.where(named), IDENTITY).selectExpr(
-        "complete",
-        "month AS registry_month",
-        "int(year) AS registry_year",
-        "n_rows",
-        "registry_id",
-        f"explode(sequence(int(year) - {max_year_gap}, int(year) + {max_year_gap})) AS born",
+    columns = ("complete", "month", "try_cast(year AS INT) AS born")
+    keyed = records.where(named).selectExpr("record_id", *columns)
+    enrolled = registry.where(named).selectExpr("registry_id", *columns)
+    index = (
+        index_registry(enrolled, ["complete", "month", "born"])
+        .withColumnsRenamed({"month": "registry_month", "born": "registry_year"})
+        .selectExpr("*", f"explode(sequence({-max_year_gap}, {max_year_gap})) AS offset")
+        .selectExpr("*", "registry_year + offset AS born")
     )
-    keyed = records.where(named).selectExpr("record_id", "complete", "month", "int(year) AS born")
     return (
         lookup_join(keyed, never_broadcast(index), ["complete", "born"], "inner")
         .where("month = registry_month OR '' IN (month, registry_month)")
@@ -135,7 +135,7 @@ def link_near_birth(records: DataFrame, registry: DataFrame, max_year_gap: int =
         .agg(
             F.expr(
                 """min(struct(
-                    abs(born - registry_year) AS year_gap,
+                    abs(offset) AS year_gap,
                     '' IN (month, registry_month) AS month_missing,
                     registry_id)) AS best"""
             ),

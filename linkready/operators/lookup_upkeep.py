@@ -18,7 +18,7 @@ _JUMPS_PER_PASS = 3
 
 
 def nickname_usage(clean: DataFrame, lookup: NicknameLookup) -> DataFrame:
-    """Per group: its aliases, how many occur, and the records that reach it by alias or directly."""
+    """Per group: its aliases, how many occur, and its records by alias and by its own name."""
     entries = lookup.entries
     names = entries.selectExpr("raw_name AS word", "name_group", "true AS is_alias").union(
         entries.selectExpr("name_group AS raw_name")

@@ -86,6 +86,23 @@ def master_records(clustered: DataFrame) -> DataFrame:
     )
 
 
+def double_enrolments(registry_keys: DataFrame) -> DataFrame:
+    """Registry rows that share a match key with a lower id, and so make links to both ambiguous.
+
+    `key_no` is the strictest such key, and `first_registry_id` the lowest id that has it.
+    """
+    firsts = registry_keys.groupBy("token").agg(F.expr("min(registry_id) AS first_id"))
+    return (
+        lookup_join(registry_keys, firsts, ["token"])
+        .where("first_id < registry_id")
+        .groupBy("registry_id")
+        .agg(
+            F.expr("min_by(first_id, key_no) AS first_registry_id"),
+            F.expr("min(key_no) AS key_no"),
+        )
+    )
+
+
 def sender_overlap(clean: DataFrame) -> DataFrame:
     """For every two senders, how many identities they share, and that as a Jaccard index."""
     identified = clean.where(f"{HAS_IDENTITY} AND sender IS NOT NULL")

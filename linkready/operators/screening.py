@@ -20,7 +20,7 @@ _PATTERN = " | ".join(
 
 
 def build_filter(tokens: DataFrame, capacity: int) -> DataFrame:
-    """Summarize up to `capacity` values of `token` as rows of `first_word` and following `words`."""
+    """Summarize up to `capacity` values of `token` in rows of `words`, from `first_word` on."""
     n_words = max(1, capacity * BITS_PER_TOKEN // 64)
     every_word = tokens.sparkSession.range(n_words).selectExpr("id AS word_no", "0L AS bits")
     return (

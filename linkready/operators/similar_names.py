@@ -5,9 +5,10 @@ import string
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linkready.scaling.buckets import bucket_join
 from linkready.scaling.evaluation import evaluate_once
-from linkready.scaling.joins import never_broadcast
-from linkready.scaling.partitions import task_count
+from linkready.scaling.partitions import use_all_cores
+from linkready.scaling.scratch import materialize
 
 _ALPHABET = " " + string.ascii_lowercase
 _N_PAIRS = len(_ALPHABET) ** 2
@@ -33,12 +34,15 @@ def similar_names(names: DataFrame, known: DataFrame, threshold: float = 0.7) ->
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
-    known = known.toDF("name").where("name <> ''").distinct()
-    names = names.toDF("name").where("name <> ''").distinct().join(known, "name", "anti")
-    ranks = _rank_by_rarity(known)
+    both = names.toDF("name").selectExpr("name", "false AS is_known")
+    both = both.union(known.selectExpr("*", "true")).where("name <> ''")
+    distinct = materialize(
+        both.groupBy("name").agg(F.expr("bool_or(is_known) AS is_known")), "distinct-names"
+    )
+    ranks = _rank_by_rarity(distinct)
 
-    ours = _signatures(names, ranks, threshold)
-    theirs = _signatures(known, ranks, threshold).toDF(
+    ours = _signatures(distinct.where("NOT is_known"), ranks, threshold)
+    theirs = _signatures(distinct.where("is_known"), ranks, threshold).toDF(
         "known_name", "known_pairs", "known_reach", "signature"
     )
 
@@ -46,7 +50,7 @@ def similar_names(names: DataFrame, known: DataFrame, threshold: float = 0.7) ->
         return f"{n_shared} / (size(pairs) + size(known_pairs) - {n_shared})"
 
     return (
-        ours.join(never_broadcast(theirs), "signature")
+        bucket_join(ours, theirs, "signature")
         .where(f"{jaccard('least(reach, known_reach)')} >= {threshold}")
         .selectExpr("*", "size(array_intersect(pairs, known_pairs)) AS n_shared")
         .transform(evaluate_once, ["n_shared"])
@@ -72,7 +76,7 @@ def _signatures(names: DataFrame, ranks: list[int], threshold: float) -> DataFra
     # Two fillers that every name has complete the triples of names with fewer than three pairs.
     padded = f"(pairs || array({_N_PAIRS}, {_N_PAIRS + 1}))"
     ranked = (
-        names.repartition(task_count(names.sparkSession))
+        use_all_cores(names)
         .withColumn("ranks", F.from_json(F.lit(str(ranks)), "array<int>"))
         .selectExpr("name", f"sort_array(transform({_LETTER_PAIRS}, p -> ranks[p])) AS pairs")
         .transform(evaluate_once, ["pairs"])

@@ -17,12 +17,12 @@ def standardize_people(
 ) -> DataFrame:
     """Replace the four raw fields of every row by the twelve ready-to-hash fields.
 
-    The number of rows is counted as they pass and reported as `rows_processed`: to `report` if
-    one is given, and otherwise to the session's query listeners.
+    The number of rows is counted as they pass and reported as `rows_processed`, both to the
+    session's query listeners and to `report` if one is given.
     """
     data = Dataset(spark, folder)
     clean = data.standardizer().standardize(data["person_records"])
-    return clean.observe(report or "standardize_people", F.expr("count(*) AS rows_processed"))
+    return clean.observe(report or Observation(), F.expr("count(*) AS rows_processed"))
 
 
 def normalize_records(spark: SparkSession, folder: str) -> DataFrame:

@@ -64,3 +64,8 @@ def em_match_weights(spark: SparkSession, folder: str) -> DataFrame:
 def learn_match_classifier(spark: SparkSession, folder: str) -> DataFrame:
     """Score every labelled pair with a classifier that was trained without it, in five folds."""
     return match_model.cross_validate(Dataset(spark, folder).reviewed_pairs(KEY_FIELDS))
+
+
+def match_threshold_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Show held-out precision and recall at each probability threshold, to choose where to link."""
+    return link_reports.threshold_report(learn_match_classifier(spark, folder))

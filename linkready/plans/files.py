@@ -18,6 +18,16 @@ def validate_delivered_files(spark: SparkSession, folder: str) -> DataFrame:
     return deliveries.file_report(deliveries.inspect_files(files))
 
 
+def list_delivered_headers(spark: SparkSession, folder: str) -> DataFrame:
+    """List the column names that each sender's files use, misspelled and reserved ones included."""
+    return deliveries.header_inventory(_files(Dataset(spark, folder)))
+
+
+def find_resent_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Find files that repeat an earlier delivery byte for byte and would double its records."""
+    return deliveries.resent_files(Dataset(spark, folder)["csv_deliveries"])
+
+
 def scan_people_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Read the accepted files, whatever the order of their columns, into one table of raw text."""
     inspected = deliveries.inspect_files(_files(Dataset(spark, folder)))

@@ -1,7 +1,7 @@
 """What the jobs must return, stated in DuckDB SQL over views named like the input tables.
 
 The statements favour plainness over speed, for example by listing all candidate pairs, which makes
-them an independent check on small data. In a statement, `$name` stands for `name.sql` as a subquery.
+them an independent check on small data. `$name` stands for `name.sql` as a subquery.
 """
 
 import re

@@ -1,5 +1,8 @@
 WITH months AS (
-    SELECT sender, year, month, year::INT * 12 + month::INT AS n, count(DISTINCT family) AS n_families
+    SELECT
+        sender, year, month,
+        year::INT * 12 + month::INT AS n,
+        count(DISTINCT family) AS n_families
     FROM $clean_records
     WHERE family <> '' AND month <> '' AND year <> ''
     GROUP BY sender, year, month

@@ -17,6 +17,9 @@ reach AS (
     JOIN memberships USING (shared)
     WHERE origin < record_id
 )
-SELECT record_id, min(origin) AS cluster_id, count(*) OVER (PARTITION BY min(origin)) AS cluster_size
+SELECT
+    record_id,
+    min(origin) AS cluster_id,
+    count(*) OVER (PARTITION BY min(origin)) AS cluster_size
 FROM reach
 GROUP BY record_id

@@ -3,7 +3,8 @@ latin_folds AS MATERIALIZED (FROM ascii_folds WHERE code_point < 880),
 runs AS (
     SELECT 1 AS run, * FROM $standardized
     UNION ALL
-    SELECT 2, * REPLACE (if(year_number BETWEEN 1900 AND 2020, year_number::INT::VARCHAR, '') AS year)
+    SELECT
+        2, * REPLACE (if(year_number BETWEEN 1900 AND 2020, year_number::INT::VARCHAR, '') AS year)
     FROM (
         WITH nicknames AS (FROM nickname_drafts), ascii_folds AS (FROM latin_folds)
         FROM $standardized

@@ -14,7 +14,7 @@ from linkready.sources.tables import store
 def approx_distinct_people(
     spark: SparkSession, folder: str, output: str | None = None
 ) -> DataFrame:
-    """Store one sketch per sender, and estimate distinct people per sender and overall from them."""
+    """Store one sketch per sender, and estimate from those the people per sender and overall."""
     clean = Dataset(spark, folder).clean("person_records", IDENTITY_FIELDS, ["sender"])
     stored = store(sketches.identity_sketches(clean), output or scratch_path(spark, "sketches"))
     return sketches.estimate_people(stored)

@@ -33,7 +33,7 @@ def lookup_join(
 
 
 def restrict_to(rows: DataFrame, ids: DataFrame, n_ids: int) -> DataFrame:
-    """The rows whose id is among `ids`, a table of one integer column with `n_ids` counted rows.
+    """The rows whose id is among `ids`, one integer column counted at `n_ids` rows or fewer.
 
     If the ids are few enough they are broadcast, and `rows` is not shuffled at all.
     """

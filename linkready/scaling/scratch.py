@@ -7,27 +7,42 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from linkready.scaling.partitions import is_local
+from linkready.sources.folders import Folder
 from linkready.sources.tables import store
 
+# For each shared folder, the subfolder that this process made there for its intermediate tables.
+_own_folders: dict[str, str] = {}
 
-def scratch_path(spark: SparkSession, label: str) -> str:
-    """A path that nothing uses yet, inside the shared folder named by `spark.checkpoint.dir`.
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder named by `spark.checkpoint.dir`.
 
     Only a local session without that setting falls back on a temporary folder.
     """
     context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not root:
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not folder:
         if not is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="linkready-"))
-        root = context.getCheckpointDir()
-    return f"{root.rstrip('/')}/linkready-{context.applicationId}/{label}-{uuid.uuid4().hex}"
+        folder = context.getCheckpointDir()
+    return folder.rstrip("/")
+
+
+def scratch_path(spark: SparkSession, label: str) -> str:
+    """A path in the shared folder that nothing uses yet. What is written there stays."""
+    return f"{shared_folder(spark)}/linkready-{label}-{uuid.uuid4().hex}"
 
 
 def materialize(frame: DataFrame, label: str) -> DataFrame:
-    """Compute the frame once, store it as Parquet and return the stored table."""
-    return store(frame, scratch_path(frame.sparkSession, label))
+    """Compute the frame once and return it as a stored table that lasts until the program ends."""
+    spark = frame.sparkSession
+    shared = shared_folder(spark)
+    if shared not in _own_folders:
+        own = scratch_path(spark, "intermediate")
+        Folder(spark, own).create_for_this_run()
+        _own_folders[shared] = own
+    return store(frame, f"{_own_folders[shared]}/{label}-{uuid.uuid4().hex}")
 
 
 def materialize_counted(frame: DataFrame, label: str, where: str = "true") -> tuple[DataFrame, int]:

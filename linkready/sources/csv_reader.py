@@ -1,6 +1,7 @@
 """Reading headed UTF-8 CSV files as text, by header name."""
 
 from collections.abc import Mapping, Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from linkready.scaling.evaluation import applied
 from linkready.scaling.joins import lookup_join
 from linkready.scaling.partitions import memory_per_task
 from linkready.scaling.scratch import materialize_counted
-from linkready.schema import InputError, quoted
+from linkready.schema import MAX_COLUMNS, InputError, quoted
 from linkready.sources import csv_records
 
 # A file up to this size gains nothing from being split, so it is read whole straight away.
@@ -20,6 +21,13 @@ _SMALL_FILE_BYTES = 8 * 2**20
 _MEMORY_PER_BYTE = 16
 _MAX_WHOLE_FILE_BYTES = 128 * 2**20
 
+_FAULT = """
+    CASE
+        WHEN bad_encoding THEN 'is not valid UTF-8'
+        WHEN size(absent) > 0 THEN 'lacks the columns: ' || array_join(absent, ', ')
+        WHEN long_record THEN 'has a record longer than its header'
+    END"""
+
 
 class CsvFiles:
     """The CSV files at a path, which may each have their own columns in their own order.
@@ -46,32 +54,30 @@ class CsvFiles:
         header_word = max(required, key=len)
         self._records, self._files = _find_records(spark, str(path), header_word, whole_file_bytes)
 
-        layouts = self._files.groupBy("header").agg(
-            F.expr("min(path) AS path"),
-            F.expr("min(path) FILTER (WHERE bad_encoding) AS bad_encoding"),
-            F.expr("min(path) FILTER (WHERE long_record) AS long_record"),
-            F.expr("sum(n_records) AS n_records"),
+        absent = F.array_except(csv_text.text_array(required), "header")
+        self._totals = totals = (
+            self._files.withColumn("absent", absent)
+            .selectExpr(
+                f"min(path || ' ' || {_FAULT}) AS fault",
+                "sum(n_records) AS n_records",
+                "IF(min(header) = max(header), min(header), NULL) AS common_header",
+            )
+            .first()
         )
-        self._layouts = layouts.collect()
-        if not self._layouts:
+        if totals.n_records is None:
             raise InputError(f"{path} is empty and lacks the columns: {', '.join(required)}")
-        for layout in self._layouts:
-            if layout.bad_encoding:
-                raise InputError(f"{layout.bad_encoding} is not valid UTF-8")
-            if absent := [name for name in required if name not in layout.header]:
-                raise InputError(f"{layout.path} lacks the columns: {', '.join(absent)}")
-            if layout.long_record:
-                raise InputError(f"{layout.long_record} has a record longer than its header")
+        if totals.fault:
+            raise InputError(totals.fault)
 
-    @property
+    @cached_property
     def columns(self) -> list[str]:
         """The sorted names that occur in any header."""
-        return sorted({name for layout in self._layouts for name in layout.header})
+        return sorted(set(self._totals.common_header or header_union(self._files)))
 
     @property
     def n_records(self) -> int:
         """The number of records after the headers."""
-        return sum(layout.n_records for layout in self._layouts)
+        return self._totals.n_records
 
     def select(self, columns: Mapping[str, str], order_as: str | None = None) -> DataFrame:
         """One row per record; `columns` maps each result column to a header name.
@@ -80,8 +86,7 @@ class CsvFiles:
         that sorts the records by file and then by their place in it.
         """
         records = self._records.where("NOT is_header AND text <> ''")
-        if len(self._layouts) == 1:
-            header = self._layouts[0].header
+        if header := self._totals.common_header:
             places = {name: str(place) for place, name in enumerate(header)}
             positions = ", ".join(places.get(name, "int(NULL)") for name in columns.values())
             records = records.selectExpr("*", f"array({positions}) AS positions")
@@ -158,6 +163,14 @@ def _summarize_files(records: DataFrame) -> tuple[DataFrame, int]:
     return materialize_counted(files, "csv-files", where="misread AND NOT bad_encoding")
 
 
+def header_union(files: DataFrame) -> list[str]:
+    """The sorted names in the `header` of any of the files, which become the columns of a table."""
+    names = files.selectExpr("explode(header)").distinct().limit(MAX_COLUMNS + 1).collect()
+    if len(names) > MAX_COLUMNS:
+        raise InputError(f"the files have over {MAX_COLUMNS} different columns between them")
+    return sorted(name for (name,) in names)
+
+
 def read_csv(spark: SparkSession, path: str, required: Sequence[str]) -> DataFrame:
     """All columns of the CSV files at `path`, sorted by name, as text that is never null."""
     files = CsvFiles(spark, path, required)

@@ -1,5 +1,7 @@
 """Looking at folders on whatever file system Spark is configured for."""
 
+from collections.abc import Iterator, Sequence
+
 from pyspark.sql import SparkSession
 
 
@@ -15,17 +17,17 @@ class Folder:
         """Whether there is anything at the path."""
         return self._files.exists(self._path)
 
-    def names(self, pattern: str = "*") -> list[str]:
-        """The sorted names of the entries that match a glob pattern."""
-        entries = self._files.globStatus(self._path_of(self._path, pattern)) or []
-        return sorted(entry.getPath().getName() for entry in entries)
+    def names_descending(self, pattern: str) -> Iterator[str]:
+        """The names that match a glob pattern, greatest first. Each is fetched only on demand."""
+        entries = self._matching(pattern)
+        for index in reversed(range(len(entries))):
+            yield entries[index].getPath().getName()
 
     def holds_only(self, pattern: str) -> bool:
-        """Whether every entry, if there is any, matches a glob pattern."""
+        """Whether everything at the path, if there is anything, matches a glob pattern."""
         if not self.exists():
             return True
-        matching = self._files.globStatus(self._path_of(self._path, pattern)) or []
-        return len(matching) == len(self._files.listStatus(self._path))
+        return len(self._matching(pattern)) == len(self._files.listStatus(self._path))
 
     def encloses(self, path: str) -> bool:
         """Whether `path` is this folder or lies anywhere inside it."""
@@ -34,13 +36,22 @@ class Folder:
         outer = self._files.makeQualified(self._path).toString()
         return f"{inner}/".startswith(f"{outer.rstrip('/')}/")
 
-    def change_suffix(self, old: str, new: str) -> None:
-        """Give every entry whose name ends in `old` the ending `new`."""
-        for name in self.names(f"*{old}"):
-            target = self._path_of(self._path, name.removesuffix(old) + new)
-            if not self._files.rename(self._path_of(self._path, name), target):
-                raise OSError(f"could not create {target.toString()}")
+    def rename(self, name: str, new_name: str) -> None:
+        """Give an entry another name."""
+        old, new = self._path_of(self._path, name), self._path_of(self._path, new_name)
+        if not self._files.rename(old, new):
+            raise OSError(f"could not rename {old.toString()} to {new.toString()}")
 
     def touch(self, name: str) -> None:
-        """Create an empty file, and fail if it is there already."""
+        """Create an empty file, and the folder if need be. Fails if the file is there already."""
         self._files.create(self._path_of(self._path, name), False).close()
+
+    def create_for_this_run(self) -> None:
+        """Create the folder, which must be new, and have it removed when the application ends."""
+        if self.exists():
+            raise FileExistsError(self._path.toString())
+        self._files.mkdirs(self._path)
+        self._files.deleteOnExit(self._path)
+
+    def _matching(self, pattern: str) -> Sequence:
+        return self._files.globStatus(self._path_of(self._path, pattern)) or []

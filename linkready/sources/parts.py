@@ -1,7 +1,7 @@
 """A Parquet folder that grows by whole parts, so that a stopped job leaves nothing half done."""
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,10 +36,15 @@ class PartFolder:
         self._path = str(path).rstrip("/")
         self._markers = Folder(spark, f"{self._path}/_committed")
 
-    def parts(self) -> list[Part]:
-        """The committed parts, oldest first."""
-        names = (name.split(".") for name in self._markers.names("[0-9]*"))
-        return [Part(int(number), label, attempt) for number, label, attempt in names]
+    def newest_first(self) -> Iterator[Part]:
+        """The committed parts, starting with the latest."""
+        for name in self._markers.names_descending("[0-9]*"):
+            number, label, attempt = name.split(".")
+            yield Part(int(number), label, attempt)
+
+    def latest(self) -> Part | None:
+        """The part that was committed last."""
+        return next(self.newest_first(), None)
 
     def path_of(self, part: Part) -> str:
         """Where the files of a part lie."""
@@ -47,14 +52,14 @@ class PartFolder:
 
     def stage(self, rows: DataFrame, label: str) -> Part:
         """Write a part without showing it yet. A column `section` divides it into subfolders."""
-        part = Part(len(self.parts()), label, uuid.uuid4().hex[:12])
+        part = Part(self._next_number(), label, uuid.uuid4().hex[:12])
         sections = [SECTION] if SECTION in rows.columns else None
         rows.write.parquet(self.path_of(part), partitionBy=sections)
         return part
 
     def commit(self, part: Part) -> None:
         """Make a staged part visible, unless the folder has moved on since it was staged."""
-        if part.number != len(self.parts()):
+        if part.number != self._next_number():
             raise RuntimeError(f"another part was committed to {self._path} in the meantime")
         self._markers.touch(part.name)
 
@@ -66,10 +71,14 @@ class PartFolder:
         self, schema: str, parts: Sequence[Part] | None = None, section: str | None = None
     ) -> DataFrame:
         """The rows of the given parts, by default of all committed ones."""
-        paths = [self.path_of(part) for part in (self.parts() if parts is None else parts)]
+        paths = [self.path_of(part) for part in (self.newest_first() if parts is None else parts)]
         if section:
             paths = [f"{path}/{SECTION}={section}" for path in paths]
             paths = [path for path in paths if Folder(self._spark, path).exists()]
         if not paths:
             return small_table(self._spark, [], schema)
         return self._spark.read.schema(schema).parquet(*paths)
+
+    def _next_number(self) -> int:
+        latest = self.latest()
+        return latest.number + 1 if latest else 0

@@ -25,7 +25,8 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def store(frame: DataFrame, path: str) -> DataFrame:
     """Write the frame as Parquet to a path that must be new, and return the stored table."""
-    frame.write.parquet(str(path))
+    # Ids, names and digests rarely repeat within a page, so dictionaries cost more than they save.
+    frame.write.option("parquet.enable.dictionary", False).parquet(str(path))
     return frame.sparkSession.read.schema(frame.schema).parquet(str(path))
 
 

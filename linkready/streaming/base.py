@@ -66,8 +66,8 @@ def append_once(
     """A function for `foreachBatch` that stores each batch once, however often it is replayed."""
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        label = f"batch-{batch_id}"
-        if any(part.label == label for part in output.parts()):
+        label, latest = f"batch-{batch_id}", output.latest()
+        if latest and latest.label == label:
             # The rows are stored already, but only running the batch brings the state up to date.
             batch.write.format("noop").mode("append").save()
         else:

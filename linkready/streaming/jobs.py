@@ -39,7 +39,8 @@ class DailyQuality(StreamJob):
     )
 
     def read(self) -> DataFrame:
-        return self._output.read(self._SCHEMA, self._output.parts()[-1:])
+        latest = self._output.latest()
+        return self._output.read(self._SCHEMA, [latest] if latest else [])
 
     def _writer(self, arrivals: DataFrame) -> DataStreamWriter:
         counts = daily_quality(self.standardizer.standardize(arrivals, BASE_FIELDS))
@@ -123,14 +124,14 @@ class LinkToRegistry(StreamJob):
         return new.writeStream.outputMode("update").foreachBatch(append)
 
     def _link(self, batch: DataFrame) -> DataFrame:
-        keys, n_keys = materialize_counted(
-            key_rows(batch, ["record_id"], keep_keyless=True), "batch-keys"
-        )
+        keys = key_rows(batch, ["record_id"], keep_keyless=True)
+        stored, n_keys = materialize_counted(keys, "batch-keys")
+        # A stateful stream runs without adaptive execution, which the join needs for hot keys.
+        keys = self.spark.read.schema(stored.schema).parquet(*stored.inputFiles())
         # Only the part of the index that the batch can meet goes on to the join.
         token_hash = "xxhash64(token) AS token_hash"
-        index = restrict_to(
-            self._index.selectExpr("*", token_hash), keys.selectExpr(token_hash), n_keys
-        )
+        hashes = keys.selectExpr(token_hash).distinct()
+        index = restrict_to(self._index.selectExpr("*", token_hash), hashes, n_keys)
         return link_cascade(keys, index).selectExpr(
             "*", f"IF(status = 'linked', 'crosswalk', 'review') AS {SECTION}"
         )

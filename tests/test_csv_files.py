@@ -35,8 +35,8 @@ def written_records(folder) -> list[dict]:
 
 def test_job_writes_exact_bytes_and_replaces_earlier_output(run_job, tmp_path):
     run_job(HEADER + b"\nOld,Row,1,1950\n")
-    body = b"\xef\xbb\xbf" + HEADER + b',ID,note\r\nBob J,Ng,03,1990, 007,"a\r\n""b"",\\"\r\n\r\nZo\r\n'
-    assert run_job(body) == (2, 2, 0)
+    body = HEADER + b',ID,note\r\nBob J,Ng,03,1990, 007,"a\r\n""b"",\\"\r\n\r\nZo\r\n'
+    assert run_job(b"\xef\xbb\xbf" + body) == (2, 2, 0)
     assert part_files(tmp_path / "clean") == [
         ",".join(sorted([*CLEAN_FIELDS, "ID", "note"])).encode() + b"\r\n"
         b' 007,bobjng,ng,bobj,bob,j,j,j,bob,j,robert,3,"a\n""b"",\\",1990\r\n'

@@ -3,6 +3,7 @@ from collections import defaultdict
 import pandas as pd
 import pytest
 
+from linkready.operators.link_reports import threshold_report
 from linkready.operators.match_keys import KEY_FIELDS
 from linkready.operators.match_model import MatchModel
 from linkready.operators.resolution import resolve_people
@@ -40,6 +41,16 @@ def test_held_out_probabilities_beat_counting_agreements(spark, sample_folder):
     assert both.groupby("registry_id").fold.nunique().max() == 1
 
 
+def test_a_pair_counts_as_linked_up_to_its_own_probability(spark):
+    pairs = [(1.0, True), (0.5, True), (0.49, False), (0.0, True)]
+    report = threshold_report(small_table(spark, pairs, "probability DOUBLE, is_match BOOLEAN"), 4)
+    assert rows_of(report) == [
+        (0.25, 2, 1, 1, 2 / 3, 2 / 3),
+        (0.5, 2, 0, 1, 1.0, 2 / 3),
+        (0.75, 1, 0, 2, 1.0, 1 / 3),
+    ]
+
+
 def test_saved_model_is_loaded_back_unchanged(spark, model, tmp_path):
     model.save(spark, tmp_path / "model")
     assert MatchModel.load(spark, tmp_path / "model") == model

@@ -12,7 +12,7 @@ from linkready.operators.typo_linkage import link_one_typo
 from linkready.plans import linkage as linkage_plans
 from linkready.sources.tables import small_table
 from tests import awkward_tables
-from tests.support import RAW_SCHEMA, assert_same_table, people_of, rows_of, run_sql
+from tests.support import RAW_SCHEMA, assert_same_table, people_of, run_sql
 
 
 @pytest.fixture
@@ -98,7 +98,7 @@ def test_counting_by_groups_equals_listing_pairs_when_all_are_namesakes(spark, t
 def test_a_name_shared_by_all_rows_of_both_sides_is_never_paired_out(spark, standardizer):
     n = 30_000
     middle = f"translate(string(id), '{string.digits}', 'abcdefghij')"
-    raw = (f"'Bob ' || {middle} AS name_first_middle", "'Ng' AS name_last", "1 AS mob", "1970 AS yob")
+    raw = (f"'Bob ' || {middle} name_first_middle", "'Ng' name_last", "1 mob", "1970 yob")
     records, registry = (
         standardizer.standardize(spark.range(n).selectExpr(f"id AS {id_column}", *raw))
         for id_column in ("record_id", "registry_id")

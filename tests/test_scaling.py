@@ -5,6 +5,7 @@ from types import SimpleNamespace
 
 import pytest
 
+from linkready.scaling.buckets import bucket_join
 from linkready.scaling.components import connected_components
 from linkready.scaling.cooccurrence import count_cooccurrences
 from linkready.scaling.joins import fits_broadcast, lookup_join, restrict_to
@@ -82,13 +83,13 @@ def test_materialized_rows_are_counted_in_the_same_pass(spark):
 
 
 def cluster_session(settings):
-    context = SimpleNamespace(master="yarn", applicationId="app", getCheckpointDir=lambda: None)
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     return SimpleNamespace(conf=settings, sparkContext=context)
 
 
 def test_scratch_space_on_a_cluster_is_the_shared_folder():
     session = cluster_session({"spark.checkpoint.dir": "hdfs:///shared/"})
-    assert scratch_path(session, "edges").startswith("hdfs:///shared/linkready-app/edges-")
+    assert scratch_path(session, "edges").startswith("hdfs:///shared/linkready-edges-")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_path(cluster_session({}), "edges")
 
@@ -101,3 +102,9 @@ def test_only_committed_parts_are_read_and_a_stale_writer_is_refused(spark, tmp_
     with pytest.raises(RuntimeError, match="in the meantime"):
         folder.commit(stale)
     assert rows_of(folder.read("id BIGINT")) == [(0,)]
+
+
+def test_salting_a_crowded_bucket_loses_no_pair(spark):
+    left = spark.range(60).selectExpr("least(id, 30) AS key", "id AS ours")
+    right = spark.range(10, 90).selectExpr("least(id, 30) AS key", "id AS theirs")
+    assert rows_of(bucket_join(left, right, "key", 7)) == rows_of(left.join(right, "key"))

@@ -103,10 +103,10 @@ def test_tables_with_different_columns_are_conformed(spark, standardizer):
 
 
 def test_hand_over_file_holds_only_ids_and_digests(spark, awkward_folder, tmp_path):
-    salt = "made-up-for-this-test"
+    salt = "pepper-and-thyme"  # Made up for this test.
     hashed = linkage.hash_clean_fields(spark, awkward_folder, str(tmp_path), salt)
     files = [parse_csv(body) for body in part_files(tmp_path)]
-    assert {tuple(file[0]) for file in files} == {("record_id", "sender", "person_ref", *CLEAN_FIELDS)}
+    assert all(file[0] == ["record_id", "sender", "person_ref", *CLEAN_FIELDS] for file in files)
     records = [record for file in files for record in file[1:]]
     digests = {value for record in records for value in record[3:]}
     assert len(records) == hashed.count()

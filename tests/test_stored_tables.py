@@ -66,7 +66,8 @@ def test_history_is_the_same_when_cut_into_slices(
     data, changes, awkward_folder, configure, changes_per_task, n_slices
 ):
     configure({"spark.sql.shuffle.partitions": n_slices})
-    history = identity_history(data.clean_records(BASE_FIELDS), changes.distinct(), changes_per_task)
+    records = data.clean_records(BASE_FIELDS)
+    history = identity_history(records, changes.distinct(), changes_per_task)
     assert_same_table(history.toArrow(), run_sql(awkward_folder, "FROM $identity_history"))
 
 

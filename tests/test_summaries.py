@@ -95,6 +95,6 @@ def test_similar_names_equal_comparing_every_two(spark, threshold):
 
     ours, known = names(), names()
     tables = (small_table(spark, zip([*side, "", *side]), "name STRING") for side in (ours, known))
-    assert sorted(similar_names(*tables, threshold).collect()) == sorted(
-        (a, b, similarity(a, b)) for a in ours - known for b in known if similarity(a, b) >= threshold
-    )
+    every_two = sorted((a, b, similarity(a, b)) for a in ours - known for b in known)
+    expected = [row for row in every_two if row[2] >= threshold]
+    assert sorted(similar_names(*tables, threshold).collect()) == expected
