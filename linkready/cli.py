@@ -7,16 +7,19 @@ import sys
 from collections.abc import Callable, Sequence
 from pathlib import Path
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Observation, SparkSession
 from pyspark.sql import functions as F
 
 from linkready.functions.folding import FoldTable
 from linkready.jobs.csv_cleaning import clean_csv
+from linkready.jobs.delivery_intake import DeliveryIntake
 from linkready.operators.nicknames import NicknameLookup
-from linkready.plans.catalog import all_plans
+from linkready.plans.catalog import all_plans, all_streams
+from linkready.plans.dataset import Dataset
 from linkready.schema import YEARS, InputError
 from linkready.session import session_builder
 from linkready.sources.csv_reader import read_lookup_csv
+from linkready.streaming import read_arrivals
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -57,6 +60,17 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("result", help="new folder for the result, as Parquet")
     run.add_argument("--output", help="where a job that writes files of its own puts them")
     run.add_argument("--salt-file", type=Path, help="file with the salt, for jobs that hash")
+
+    intake = command("intake", _intake)
+    intake.add_argument("tables", help="folder of the input tables")
+    intake.add_argument("store", help="folder of the clean table and its ledger of files")
+
+    stream = command("stream", _stream)
+    stream.add_argument("job", choices=all_streams())
+    stream.add_argument("tables", help="folder of the lookup tables and the registry")
+    stream.add_argument("inbox", help="folder in which Parquet files arrive")
+    stream.add_argument("store", help="folder for the job's output and progress")
+    stream.add_argument("--every", help="keep running with this interval, such as '1 minute'")
     return parser
 
 
@@ -101,12 +115,35 @@ def _run(arguments: argparse.Namespace) -> int:
             raise InputError(f"{arguments.job} hashes names and needs --salt-file")
         options["salt"] = arguments.salt_file.read_text(encoding="utf-8").rstrip("\r\n")
 
-    result: DataFrame = plan(_spark(), arguments.tables, **options)
+    result = plan(_spark(), arguments.tables, **options)
     written = Observation()
     result.observe(written, F.expr("count(*) AS n_rows")).write.parquet(arguments.result)
     print(f"{written.get['n_rows']:,} rows written to {arguments.result}")
     return 0
 
 
+def _intake(arguments: argparse.Namespace) -> int:
+    """Add the newly delivered files to a stored clean table."""
+    spark = _spark()
+    data = Dataset(spark, arguments.tables)
+    intake = DeliveryIntake(spark, arguments.store, data.standardizer())
+    intake.run(data["csv_deliveries"])
+    for status, n_files in sorted(intake.ledger().groupBy("status").count().collect()):
+        print(f"{status}: {n_files:,} files")
+    return 0
+
+
+def _stream(arguments: argparse.Namespace) -> int:
+    """Process the files that have arrived since the last time."""
+    spark = _spark()
+    job = all_streams()[arguments.job](spark, arguments.tables, arguments.store)
+    arrivals = read_arrivals(spark, arguments.inbox, job.input_schema)
+    if arguments.every:
+        job.run(arrivals, processingTime=arguments.every)
+    else:
+        job.catch_up(arrivals)
+    return 0
+
+
 def _spark() -> SparkSession:
     return SparkSession.getActiveSession() or session_builder().getOrCreate()

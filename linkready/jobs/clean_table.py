@@ -33,9 +33,13 @@ class CleanTable:
         self._folder = PartFolder(spark, path)
         self._max_patches = max_patches
 
+    def exists(self) -> bool:
+        """Whether the table has been created."""
+        return self._folder.latest() is not None
+
     def create(self, clean: DataFrame) -> "CleanTable":
         """Store the original rows, which must hold each record once."""
-        if self._folder.latest():
+        if self.exists():
             raise InputError(f"{self._path} already holds a table")
         unchanged = ("bigint(NULL) AS change_id", "timestamp(NULL) AS changed_at")
         self._folder.append(clean.selectExpr("*", *unchanged, "false AS is_delete"), _SNAPSHOT)

@@ -84,7 +84,7 @@ def clean_each_file(files: DataFrame, standardizer: Standardizer, output_path: s
     write_one_csv_per_file(lines, f"{output_path}/clean")
 
     completed = lines.groupBy("file_id").agg(F.expr("count_if(record_no > 0) AS n_records"))
-    rejected = inspected.where("status <> 'ok'").drop("header", "records")
+    rejected = deliveries.file_report(inspected).where("status <> 'ok'").drop("n_records")
     n_completed = write_csv(completed, f"{output_path}/completed")
     n_rejected = write_csv(rejected, f"{output_path}/rejected")
     logger.info("cleaned %d files and set %d aside in %s", n_completed, n_rejected, output_path)

@@ -12,9 +12,12 @@ from linkready.functions import csv_text
 from linkready.operators.standardize import Standardizer
 from linkready.scaling.evaluation import applied, evaluate_once
 from linkready.scaling.joins import lookup_join
+from linkready.scaling.partitions import task_count
 from linkready.scaling.scratch import materialize
 from linkready.schema import CLEAN_FIELDS, RAW_FIELDS, quoted
 
+LARGE_FILE_BYTES = 2**20
+
 _RESERVED_NAME = rf"(?i)\A({'|'.join(CLEAN_FIELDS)})\z"
 
 _FIRST_FAULT = """
@@ -26,16 +29,18 @@ _FIRST_FAULT = """
     END"""
 
 
-def inspect_files(files: DataFrame) -> DataFrame:
+def inspect_files(files: DataFrame, large_file_bytes: int = LARGE_FILE_BYTES) -> DataFrame:
     """Replace `body` by a `status` and its `detail`, the `header` and the `records` as text.
 
     The status is the first that applies of `bad_encoding`, `missing_column` (the detail lists the
     absent raw fields), `reserved_column` (the first name that a clean field would shadow) and
     `long_record` (the number of the first record longer than the header), else `ok`. Header and
-    records are null unless the status is `ok`.
+    records are null unless the status is `ok`. The records of a file that `is_large` will be dealt
+    over many tasks for all further work.
     """
     checked = (
-        files.withColumn("body", applied(csv_text.split_records, "body"))
+        files.selectExpr("*", f"octet_length(body) > {large_file_bytes} AS is_large")
+        .withColumn("body", applied(csv_text.split_records, "body"))
         .selectExpr("*", "body[0] AS header", "slice(body, 2, array_size(body)) AS records")
         .withColumn("header", applied(csv_text.split_fields, "header"))
         .withColumn("long_record", applied(_first_long_record, "header", "records"))
@@ -47,6 +52,7 @@ def inspect_files(files: DataFrame) -> DataFrame:
         .withColumn("fault", F.expr(_FIRST_FAULT))
         .selectExpr(
             *(quoted(name) for name in files.columns if name != "body"),
+            "is_large",
             "coalesce(fault[0], 'ok') AS status",
             "fault[1] AS detail",
             "IF(fault IS NULL, header, NULL) AS header",
@@ -64,7 +70,7 @@ def _first_long_record(header: Column, records: Column) -> Column:
 def file_report(inspected: DataFrame) -> DataFrame:
     """The `status` and `detail` of each file, and `n_records` if it is accepted."""
     return inspected.selectExpr(
-        "* EXCEPT (header, records)", "bigint(array_size(records)) AS n_records"
+        "* EXCEPT (is_large, header, records)", "bigint(array_size(records)) AS n_records"
     )
 
 
@@ -82,12 +88,19 @@ def file_records(
         f" AS {quoted(column)}"
         for index, column in enumerate(columns)
     )
-    return (
-        inspected.withColumn("positions", csv_text.positions_in(F.col("header"), names))
-        .selectExpr(*keep, "positions", "posexplode(records) AS (place, text)")
-        .withColumn("fields", applied(csv_text.split_fields, "text"))
-        .selectExpr(*keep, "place + 1L AS record_no", *values)
+    located = inspected.withColumn("positions", csv_text.positions_in(F.col("header"), names))
+    records = _one_row_per_record(located, [*keep, "positions"])
+    return records.selectExpr(*keep, "place + 1L AS record_no", *values)
+
+
+def _one_row_per_record(files: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """The `keep` columns, and the `place` from 0, `text` and `fields` of each of the `records`."""
+    small, large = (
+        files.where(size).selectExpr(*keep, "posexplode(records) AS (place, text)")
+        for size in ("NOT is_large", "is_large")
     )
+    records = small.union(large.repartition(task_count(files.sparkSession), "place"))
+    return records.withColumn("fields", applied(csv_text.split_fields, "text"))
 
 
 def header_inventory(files: DataFrame) -> DataFrame:
@@ -125,7 +138,7 @@ def clean_lines(inspected: DataFrame, standardizer: Standardizer) -> DataFrame:
     """The clean CSV of each accepted file as rows of `file_id`, `record_no` and `line`.
 
     Record 0 is the header: the twelve clean fields and the file's own further columns, sorted by
-    name. Files with any mix of columns are cleaned together, in one pass and without a shuffle.
+    name. Files with any mix of columns are cleaned together.
     """
     clean_names, raw_names = csv_text.text_array(CLEAN_FIELDS), csv_text.text_array(RAW_FIELDS)
     header, written = F.col("header"), F.col("written")
@@ -139,27 +152,21 @@ def clean_lines(inspected: DataFrame, standardizer: Standardizer) -> DataFrame:
             {
                 "inputs": csv_text.positions_in(header, raw_names),
                 "outputs": csv_text.positions_in(F.concat(clean_names, header), written),
-                "header_line": joined,
+                "records": F.concat(F.array(joined), "records"),
             }
         )
-        .selectExpr(
-            "file_id",
-            "inputs",
-            "outputs",
-            "posexplode(array(header_line) || records) AS (record_no, text)",
-        )
-        .withColumn("fields", applied(csv_text.split_fields, "text"))
+        .transform(_one_row_per_record, ["file_id", "inputs", "outputs"])
         .selectExpr(
             "* EXCEPT (inputs)",
             *(f"get(fields, inputs[{index}]) AS {name}" for index, name in enumerate(RAW_FIELDS)),
         )
     )
-    line = F.when(F.expr("record_no = 0"), F.col("text")).otherwise(joined)
+    line = F.when(F.expr("place = 0"), F.col("text")).otherwise(joined)
     return (
         standardizer.standardize(raw)
         .selectExpr("*", f"array({', '.join(CLEAN_FIELDS)}) || fields AS available")
         .transform(evaluate_once, ["available"])
         .selectExpr("*", "transform(outputs, place -> get(available, place)) AS written")
         .withColumn("line", line)
-        .selectExpr("file_id", "bigint(record_no) AS record_no", "line")
+        .selectExpr("file_id", "bigint(place) AS record_no", "line")
     )

@@ -40,7 +40,7 @@ def link_exact(records: DataFrame, registry: DataFrame) -> DataFrame:
     keyed = records.selectExpr(
         "record_id", f"IF({HAS_IDENTITY}, complete, NULL) AS complete", "month", "year"
     )
-    return lookup_join(keyed, index, IDENTITY).selectExpr(
+    return lookup_join(keyed, index, IDENTITY, salt_nulls_by="record_id").selectExpr(
         "record_id",
         """CASE WHEN complete IS NULL THEN 'incomplete'
                 WHEN n_rows IS NULL THEN 'unmatched'
@@ -54,14 +54,14 @@ def link_exact(records: DataFrame, registry: DataFrame) -> DataFrame:
 def link_cascade(record_keys: DataFrame, token_index: DataFrame) -> DataFrame:
     """Link each record by the strictest key that it shares with exactly one registry row.
 
-    `record_keys` has a `key_no` and `token` per row, and its other columns describe the record.
+    `record_keys` has `record_id`, `key_no` and `token`; further columns of the record are kept.
     `token_index` is the registry's keys indexed by token. Tokens may be hashed or not. Without a
     link, `status` is `ambiguous` if a key is shared at all, `unmatched` if the record has a key,
     and otherwise `incomplete`.
     """
     record = [name for name in record_keys.columns if name not in ("key_no", "token")]
     return (
-        lookup_join(record_keys, token_index, ["token"])
+        lookup_join(record_keys, token_index, ["token"], salt_nulls_by="record_id")
         .selectExpr("*", "IF(n_rows = 1, key_no, NULL) AS unique_key")
         .groupBy(*record)
         .agg(

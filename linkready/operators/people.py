@@ -39,7 +39,7 @@ def assign_clusters(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame
     anchored = keyed
     for key in ("identity", "ref"):
         anchors = keyed.groupBy(key).agg(F.expr(f"min(record_id) AS {key}_anchor"))
-        anchored = lookup_join(anchored, anchors, [key])
+        anchored = lookup_join(anchored, anchors, [key], salt_nulls_by="record_id")
     anchored = anchored.selectExpr(
         "record_id",
         *keep,

@@ -2,6 +2,7 @@
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -13,18 +14,28 @@ from linkready.plans import (
     nicknames,
     people,
     quality,
+    streams,
     summaries,
     upkeep,
 )
+from linkready.streaming import StreamJob
 
 _MODULES = (cleaning, files, quality, nicknames, upkeep, linkage, people, evaluation, summaries)
 
 
 def all_plans() -> dict[str, Callable[..., DataFrame]]:
-    """Every public function of the plan modules, under its own name."""
+    """Every batch job, under its own name."""
+    return {name: plan for module in _MODULES for name, plan in _functions_of(module).items()}
+
+
+def all_streams() -> dict[str, Callable[..., StreamJob]]:
+    """Every function that sets up a streaming job, under its own name."""
+    return _functions_of(streams)
+
+
+def _functions_of(module: ModuleType) -> dict[str, Callable]:
     return {
         name: member
-        for module in _MODULES
         for name, member in vars(module).items()
         if inspect.isfunction(member)
         and member.__module__ == module.__name__

@@ -9,6 +9,7 @@ from linkready.functions.folding import FoldTable
 from linkready.operators.nicknames import NicknameLookup
 from linkready.operators.reviews import final_verdicts, side_by_side
 from linkready.operators.standardize import Standardizer, raw_fields_of
+from linkready.scaling.joins import lookup_join
 from linkready.scaling.partitions import use_all_cores
 from linkready.sources.tables import read_table
 
@@ -79,9 +80,16 @@ class Dataset:
         """The reviewed pairs, each with its final verdict."""
         return final_verdicts(self["reviewed_pairs"])
 
+    def reviewed_sides(self, fields: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+        """Like `clean_sides`, without the records that occur in no reviewed pair."""
+        raw = self["person_records"].selectExpr("record_id", *raw_fields_of(fields))
+        reviewed = self["reviewed_pairs"].select("record_id").distinct()
+        raw = lookup_join(raw, reviewed, ["record_id"], "semi").distinct()
+        return self._standardize(raw, fields), self.clean_registry(fields)
+
     def reviewed_pairs(self, fields: Sequence[str]) -> DataFrame:
         """The final verdicts with the clean `fields` of both sides next to each other."""
-        return side_by_side(self.verdicts, *self.clean_sides(fields))
+        return side_by_side(self.verdicts, *self.reviewed_sides(fields))
 
     def _standardize(self, raw: DataFrame, fields: Sequence[str]) -> DataFrame:
         lookup = self.nicknames if "given_nickname" in fields else None

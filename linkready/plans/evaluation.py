@@ -37,7 +37,7 @@ def blocking_rule_report(spark: SparkSession, folder: str) -> DataFrame:
 def match_key_accuracy(spark: SparkSession, folder: str) -> DataFrame:
     """Judge each match key's precision and recall against the clerks' verdicts."""
     data = Dataset(spark, folder)
-    return link_reports.key_accuracy(data.verdicts, *data.clean_sides(KEY_FIELDS))
+    return link_reports.key_accuracy(data.verdicts, *data.reviewed_sides(KEY_FIELDS))
 
 
 def compare_reviewed_pairs(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,7 +14,11 @@ _KEY_HASH = "_linkready_key_hash"
 
 
 def lookup_join(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left"
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    salt_nulls_by: str | None = None,
 ) -> DataFrame:
     """Join `rows`, in which a key may be very frequent, to a `table` with few rows per key.
 
@@ -23,11 +27,18 @@ def lookup_join(
     fails in the commonest case, a table just aggregated by the same keys. Joining on a hash of
     the keys as well gives the join a partitioning of its own, so hot keys can always be split.
     It also lets Spark see the true size of the aggregated table before choosing a broadcast.
+
+    Rows with a null key match nothing, yet would all meet in one partition. Where they are common,
+    `salt_nulls_by` names an id column of `rows` by which they are dealt evenly instead.
     """
-    key_hash = f"xxhash64({', '.join(map(quoted, keys))}) AS {_KEY_HASH}"
+    names = list(map(quoted, keys))
+    row_hash = key_hash = f"xxhash64({', '.join(names)})"
+    if salt_nulls_by:
+        lacks_key = " OR ".join(f"{name} IS NULL" for name in names)
+        row_hash = f"IF({lacks_key}, xxhash64({salt_nulls_by}), {key_hash})"
     return (
-        rows.selectExpr("*", key_hash)
-        .join(table.selectExpr("*", key_hash), [_KEY_HASH, *keys], how)
+        rows.selectExpr("*", f"{row_hash} AS {_KEY_HASH}")
+        .join(table.selectExpr("*", f"{key_hash} AS {_KEY_HASH}"), [_KEY_HASH, *keys], how)
         .drop(_KEY_HASH)
     )
 

@@ -1,6 +1,11 @@
 """Structured Streaming jobs that clean, count, deduplicate and link records as they arrive."""
 
-from linkready.streaming.arrivals import first_arrivals, read_arrivals
+from linkready.streaming.arrivals import (
+    CHANGES_SCHEMA,
+    RECORDS_SCHEMA,
+    first_arrivals,
+    read_arrivals,
+)
 from linkready.streaming.base import StreamJob
 from linkready.streaming.jobs import (
     ApplyChanges,
@@ -11,6 +16,8 @@ from linkready.streaming.jobs import (
 )
 
 __all__ = [
+    "CHANGES_SCHEMA",
+    "RECORDS_SCHEMA",
     "ApplyChanges",
     "DailyQuality",
     "DistinctPeople",

@@ -6,13 +6,34 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from linkready.schema import RAW_FIELDS, require_columns
+from linkready.sources.folders import Folder
+
+_PERSON = """
+    sender STRING, person_ref STRING,
+    name_first_middle STRING, name_last STRING, mob STRING, yob STRING"""
+
+RECORDS_SCHEMA = f"""
+    record_id BIGINT, {_PERSON}, note STRING, extracted_at TIMESTAMP, received_at TIMESTAMP"""
+
+CHANGES_SCHEMA = f"""
+    change_id BIGINT, record_id BIGINT, is_delete BOOLEAN, {_PERSON}, changed_at TIMESTAMP"""
+
 
 def read_arrivals(
     spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int = 1000
 ) -> DataFrame:
-    """A stream of the Parquet files that appear in a folder, read with a declared schema."""
+    """A stream of the Parquet files that appear in a folder, read with a declared schema.
+
+    A declared column that the files lack would silently be null. So if files are there already,
+    one is first checked for the raw fields that the schema declares.
+    """
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(str(folder))
+    arrivals = reader.parquet(str(folder))
+    if sample := next(Folder(spark, folder).names_descending("[^._]*.parquet"), None):
+        declared = [name for name in RAW_FIELDS if name in arrivals.columns]
+        require_columns(spark.read.parquet(f"{folder}/{sample}").columns, declared)
+    return arrivals
 
 
 def first_arrivals(stream: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:

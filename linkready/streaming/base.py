@@ -10,9 +10,12 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from linkready.operators.standardize import Standardizer
 from linkready.sources.parts import PartFolder
+from linkready.streaming.arrivals import RECORDS_SCHEMA
 
 logger = logging.getLogger(__name__)
 
+_SECONDS_BETWEEN_REPORTS = 10
+
 # State that remembers every key ever seen outgrows the heap, so it is kept on disk.
 STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -26,9 +29,10 @@ class StreamJob(ABC):
     """A streaming job that keeps its output and its progress under one folder on shared storage.
 
     Starting a job again on the same folder resumes where it stopped, and neither loses nor
-    doubles a row.
+    doubles a row. `input_schema` is the usual layout of the arriving rows.
     """
 
+    input_schema = RECORDS_SCHEMA
     default_settings: Mapping[str, str] = {}
 
     def __init__(self, spark: SparkSession, folder: str, standardizer: Standardizer):
@@ -50,15 +54,21 @@ class StreamJob(ABC):
         with _defaults(self.spark, self.default_settings):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
-    def catch_up(self, arrivals: DataFrame) -> dict[int, int]:
-        """Process all that has arrived and stop. Returns the rows processed by batch number."""
-        query = self.start(arrivals, availableNow=True)
-        query.awaitTermination()
-        rows = {progress.batchId: progress.numInputRows for progress in query.recentProgress}
-        for batch_id, n_rows in rows.items():
-            logger.info("%s: batch %d processed %d rows", self.folder, batch_id, n_rows)
+    def run(self, arrivals: DataFrame, **trigger) -> dict[int, int]:
+        """Run the job until it ends, logging each batch. Returns the rows processed by batch."""
+        query, rows, has_ended = self.start(arrivals, **trigger), {}, False
+        while not has_ended:
+            has_ended = query.awaitTermination(_SECONDS_BETWEEN_REPORTS)
+            for batch in query.recentProgress:
+                if "addBatch" in batch.durationMs and batch.batchId not in rows:
+                    rows[batch.batchId] = batch.numInputRows
+                    logger.info("batch %d processed %d rows", batch.batchId, batch.numInputRows)
         return rows
 
+    def catch_up(self, arrivals: DataFrame) -> dict[int, int]:
+        """Run the job on all that has arrived so far, and stop."""
+        return self.run(arrivals, availableNow=True)
+
 
 def append_once(
     output: PartFolder, transform: Callable[[DataFrame], DataFrame] = lambda batch: batch

@@ -16,7 +16,7 @@ from linkready.scaling.joins import restrict_to
 from linkready.scaling.scratch import materialize, materialize_counted
 from linkready.schema import BASE_FIELDS, HAS_IDENTITY, IDENTITY, IDENTITY_FIELDS
 from linkready.sources.parts import SECTION, PartFolder
-from linkready.streaming.arrivals import first_arrivals
+from linkready.streaming.arrivals import CHANGES_SCHEMA, first_arrivals
 from linkready.streaming.base import STATE_ON_DISK, StreamJob, append_once
 
 
@@ -75,6 +75,8 @@ class ApplyChanges(StreamJob):
     Create that table through `table` before the first start.
     """
 
+    input_schema = CHANGES_SCHEMA
+
     def __init__(self, spark: SparkSession, folder: str, standardizer: Standardizer):
         super().__init__(spark, folder, standardizer)
         self.table = CleanTable(spark, f"{self.folder}/table")

@@ -30,6 +30,19 @@ def test_hashing_without_a_salt_of_ones_own_is_refused(awkward_folder, tmp_path,
     assert "--salt-file" in capsys.readouterr().err
 
 
+def test_intake_reports_files_by_status(spark, awkward_folder, tmp_path, capsys):
+    assert main(["intake", awkward_folder, str(tmp_path)]) == 0
+    assert "bad_encoding: 2 files" in capsys.readouterr().out
+
+
+def test_stream_catches_up_and_logs_each_batch(spark, awkward_folder, tmp_path, caplog):
+    (inbox := tmp_path / "inbox").mkdir()
+    rows = pq.read_table(f"{awkward_folder}/person_records.parquet")
+    pq.write_table(rows, inbox / "first.parquet")
+    assert main(["stream", "standardize", awkward_folder, str(inbox), str(tmp_path / "job")]) == 0
+    assert f"batch 0 processed {rows.num_rows} rows" in caplog.text
+
+
 def test_list_describes_the_jobs(capsys):
     assert main(["list"]) == 0
     assert "link_exact" in capsys.readouterr().out

@@ -3,11 +3,21 @@ import random
 import pytest
 
 from linkready import CLEAN_FIELDS, RAW_FIELDS, InputError, NicknameLookup, clean_csv
+from linkready.operators import deliveries
 from linkready.plans import files, nicknames
+from linkready.plans.dataset import Dataset
 from linkready.sources.csv_reader import CsvFiles, read_csv, read_lookup_csv
 from linkready.sources.csv_writer import write_csv
 from linkready.sources.tables import small_table
-from tests.support import executed_plan, parse_csv, part_files, rows_of, sql_rows
+from tests.support import (
+    assert_same_table,
+    executed_plan,
+    parse_csv,
+    part_files,
+    rows_of,
+    run_sql,
+    sql_rows,
+)
 
 HEADER = b"name_first_middle,name_last,mob,yob"
 
@@ -165,6 +175,13 @@ def test_one_clean_file_per_delivery(spark, awkward_folder, tmp_path):
     }
 
 
+def test_records_of_large_deliveries_keep_their_numbers_when_spread(spark, awkward_folder):
+    data = Dataset(spark, awkward_folder)
+    inspected = deliveries.inspect_files(data["csv_deliveries"], large_file_bytes=95)
+    lines = deliveries.clean_lines(inspected, data.standardizer()).toArrow()
+    assert_same_table(lines, run_sql(awkward_folder, "FROM $clean_delivered_files"))
+
+
 def test_conformed_files_agree_with_their_report(spark, awkward_folder, tmp_path):
     report = files.conform_output(spark, awkward_folder, str(tmp_path)).collect()
     names = [row.column_name for row in report]

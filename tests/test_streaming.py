@@ -57,6 +57,12 @@ def test_a_stream_without_a_required_column_does_not_start(spark, data, tmp_path
     assert not spark.streams.active
 
 
+def test_files_that_lack_a_declared_raw_field_are_refused(spark, data, tmp_path):
+    data["person_records"].drop("mob").write.parquet(str(tmp_path / "inbox"))
+    with pytest.raises(InputError, match="mob"):
+        streaming.read_arrivals(spark, tmp_path / "inbox", streaming.RECORDS_SCHEMA)
+
+
 def test_daily_counts_take_each_batch_once(spark, data, feed, tmp_path):
     counts = feed(streaming.DailyQuality(spark, tmp_path, data.standardizer()), "person_records")
     at_once = daily_quality(data.standardizer().standardize(data["person_records"]))
