@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linkready.operators.match_keys import NO_MONTH_KEY
 from linkready.scaling.joins import lookup_join, never_broadcast
 from linkready.schema import HAS_IDENTITY, IDENTITY, all_filled
 
@@ -54,7 +55,7 @@ def link_exact(records: DataFrame, registry: DataFrame) -> DataFrame:
 def link_cascade(record_keys: DataFrame, token_index: DataFrame) -> DataFrame:
     """Link each record by the strictest key that it shares with exactly one registry row.
 
-    `record_keys` has `record_id`, `key_no` and `token`; further columns of the record are kept.
+    `record_keys` comes from `key_rows` and has `record_id`; further columns of a record are kept.
     `token_index` is the registry's keys indexed by token. Tokens may be hashed or not. Without a
     link, `status` is `ambiguous` if a key is shared at all, `unmatched` if the record has a key,
     and otherwise `incomplete`.
@@ -62,6 +63,8 @@ def link_cascade(record_keys: DataFrame, token_index: DataFrame) -> DataFrame:
     record = [name for name in record_keys.columns if name not in ("key_no", "token")]
     return (
         lookup_join(record_keys, token_index, ["token"], salt_nulls_by="record_id")
+        # Of a record's misses one is enough to keep it in the result.
+        .where(f"n_rows IS NOT NULL OR key_no IS NULL OR key_no = {NO_MONTH_KEY.number}")
         .selectExpr("*", "IF(n_rows = 1, key_no, NULL) AS unique_key")
         .groupBy(*record)
         .agg(
@@ -84,10 +87,12 @@ def link_name_splits(records: DataFrame, registry: DataFrame) -> DataFrame:
     forms. Every non-empty set of a row's at most five forms is looked up: the largest set found
     gives the best candidate, and inclusion and exclusion over the sets counts each candidate once.
     """
-    keys = ("family", "month", "year", "forms")
-    index = index_registry(_form_sets(registry, "registry_id"), keys)
+    ours, theirs = _with_forms(records, "record_id"), _with_forms(registry, "registry_id")
+    # Most records share family name and birth with no registry row, and need not be multiplied.
+    ours = lookup_join(ours, theirs.select("block").distinct(), ["block"], "semi")
+    index = never_broadcast(index_registry(_form_sets(theirs), ["form_set"]))
     return (
-        lookup_join(_form_sets(records, "record_id"), never_broadcast(index), keys, "inner")
+        lookup_join(_form_sets(ours), index, ["form_set"], "inner")
         .groupBy("record_id")
         .agg(
             F.expr("min_by(registry_id, struct(-n_forms, registry_id)) AS registry_id"),
@@ -97,18 +102,28 @@ def link_name_splits(records: DataFrame, registry: DataFrame) -> DataFrame:
     )
 
 
-def _form_sets(clean: DataFrame, id_column: str) -> DataFrame:
-    block = (id_column, "family", "month", "year")
+def _with_forms(clean: DataFrame, id_column: str) -> DataFrame:
+    """Family name and birth as `block`, and the distinct `forms` that are more than an initial."""
+    block = ("family", "month", "year")
     forms = ", ".join(f"IF(length({form}) > 1, {form}, '')" for form in GIVEN_FORMS)
+    return clean.where(f"{all_filled(block)} AND length(given) > 1").selectExpr(
+        id_column,
+        f"concat_ws(' ', {', '.join(block)}) AS block",
+        f"sort_array(array_distinct(array_remove(array({forms}), ''))) AS forms",
+    )
+
+
+def _form_sets(rows: DataFrame) -> DataFrame:
+    """Each row once per non-empty set of its forms, with the block and that set as `form_set`."""
     chosen = ", ".join(
-        f"IF(bit_get(choice, {place}) = 1, get(own, {place}), NULL)"
+        f"IF(bit_get(choice, {place}) = 1, get(forms, {place}), NULL)"
         for place in range(len(GIVEN_FORMS))
     )
-    return (
-        clean.where(f"{all_filled(block[1:])} AND length(given) > 1")
-        .selectExpr(*block, f"sort_array(array_distinct(array_remove(array({forms}), ''))) AS own")
-        .selectExpr("*", "explode(sequence(1, shiftleft(1, size(own)) - 1)) AS choice")
-        .selectExpr(*block, "bit_count(choice) AS n_forms", f"concat_ws(' ', {chosen}) AS forms")
+    choices = rows.selectExpr("*", "explode(sequence(1, shiftleft(1, size(forms)) - 1)) AS choice")
+    return choices.selectExpr(
+        "* EXCEPT (block, forms, choice)",
+        "bit_count(choice) AS n_forms",
+        f"concat_ws(' ', block, {chosen}) AS form_set",
     )
 
 

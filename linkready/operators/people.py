@@ -36,7 +36,7 @@ def assign_clusters(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame
         f"IF({HAS_PERSON_REF}, concat(length(sender), ':', {', '.join(PERSON_REF)}), NULL) AS ref",
         f"IF({HAS_IDENTITY}, concat_ws(' ', {', '.join(IDENTITY)}), NULL) AS identity",
     )
-    anchored = keyed
+    anchored = keyed = materialize(keyed, "keyed-records")
     for key in ("identity", "ref"):
         anchors = keyed.groupBy(key).agg(F.expr(f"min(record_id) AS {key}_anchor"))
         anchored = lookup_join(anchored, anchors, [key], salt_nulls_by="record_id")

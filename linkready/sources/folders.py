@@ -42,9 +42,17 @@ class Folder:
         if not self._files.rename(old, new):
             raise OSError(f"could not rename {old.toString()} to {new.toString()}")
 
-    def touch(self, name: str) -> None:
-        """Create an empty file, and the folder if need be. Fails if the file is there already."""
-        self._files.create(self._path_of(self._path, name), False).close()
+    def size_of(self, name: str) -> int:
+        """The bytes in a file."""
+        return self._files.getFileStatus(self._path_of(self._path, name)).getLen()
+
+    def write(self, name: str, content: bytes = b"") -> None:
+        """Write a small file, and create the folder if need be."""
+        stream = self._files.create(self._path_of(self._path, name))
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
 
     def create_for_this_run(self) -> None:
         """Create the folder, which must be new, and have it removed when the application ends."""

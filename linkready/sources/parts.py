@@ -61,7 +61,7 @@ class PartFolder:
         """Make a staged part visible, unless the folder has moved on since it was staged."""
         if part.number != self._next_number():
             raise RuntimeError(f"another part was committed to {self._path} in the meantime")
-        self._markers.touch(part.name)
+        self._markers.write(part.name)
 
     def append(self, rows: DataFrame, label: str) -> None:
         """Stage a part and commit it."""
