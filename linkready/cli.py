@@ -7,6 +7,7 @@ import sys
 from collections.abc import Callable, Sequence
 from pathlib import Path
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,8 +30,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("linkready").setLevel(logging.INFO)
     try:
         return arguments.command(arguments)
-    except InputError as error:
-        print(f"error: {error}", file=sys.stderr)
+    except (InputError, AnalysisException) as error:
+        print(f"error: {str(error).splitlines()[0]}", file=sys.stderr)
         return 2
 
 

@@ -33,7 +33,8 @@ class Dataset:
     @cached_property
     def folds(self) -> FoldTable:
         """The agreed transliteration table."""
-        return FoldTable.from_frame(self["ascii_folds"])
+        schema = "code_point BIGINT, ascii_text STRING"
+        return FoldTable.from_frame(read_table(self._spark, self._folder, "ascii_folds", schema))
 
     @cached_property
     def nicknames(self) -> NicknameLookup:

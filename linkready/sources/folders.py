@@ -36,6 +36,11 @@ class Folder:
         outer = self._files.makeQualified(self._path).toString()
         return f"{inner}/".startswith(f"{outer.rstrip('/')}/")
 
+    @property
+    def renames_cheaply(self) -> bool:
+        """Whether a rename only changes metadata on this file system."""
+        return self._files.getUri().getScheme() in ("file", "hdfs", "viewfs")
+
     def rename(self, name: str, new_name: str) -> None:
         """Give an entry another name."""
         old, new = self._path_of(self._path, name), self._path_of(self._path, new_name)

@@ -7,19 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-_LOOKUP_LINES = "line_no BIGINT, raw_name STRING, name_group STRING"
 
-# Tables of a fixed layout. Tables of people may have any further columns, so theirs is discovered.
-FIXED_SCHEMAS = {
-    "ascii_folds": "code_point BIGINT, ascii_text STRING",
-    "nicknames": _LOOKUP_LINES,
-    "nickname_drafts": _LOOKUP_LINES,
-}
-
-
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, folder: str, name: str, schema: str | None = None) -> DataFrame:
     """Scan `<folder>/<name>.parquet`, which may be one file or a folder of files."""
-    reader = spark.read.schema(FIXED_SCHEMAS[name]) if name in FIXED_SCHEMAS else spark.read
+    reader = spark.read.schema(schema) if schema else spark.read
     return reader.parquet(f"{folder}/{name}.parquet")
 
 

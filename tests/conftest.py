@@ -8,6 +8,14 @@ from linkready.session import session_builder
 from tests import awkward_tables
 from tests.support import lookup_of
 
+LESS_OVERHEAD = {
+    "spark.buffer.pageSize": "1m",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.ui.retainedExecutions": "10",
+    "spark.ui.showConsoleProgress": "false",
+}
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -15,8 +23,7 @@ def spark():
         session_builder("linkready-tests")
         .master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.buffer.pageSize", "1m")
-        .config("spark.ui.showConsoleProgress", "false")
+        .config(map=LESS_OVERHEAD)
         # Far from UTC, so that a result that depends on the session's zone shows up.
         .config("spark.sql.session.timeZone", "Pacific/Auckland")
         .getOrCreate()

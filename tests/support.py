@@ -40,10 +40,14 @@ def rows_of(frame, *columns):
     return sorted(map(tuple, (frame.select(*columns) if columns else frame).collect()), key=repr)
 
 
+def physical_plan(frame) -> str:
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
 def executed_plan(frame) -> str:
     """Run the frame and return the plan that adaptive execution ended up with."""
     frame.collect()
-    return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    return physical_plan(frame).split("== Initial Plan ==")[0]
 
 
 def parse_csv(body: bytes) -> list[list[str]]:

@@ -14,6 +14,11 @@ def test_clean_with_own_years(spark, tmp_path, capsys):
     assert (row["given_nickname"], row["year"]) == ("elizabeth", "2015")
 
 
+def test_a_wrong_path_gives_a_short_error(spark, tmp_path, capsys):
+    assert main(["audit", str(tmp_path / "nowhere.csv")]) == 2
+    assert "nowhere.csv" in capsys.readouterr().err
+
+
 def test_audit_lists_faults_and_fails(spark, tmp_path, capsys):
     (tmp_path / "lookup.csv").write_text("raw_name,name_group\nbob,rob\nrob,Robert\n")
     assert main(["audit", str(tmp_path / "lookup.csv")]) == 1

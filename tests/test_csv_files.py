@@ -7,17 +7,9 @@ from linkready.operators import deliveries
 from linkready.plans import files, nicknames
 from linkready.plans.dataset import Dataset
 from linkready.sources.csv_reader import CsvFiles, read_csv, read_lookup_csv
-from linkready.sources.csv_writer import write_csv
+from linkready.sources.csv_writer import write_csv, write_one_csv_per_file
 from linkready.sources.tables import small_table
-from tests.support import (
-    assert_same_table,
-    executed_plan,
-    parse_csv,
-    part_files,
-    rows_of,
-    run_sql,
-    sql_rows,
-)
+from tests.support import executed_plan, parse_csv, part_files, rows_of, sql_rows
 
 HEADER = b"name_first_middle,name_last,mob,yob"
 
@@ -108,7 +100,7 @@ def test_nothing_but_earlier_output_is_replaced(spark, tmp_path):
 def test_every_part_has_the_header_and_lone_empty_values_survive(spark, tmp_path):
     values = [("",), (None,), (" ",), ("a\nb",)] * 5
     assert write_csv(small_table(spark, values, "x STRING").repartition(3), tmp_path) == 20
-    assert [body[:3] for body in part_files(tmp_path)] == [b"x\r\n"] * 3
+    assert [file.read_bytes()[:3] for file in tmp_path.glob("part-*.csv")] == [b"x\r\n"] * 3
     assert rows_of(read_csv(spark, tmp_path, ["x"])) == sorted(
         ((value or "",) for (value,) in values), key=repr
     )
@@ -155,17 +147,21 @@ def test_a_record_that_looks_like_the_header_is_a_record(spark, configure, tmp_p
     assert_read_like(*read_in_blocks(spark, configure, tmp_path), body)
 
 
-def test_one_clean_file_per_delivery(spark, awkward_folder, tmp_path):
-    stale = tmp_path / "clean" / "file_id=999"
-    stale.mkdir(parents=True)
-    lines = files.clean_delivered_files(spark, awkward_folder, str(tmp_path)).collect()
+def assert_one_file_per_delivery(output, tables):
     expected = {}
-    for file_id, _, line in sorted(lines):
+    for file_id, _, line in sorted(sql_rows(tables, "FROM $clean_delivered_files")):
         expected[f"file_id={file_id}"] = expected.get(f"file_id={file_id}", "") + line + "\r\n"
-    assert {folder.name: part_files(folder) for folder in tmp_path.glob("clean/file_id=*")} == {
+    assert {folder.name: part_files(folder) for folder in output.glob("file_id=*")} == {
         name: [text.encode()] for name, text in expected.items()
     }
 
+
+def test_one_clean_file_per_delivery(spark, awkward_folder, tmp_path):
+    stale = tmp_path / "clean" / "file_id=999"
+    stale.mkdir(parents=True)
+    files.clean_delivered_files(spark, awkward_folder, str(tmp_path))
+    assert_one_file_per_delivery(tmp_path / "clean", awkward_folder)
+
     checked = sql_rows(awkward_folder, "FROM $validate_delivered_files")
     assert {(row["file_id"], row["status"]) for row in written_records(tmp_path / "rejected")} == {
         (str(file_id), status) for file_id, status, _, _ in checked if status != "ok"
@@ -175,11 +171,11 @@ def test_one_clean_file_per_delivery(spark, awkward_folder, tmp_path):
     }
 
 
-def test_records_of_large_deliveries_keep_their_numbers_when_spread(spark, awkward_folder):
+def test_large_deliveries_are_spread_and_still_written_in_order(spark, awkward_folder, tmp_path):
     data = Dataset(spark, awkward_folder)
     inspected = deliveries.inspect_files(data["csv_deliveries"], large_file_bytes=95)
-    lines = deliveries.clean_lines(inspected, data.standardizer()).toArrow()
-    assert_same_table(lines, run_sql(awkward_folder, "FROM $clean_delivered_files"))
+    write_one_csv_per_file(deliveries.clean_lines(inspected, data.standardizer()), tmp_path)
+    assert_one_file_per_delivery(tmp_path, awkward_folder)
 
 
 def test_conformed_files_agree_with_their_report(spark, awkward_folder, tmp_path):

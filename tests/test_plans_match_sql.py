@@ -1,5 +1,6 @@
 """Every job that has a SQL statement returns what the statement returns."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 from importlib.resources import files
 
@@ -7,7 +8,7 @@ import pytest
 
 from linkready.plans import sql
 from linkready.plans.catalog import all_plans
-from tests.support import assert_same_table, run_sql
+from tests.support import assert_same_table, physical_plan, run_sql
 
 PLANS = all_plans()
 WITH_SQL = [name for name in PLANS if files(sql).joinpath(f"{name}.sql").is_file()]
@@ -18,7 +19,9 @@ def results(request, spark):
     """The selected jobs, a few running at a time because planning takes most of their time."""
 
     def run(name, folder):
-        return PLANS[name](spark, folder).toArrow()
+        result = PLANS[name](spark, folder)
+        assert not re.search("Cartesian|NestedLoop|BatchEvalPython", physical_plan(result))
+        return result.toArrow()
 
     selected = [
         (item.callspec.params["name"], item.callspec.params["tables"])
