@@ -8,12 +8,13 @@ from linkready.scaling.partitions import use_all_cores
 from linkready.scaling.scratch import materialize
 from linkready.schema import HAS_IDENTITY, IDENTITY
 
-_ONE_EDIT_APART = """
+_FIRST_DIFFERENCE = """int(array_position(
+    zip_with(split(complete, ''), split(registry_complete, ''), (a, b) -> a <=> b), false))"""
+
+_ONE_EDIT_APART = f"""
     levenshtein(complete, registry_complete, 1) = 1
-    OR exists(
-        sequence(1, length(complete) - 1),
-        place -> overlay(complete, reverse(substr(complete, place, 2)), place) = registry_complete)
-"""
+    OR registry_complete = overlay(
+        complete, reverse(substr(complete, {_FIRST_DIFFERENCE}, 2)), {_FIRST_DIFFERENCE})"""
 
 
 def link_one_typo(records: DataFrame, registry: DataFrame) -> DataFrame:

@@ -2,16 +2,18 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from linkready.scaling.partitions import is_local
-from linkready.sources.folders import Folder
+from linkready.sources.folders import OwnFolder
 from linkready.sources.tables import store
 
 # For each shared folder, the subfolder that this process made there for its intermediate tables.
-_own_folders: dict[str, str] = {}
+_own_folders: dict[str, OwnFolder] = {}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -39,10 +41,8 @@ def materialize(frame: DataFrame, label: str) -> DataFrame:
     spark = frame.sparkSession
     shared = shared_folder(spark)
     if shared not in _own_folders:
-        own = scratch_path(spark, "intermediate")
-        Folder(spark, own).create_for_this_run()
-        _own_folders[shared] = own
-    return store(frame, f"{_own_folders[shared]}/{label}-{uuid.uuid4().hex}")
+        _own_folders[shared] = OwnFolder(spark, scratch_path(spark, "intermediate"))
+    return store(frame, f"{_own_folders[shared].path}/{label}-{uuid.uuid4().hex}")
 
 
 def materialize_counted(frame: DataFrame, label: str, where: str = "true") -> tuple[DataFrame, int]:
@@ -50,3 +50,14 @@ def materialize_counted(frame: DataFrame, label: str, where: str = "true") -> tu
     counter = Observation()
     stored = materialize(frame.observe(counter, F.expr(f"count_if({where}) AS n")), label)
     return stored, counter.get["n"]
+
+
+@contextmanager
+def temporary_table(spark: SparkSession, frame: DataFrame, label: str) -> Iterator[DataFrame]:
+    """Store the frame for the length of a block, and read it back through the session `spark`."""
+    folder = OwnFolder(spark, scratch_path(spark, label))
+    try:
+        store(frame, f"{folder.path}/rows")
+        yield spark.read.schema(frame.schema).parquet(f"{folder.path}/rows")
+    finally:
+        folder.discard()

@@ -80,7 +80,7 @@ def stitch_records(lines: DataFrame) -> DataFrame:
         tallies[f"ended_from_{start}"] = F.count_if(~ends_open).over(in_block)
         tallies[f"whole_from_{start}"] = ~(begins_open | ends_open)
     lines = _accumulate_quoting(lines, in_block).withColumns(tallies)
-    # Line ids hold for one scan only, so both readers below must see the same stored one.
+    # Line ids hold for one scan only, so all readers below must see the same stored one.
     lines = materialize(lines, "csv-lines")
 
     state = "open_from_closed, open_from_open, ended_from_closed, ended_from_open"

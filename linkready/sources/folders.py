@@ -59,12 +59,25 @@ class Folder:
         finally:
             stream.close()
 
-    def create_for_this_run(self) -> None:
-        """Create the folder, which must be new, and have it removed when the application ends."""
+    def _matching(self, pattern: str) -> Sequence:
+        return self._files.globStatus(self._path_of(self._path, pattern)) or []
+
+
+class OwnFolder(Folder):
+    """A folder that this program creates, and that is removed when the program ends at the latest.
+
+    It must not exist yet, so nothing that was there before can ever be removed.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path)
         if self.exists():
-            raise FileExistsError(self._path.toString())
+            raise FileExistsError(path)
+        self.path = path
         self._files.mkdirs(self._path)
         self._files.deleteOnExit(self._path)
 
-    def _matching(self, pattern: str) -> Sequence:
-        return self._files.globStatus(self._path_of(self._path, pattern)) or []
+    def discard(self) -> None:
+        """Remove the folder now."""
+        self._files.delete(self._path, True)
+        self._files.cancelDeleteOnExit(self._path)

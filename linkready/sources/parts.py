@@ -21,6 +21,7 @@ class Part(NamedTuple):
 
     @property
     def name(self) -> str:
+        """The name of both the part's folder and its marker."""
         return f"{self.number:08d}.{self.label}.{self.attempt}"
 
 

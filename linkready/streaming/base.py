@@ -3,7 +3,7 @@
 import logging
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager, nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -71,9 +71,13 @@ class StreamJob(ABC):
 
 
 def append_once(
-    output: PartFolder, transform: Callable[[DataFrame], DataFrame] = lambda batch: batch
+    output: PartFolder,
+    prepare: Callable[[DataFrame], AbstractContextManager[DataFrame]] = nullcontext,
 ) -> Callable[[DataFrame, int], None]:
-    """A function for `foreachBatch` that stores each batch once, however often it is replayed."""
+    """A function for `foreachBatch` that stores each batch once, however often it is replayed.
+
+    `prepare` turns a batch into the rows to store, and may hold resources while they are written.
+    """
 
     def append(batch: DataFrame, batch_id: int) -> None:
         label, latest = f"batch-{batch_id}", output.latest()
@@ -81,7 +85,8 @@ def append_once(
             # The rows are stored already, but only running the batch brings the state up to date.
             batch.write.format("noop").mode("append").save()
         else:
-            output.append(transform(batch), label)
+            with prepare(batch) as rows:
+                output.append(rows, label)
 
     return append
 

@@ -3,6 +3,9 @@
 None uses a watermark: a late row is treated like any other.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -13,7 +16,7 @@ from linkready.operators.match_keys import KEY_FIELDS, key_rows
 from linkready.operators.quality import daily_quality
 from linkready.operators.standardize import Standardizer
 from linkready.scaling.joins import restrict_to
-from linkready.scaling.scratch import materialize, materialize_counted
+from linkready.scaling.scratch import materialize, temporary_table
 from linkready.schema import BASE_FIELDS, HAS_IDENTITY, IDENTITY, IDENTITY_FIELDS
 from linkready.sources.parts import SECTION, PartFolder
 from linkready.streaming.arrivals import CHANGES_SCHEMA, first_arrivals
@@ -125,15 +128,15 @@ class LinkToRegistry(StreamJob):
         append = append_once(self._output, self._link)
         return new.writeStream.outputMode("update").foreachBatch(append)
 
-    def _link(self, batch: DataFrame) -> DataFrame:
-        keys = key_rows(batch, ["record_id"], keep_keyless=True)
-        stored, n_keys = materialize_counted(keys, "batch-keys")
-        # A stateful stream runs without adaptive execution, which the join needs for hot keys.
-        keys = self.spark.read.schema(stored.schema).parquet(*stored.inputFiles())
-        # Only the part of the index that the batch can meet goes on to the join.
-        token_hash = "xxhash64(token) AS token_hash"
-        hashes = keys.selectExpr(token_hash).distinct()
-        index = restrict_to(self._index.selectExpr("*", token_hash), hashes, n_keys)
-        return link_cascade(keys, index).selectExpr(
-            "*", f"IF(status = 'linked', 'crosswalk', 'review') AS {SECTION}"
-        )
+    @contextmanager
+    def _link(self, batch: DataFrame) -> Iterator[DataFrame]:
+        batch_keys = key_rows(batch, ["record_id"], keep_keyless=True)
+        # A stateful stream's own session lacks adaptive execution, which splits hot join keys.
+        with temporary_table(self.spark, batch_keys, "batch-keys") as keys:
+            # Only the part of the index that the batch can meet goes on to the join.
+            token_hash = "xxhash64(token) AS token_hash"
+            hashes = keys.selectExpr(token_hash).distinct()
+            index = restrict_to(self._index.selectExpr("*", token_hash), hashes, keys.count())
+            yield link_cascade(keys, index).selectExpr(
+                "*", f"IF(status = 'linked', 'crosswalk', 'review') AS {SECTION}"
+            )

@@ -53,6 +53,12 @@ def test_one_typo_finds_exactly_the_names_one_edit_away(clean_sides):
     assert sorted(link_one_typo(*clean_sides(*sides)).collect()) == expected
 
 
+def test_one_typo_at_the_end_of_a_huge_name(clean_sides):
+    given = string.ascii_lowercase * 800
+    sides = clean_sides([(given, "Ng", "1", "1970")], [(given, "Gn", "1", "1970")])
+    assert link_one_typo(*sides).collect() == [(1, 1, 1)]
+
+
 def test_a_strong_link_settles_a_weaker_tie(spark, standardizer):
     records = [
         ("s", "exact", "Bob Al", "Ng", "1", "1970"),

@@ -9,7 +9,8 @@ from linkready.scaling.buckets import bucket_join
 from linkready.scaling.components import connected_components
 from linkready.scaling.cooccurrence import count_cooccurrences
 from linkready.scaling.joins import fits_broadcast, lookup_join, restrict_to
-from linkready.scaling.scratch import materialize_counted, scratch_path
+from linkready.scaling.scratch import materialize_counted, scratch_path, temporary_table
+from linkready.sources.folders import Folder, OwnFolder
 from linkready.sources.parts import PartFolder
 from linkready.sources.tables import small_table
 from tests.support import executed_plan, rows_of
@@ -82,6 +83,17 @@ def test_materialized_rows_are_counted_in_the_same_pass(spark):
     assert (stored.count(), n_even) == (5, 3)
 
 
+def test_a_temporary_table_is_gone_after_its_block(spark):
+    with temporary_table(spark, spark.range(3), "numbers") as stored:
+        assert stored.count() == 3
+    assert not any(Folder(spark, file).exists() for file in stored.inputFiles())
+
+
+def test_an_existing_folder_cannot_be_claimed_for_removal(spark, tmp_path):
+    with pytest.raises(FileExistsError):
+        OwnFolder(spark, str(tmp_path))
+
+
 def cluster_session(settings):
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     return SimpleNamespace(conf=settings, sparkContext=context)
