@@ -23,7 +23,8 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     Each pass merges every node into a pseudo-randomly chosen neighbour. That removes a constant
     share of the nodes whatever the graph's shape, so even a long chain takes only logarithmically
     many passes. No node's neighbours are ever gathered in a list, so hubs are harmless. Once the
-    counted remainder has at most `edges_per_task` edges, one task finishes it.
+    counted remainder has at most `edges_per_task` edges, one task finishes it. With 0, the passes
+    do all the work and no Python runs on the executors.
     """
     merges = []
     edges, n_edges = materialize_counted(_simplified(edges), "edges")
@@ -32,7 +33,7 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
         merges.append(merge)
         edges, n_edges = materialize_counted(_simplified(_renamed(edges, merge)), "edges")
 
-    labels = _label_remainder(edges)
+    labels = _label_remainder(edges) if n_edges else edges.toDF("node", "component")
     if not merges:
         return materialize(labels, "components")
     for merge in reversed(merges):

@@ -9,6 +9,8 @@ from linkready.schema import quoted
 
 MAX_BROADCAST_ROWS = 200_000
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
+# In a broadcast hash table an id takes a row, a pointer and its share of the empty slots.
+MAX_BROADCAST_IDS = MAX_BROADCAST_BYTES // 64
 
 _KEY_HASH = "_linkready_key_hash"
 
@@ -43,14 +45,24 @@ def lookup_join(
     )
 
 
-def restrict_to(rows: DataFrame, ids: DataFrame, n_ids: int) -> DataFrame:
+def restrict_to(rows: DataFrame, ids: DataFrame, n_ids: int, how: str = "semi") -> DataFrame:
     """The rows whose id is among `ids`, one integer column counted at `n_ids` rows or fewer.
 
-    If the ids are few enough they are broadcast, and `rows` is not shuffled at all.
+    With `how="anti"`, the other rows. If the ids are few enough they are broadcast, and `rows` is
+    not shuffled at all.
     """
-    if n_ids * 8 <= MAX_BROADCAST_BYTES:
-        return rows.join(F.broadcast(ids), ids.columns, "semi")
-    return lookup_join(rows, ids, ids.columns, "semi")
+    if n_ids <= MAX_BROADCAST_IDS:
+        return rows.join(F.broadcast(ids), ids.columns, how)
+    return lookup_join(rows, ids, ids.columns, how)
+
+
+def measured_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left"
+) -> DataFrame:
+    """Broadcast a stored `table` if it is measured to be small, and use `lookup_join` if not."""
+    if fits_broadcast(table):
+        return rows.join(F.broadcast(table), list(keys), how)
+    return lookup_join(rows, table, keys, how)
 
 
 def never_broadcast(table: DataFrame) -> DataFrame:

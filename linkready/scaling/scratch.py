@@ -36,13 +36,17 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/linkready-{label}-{uuid.uuid4().hex}"
 
 
-def materialize(frame: DataFrame, label: str) -> DataFrame:
-    """Compute the frame once and return it as a stored table that lasts until the program ends."""
-    spark = frame.sparkSession
+def intermediate_path(spark: SparkSession, label: str) -> str:
+    """An unused path in the shared folder. What is written there lasts until the program ends."""
     shared = shared_folder(spark)
     if shared not in _own_folders:
         _own_folders[shared] = OwnFolder(spark, scratch_path(spark, "intermediate"))
-    return store(frame, f"{_own_folders[shared].path}/{label}-{uuid.uuid4().hex}")
+    return f"{_own_folders[shared].path}/{label}-{uuid.uuid4().hex}"
+
+
+def materialize(frame: DataFrame, label: str) -> DataFrame:
+    """Compute the frame once and return it as a stored table that lasts until the program ends."""
+    return store(frame, intermediate_path(frame.sparkSession, label))
 
 
 def materialize_counted(frame: DataFrame, label: str, where: str = "true") -> tuple[DataFrame, int]:
