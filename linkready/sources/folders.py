@@ -13,6 +13,11 @@ class Folder:
         self._path = self._path_of(str(path))
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def uri(self) -> str:
+        """The path with its scheme and authority, which means the same on every machine."""
+        return self._files.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         """Whether there is anything at the path."""
         return self._files.exists(self._path)
