@@ -5,17 +5,32 @@ text) and `labels` (doc_id, quality) from `<folder>/<table>.parquet`. Bulky outp
 ids are reduced to digests, so that two runs can be compared row by row.
 """
 
+import os
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linkready.llm.byte_bpe import ByteBpe
+from linkready.llm.capture_index import capture_histories
 from linkready.llm.decontamination import contamination_report
+from linkready.llm.jaccard_join import JaccardJoin
+from linkready.llm.language_id import LanguageProfiles
+from linkready.llm.licenses import license_report, standard_templates
 from linkready.llm.quality import QualityRules
 from linkready.llm.secret_scan import MODEL_KIND, PATTERN_KINDS, SecretScanner
+from linkready.llm.token_counts import TokenCounter
 from linkready.llm.url_filter import ALLOW, BLOCK, filter_urls, rule_table
+from linkready.llm.warc import read_warc, write_warc
 from linkready.scaling.evaluation import evaluate_once
 from linkready.scaling.partitions import use_all_cores
+from linkready.scaling.scratch import intermediate_path
 from linkready.sources.tables import read_table
 
+BPE_RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
+COUNTED_TOKENIZER_FILE = "byte_bpe_50k.json"
+TOKEN_LIMIT = 512
+
 # The crawl policy as (action, host, path).
 URL_RULES = (
     (ALLOW, "org", "/"),
@@ -26,10 +41,20 @@ URL_RULES = (
 )
 
 
+def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> Path:
+    """A file in `tokenizer_dir`, by default the folder that the variable TOKENIZER_DIR names."""
+    return Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
+
+
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
     return use_all_cores(read_table(spark, folder, "documents"))
 
 
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group, where 90% of common three-word shingles link two documents."""
+    return JaccardJoin(width=3, threshold=0.9).components(read_table(spark, folder, "documents"))
+
+
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's quality counts, and whether the cutoffs for its language keep it."""
     judged = QualityRules().apply(_documents(spark, folder), read_table(spark, folder, "labels"))
@@ -37,6 +62,45 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     return judged.select("doc_id", *counts, "base_failed", "kept", "broken_rules")
 
 
+def archived_pages(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Archive all pages at `output`, and list each page's record as the merged index has it."""
+    output = output or intermediate_path(spark, "warc")
+    write_warc(read_table(spark, folder, "pages"), output)
+    record = ("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+    history = ("url_key", "position", "capture_no", "n_captures")
+    return capture_histories(read_warc(spark, output)).select(*record, *history)
+
+
+def token_round_trip(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's number of tokens, and digests of its ids and of what they decode to."""
+    codec = ByteBpe(spark, tokenizer_file(BPE_RANKS_FILE, tokenizer_dir))
+    encoded = codec.encode(_documents(spark, folder), packed=True)
+    digested = encoded.withColumn("ids_sha256", F.sha2("token_ids", 256))
+    return codec.decode(digested, "n_tokens", "ids_sha256").selectExpr(
+        "* EXCEPT (decoded)", "sha2(decoded, 256) AS decoded_sha256"
+    )
+
+
+def token_counts(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's bytes and tokens, and whether it exceeds a context of `TOKEN_LIMIT`."""
+    counter = TokenCounter(spark, tokenizer_file(COUNTED_TOKENIZER_FILE, tokenizer_dir))
+    counts = counter.count(_documents(spark, folder))
+    return counts.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """The licenses that each document names or quotes."""
+    return license_report(_documents(spark, folder), standard_templates(spark))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's predicted language. A quarter are held out from training, to judge it by."""
+    docs = _documents(spark, folder)
+    held_out = F.expr("crc32(binary(string(doc_id))) % 4 <=> 2")
+    predicted = LanguageProfiles.train(docs.where(~held_out)).identify(docs)
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document repeat ten words of a benchmark item, and of which items."""
     report = contamination_report(_documents(spark, folder), read_table(spark, folder, "benchmark"))

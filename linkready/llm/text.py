@@ -7,9 +7,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A word is a run of anything but ASCII white space, or of anything but ASCII white space, controls
-# and punctuation. The second pattern expects a text whose A-Z are already lower-cased.
+# and punctuation.
 SPACED_WORD = r"[^\x20\x09-\x0D]+"
-BARE_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+BARE_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 # Tells documents apart even where ids are null or repeated. Rows with one key are copies.
 DOCUMENT_KEY = "struct(doc_id, xxhash64(text) AS text_hash)"
