@@ -5,9 +5,10 @@ tokens. Pairs that share one by chance differ from order to order, so intersecti
 several orders leaves little else than true links (Rong et al., 2013). The steps are:
 
 1. Documents with equal sets collapse into one, named by their least id.
-2. Sets that share no prefix token under the first order are done. The others are put into blocks
-   of bounded size by their most crowded prefix token, which brings near copies together.
-3. A set visits a block if it shares a prefix token with that block under every order.
+2. Sets that share no prefix token under the first order are done. The others are put into bounded
+   blocks by their size and their most crowded prefix token, which brings near copies together.
+3. A set visits a block if it shares a prefix token with that block under every order. The later
+   orders are worked out only for the sets that the first has left.
 4. A tile holds the mutual visitors of two blocks. One task intersects the filters of all orders
    for the tile's pairs, verifies those left, and passes on one edge and one count per set.
 5. Connected components join the edges.
@@ -52,8 +53,8 @@ class JaccardJoin:
     shingles_per_block: int = 1_000_000
 
     def __post_init__(self):
-        if not (0 < self.threshold <= 1 and self.width >= 1 and self.n_orders >= 1):
-            raise ValueError("threshold must lie in (0, 1], and width and n_orders be positive")
+        if not (0 < self.threshold <= 1 and self.width >= 1 and 1 <= self.n_orders <= 64):
+            raise ValueError("threshold must lie in (0, 1], width above 0 and n_orders in 1 to 64")
 
     def components(self, docs: DataFrame) -> DataFrame:
         """For each row: `doc_id`, `n_shingles`, `component_id` and `n_links`.
@@ -124,13 +125,18 @@ class JaccardJoin:
             described = self._describe(wanted, extract).dropDuplicates(["fingerprint"])
             return described.join(leaders.distinct(), "fingerprint").drop("fingerprint", "doc_id")
 
-        def all_prefixes(tokens: np.ndarray) -> np.ndarray:
-            return np.concatenate([orders.value.prefix(tokens, k) for k in range(self.n_orders)])
-
-        blocks = self._blocks(restrict_to(rows, copies, n_copies, "anti"))
-        blocks, n_blocked = materialize_counted(blocks, "set-blocks")
-        visits = self._visits(reread(blocks, n_blocked, all_prefixes).join(blocks, "set_id"))
-        visits, n_visits = materialize_counted(visits, "set-visits")
+        def later_prefixes(tokens: np.ndarray) -> np.ndarray:
+            return np.concatenate([orders.value.prefix(tokens, k) for k in range(1, self.n_orders)])
+
+        firsts = restrict_to(rows, copies, n_copies, "anti").withColumnRenamed("doc_id", "set_id")
+        postings = self._shared_postings(firsts, 1)
+        blocks = materialize(self._blocks(postings), "set-blocks")
+        visits, n_visits = materialize_counted(_visits(postings, blocks, 1), "set-visits")
+        if n_later := self.n_orders - 1:
+            laters = materialize(reread(visits, n_visits, later_prefixes), "shingle-prefixes")
+            postings = self._shared_postings(laters, n_later)
+            visits = visits.intersect(_visits(postings, blocks, n_later))
+            visits, n_visits = materialize_counted(visits, "set-visits")
         visitors = reread(visits, n_visits, lambda tokens: tokens.view(np.int64))
         tiles = visits.join(never_broadcast(visitors), "set_id")
         tiles = tiles.repartition(task_count(docs.sparkSession), "low", "high")
@@ -156,52 +162,56 @@ class JaccardJoin:
             "fingerprint", F.expr("IF(size > 0 AND doc_id IS NOT NULL, fingerprint, NULL)")
         )
 
-    def _blocks(self, prefixes: DataFrame) -> DataFrame:
-        """The `block` of each set that shares a prefix token with another set."""
-        postings = prefixes.selectExpr("doc_id AS set_id", "size", "explode(tokens) AS token")
-        shared = materialize(postings.groupBy("token").count().where("count > 1"), "shared-tokens")
-        anchored = (
-            never_broadcast(postings)
-            .join(shared, "token")
-            .groupBy("set_id")
-            .agg(F.expr("max(struct(count, token)).token AS anchor"), F.expr("max(size) AS size"))
+    def _shared_postings(self, prefixes: DataFrame, n_orders: int) -> DataFrame:
+        """One row per set and prefix token that `count` sets have, two at least.
+
+        A set's `tokens` are its prefixes under `n_orders`, one after another. If a token is the
+        first that two sets share, at most the tokens from there on are common. That limits how
+        large the other set can be: the token's `reach`.
+        """
+        postings = prefixes.selectExpr(
+            "set_id", "size", f"size(tokens) div {n_orders} AS length", "posexplode(tokens)"
+        ).selectExpr("col + pos div length AS token", "set_id", "size", "length", "pos")
+        # Only a join whose two sides come straight out of shuffles can have its hot keys split.
+        shared = postings.groupBy("token").count().where("count > 1").hint("rebalance")
+        needed, whole = self._ratio.as_integer_ratio()
+        found = never_broadcast(postings).join(shared, "token")
+        found = found.selectExpr(
+            "* EXCEPT (pos, length)",
+            "int(pos div length) AS order_no",
+            f"(size - pos % length) * {needed + whole} div {needed} - size AS reach",
+        )
+        return materialize(found, "shared-postings")
+
+    def _blocks(self, postings: DataFrame) -> DataFrame:
+        """The `block` of each set. The sizes within a block differ by an eighth at most."""
+        anchored = postings.groupBy("set_id").agg(
+            F.expr("max(size) AS set_size"),
+            F.expr("xxhash64(max(struct(count, token)), floor(log(1.125, max(size)))) AS anchor"),
         )
-        anchored = materialize(anchored, "set-anchors")
-        room = f"greatest(size / {self.shingles_per_block}, 1 / {self.sets_per_block})"
+        room = f"greatest(set_size / {self.shingles_per_block}, 1 / {self.sets_per_block})"
         needs = anchored.groupBy("anchor").agg(F.expr(f"ceil(sum({room})) AS n_blocks"))
         return lookup_join(anchored, needs, ["anchor"]).selectExpr(
             "set_id", "xxhash64(anchor, pmod(xxhash64(set_id), n_blocks)) AS block"
         )
 
-    def _visits(self, prefixes: DataFrame) -> DataFrame:
-        """The tiles (`low`, `high`) of each set. Its `tokens` are its prefixes, one after another.
 
-        If a token is the first that two sets share, at most the tokens from there on are common.
-        That limits how large the other set can be: the token's `reach`.
-        """
-        t = self._ratio
-        length = f"(size(tokens) div {self.n_orders})"
-        postings = prefixes.selectExpr(
-            "set_id", "block", "size", f"{length} AS length", "posexplode(tokens) AS (place, token)"
-        ).selectExpr(
-            "* EXCEPT (place, length)",
-            "place div length AS order_no",
-            f"(size - place % length) * {t.numerator + t.denominator} div {t.numerator} - size"
-            " AS reach",
-        )
-        hosts = postings.groupBy("order_no", "token", F.col("block").alias("host")).agg(
-            F.expr("min(size) AS host_size"),
-            F.expr("max(reach) AS host_reach"),
-            F.expr("count(*) AS n_hosted"),
-        )
-        return (
-            lookup_join(never_broadcast(postings), hosts, ["order_no", "token"], "inner")
-            .where("size <= host_reach AND host_size <= reach AND (host <> block OR n_hosted > 1)")
-            .groupBy("set_id", "block", "host")
-            .agg(F.expr("bit_count(bit_or(shiftleft(1L, int(order_no)))) AS n_passed"))
-            .where(f"n_passed = {self.n_orders}")
-            .selectExpr("set_id", "block", "least(block, host) low", "greatest(block, host) high")
-        )
+def _visits(postings: DataFrame, blocks: DataFrame, n_orders: int) -> DataFrame:
+    """The tiles (`low`, `high`) of each set: the blocks that it may link to under all the orders."""
+    postings = postings.join(blocks, "set_id")
+    hosts = postings.groupBy("token", F.col("block").alias("host")).agg(
+        F.expr("min(size) AS host_size"),
+        F.expr("max(reach) AS host_reach"),
+        F.expr("count(*) AS n_hosted"),
+    )
+    return (
+        postings.join(never_broadcast(hosts), "token")
+        .where("size <= host_reach AND host_size <= reach AND (host <> block OR n_hosted > 1)")
+        .groupBy("set_id", "block", "host")
+        .agg(F.expr("bit_count(bit_or(shiftleft(1L, order_no))) AS n_passed"))
+        .where(f"n_passed = {n_orders}")
+        .selectExpr("set_id", "block", "least(block, host) AS low", "greatest(block, host) AS high")
+    )
 
 
 def _verify(tile: pa.Table, orders: TokenOrders) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -1,7 +1,7 @@
 """A positional inverted index over documents, and phrase and proximity search in it.
 
 The index is sharded by document, as in a search engine: each task inverts the documents that it
-reads and writes their postings in term order. So building it shuffles nothing, and the list of a
+reads and writes their postings term by term. So building it shuffles nothing, and the list of a
 very frequent term is spread over all shards. Everything runs in DataFrame functions.
 """
 
@@ -37,7 +37,7 @@ class PositionalIndex:
                 F.posexplode(bare_words(F.col("text"))).alias("position", "term"),
             )
         )
-        postings.sortWithinPartitions("term").write.parquet(path, compression="zstd")
+        postings.sortWithinPartitions(F.hash("term")).write.parquet(path, compression="zstd")
         return cls(spark.read.schema(postings.schema).parquet(path))
 
     @classmethod
