@@ -10,7 +10,8 @@ encoded in parallel and put together in order. A text of one chunk has no seam a
 
 import base64
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cache, cached_property
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -21,7 +22,15 @@ import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from linkready.llm.batches import Batches, cut_bytes, flat_bytes, map_batches, offsets_of, slices
+from linkready.llm.batches import (
+    Batches,
+    all_characters,
+    cut_bytes,
+    flat_bytes,
+    map_batches,
+    offsets_of,
+    slices,
+)
 from linkready.llm.text import DOCUMENT_KEY, pick, repeat_rows, texts_of
 
 # The split pattern of the GPT-2 family of vocabularies.
@@ -34,6 +43,31 @@ _PRE_TOKEN = regex.compile(SPLIT_PATTERN)
 _IDS = pa.list_(pa.int32())
 
 
+def pre_tokens(text: str) -> list[str]:
+    """The matches of the split pattern, which together are the whole text."""
+    if text.isascii() or _stand_ins().keys().isdisjoint(text):
+        return _PRE_TOKEN.findall(text)
+    lengths = list(map(len, _PRE_TOKEN.findall(text.translate(str.maketrans(_stand_ins())))))
+    return [text[start:end] for start, end in pairwise(offsets_of(lengths))]
+
+
+@cache
+def _stand_ins() -> dict[str, str]:
+    """An ASCII look-alike for each character that tiktoken's Unicode version classes otherwise."""
+    single_bytes = {bytes([byte]): byte for byte in range(256)}
+    characters, stand_ins = all_characters(), {}
+    for pattern, member in ((r"\p{L}", "x"), (r"\p{N}", "0")):
+        probe = _encoding(pattern, single_bytes)
+        theirs = set(probe.decode(probe.encode_ordinary(characters)))
+        ours = set(regex.findall(pattern, characters))
+        stand_ins |= dict.fromkeys(ours - theirs, "!") | dict.fromkeys(theirs - ours, member)
+    return stand_ins
+
+
+def _encoding(pattern: str, ranks: dict[bytes, int]) -> tiktoken.Encoding:
+    return tiktoken.Encoding("own", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+
+
 @dataclass
 class Vocabulary:
     """The rank of each token's bytes. A rank is both the token's id and its merge priority."""
@@ -42,7 +76,7 @@ class Vocabulary:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text. Every distinct pre-token is merged once."""
-        pieces = pa.array(map(_PRE_TOKEN.findall, texts.to_pylist()), pa.list_(pa.string()))
+        pieces = pa.array(map(pre_tokens, texts.to_pylist()), pa.list_(pa.string()))
         coded = pieces.values.dictionary_encode()
         distinct = coded.dictionary.to_numpy(zero_copy_only=False)
         ids = pa.array(map(self._merger.encode_ordinary, distinct), _IDS).take(coded.indices)
@@ -58,9 +92,7 @@ class Vocabulary:
     @cached_property
     def _merger(self) -> tiktoken.Encoding:
         """Merges the bytes of one piece, which it does not split further."""
-        return tiktoken.Encoding(
-            "piece", pat_str="(?s).+", mergeable_ranks=self.ranks, special_tokens={}
-        )
+        return _encoding("(?s).+", self.ranks)
 
     @cached_property
     def _spellings(self) -> pa.Array:
@@ -141,16 +173,20 @@ class ByteBpe:
                 ]
                 yield pa.record_batch({"doc": batch["doc"], "chunks": chunks})
 
-        def sure(boundaries: np.ndarray) -> np.ndarray:
-            is_sure = (boundaries >= CONTEXT_CHARS) & (boundaries <= overlap - CONTEXT_CHARS)
-            return boundaries[is_sure].astype(np.int32)
+        def possible_seams(text: str, boundaries: np.ndarray, start: int) -> list[int]:
+            """White space that ends a text splits differently, so no seam follows a run of it."""
+            first, last = start + CONTEXT_CHARS, start + overlap - CONTEXT_CHARS
+            sure = boundaries[(first <= boundaries) & (boundaries <= last)].tolist()
+            return [at - start for at in sure if not text[at - 2 : at].isspace()]
 
         def find_boundaries(batches: Batches) -> Batches:
             for batch in slices(batches, "text"):
-                pieces = map(_PRE_TOKEN.findall, batch["text"].to_pylist())
-                found = [offsets_of(list(map(len, chunk))) for chunk in pieces]
-                heads = pa.array([sure(boundaries) for boundaries in found], _IDS)
-                tails = pa.array([sure(boundaries - step) for boundaries in found], _IDS)
+                found = [
+                    (text, offsets_of(list(map(len, pre_tokens(text)))))
+                    for text in batch["text"].to_pylist()
+                ]
+                heads = pa.array([possible_seams(*chunk, 0) for chunk in found], _IDS)
+                tails = pa.array([possible_seams(*chunk, step) for chunk in found], _IDS)
                 yield batch.append_column("head", heads).append_column("tail", tails)
 
         keyed = texts.selectExpr(f"{DOCUMENT_KEY} AS doc", "text")
@@ -160,7 +196,8 @@ class ByteBpe:
             .groupBy("doc", "chunk_no", "text")
             .agg(F.count("*").alias("copies"))
         )
-        return map_batches(chunks, find_boundaries, chunks.columns, "head array<int>, tail array<int>")
+        overlaps = "head array<int>, tail array<int>"
+        return map_batches(chunks, find_boundaries, chunks.columns, overlaps)
 
     def _stitch(self, chunks: DataFrame) -> DataFrame:
         """The `text` from seam to seam. A window holds one document, which was one row before."""

@@ -96,9 +96,23 @@ class JaccardJoin:
         return found, members.select("doc_id", "set_id")
 
     def deduplicate(self, docs: DataFrame) -> DataFrame:
-        """The rows of `docs`, with all their columns, whose id is the least of its component."""
-        dropped = self.components(docs).where("doc_id <> component_id").select("doc_id")
-        return restrict_to(docs, *materialize_counted(dropped, "near-duplicates"), "anti")
+        """One row of `docs`, with all its columns, for the least id of each component.
+
+        Rows without an id stay. Unless there are too many ids to broadcast, only the texts of
+        repeated rows are shuffled.
+        """
+        affected = (
+            self.components(docs)
+            .groupBy("doc_id")
+            .agg(F.expr("count(*) AS n_rows"), F.expr("every(doc_id = component_id) AS is_least"))
+            .where("doc_id IS NOT NULL AND (n_rows > 1 OR NOT is_least)")
+        )
+        affected, n_repeated = materialize_counted(affected, "near-duplicates", "is_least")
+        kept = restrict_to(docs, affected.select("doc_id"), affected.count(), "anti")
+        if n_repeated:
+            repeated = restrict_to(docs, affected.where("is_least").select("doc_id"), n_repeated)
+            kept = kept.union(repeated.dropDuplicates(["doc_id"]))
+        return kept
 
     @property
     def _ratio(self) -> Fraction:

@@ -60,20 +60,21 @@ class RandomnessModel:
 
     def score(self, text: Column) -> Column:
         """The mean log-likelihood ratio per step of a string over `ALPHABET`; 0 without steps."""
-        table = F.split(F.lit(",".join(map(str, self.log_ratios))), ",").cast("array<double>")
-
-        def mean_ratio(codes: Column) -> Column:
-            ratios = F.transform(
-                codes, lambda code, i: F.get(table, F.get(codes, i - 1) * len(ALPHABET) + code)
-            )
-            total = F.aggregate(F.array_compact(ratios), F.lit(0.0), lambda sum_, r: sum_ + r)
-            return total / F.greatest(F.size(codes) - 1, F.lit(1))
 
         def code_of(character: Column) -> Column:
             place = F.position(character, F.lit(ALPHABET))
             return F.when(place > 0, place - 1)
 
-        return bind(F.transform(F.split(text, ""), code_of), mean_ratio)
+        def step_of(a: Column, b: Column) -> Column:
+            return code_of(a) * len(ALPHABET) + code_of(b)
+
+        def total_ratio(table: Column) -> Column:
+            steps = F.zip_with(F.split(text, ""), F.split(F.substr(text, F.lit(2)), ""), step_of)
+            return F.aggregate(F.array_compact(steps), F.lit(0.0), lambda sum_, s: sum_ + table[s])
+
+        ratios = F.split(F.lit(",".join(map(str, self.log_ratios))), ",").cast("array<double>")
+        n_steps = F.length(text) - 1
+        return F.when(n_steps > 0, bind(ratios, total_ratio) / n_steps).otherwise(0.0)
 
 
 def _step_probabilities(counts: Mapping[str, int]) -> list[float]:
@@ -86,8 +87,8 @@ def _step_probabilities(counts: Mapping[str, int]) -> list[float]:
         between_kinds[kind[a], kind[b]] += n
 
     def probability(a: str, b: str) -> float:
-        to_kind = (between_kinds[kind[a], kind[b]] + 1) / (after_kind[kind[a]] + len(CHARACTER_KINDS))
-        coarse = to_kind / len(kind[b])
+        n_from_kind = after_kind[kind[a]] + len(CHARACTER_KINDS)
+        coarse = (between_kinds[kind[a], kind[b]] + 1) / n_from_kind / len(kind[b])
         fine = (counts.get(a + b, 0) + len(ALPHABET) * coarse) / (after[a] + len(ALPHABET))
         return (1 - BACKOFF) * fine + BACKOFF * coarse
 

@@ -38,6 +38,7 @@ CHUNK_CHARS = 16_384
 
 # Lone surrogates cannot occur in a text, so they serve as marks.
 _EDGE, _SPECIAL, _CHUNK = "\ud800", "\ud801", "\ud802"
+_NOT_IN_CLASS = {Class.LETTER: r"\P{L}+", Class.NUMBER: r"\P{N}+", Class.BLANK: r"\S+"}
 _OWN_CLASSES = {
     "sdmt": Class.SDMT,
     "rv": Class.RV,
@@ -68,7 +69,7 @@ class CompiledTokenizer:
         _require_plain_byte_bpe(config)
         # The tokenizer library's own regex engine says which characters are letters and so on.
         classes = np.full(sys.maxunicode + 1, Class.OTHER, np.uint8)
-        for others, kind in ((r"\P{L}+", Class.LETTER), (r"\P{N}+", Class.NUMBER), (r"\S+", Class.BLANK)):
+        for kind, others in _NOT_IN_CLASS.items():
             classes[code_points(Replace(Regex(others), "").normalize_str(all_characters()))] = kind
         for characters, kind in _OWN_CLASSES.items():
             classes[code_points(characters)] = kind
@@ -77,10 +78,15 @@ class CompiledTokenizer:
         hidden = [byte for byte in range(256) if byte == 32 or not chr(byte).isprintable()]
         unhide = dict(enumerate(hidden, 256))
         pairs = (m.split(" ") if isinstance(m, str) else m for m in config["model"]["merges"])
-        merges = [tuple(part.translate(unhide).encode("latin-1") for part in pair) for pair in pairs]
+        merges = [tuple(p.translate(unhide).encode("latin-1") for p in pair) for pair in pairs]
         special = sorted((token["content"] for token in config["added_tokens"]), key=len)
         return cls(classes, merges, re.compile("|".join(map(re.escape, special[::-1])) or "(?!)"))
 
+    def chunks(self, text: str, size: int) -> list[bytes]:
+        """One or more chunks of `size` characters, in which a special token is a single mark."""
+        marked = self.special.sub(_SPECIAL, text)
+        return [_utf8(marked[at : at + size]) for at in range(0, len(marked) or 1, size)]
+
     def maps(self, chunks: list[bytes]) -> np.ndarray:
         """The state map of each chunk."""
         starts, cuts, totals = self._run(_CHUNK, chunks)
@@ -198,12 +204,13 @@ class TokenCounter:
     def _chunk_maps(self, docs: DataFrame) -> DataFrame:
         def cut(batches: Batches) -> Batches:
             for batch in slices(batches, "text"):
-                texts = (self._tokenizer.value.special.sub(_SPECIAL, t) for t in batch["text"].to_pylist())
+                tokenizer = self._tokenizer.value
+                texts = [tokenizer.chunks(text, self._chunk) for text in batch["text"].to_pylist()]
                 rows, numbers, is_last, chunks = zip(
                     *(
-                        (row, number, at + self._chunk >= len(text), _utf8(text[at : at + self._chunk]))
+                        (row, number, number == len(text) - 1, chunk)
                         for row, text in enumerate(texts)
-                        for number, at in enumerate(range(0, len(text) or 1, self._chunk))
+                        for number, chunk in enumerate(text)
                     )
                 )
                 owners = batch.drop_columns("text").take(list(rows))
