@@ -2,18 +2,23 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from linkready.scaling.partitions import is_local
+from linkready.session import default_settings
 from linkready.sources.folders import OwnFolder
 from linkready.sources.tables import store
 
 # For each shared folder, the subfolder that this process made there for its intermediate tables.
 _own_folders: dict[str, OwnFolder] = {}
+_workspace: ContextVar[OwnFolder | None] = ContextVar("workspace", default=None)
+
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -37,15 +42,32 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
 
 def intermediate_path(spark: SparkSession, label: str) -> str:
-    """An unused path in the shared folder. What is written there lasts until the program ends."""
+    """An unused path in the shared folder that lasts until the program or the `workspace` ends."""
     shared = shared_folder(spark)
     if shared not in _own_folders:
         _own_folders[shared] = OwnFolder(spark, scratch_path(spark, "intermediate"))
-    return f"{_own_folders[shared].path}/{label}-{uuid.uuid4().hex}"
+    return f"{(_workspace.get() or _own_folders[shared]).path}/{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def workspace(spark: SparkSession, label: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A block whose intermediate tables are removed at its end, and its shuffles after each step.
+
+    It yields a function that stores the one result that is to outlast the block.
+    """
+    path = intermediate_path(spark, label)
+    folder = OwnFolder(spark, f"{path}-steps")
+    outer = _workspace.set(folder)
+    try:
+        with default_settings(spark, _FREE_SHUFFLES):
+            yield lambda result: store(result, path)
+    finally:
+        _workspace.reset(outer)
+        folder.discard()
 
 
 def materialize(frame: DataFrame, label: str) -> DataFrame:
-    """Compute the frame once and return it as a stored table that lasts until the program ends."""
+    """Compute the frame once and return it as a table stored at an `intermediate_path`."""
     return store(frame, intermediate_path(frame.sparkSession, label))
 
 

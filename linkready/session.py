@@ -1,5 +1,8 @@
 """The Spark settings that the jobs are designed for. Results do not depend on them."""
 
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 RECOMMENDED_SETTINGS = {
@@ -20,3 +23,16 @@ RECOMMENDED_SETTINGS = {
 def session_builder(app_name: str = "linkready") -> SparkSession.Builder:
     """A builder with the recommended settings. Master and resources are left to the caller."""
     return SparkSession.builder.appName(app_name).config(map=RECOMMENDED_SETTINGS)
+
+
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply those settings that the session leaves unset, and take them back afterwards."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)

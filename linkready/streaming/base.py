@@ -2,13 +2,14 @@
 
 import logging
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import AbstractContextManager, contextmanager, nullcontext
+from collections.abc import Callable, Mapping
+from contextlib import AbstractContextManager, nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from linkready.operators.standardize import Standardizer
+from linkready.session import default_settings
 from linkready.sources.parts import PartFolder
 from linkready.streaming.arrivals import RECORDS_SCHEMA
 
@@ -51,7 +52,7 @@ class StreamJob(ABC):
     def start(self, arrivals: DataFrame, **trigger) -> StreamingQuery:
         """Start the job in the background; `trigger` is as in `DataStreamWriter.trigger`."""
         writer = self._writer(arrivals).option("checkpointLocation", f"{self.folder}/progress")
-        with _defaults(self.spark, self.default_settings):
+        with default_settings(self.spark, self.default_settings):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def run(self, arrivals: DataFrame, **trigger) -> dict[int, int]:
@@ -89,16 +90,3 @@ def append_once(
                 output.append(rows, label)
 
     return append
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply those settings that the session leaves unset, and take them back afterwards."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)

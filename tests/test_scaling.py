@@ -9,7 +9,7 @@ from linkready.scaling.buckets import bucket_join
 from linkready.scaling.components import connected_components
 from linkready.scaling.cooccurrence import count_cooccurrences
 from linkready.scaling.joins import fits_broadcast, lookup_join, restrict_to
-from linkready.scaling.scratch import materialize_counted, scratch_path, temporary_table
+from linkready.scaling.scratch import materialize_counted, scratch_path, temporary_table, workspace
 from linkready.sources.folders import Folder, OwnFolder
 from linkready.sources.parts import PartFolder
 from linkready.sources.tables import small_table
@@ -120,3 +120,11 @@ def test_salting_a_crowded_bucket_loses_no_pair(spark):
     left = spark.range(60).selectExpr("least(id, 30) AS key", "id AS ours")
     right = spark.range(10, 90).selectExpr("least(id, 30) AS key", "id AS theirs")
     assert rows_of(bucket_join(left, right, "key", 7)) == rows_of(left.join(right, "key"))
+
+
+def test_a_workspace_leaves_only_its_result(spark):
+    with workspace(spark, "sums") as keep:
+        step, _ = materialize_counted(spark.range(4), "numbers")
+        result = keep(step.groupBy().sum())
+    assert rows_of(result) == [(6,)]
+    assert not any(Folder(spark, file).exists() for file in step.inputFiles())
