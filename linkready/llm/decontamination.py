@@ -7,7 +7,7 @@ from linkready.llm.positional_index import PositionalIndex
 from linkready.llm.text import DOCUMENT_KEY, bare_words, pick, sound_text, texts_of
 from linkready.scaling.evaluation import evaluate_once
 from linkready.scaling.joins import lookup_join, measured_join, restrict_to
-from linkready.scaling.scratch import materialize, materialize_counted
+from linkready.scaling.scratch import materialize, workspace
 
 WINDOW_WORDS = 10
 SLOP = 2
@@ -85,6 +85,7 @@ def drop_contaminated(
 
     Rows go by id, so all rows of a leaking id go and rows with a null id stay.
     """
-    leaks = find_leaks(PositionalIndex.build(docs), benchmark, window, slop)
-    ids, n_ids = materialize_counted(leaks.select("doc.doc_id").distinct(), "contaminated")
-    return restrict_to(docs, ids, n_ids, "anti")
+    with workspace(docs.sparkSession, "contaminated") as keep:
+        leaks = find_leaks(PositionalIndex.build(docs), benchmark, window, slop)
+        ids = keep(leaks.select("doc.doc_id").distinct())
+    return restrict_to(docs, ids, ids.count(), "anti")

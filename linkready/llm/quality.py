@@ -37,8 +37,8 @@ RULES = {
     "word_length": "word_chars / greatest(n_words, 1)",
 }
 MIN_UNIT = 0.02
-# Step s of the ladder is the tolerance 2 ** (s / STEPS_PER_DOUBLING), here from 1/4 to 256.
-STEPS_PER_DOUBLING, FIRST_STEP, LAST_STEP = 8, -16, 64
+# Step s of the ladder is the tolerance 2 ** (s / STEPS_PER_DOUBLING), here from 1/64 to 256.
+STEPS_PER_DOUBLING, FIRST_STEP, LAST_STEP = 8, -48, 64
 _TAIL_TERMS = 100_000
 
 

@@ -205,4 +205,4 @@ def _gzip_members(stream: pa.NativeFile) -> Iterator[tuple[int, bytes]]:
 
 
 def _file_system(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
-    return pyarrow.fs.FileSystem.from_uri(re.sub(r"\As3[an]:", "s3:", uri))
+    return pyarrow.fs.FileSystem.from_uri(re.sub(r"\As3[an]:", "s3:", quote(uri, safe=":/@")))
