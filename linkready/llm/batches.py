@@ -1,17 +1,17 @@
 """Running NumPy and Arrow code on slices of bounded size inside Spark tasks."""
 
-import os
 import sys
 from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from linkready.scaling.workers import share_package
+
 # Vectorized code needs some tens of bytes of working memory for each byte of a slice.
 SLICE_BYTES = 2 * 1024 * 1024
 
@@ -27,15 +27,6 @@ def map_batches(
     return frame.mapInArrow(function, StructType(fields).toNullable())
 
 
-def share_package(spark: SparkSession) -> None:
-    """Let Python workers also look for this library where the session found it."""
-    environment = spark.sparkContext.environment
-    paths = [path for path in environment.get("PYTHONPATH", "").split(os.pathsep) if path]
-    root = str(Path(__file__).resolve().parents[2])
-    if root not in paths:
-        environment["PYTHONPATH"] = os.pathsep.join([*paths, root])
-
-
 def slices(batches: Batches, column: str, limit: int = SLICE_BYTES) -> Batches:
     """Cut batches so that `column` holds about `limit` bytes or items, plus one row at most."""
     for batch in batches:

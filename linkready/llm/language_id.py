@@ -22,15 +22,9 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkready.llm.batches import (
-    Batches,
-    all_characters,
-    code_points,
-    map_batches,
-    share_package,
-    slices,
-)
+from linkready.llm.batches import Batches, all_characters, code_points, map_batches, slices
 from linkready.llm.text import pick, sound_text, texts_of
+from linkready.scaling.workers import share_package
 
 DIMENSIONS = 2048
 MAX_LANGUAGES = 2_000

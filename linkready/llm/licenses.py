@@ -14,12 +14,12 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from linkready.llm.batches import share_package
 from linkready.llm.license_texts import BASE_PHRASES, NAMES, NOTICES
 from linkready.llm.text import BARE_WORD, DOCUMENT_KEY, bare_words, pick, sound_text, texts_of
 from linkready.scaling.evaluation import evaluate_once
 from linkready.scaling.joins import lookup_join, measured_join, never_broadcast, restrict_to
 from linkready.scaling.scratch import materialize, materialize_counted
+from linkready.scaling.workers import share_package
 from linkready.sources.tables import small_table
 
 GRAM_WORDS = 3

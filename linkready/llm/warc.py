@@ -15,7 +15,6 @@ from itertools import chain
 from urllib.parse import quote
 
 import pyarrow as pa
-import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -26,6 +25,7 @@ from linkready.llm.text import pick, sound_text
 from linkready.scaling.joins import measured_join
 from linkready.scaling.partitions import task_count
 from linkready.scaling.scratch import materialize
+from linkready.scaling.workers import file_system
 from linkready.sources.folders import Folder
 from linkready.sources.tables import store
 
@@ -83,7 +83,7 @@ def write_warc(
     captures = measured_join(captures, materialize(originals, "warc-originals"), ["content"])
 
     def write_archives(batches: Batches) -> Batches:
-        files, root = _file_system(folder)
+        files, root = file_system(folder)
         files.create_dir(root)
         rows = (row for batch in slices(batches, "payload") for row in batch.to_pylist())
         members = (zlib.compress(format_record(**row), _COMPRESSION_LEVEL, _GZIP) for row in rows)
@@ -113,7 +113,7 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
     schema = to_arrow_schema(StructType.fromDDL(RECORD_COLUMNS))
 
     def read_archives(batches: Batches) -> Batches:
-        files, root = _file_system(folder)
+        files, root = file_system(folder)
         for listed in (row for batch in batches for row in batch.to_pylist()):
             name, records, held, offset = listed["archive"], [], 0, 0
             with files.open_input_stream(f"{root}/{name}", None, SLICE_BYTES) as stream:
@@ -202,7 +202,3 @@ def _gzip_members(stream: pa.NativeFile) -> Iterator[tuple[int, bytes]]:
         if inflater.eof:
             yield length, b"".join(parts)
             inflater, parts, length = zlib.decompressobj(_GZIP), [], 0
-
-
-def _file_system(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
-    return pyarrow.fs.FileSystem.from_uri(re.sub(r"\As3[an]:", "s3:", quote(uri, safe=":/@")))
