@@ -46,10 +46,12 @@ def _parser() -> argparse.ArgumentParser:
 
     clean = command("clean", _clean)
     clean.add_argument("input", help="CSV file, folder or glob of people")
-    clean.add_argument("lookup", help="CSV file with raw_name and name_group")
+    clean.add_argument("lookup", nargs="?", help="CSV file with raw_name and name_group")
     clean.add_argument("output", help="folder for the clean CSV files; earlier output is replaced")
     clean.add_argument("--folds", help="Parquet table of code_point and ascii_text")
-    clean.add_argument("--romanize", action="store_true", help="spell letters the table lacks")
+    clean.add_argument("--spellings", help="Parquet table of agreed rules for other scripts")
+    clean.add_argument("--folds-only", action="store_true", help="drop letters the table lacks")
+    clean.add_argument("--keep-order", action="store_true", help="write rows in input order")
     clean.add_argument("--years", nargs=2, type=int, default=YEARS, metavar=("FIRST", "LAST"))
 
     command("audit", _audit).add_argument("lookup", help="CSV file with raw_name and name_group")
@@ -79,8 +81,17 @@ def _clean(arguments: argparse.Namespace) -> int:
     """Standardize CSV files of people into ready-to-hash CSV."""
     spark = _spark()
     folds = FoldTable.from_frame(spark.read.parquet(arguments.folds)) if arguments.folds else None
-    paths = (arguments.input, arguments.lookup, arguments.output)
-    report = clean_csv(spark, *paths, folds, tuple(arguments.years), arguments.romanize)
+    report = clean_csv(
+        spark,
+        arguments.input,
+        arguments.lookup,
+        arguments.output,
+        folds,
+        tuple(arguments.years),
+        romanize=not arguments.folds_only,
+        spellings=spark.read.parquet(arguments.spellings) if arguments.spellings else None,
+        keep_order=arguments.keep_order,
+    )
     print(f"{report.rows_read:,} rows read, {report.rows_completed:,} rows completed")
     return 0
 

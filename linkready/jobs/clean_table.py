@@ -81,9 +81,7 @@ class CleanTable:
 
     def superseded_paths(self) -> list[str]:
         """Folders that the table no longer needs, for a retention job to remove in its own time."""
-        snapshot = self._current_parts()[0]
-        parts = self._folder.newest_first()
-        return [self._folder.path_of(part) for part in parts if part.number < snapshot.number]
+        return self._folder.paths_before(self._current_parts()[0])
 
     def _current_parts(self) -> list[Part]:
         """The latest snapshot, followed by the patches after it."""

@@ -1,7 +1,6 @@
 """From raw CSV to ready-to-hash CSV."""
 
 import logging
-from collections.abc import Mapping
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -9,14 +8,19 @@ from pyspark.sql import functions as F
 
 from linkready.functions.folding import FoldTable, unlisted_characters
 from linkready.operators import deliveries
-from linkready.operators.conform import conform, working_names
+from linkready.operators.conform import working_names
 from linkready.operators.nicknames import NicknameLookup
-from linkready.operators.romanize import extend_to_all_scripts
+from linkready.operators.romanize import Romanizer
 from linkready.operators.standardize import Standardizer
 from linkready.scaling.scratch import materialize
-from linkready.schema import RAW_FIELDS, YEARS, InputError, check_person_columns
+from linkready.schema import CLEAN_FIELDS, RAW_FIELDS, YEARS, InputError, check_person_columns
 from linkready.sources.csv_reader import CsvFiles, header_union, read_lookup_csv
-from linkready.sources.csv_writer import write_clean_csv, write_csv, write_one_csv_per_file
+from linkready.sources.csv_writer import (
+    write_clean_csv,
+    write_csv,
+    write_lines,
+    write_one_csv_per_file,
+)
 from linkready.sources.folders import Folder
 from linkready.sources.tables import small_table
 
@@ -34,37 +38,45 @@ class CleaningReport(NamedTuple):
 def clean_csv(
     spark: SparkSession,
     input_path: str,
-    lookup_path: str,
+    lookup_path: str | None,
     output_path: str,
     folds: FoldTable | None = None,
     years: tuple[int, int] = YEARS,
-    romanize: bool = False,
+    romanize: bool = True,
+    spellings: DataFrame | None = None,
+    keep_order: bool = False,
 ) -> CleaningReport:
     """Standardize the people in CSV files and replace the output by a folder of clean CSV files.
 
     Further columns pass through exactly. All input is checked before the output is touched, so a
-    faulty file raises `InputError` and leaves the earlier output as it was. Without `folds`, the
-    built-in table for the Latin script is used; `romanize` extends the table to all scripts.
+    faulty file raises `InputError` and leaves the earlier output as it was. Without a lookup, each
+    first name is its own nickname group. Without `folds`, the built-in table for the Latin script
+    is used. Other scripts are spelled by `spellings` and the built-in rules (see `Romanizer`),
+    unless `romanize` is off. With `keep_order`, which costs a shuffle, the nth record written comes
+    from the nth record read, taking the files on both sides in name order.
     """
-    for path in (input_path, lookup_path):
+    for path in filter(None, (input_path, lookup_path)):
         if Folder(spark, output_path).encloses(path):
             raise InputError(f"writing to {output_path} would replace the input {path}")
 
-    lookup = NicknameLookup(read_lookup_csv(spark, lookup_path))
+    lookup = NicknameLookup(read_lookup_csv(spark, lookup_path)) if lookup_path else None
     files = CsvFiles(spark, input_path, RAW_FIELDS)
     check_person_columns(files.columns)
     logger.info("read %d rows from %s", files.n_records, input_path)
 
     names = working_names(files.columns)
-    people = files.select(names)
+    people = files.select(names, order_as="place" if keep_order else None)
     folds = folds or FoldTable.latin()
     if romanize:
-        folds = extend_to_all_scripts(folds, people)
+        people = Romanizer.of(folds, spellings).apply(people)
 
     losses = Observation()
     lost = unlisted_characters(F.concat("name_first_middle", "name_last"), folds)
     people = people.observe(losses, F.count_if(lost != "").alias("n_rows"))
     clean = Standardizer(folds, lookup, years).standardize(people)
+    if keep_order:
+        # Sorting reads its input twice, first to choose the ranges.
+        clean = materialize(clean, "clean-records").orderBy("place").drop("place")
     n_completed = write_clean_csv(clean, output_path, names)
     logger.info("completed %d rows in %s", n_completed, output_path)
     n_lossy = losses.get["n_rows"] if n_completed else 0
@@ -79,8 +91,8 @@ def clean_each_file(files: DataFrame, standardizer: Standardizer, output_path: s
     Three folders under `output_path` are replaced: `clean` has a subfolder per accepted file,
     `completed` lists how many records each has, and `rejected` lists the other files and why.
     """
-    inspected = deliveries.inspect_files(files)
-    lines = materialize(deliveries.clean_lines(inspected, standardizer), "clean-lines")
+    inspected = deliveries.inspect_once(files)
+    lines = materialize(deliveries.clean_lines(inspected, standardizer).drop("values"), "lines")
     write_one_csv_per_file(lines, f"{output_path}/clean")
 
     completed = lines.groupBy("file_id").agg(F.expr("count_if(record_no > 0) AS n_records"))
@@ -97,26 +109,28 @@ def clean_into_one_layout(
     """Write the clean records of all accepted files as CSV files with one common, sorted header.
 
     Returns each written `column_name` with its `column_no`, and in how many records it is filled
-    and empty. The counts are taken while writing.
+    and empty.
     """
-    inspected = deliveries.inspect_files(files.select("body"))
-    names = working_names(header_union(inspected.where("array_size(records) > 0")))
-    raw = deliveries.file_records(inspected, names, keep=()).drop("record_no")
-    clean = conform(standardizer.standardize(raw))
-
-    filled = Observation()
-    counts = (F.expr(f"count_if({column} <> '') AS {column}") for column in clean.columns)
-    n_records = write_clean_csv(clean.observe(filled, *counts), output_path, names)
+    inspected = deliveries.inspect_once(files.select("file_id", "body"))
+    delivered = header_union(inspected.where("array_size(records) > 0"))
+    layout = sorted({*CLEAN_FIELDS, *delivered} - set(RAW_FIELDS))
+    filled = "array_join(transform(values, value -> IF(value <> '', '1', '0')), '') AS filled"
+    lines = deliveries.clean_lines(inspected, standardizer, layout).selectExpr("line", filled)
+    lines = materialize(lines, "lines")
+    n_records = write_lines(lines, output_path, layout)
     logger.info("completed %d rows in %s", n_records, output_path)
-    return _column_report(files.sparkSession, filled.get, names, n_records)
 
-
-def _column_report(
-    spark: SparkSession, n_filled: Mapping[str, int], names: Mapping[str, str], n_records: int
-) -> DataFrame:
-    written = sorted((names.get(column, column), count) for column, count in n_filled.items())
-    return small_table(
-        spark,
-        [(name, place, n, n_records - n) for place, (name, n) in enumerate(written, start=1)],
-        "column_name STRING, column_no INT, n_filled BIGINT, n_empty BIGINT",
+    counts = (
+        lines.groupBy("filled")
+        .count()
+        .selectExpr("count", "posexplode(split(filled, ''))")
+        .groupBy(F.expr("pos + 1 AS column_no"))
+        .agg(F.expr("sum(count * int(col)) AS n"))
+    )
+    columns = small_table(files.sparkSession, enumerate(layout, 1), "column_no INT, name STRING")
+    return columns.join(counts, "column_no", "left").selectExpr(
+        "name AS column_name",
+        "column_no",
+        "coalesce(n, 0) AS n_filled",
+        f"{n_records} - coalesce(n, 0) AS n_empty",
     )

@@ -1,15 +1,18 @@
 """Adding delivered files to one clean table, run after run."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from linkready.operators import deliveries
 from linkready.operators.standardize import Standardizer
 from linkready.scaling.joins import restrict_to
 from linkready.scaling.partitions import use_all_cores
-from linkready.scaling.scratch import materialize_counted
+from linkready.scaling.scratch import materialize_counted, workspace
 from linkready.schema import CLEAN_FIELDS, RAW_FIELDS
 from linkready.sources.parts import SECTION, Part, PartFolder
 
+MAX_ID_RANGES = 32
+
 _RECORDS = "file_id BIGINT, record_no BIGINT, " + ", ".join(
     f"{name} STRING" for name in ("sender", "person_ref", *CLEAN_FIELDS)
 )
@@ -35,27 +38,38 @@ class DeliveryIntake:
 
     def stage(self, files: DataFrame) -> Part | None:
         """Do the work of a run without committing it. Returns None if no file is new."""
-        unlisted = files.select("file_id").join(self.ledger(), "file_id", "anti")
-        new_ids, n_new = materialize_counted(unlisted, "new-files")
-        if not n_new:
-            return None
-
-        files = use_all_cores(files.select("file_id", "sender", "body"))
-        inspected = deliveries.inspect_files(restrict_to(files, new_ids, n_new))
-        columns = {name: name for name in ("person_ref", *RAW_FIELDS)}
-        raw = deliveries.file_records(inspected, columns, keep=("file_id", "sender"))
-        records = self._standardizer.standardize(raw).selectExpr("*", f"'records' AS {SECTION}")
-        ledger = deliveries.file_report(inspected).selectExpr("*", f"'ledger' AS {SECTION}")
-        return self._folder.stage(records.unionByName(ledger, allowMissingColumns=True), "run")
+        with workspace(files.sparkSession, "intake"):
+            unlisted = files.select("file_id").join(self.ledger(), "file_id", "anti")
+            new_ids, n_new = materialize_counted(unlisted, "new-files")
+            if not n_new:
+                return None
+
+            in_range = files.select("file_id", "sender", "body").where(_id_ranges(new_ids))
+            new_files = restrict_to(use_all_cores(in_range), new_ids, n_new)
+            inspected = deliveries.inspect_once(new_files)
+            columns = {name: name for name in ("person_ref", *RAW_FIELDS)}
+            raw = deliveries.file_records(inspected, columns, keep=("file_id", "sender"))
+            records = self._standardizer.standardize(raw).withColumn(SECTION, F.lit("records"))
+            ledger = deliveries.file_report(inspected).withColumn(SECTION, F.lit("ledger"))
+            both = records.unionByName(ledger, allowMissingColumns=True)
+            return self._folder.stage(both, "run", ["records", "ledger"])
 
     def records(self) -> DataFrame:
         """The clean records of all accepted files."""
-        return self._folder.read(_RECORDS, section="records")
+        return self._folder.read(_RECORDS, sections=["records"])
 
     def ledger(self) -> DataFrame:
         """Every finished or rejected file with its status."""
-        return self._folder.read(_LEDGER, section="ledger")
+        return self._folder.read(_LEDGER, sections=["ledger"])
 
     def rejected(self) -> DataFrame:
         """The files that were set aside, with the status and detail that say why."""
         return self.ledger().where("status <> 'ok'").drop("n_records")
+
+
+def _id_ranges(ids: DataFrame) -> str:
+    """SQL for a few ranges that hold all the ids. The scan skips row groups outside them."""
+    lowest, highest = ids.selectExpr("min(file_id)", "max(file_id)").first()
+    width = (highest - lowest) // (MAX_ID_RANGES - 1) + 1
+    ranges = ids.groupBy(F.expr(f"file_id DIV {width}")).agg(F.min("file_id"), F.max("file_id"))
+    return " OR ".join(f"file_id >= {a} AND file_id <= {b}" for _, a, b in ranges.collect())

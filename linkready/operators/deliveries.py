@@ -62,6 +62,11 @@ def inspect_files(files: DataFrame, large_file_bytes: int = LARGE_FILE_BYTES) ->
     return evaluate_once(checked, ["status", "detail", "header", "records"])
 
 
+def inspect_once(files: DataFrame) -> DataFrame:
+    """`inspect_files` as a stored table, so that records and reports share one scan of `body`."""
+    return materialize(inspect_files(files), "inspected-files")
+
+
 def _first_long_record(header: Column, records: Column) -> Column:
     is_long = F.transform(records, lambda record: csv_text.count_fields(record) > F.size(header))
     return F.array_position(is_long, True)
@@ -134,28 +139,31 @@ def resent_files(files: DataFrame) -> DataFrame:
     return lookup_join(digests, firsts, ["digest"]).where("file_id <> first_file_id").drop("digest")
 
 
-def clean_lines(inspected: DataFrame, standardizer: Standardizer) -> DataFrame:
-    """The clean CSV of each accepted file as rows of `file_id`, `record_no` and `line`.
+def clean_lines(
+    inspected: DataFrame, standardizer: Standardizer, layout: Sequence[str] | None = None
+) -> DataFrame:
+    """The clean CSV of each accepted file as rows of `file_id`, `record_no`, `line` and `values`.
 
     Record 0 is the header: the twelve clean fields and the file's own further columns, sorted by
-    name. Files with any mix of columns are cleaned together.
+    name. With a common `layout`, all files have those columns instead, and no header. Files with
+    any mix and any number of columns are cleaned together.
     """
     clean_names, raw_names = csv_text.text_array(CLEAN_FIELDS), csv_text.text_array(RAW_FIELDS)
     header, written = F.col("header"), F.col("written")
+    own_layout = F.sort_array(F.concat(clean_names, F.array_except(header, raw_names)))
     joined = applied(csv_text.join_fields, "written")
     raw = (
         inspected.where("status = 'ok'")
-        .withColumn(
-            "written", F.sort_array(F.concat(clean_names, F.array_except(header, raw_names)))
-        )
+        .withColumn("written", csv_text.text_array(layout) if layout else own_layout)
         .withColumns(
             {
                 "inputs": csv_text.positions_in(header, raw_names),
                 "outputs": csv_text.positions_in(F.concat(clean_names, header), written),
-                "records": F.concat(F.array(joined), "records"),
+                "records": F.concat(F.array(F.lit("") if layout else joined), "records"),
             }
         )
         .transform(_one_row_per_record, ["file_id", "inputs", "outputs"])
+        .where("place > 0" if layout else "true")
         .selectExpr(
             "* EXCEPT (inputs)",
             *(f"get(fields, inputs[{index}]) AS {name}" for index, name in enumerate(RAW_FIELDS)),
@@ -168,5 +176,5 @@ def clean_lines(inspected: DataFrame, standardizer: Standardizer) -> DataFrame:
         .transform(evaluate_once, ["available"])
         .selectExpr("*", "transform(outputs, place -> get(available, place)) AS written")
         .withColumn("line", line)
-        .selectExpr("file_id", "bigint(place) AS record_no", "line")
+        .selectExpr("file_id", "bigint(place) AS record_no", "line", "written AS values")
     )

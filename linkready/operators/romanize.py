@@ -1,52 +1,133 @@
-"""Extending a fold table to every script that occurs in the names."""
+"""Spelling names of any script in Latin letters, ahead of the fold table.
+
+A fold table spells one character at a time. That fails for scripts in which a sign changes its
+neighbour, such as Devanagari and kana, so rules here cover several letters and know word ends.
+"""
 
 import string
 import unicodedata
-from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkready.functions.folding import FoldTable, unlisted_characters
+from linkready.functions.folding import FoldTable, is_ascii
+from linkready.functions.scripts import Rules, built_in_rules
+from linkready.scaling.joins import fits_broadcast
+from linkready.scaling.workers import share_package
+from linkready.schema import InputError
+from linkready.sources.tables import small_table
+
+NAME_FIELDS = ("name_first_middle", "name_last")
 
-_ICU_RULES = "NFKC; Any-Latin; Latin-ASCII"
 _HEX_TO_LETTERS = str.maketrans("0123456789abcdef", string.ascii_lowercase[:16])
+_JOINERS = "\N{ZERO WIDTH NON-JOINER}\N{ZERO WIDTH JOINER}"
 
 
-def extend_to_all_scripts(folds: FoldTable, people: DataFrame) -> FoldTable:
-    """The fold table plus a spelling for each letter in the names that it lacks.
+@dataclass(frozen=True)
+class Romanizer:
+    """At each place the longest rule applies, and one for word ends goes before a general one.
 
-    Agreed spellings are never changed, so names that the table covers keep their hashes. Spark
-    reduces the names to their distinct unlisted characters, of which Unicode has a fixed number.
-    """
-    names = F.concat_ws("", "name_first_middle", "name_last")
-    characters = people.select(F.explode(F.split(unlisted_characters(names, folds), "")))
-    letters = sorted(
-        character
-        for (character,) in characters.distinct().collect()
-        if character and unicodedata.category(character)[0] in "LM"
-    )
-    return folds.extended(romanize_letters(people.sparkSession, letters))
-
-
-def romanize_letters(spark: SparkSession, letters: Sequence[str]) -> dict[int, str]:
-    """An ASCII spelling for each letter, by code point, from the ICU library that Spark ships.
-
-    Han characters get their Mandarin reading. A letter without any known reading is spelled after
-    its code point, which nobody would pronounce but which still matches the same letter elsewhere.
-    Each letter is spelled on its own, so the result does not depend on the names it came from.
+    The `agreed` rules and the fold table come first. Built-in rules only start at letters that
+    those cannot spell, so names that they cover keep their hashes. A letter without any spelling,
+    such as a rare Han character, is spelled after its code point: nobody would pronounce that, but
+    it still matches the same letter elsewhere.
     """
-    transliterator = spark._jvm.com.ibm.icu.text.Transliterator.getInstance(_ICU_RULES)
-    readings = transliterator.transliterate("\n".join(letters)).split("\n") if letters else []
-    return {
-        ord(letter): _spelling(letter, reading)
-        for letter, reading in zip(letters, readings, strict=True)
-    }
-
-
-def _spelling(letter: str, reading: str) -> str:
-    in_ascii = "".join(part for part in reading if part.isascii() and not part.isspace())
-    is_unread = any(unicodedata.category(part) in ("Lo", "Ll", "Lu") for part in reading)
-    if in_ascii or not is_unread:
-        return in_ascii
-    return "u" + f"{ord(letter.lower()[0]):05x}".translate(_HEX_TO_LETTERS)
+
+    folds: FoldTable
+    agreed: Rules
+
+    @classmethod
+    def of(cls, folds: FoldTable, spellings: DataFrame | None = None) -> "Romanizer":
+        """`spellings` has `rule_no`, `letters`, `word_end` and `ascii_text`; later rules win."""
+        if spellings is None:
+            return cls(folds, {})
+        spellings = spellings.select("rule_no", "letters", "word_end", "ascii_text").dropna()
+        if not fits_broadcast(spellings):
+            raise InputError("the table of spellings is too large to hand to every task")
+        rows = sorted(zip(*spellings.toArrow().to_pydict().values()))
+        return cls(folds, {(letters, word_end): text for _, letters, word_end, text in rows})
+
+    def apply(self, people: DataFrame) -> DataFrame:
+        """Respell both raw names. Rows are not shuffled, and ASCII names never reach Python."""
+        share_package(people.sparkSession)
+        shared = people.sparkSession.sparkContext.broadcast(self)
+
+        @F.arrow_udf("string")
+        def respelled(names: pa.Array) -> pa.Array:
+            coded = names.dictionary_encode()
+            spellings = map(shared.value.spell, coded.dictionary.to_pylist())
+            return pa.array(spellings, pa.string()).take(coded.indices)
+
+        return people.withColumns(
+            {
+                field: F.coalesce(respelled(F.when(~is_ascii(name), F.make_valid_utf8(name))), name)
+                for field, name in zip(NAME_FIELDS, map(F.col, NAME_FIELDS))
+            }
+        )
+
+    def rules_for(self, people: DataFrame) -> DataFrame:
+        """The agreed spellings, and as `is_new` the built-in ones for the letters in the names.
+
+        `code_point` is set where a rule fits a plain fold table. Spark reduces the names to their
+        distinct characters, of which Unicode has a fixed number.
+        """
+        names = F.make_valid_utf8(F.concat_ws("", *NAME_FIELDS))
+        characters = F.explode(F.regexp_extract_all(names, F.lit(r"[^\x00-\x7f]"), 0))
+        used = {character for (character,) in people.select(characters).distinct().collect()}
+        agreed = {(letter, False): text for letter, text in self.folds.entries} | self.agreed
+        new = {(letter, False): self._spell_alone(letter) for letter in used}
+        new |= {rule: text for rule, text in self._rules.items() if used.issuperset(rule[0])}
+        rows = [
+            (None if letters[1:] or word_end else ord(letters), letters, word_end, text, is_new)
+            for (letters, word_end), text in sorted((new | agreed).items())
+            if not (is_new := (letters, word_end) not in agreed) or text.isascii()
+        ]
+        schema = "code_point BIGINT, letters STRING, word_end BOOLEAN, ascii_text STRING"
+        return small_table(people.sparkSession, rows, f"{schema}, is_new BOOLEAN")
+
+    def spell(self, name: str) -> str:
+        """The name with all rules applied. What the fold table spells is left to it."""
+        parts, start = [], 0
+        while start < len(name):
+            for end in range(min(start + self._longest, len(name)), start, -1):
+                letters = name[start:end]
+                at_word_end = (letters, True) in self._rules and _is_word_end(name, end)
+                if (text := self._rules.get((letters, at_word_end))) is not None:
+                    break
+            else:
+                text = self._spell_alone(letters)
+            parts.append(text)
+            start = end
+        return "".join(parts)
+
+    def _spell_alone(self, character: str) -> str:
+        category = unicodedata.category(character)
+        if character.isascii() or character in self._folded or category[0] not in "LM":
+            return character
+        if (plain := unicodedata.normalize("NFKC", character)) != character:
+            return self.spell(plain)
+        if category[0] == "M" or category == "Lm":
+            return ""
+        return "u" + f"{ord(character.lower()[0]):05x}".translate(_HEX_TO_LETTERS)
+
+    @cached_property
+    def _folded(self) -> set[str]:
+        return {character for character, _ in self.folds.entries}
+
+    @cached_property
+    def _rules(self) -> Rules:
+        covered = self._folded | {letters for letters, word_end in self.agreed if not word_end}
+        built_in = built_in_rules().items()
+        return {rule: text for rule, text in built_in if rule[0][0] not in covered} | self.agreed
+
+    @cached_property
+    def _longest(self) -> int:
+        return max((len(letters) for letters, _ in self._rules), default=1)
+
+
+def _is_word_end(name: str, place: int) -> bool:
+    following = name[place : place + 8].lstrip(_JOINERS)
+    return not following or unicodedata.category(following[0])[0] not in "LM"

@@ -29,7 +29,7 @@ class Standardizer:
     """The settings that two parties must share, and the cleaning that follows from them.
 
     Every input row gives exactly one output row, and person rows are not shuffled. The methods
-    work on batch and streaming DataFrames alike.
+    work on batch and streaming DataFrames alike. Without `nicknames`, each name is its own group.
     """
 
     folds: FoldTable
@@ -58,10 +58,10 @@ class Standardizer:
         clean = self.normalize(people, base_fields_of(fields), keep_raw).withColumns(
             {field: value for field, value in _derived_fields().items() if field in needed}
         )
-        if "given_nickname" in fields:
-            if self.nicknames is None:
-                raise ValueError("given_nickname needs a nickname lookup")
+        if "given_nickname" in fields and self.nicknames:
             clean = self.nicknames.assign(clean)
+        elif "given_nickname" in fields:
+            clean = clean.withColumn("given_nickname", F.col("given_first_word"))
         return clean.selectExpr(*others, *fields)
 
 

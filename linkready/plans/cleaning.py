@@ -4,12 +4,10 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from linkready import functions as fn
-from linkready.operators.romanize import extend_to_all_scripts
 from linkready.operators.standardize import Standardizer
 from linkready.plans.dataset import Dataset
 from linkready.scaling.partitions import use_all_cores
 from linkready.schema import BASE_FIELDS, MONTHS, YEARS
-from linkready.sources.tables import small_table
 
 
 def standardize_people(
@@ -61,30 +59,28 @@ def clean_name(spark: SparkSession, folder: str) -> DataFrame:
 def romanize_all_scripts(spark: SparkSession, folder: str) -> DataFrame:
     """Clean each record's names with spellings for all scripts, so that no real name is empty.
 
-    `romanized` marks the records that needed a spelling beyond the agreed table. All others have
+    `romanized` marks the records that needed a spelling beyond the fold table. All others have
     the same clean names, and thus the same hashes, as with that table alone.
     """
     data = Dataset(spark, folder)
-    folds = extend_to_all_scripts(data.folds, data["person_records"])
+    standardizer = Standardizer(data.folds)
     names = data.records("name_first_middle", "name_last")
-    agreed = Standardizer(data.folds).standardize(names, ["complete"], keep_raw=True)
-    return (
-        Standardizer(folds)
-        .standardize(agreed.withColumnRenamed("complete", "agreed"), ["given", "family"], True)
-        .selectExpr("* EXCEPT (agreed)", "given || family <> agreed AS romanized")
+    agreed = standardizer.standardize(names, ["complete"], keep_raw=True).selectExpr(
+        "* EXCEPT (complete)", "struct(name_first_middle, name_last) AS raw", "complete AS agreed"
+    )
+    return standardizer.normalize(data.romanizer.apply(agreed), ["given", "family"]).selectExpr(
+        "record_id",
+        "raw.*",
+        *(f"{name} AS {name}_spaced" for name in ("given", "family")),
+        *(f"replace({name}, ' ') AS {name}" for name in ("given", "family")),
+        "replace(given || family, ' ') <> agreed AS romanized",
     )
 
 
 def propose_ascii_folds(spark: SparkSession, folder: str) -> DataFrame:
-    """The agreed table plus a spelling for each letter it lacks, for both parties to adopt."""
+    """The agreed spellings plus rules for the letters they lack, for both parties to adopt."""
     data = Dataset(spark, folder)
-    agreed = dict(data.folds.entries)
-    extended = extend_to_all_scripts(data.folds, data["person_records"])
-    return small_table(
-        spark,
-        [(ord(letter), text, letter not in agreed) for letter, text in extended.entries],
-        "code_point BIGINT, ascii_text STRING, is_new BOOLEAN",
-    )
+    return data.romanizer.rules_for(data["person_records"])
 
 
 def clean_bounded_integer(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,9 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from linkready.functions.folding import FoldTable
 from linkready.operators.nicknames import NicknameLookup
 from linkready.operators.reviews import final_verdicts, side_by_side
+from linkready.operators.romanize import Romanizer
 from linkready.operators.standardize import Standardizer, raw_fields_of
 from linkready.scaling.joins import lookup_join
 from linkready.scaling.partitions import use_all_cores
+from linkready.scaling.scratch import materialize
+from linkready.sources.folders import Folder
 from linkready.sources.tables import read_table
 
 # For trying things out. A real exchange needs a secret salt that only the two parties know.
@@ -46,6 +49,12 @@ class Dataset:
         """The proposed replacement for the nickname lookup."""
         return NicknameLookup(self["nickname_drafts"])
 
+    @cached_property
+    def romanizer(self) -> Romanizer:
+        """Spellings for all scripts, starting with those of `script_spellings` if there is one."""
+        is_agreed = Folder(self._spark, f"{self._folder}/script_spellings.parquet").exists()
+        return Romanizer.of(self.folds, self["script_spellings"] if is_agreed else None)
+
     def standardizer(self) -> Standardizer:
         """The cleaning as both parties agreed on it."""
         return Standardizer(self.folds, self.nicknames)
@@ -76,6 +85,11 @@ class Dataset:
         """The records and the registry, cleaned alike."""
         return self.clean_records(fields), self.clean_registry(fields)
 
+    def stored_sides(self, fields: Sequence[str], keep: Sequence[str] = ()) -> list[DataFrame]:
+        """Like `clean_sides`, cleaned once for jobs that read a side several times."""
+        sides = self.clean_records(fields, keep), self.clean_registry(fields)
+        return [materialize(side, "clean-side") for side in sides]
+
     @property
     def verdicts(self) -> DataFrame:
         """The reviewed pairs, each with its final verdict."""

@@ -30,7 +30,7 @@ def find_resent_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def scan_people_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Read the accepted files, whatever the order of their columns, into one table of raw text."""
-    inspected = deliveries.inspect_files(_files(Dataset(spark, folder)))
+    inspected = deliveries.inspect_once(_files(Dataset(spark, folder)).select("file_id", "body"))
     columns = {name: name for name in ("person_ref", *RAW_FIELDS, "note")}
     return deliveries.file_records(inspected, columns)
 

@@ -16,8 +16,8 @@ def approx_distinct_people(
 ) -> DataFrame:
     """Store one sketch per sender, and estimate from those the people per sender and overall."""
     clean = Dataset(spark, folder).clean("person_records", IDENTITY_FIELDS, ["sender"])
-    stored = store(sketches.identity_sketches(clean), output or scratch_path(spark, "sketches"))
-    return sketches.estimate_people(stored)
+    output = output or scratch_path(spark, "sketches")
+    return sketches.estimate_people(store(sketches.identity_sketches(clean), output, replace=True))
 
 
 def approx_frequent_names(spark: SparkSession, folder: str) -> DataFrame:
@@ -42,7 +42,7 @@ def approx_registry_screen(
     records, registry = data.clean_sides(IDENTITY_FIELDS)
     capacity = data["registry_records"].count()
     summary = screening.build_filter(_full_keys(registry, "registry_id", salt), capacity)
-    stored = store(summary, output or scratch_path(spark, "registry-summary"))
+    stored = store(summary, output or scratch_path(spark, "registry-summary"), replace=True)
     return screening.screen(_full_keys(records, "record_id", salt), stored)
 
 

@@ -31,9 +31,6 @@ YEARS = (1902, 2010)
 IDENTITY = ("complete", "month", "year")
 IDENTITY_FIELDS = (*BASE_FIELDS, "complete")
 
-# The widest table that is built from the union of many files' headers.
-MAX_COLUMNS = 10_000
-
 
 class InputError(ValueError):
     """The input cannot be processed as it is; the message says what to fix."""

@@ -1,18 +1,21 @@
 """Reading headed UTF-8 CSV files as text, by header name."""
 
+import re
 from collections.abc import Mapping, Sequence
 from functools import cached_property
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linkready.functions import csv_text
 from linkready.scaling.evaluation import applied
 from linkready.scaling.joins import lookup_join
 from linkready.scaling.partitions import memory_per_task
-from linkready.scaling.scratch import materialize_counted
-from linkready.schema import MAX_COLUMNS, InputError, quoted
+from linkready.scaling.scratch import materialize, materialize_counted
+from linkready.schema import InputError, quoted
 from linkready.sources import csv_records
+from linkready.sources.folders import Folder
 
 # A file up to this size gains nothing from being split, so it is read whole straight away.
 _SMALL_FILE_BYTES = 8 * 2**20
@@ -21,6 +24,11 @@ _SMALL_FILE_BYTES = 8 * 2**20
 _MEMORY_PER_BYTE = 16
 _MAX_WHOLE_FILE_BYTES = 128 * 2**20
 
+# What Spark and Hadoop leave beside the files that they write.
+_MARKER = re.compile(r"/(_SUCCESS|\.[^/]*\.crc)\Z")
+
+_RECORDS_PER_STRETCH = 1_000_000
+
 _FAULT = """
     CASE
         WHEN bad_encoding THEN 'is not valid UTF-8'
@@ -33,8 +41,9 @@ class CsvFiles:
     """The CSV files at a path, which may each have their own columns in their own order.
 
     Creating the object checks all files in one distributed pass. It raises `InputError` for a file
-    that is not UTF-8, lacks a `required` column or has a record longer than its header. Short
-    records are accepted.
+    that is not UTF-8, lacks a `required` column or has a record longer than its header, and for
+    whatever Spark would pass over: an empty file, a hidden one or a subfolder. Short records are
+    accepted.
 
     Large files are split among tasks by line, without a shuffle. If the check finds that a record
     spans lines, files of up to `whole_file_bytes` are read whole instead, and the lines of larger
@@ -64,8 +73,13 @@ class CsvFiles:
             )
             .first()
         )
-        if totals.n_records is None:
-            raise InputError(f"{path} is empty and lacks the columns: {', '.join(required)}")
+        read = {unquote(file.path) for file in self._files.select("path").collect()}
+        unread = sorted(p for p in Folder(spark, path).contents() - read if not _MARKER.search(p))
+        if unread or not read:
+            raise InputError(
+                f"{', '.join(unread) or path} is empty, hidden or a subfolder, and so lacks the "
+                f"columns: {', '.join(required)}"
+            )
         if totals.fault:
             raise InputError(totals.fault)
 
@@ -99,7 +113,8 @@ class CsvFiles:
             f"coalesce(get(fields, positions[{index}]), '') AS {quoted(column)}"
             for index, column in enumerate(columns)
         ]
-        order = [f"struct(path, position) AS {quoted(order_as)}"] if order_as else []
+        name = "url_decode(replace(path, '+', '%2B')) AS path"
+        order = [f"struct({name}, position) AS {quoted(order_as)}"] if order_as else []
         fields = applied(csv_text.split_fields, "text")
         return records.withColumn("fields", fields).selectExpr(*values, *order)
 
@@ -165,10 +180,7 @@ def _summarize_files(records: DataFrame) -> tuple[DataFrame, int]:
 
 def header_union(files: DataFrame) -> list[str]:
     """The sorted names in the `header` of any of the files, which become the columns of a table."""
-    names = files.selectExpr("explode(header)").distinct().limit(MAX_COLUMNS + 1).collect()
-    if len(names) > MAX_COLUMNS:
-        raise InputError(f"the files have over {MAX_COLUMNS} different columns between them")
-    return sorted(name for (name,) in names)
+    return sorted(name for (name,) in files.selectExpr("explode(header)").distinct().collect())
 
 
 def read_csv(spark: SparkSession, path: str, required: Sequence[str]) -> DataFrame:
@@ -177,6 +189,19 @@ def read_csv(spark: SparkSession, path: str, required: Sequence[str]) -> DataFra
     return files.select({name: name for name in files.columns})
 
 
+def read_numbered_csv(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
+    """The `columns` of each record after its `record_no`, from 1 over the files in name order."""
+    records = CsvFiles(spark, path, columns).select(dict(zip(columns, columns)), order_as="place")
+    stretch = f"struct(place.path, place.position[0], place.position[1] DIV {_RECORDS_PER_STRETCH})"
+    records = materialize(records.withColumn("stretch", F.expr(stretch)), "placed-records")
+    before = F.sum("count").over(Window.orderBy("stretch")) - F.col("count")
+    starts = records.groupBy("stretch").count().select("stretch", before.alias("n_before"))
+    within = F.row_number().over(Window.partitionBy("stretch").orderBy(F.col("place.position")[1]))
+    return lookup_join(records, starts, ["stretch"]).select(
+        (F.col("n_before") + within).alias("record_no"), *map(quoted, columns)
+    )
+
+
 def read_lookup_csv(spark: SparkSession, path: str) -> DataFrame:
     """The lines of a nickname lookup file: `raw_name`, `name_group` and their order `line_no`."""
     columns = {"raw_name": "raw_name", "name_group": "name_group"}

@@ -28,6 +28,14 @@ class Folder:
         for index in reversed(range(len(entries))):
             yield entries[index].getPath().getName()
 
+    def contents(self) -> set[str]:
+        """The full paths that the path, which may be a glob, names: files, or what folders hold."""
+        found = set()
+        for match in self._files.globStatus(self._path) or []:
+            entries = self._files.listStatus(match.getPath()) if match.isDirectory() else [match]
+            found.update(entry.getPath().toString() for entry in entries)
+        return found
+
     def holds_only(self, pattern: str) -> bool:
         """Whether everything at the path, if there is anything, matches a glob pattern."""
         if not self.exists():
@@ -41,21 +49,12 @@ class Folder:
         outer = self._files.makeQualified(self._path).toString()
         return f"{inner}/".startswith(f"{outer.rstrip('/')}/")
 
-    @property
-    def renames_cheaply(self) -> bool:
-        """Whether a rename only changes metadata on this file system."""
-        return self._files.getUri().getScheme() in ("file", "hdfs", "viewfs")
-
     def rename(self, name: str, new_name: str) -> None:
         """Give an entry another name."""
         old, new = self._path_of(self._path, name), self._path_of(self._path, new_name)
         if not self._files.rename(old, new):
             raise OSError(f"could not rename {old.toString()} to {new.toString()}")
 
-    def size_of(self, name: str) -> int:
-        """The bytes in a file."""
-        return self._files.getFileStatus(self._path_of(self._path, name)).getLen()
-
     def write(self, name: str, content: bytes = b"") -> None:
         """Write a small file, and create the folder if need be."""
         stream = self._files.create(self._path_of(self._path, name))

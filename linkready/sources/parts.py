@@ -10,6 +10,7 @@ from linkready.sources.folders import Folder
 from linkready.sources.tables import small_table
 
 SECTION = "section"
+MARKERS_PER_SHELF = 1000
 
 
 class Part(NamedTuple):
@@ -29,19 +30,20 @@ class PartFolder:
     """Parts are written under fresh names and count only once an empty marker file commits them.
 
     Nothing is ever overwritten, renamed or deleted, so readers are safe at any time and on any
-    file system. There may be one writer at a time.
+    file system. There may be one writer at a time. Markers are shelved in numbered subfolders, so
+    finding the latest part lists one shelf and not the whole history.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
         self._path = str(path).rstrip("/")
-        self._markers = Folder(spark, f"{self._path}/_committed")
 
     def newest_first(self) -> Iterator[Part]:
         """The committed parts, starting with the latest."""
-        for name in self._markers.names_descending("[0-9]*"):
-            number, label, attempt = name.split(".")
-            yield Part(int(number), label, attempt)
+        for shelf in self._markers().names_descending("[0-9]*"):
+            for name in self._markers(shelf).names_descending("[0-9]*"):
+                number, label, attempt = name.split(".")
+                yield Part(int(number), label, attempt)
 
     def latest(self) -> Part | None:
         """The part that was committed last."""
@@ -51,35 +53,48 @@ class PartFolder:
         """Where the files of a part lie."""
         return f"{self._path}/{part.name}"
 
-    def stage(self, rows: DataFrame, label: str) -> Part:
-        """Write a part without showing it yet. A column `section` divides it into subfolders."""
+    def paths_before(self, part: Part | None) -> list[str]:
+        """Where the files of all earlier parts lie."""
+        return [self.path_of(p) for p in self.newest_first() if part and p.number < part.number]
+
+    def stage(self, rows: DataFrame, label: str, sections: Sequence = ()) -> Part:
+        """Write a part without showing it yet.
+
+        `sections` are all values that its column `section` may have. Each gets a subfolder, even
+        if it stays empty, so that readers need not look before they read.
+        """
         part = Part(self._next_number(), label, uuid.uuid4().hex[:12])
-        sections = [SECTION] if SECTION in rows.columns else None
-        rows.write.parquet(self.path_of(part), partitionBy=sections)
+        rows.write.parquet(self.path_of(part), partitionBy=SECTION if sections else None)
+        folder = Folder(self._spark, self.path_of(part))
+        written = set(folder.names_descending(f"{SECTION}=*"))
+        for name in {f"{SECTION}={section}" for section in sections} - written:
+            folder.write(f"{name}/_SUCCESS")
         return part
 
     def commit(self, part: Part) -> None:
         """Make a staged part visible, unless the folder has moved on since it was staged."""
         if part.number != self._next_number():
             raise RuntimeError(f"another part was committed to {self._path} in the meantime")
-        self._markers.write(part.name)
+        self._markers(f"{part.number // MARKERS_PER_SHELF:06d}").write(part.name)
 
-    def append(self, rows: DataFrame, label: str) -> None:
+    def append(self, rows: DataFrame, label: str, sections: Sequence = ()) -> None:
         """Stage a part and commit it."""
-        self.commit(self.stage(rows, label))
+        self.commit(self.stage(rows, label, sections))
 
     def read(
-        self, schema: str, parts: Sequence[Part] | None = None, section: str | None = None
+        self, schema: str, parts: Sequence[Part] | None = None, sections: Sequence | None = None
     ) -> DataFrame:
-        """The rows of the given parts, by default of all committed ones."""
+        """The rows of the given parts and sections, by default of all committed ones."""
         paths = [self.path_of(part) for part in (self.newest_first() if parts is None else parts)]
-        if section:
-            paths = [f"{path}/{SECTION}={section}" for path in paths]
-            paths = [path for path in paths if Folder(self._spark, path).exists()]
+        if sections is not None:
+            paths = [f"{path}/{SECTION}={section}" for path in paths for section in sections]
         if not paths:
             return small_table(self._spark, [], schema)
         return self._spark.read.schema(schema).parquet(*paths)
 
+    def _markers(self, shelf: str = "") -> Folder:
+        return Folder(self._spark, f"{self._path}/_committed/{shelf}")
+
     def _next_number(self) -> int:
         latest = self.latest()
         return latest.number + 1 if latest else 0

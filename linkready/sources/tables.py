@@ -3,10 +3,15 @@
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from linkready.schema import InputError
+from linkready.sources.folders import Folder
+
+_EARLIER_OUTPUT = "{part-*,file_id=*,_SUCCESS,_temporary,.*.crc}"
+
 
 def read_table(spark: SparkSession, folder: str, name: str, schema: str | None = None) -> DataFrame:
     """Scan `<folder>/<name>.parquet`, which may be one file or a folder of files."""
@@ -14,13 +19,21 @@ def read_table(spark: SparkSession, folder: str, name: str, schema: str | None =
     return reader.parquet(f"{folder}/{name}.parquet")
 
 
-def store(frame: DataFrame, path: str) -> DataFrame:
-    """Write the frame as Parquet to a path that must be new, and return the stored table."""
+def store(frame: DataFrame, path: str, replace: bool = False) -> DataFrame:
+    """Write the frame as Parquet and return the stored table. Unless `replace`, the path is new."""
+    writer = replacing_writer(frame, path) if replace else frame.write
     # Ids, names and digests rarely repeat within a page, so dictionaries cost more than they save.
-    frame.write.option("parquet.enable.dictionary", False).parquet(str(path))
+    writer.option("parquet.enable.dictionary", False).parquet(str(path))
     return frame.sparkSession.read.schema(frame.schema).parquet(str(path))
 
 
+def replacing_writer(frame: DataFrame, path: str) -> DataFrameWriter:
+    """A writer that replaces earlier output, but nothing that a mistyped path may point to."""
+    if not Folder(frame.sparkSession, path).holds_only(_EARLIER_OUTPUT):
+        raise InputError(f"{path} holds something other than earlier output and is left alone")
+    return frame.write.mode("overwrite").option("partitionOverwriteMode", "static")
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A table of a few given rows whose size Spark knows and that needs no Python worker."""
     struct = StructType.fromDDL(schema)

@@ -1,9 +1,10 @@
 """Streams of arriving rows."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from linkready.schema import RAW_FIELDS, require_columns
@@ -36,17 +37,18 @@ def read_arrivals(
     return arrivals
 
 
-def first_arrivals(stream: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
-    """Each value of `keys` once, in the batch where it first appears. Needs update output mode.
+def first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row for each value of `keys`, from the batch where it first appears.
 
-    `dropDuplicates` would send every copy of a key to one task. An aggregation combines copies
-    before the shuffle, and a key is new exactly while its first batch is also its latest.
-    There is no watermark, because a repeat may come at any later time.
+    The state holds nothing but the keys seen. Each task first thins out its own copies of a key,
+    so that a very frequent one does not swamp the task that keeps it. There is no watermark,
+    because a repeat may come at any later time.
     """
-    return (
-        stream.withColumn("batch_time", F.current_timestamp())
-        .groupBy(*keys)
-        .agg(F.expr("min(batch_time) = max(batch_time) AS is_new"), *aggregates)
-        .where("is_new")
-        .drop("is_new")
-    )
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbered = pa.table({key: batch[key] for key in keys} | {"row": np.arange(len(batch))})
+            firsts = numbered.group_by(keys, use_threads=False).aggregate([("row", "min")])
+            yield batch.take(firsts["row_min"].to_numpy())
+
+    return stream.mapInArrow(thin_out, stream.schema.toNullable()).dropDuplicates(list(keys))

@@ -2,7 +2,7 @@
 
 import logging
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from contextlib import AbstractContextManager, nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
@@ -74,6 +74,7 @@ class StreamJob(ABC):
 def append_once(
     output: PartFolder,
     prepare: Callable[[DataFrame], AbstractContextManager[DataFrame]] = nullcontext,
+    sections: Sequence[str] = (),
 ) -> Callable[[DataFrame, int], None]:
     """A function for `foreachBatch` that stores each batch once, however often it is replayed.
 
@@ -87,6 +88,6 @@ def append_once(
             batch.write.format("noop").mode("append").save()
         else:
             with prepare(batch) as rows:
-                output.append(rows, label)
+                output.append(rows, label, sections)
 
     return append

@@ -7,7 +7,6 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from linkready.jobs.clean_table import CleanTable
@@ -16,12 +15,14 @@ from linkready.operators.match_keys import KEY_FIELDS, key_rows
 from linkready.operators.quality import daily_quality
 from linkready.operators.standardize import Standardizer
 from linkready.scaling.joins import restrict_to
-from linkready.scaling.scratch import materialize, temporary_table
+from linkready.scaling.scratch import temporary_table
 from linkready.schema import BASE_FIELDS, HAS_IDENTITY, IDENTITY, IDENTITY_FIELDS
 from linkready.sources.parts import SECTION, PartFolder
 from linkready.streaming.arrivals import CHANGES_SCHEMA, first_arrivals
 from linkready.streaming.base import STATE_ON_DISK, StreamJob, append_once
 
+REGISTRY_ROWS_PER_SHARD = 20_000
+
 
 class StandardizePeople(StreamJob):
     """Appends the standardized form of every arriving row to `<folder>/clean`."""
@@ -45,6 +46,10 @@ class DailyQuality(StreamJob):
         latest = self._output.latest()
         return self._output.read(self._SCHEMA, [latest] if latest else [])
 
+    def superseded_paths(self) -> list[str]:
+        """Folders of earlier counts, for a retention job to remove in its own time."""
+        return self._output.paths_before(self._output.latest())
+
     def _writer(self, arrivals: DataFrame) -> DataStreamWriter:
         counts = daily_quality(self.standardizer.standardize(arrivals, BASE_FIELDS))
         return counts.writeStream.outputMode("complete").foreachBatch(append_once(self._output))
@@ -55,7 +60,7 @@ class DailyQuality(StreamJob):
 
 
 class DistinctPeople(StreamJob):
-    """Passes each identity on once, with the lowest `record_id` of the batch that brought it."""
+    """Passes each identity on once, with a `record_id` from the batch that brought it."""
 
     default_settings = STATE_ON_DISK
 
@@ -64,8 +69,8 @@ class DistinctPeople(StreamJob):
 
     def _writer(self, arrivals: DataFrame) -> DataStreamWriter:
         identified = self.standardizer.standardize(arrivals, IDENTITY_FIELDS).where(HAS_IDENTITY)
-        new = first_arrivals(identified, IDENTITY, F.expr("min(record_id) AS record_id"))
-        return new.writeStream.outputMode("update").foreachBatch(append_once(self._output))
+        new = first_arrivals(identified.select(*IDENTITY, "record_id"), IDENTITY)
+        return new.writeStream.foreachBatch(append_once(self._output))
 
     @property
     def _output(self) -> PartFolder:
@@ -96,47 +101,66 @@ class ApplyChanges(StreamJob):
 class LinkToRegistry(StreamJob):
     """Links each arriving record once, to a crosswalk if possible and else to a review queue.
 
-    `registry` is the raw registry. It is cleaned and indexed once per start, not once per batch.
+    `registry` is the raw registry. Its keys are indexed at the first start, in shards by their
+    hash, and a batch reads only the shards of its own keys. The index is kept in the job's folder,
+    so call `index_registry` to take in a changed registry.
     """
 
     default_settings = STATE_ON_DISK
 
     _SCHEMA = "record_id BIGINT, status STRING, registry_id BIGINT, key_no INT"
+    _INDEX_SCHEMA = "token_hash BIGINT, token STRING, n_rows BIGINT, registry_id BIGINT"
 
     def __init__(
         self, spark: SparkSession, folder: str, standardizer: Standardizer, registry: DataFrame
     ):
         super().__init__(spark, folder, standardizer)
+        self._registry = registry
         self._output = PartFolder(spark, f"{self.folder}/links")
-        registry_keys = key_rows(standardizer.standardize(registry, KEY_FIELDS), ["registry_id"])
-        self._index = materialize(index_registry(registry_keys, ["token"]), "registry-index")
+        self._index = PartFolder(spark, f"{self.folder}/index")
+
+    def index_registry(self, rows_per_shard: int = REGISTRY_ROWS_PER_SHARD) -> None:
+        """Store a new index, labelled with its number of shards. The next batch uses it."""
+        n_shards = self._registry.count() // rows_per_shard + 1
+        keys = key_rows(self.standardizer.standardize(self._registry, KEY_FIELDS), ["registry_id"])
+        index = index_registry(keys, ["token"]).selectExpr(
+            "*", "xxhash64(token) AS token_hash", f"pmod(token_hash, {n_shards}) AS {SECTION}"
+        )
+        self._index.append(index.repartition(SECTION), str(n_shards), range(n_shards))
+
+    def index_entries(self, keys: DataFrame) -> DataFrame:
+        """The entries for the `token` of each of the stored `keys`, from their shards alone."""
+        part = self._index.latest()
+        hashes = keys.where("token IS NOT NULL").selectExpr("xxhash64(token) AS token_hash")
+        by_shard = hashes.selectExpr(f"pmod(token_hash, {part.label}) AS shard").groupBy("shard")
+        n_keys = dict(by_shard.count().collect())
+        shards = self._index.read(self._INDEX_SCHEMA, [part], list(n_keys))
+        return restrict_to(shards, hashes, sum(n_keys.values()))
 
     def crosswalk(self) -> DataFrame:
         """The linked records."""
-        return self._output.read(self._SCHEMA, section="crosswalk")
+        return self._output.read(self._SCHEMA, sections=["crosswalk"])
 
     def review_queue(self) -> DataFrame:
         """The other records, with a status that says why they are not linked."""
-        return self._output.read(self._SCHEMA, section="review")
+        return self._output.read(self._SCHEMA, sections=["review"])
 
     def read(self) -> DataFrame:
         return self.crosswalk().union(self.review_queue())
 
     def _writer(self, arrivals: DataFrame) -> DataStreamWriter:
         clean = self.standardizer.standardize(arrivals, KEY_FIELDS)
-        new = first_arrivals(clean, ["record_id", *KEY_FIELDS])
-        append = append_once(self._output, self._link)
-        return new.writeStream.outputMode("update").foreachBatch(append)
+        if not self._index.latest():
+            self.index_registry()
+        new = first_arrivals(clean.select("record_id", *KEY_FIELDS), ["record_id"])
+        append = append_once(self._output, self._link, ["crosswalk", "review"])
+        return new.writeStream.foreachBatch(append)
 
     @contextmanager
     def _link(self, batch: DataFrame) -> Iterator[DataFrame]:
         batch_keys = key_rows(batch, ["record_id"], keep_keyless=True)
         # A stateful stream's own session lacks adaptive execution, which splits hot join keys.
         with temporary_table(self.spark, batch_keys, "batch-keys") as keys:
-            # Only the part of the index that the batch can meet goes on to the join.
-            token_hash = "xxhash64(token) AS token_hash"
-            hashes = keys.selectExpr(token_hash).distinct()
-            index = restrict_to(self._index.selectExpr("*", token_hash), hashes, keys.count())
-            yield link_cascade(keys, index).selectExpr(
+            yield link_cascade(keys, self.index_entries(keys)).selectExpr(
                 "*", f"IF(status = 'linked', 'crosswalk', 'review') AS {SECTION}"
             )

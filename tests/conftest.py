@@ -2,11 +2,15 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from linkready import FoldTable, Standardizer
+from linkready.operators.match_keys import KEY_FIELDS
+from linkready.operators.match_model import MatchModel
+from linkready.plans.dataset import Dataset
 from linkready.session import session_builder
 from tests import awkward_tables
-from tests.support import lookup_of
+from tests.support import lookup_of, physical_plan
 
 LESS_OVERHEAD = {
     "spark.buffer.pageSize": "1m",
@@ -34,6 +38,8 @@ def spark():
 
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -79,3 +85,24 @@ def configure(spark):
             spark.conf.unset(key)
         else:
             spark.conf.set(key, value)
+
+
+@pytest.fixture
+def executed_plans(monkeypatch):
+    """The physical plans of all tables and text files that are written during a test."""
+    plans = []
+    for sink in ("parquet", "text"):
+
+        def record(writer, *arguments, write=getattr(DataFrameWriter, sink), **options):
+            plans.append(physical_plan(writer._df))
+            write(writer, *arguments, **options)
+
+        monkeypatch.setattr(DataFrameWriter, sink, record)
+    return plans
+
+
+@pytest.fixture(scope="session")
+def model(spark, sample_folder):
+    """Trained on the pairs with an even registry id, which leaves the others for testing."""
+    pairs = Dataset(spark, sample_folder).reviewed_pairs(KEY_FIELDS)
+    return MatchModel.train(pairs.where("registry_id % 2 = 0"))

@@ -51,3 +51,10 @@ def test_stream_catches_up_and_logs_each_batch(spark, awkward_folder, tmp_path,
 def test_list_describes_the_jobs(capsys):
     assert main(["list"]) == 0
     assert "link_exact" in capsys.readouterr().out
+
+
+def test_clean_needs_no_lookup_and_spells_any_script(spark, tmp_path):
+    (tmp_path / "in.csv").write_text("name_first_middle,name_last,mob,yob\nИван,Παππάς\n", "utf-8")
+    assert main(["clean", str(tmp_path / "in.csv"), str(tmp_path / "out"), "--keep-order"]) == 0
+    row = dict(zip(*parse_csv(*part_files(tmp_path / "out"))))
+    assert (row["given_nickname"], row["family"]) == ("ivan", "pappas")

@@ -6,10 +6,11 @@ from linkready import CLEAN_FIELDS, RAW_FIELDS, InputError, NicknameLookup, clea
 from linkready.operators import deliveries
 from linkready.plans import files, nicknames
 from linkready.plans.dataset import Dataset
-from linkready.sources.csv_reader import CsvFiles, read_csv, read_lookup_csv
+from linkready.sources.csv_reader import CsvFiles, read_csv, read_lookup_csv, read_numbered_csv
 from linkready.sources.csv_writer import write_csv, write_one_csv_per_file
 from linkready.sources.tables import small_table
-from tests.support import executed_plan, parse_csv, part_files, rows_of, sql_rows
+from tests import awkward_tables
+from tests.support import executed_plan, parse_csv, part_files, physical_plan, rows_of, sql_rows
 
 HEADER = b"name_first_middle,name_last,mob,yob"
 
@@ -64,8 +65,8 @@ def test_header_alone_gives_the_full_header(run_job, tmp_path):
 
 def test_lost_letters_are_reported_unless_romanized(run_job, tmp_path):
     body = HEADER + "\nИван,Ng,,\n".encode()
-    assert run_job(body).rows_with_unmapped == 1
-    assert run_job(body, romanize=True).rows_with_unmapped == 0
+    assert run_job(body, romanize=False).rows_with_unmapped == 1
+    assert run_job(body).rows_with_unmapped == 0
     assert written_records(tmp_path / "clean")[0]["given"] == "ivan"
 
 
@@ -192,3 +193,56 @@ def test_rebuilt_lookup_file_passes_the_audit(spark, sample_folder, tmp_path):
     written = NicknameLookup(read_lookup_csv(spark, tmp_path))
     assert rows_of(written.entries) == rows_of(merged, "raw_name", "name_group")
     assert written.audit().isEmpty()
+
+
+@pytest.mark.parametrize(
+    "name, body, named",
+    [("z.csv", b"", "z.csv"), ("_b.csv", HEADER, "_b.csv"), ("sub/c.csv", HEADER, "/sub ")],
+)
+def test_a_file_that_spark_would_pass_over_is_refused_by_name(spark, tmp_path, name, body, named):
+    for path, content in (("a+b %.csv", HEADER + b"\nAnn\n"), ("_SUCCESS", b"")):
+        (tmp_path / path).write_bytes(content)
+    assert CsvFiles(spark, tmp_path, RAW_FIELDS).n_records == 1
+    (tmp_path / name).parent.mkdir(exist_ok=True)
+    (tmp_path / name).write_bytes(body)
+    with pytest.raises(InputError, match=named):
+        CsvFiles(spark, tmp_path, RAW_FIELDS)
+
+
+def test_every_part_of_an_in_memory_table_has_the_header(spark, tmp_path):
+    assert write_csv(small_table(spark, zip("abcdefgh"), "x STRING"), tmp_path) == 8
+    tables = [parse_csv(file.read_bytes()) for file in sorted(tmp_path.glob("*.csv"))]
+    assert len(tables) > 1 and all(table[0] == ["x"] for table in tables)
+    assert [value for table in tables for (value,) in table[1:]] == list("abcdefgh")
+    assert {file.name for file in tmp_path.glob("[!p.]*")} == {"_SUCCESS"}
+
+
+def test_rows_keep_their_order_on_request_and_need_no_lookup(spark, configure, tmp_path):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    rng = random.Random(3)
+    names = ["".join(rng.choices("abc", k=rng.randrange(4))) for _ in range(300)]
+    (tmp_path / "in").mkdir()
+    for file, some in (("a b", names[:7]), ("a#", names[7:290]), ("b", names[290:])):
+        lines = [HEADER.decode(), *(f"{name},,," for name in some)]
+        (tmp_path / "in" / file).write_text("\n".join(lines))
+    clean_csv(spark, tmp_path / "in", None, tmp_path / "out", keep_order=True)
+    assert len(part_files(tmp_path / "out")) > 1
+    assert [row["given_nickname"] for row in written_records(tmp_path / "out")] == names
+    numbered = read_numbered_csv(spark, tmp_path / "out", ["given"])
+    assert sorted(numbered.collect()) == list(enumerate(names, 1))
+
+
+def test_one_very_wide_file_does_not_stop_the_others(spark, tmp_path):
+    wide = HEADER + b"".join(b",c%d" % n for n in range(10_001)) + b"\nAnn,,,,x\n"
+    bodies = [(n, "s", "f", None, body) for n, body in enumerate([wide, HEADER + b"\nBo\n"])]
+    folder = awkward_tables.write(tmp_path, {"csv_deliveries": bodies})
+    filled = dict(files.conform_output(spark, folder).select("column_name", "n_filled").collect())
+    assert (len(filled), filled["given"], filled["c0"], filled["c10000"]) == (10_013, 2, 1, 0)
+
+
+@pytest.mark.parametrize(
+    "job", [files.scan_people_csv, files.clean_delivered_files, files.conform_output]
+)
+def test_delivered_bodies_are_scanned_once(spark, awkward_folder, executed_plans, job):
+    executed_plans.append(physical_plan(job(spark, awkward_folder)))
+    assert "".join(executed_plans).count("body:binary") == 1

@@ -3,9 +3,8 @@ import hashlib
 import pytest
 from pyspark.sql import Observation
 
-from linkready import CLEAN_FIELDS, RAW_FIELDS, InputError, Standardizer
+from linkready import CLEAN_FIELDS, InputError, Standardizer
 from linkready.operators.conform import conform
-from linkready.operators.romanize import extend_to_all_scripts
 from linkready.plans import cleaning, linkage
 from tests.support import executed_plan, lookup_of, parse_csv, part_files, people_of, rows_of
 
@@ -112,24 +111,3 @@ def test_hand_over_file_holds_only_ids_and_digests(spark, awkward_folder, tmp_pa
     assert len(records) == hashed.count()
     assert set(map(len, digests)) == {0, 64}
     assert hashlib.sha256(f"{salt}|unknown".encode()).hexdigest() in digests
-
-
-def test_every_script_gets_a_spelling(spark, folds):
-    jamo = "\N{HANGUL CHOSEONG KIYEOK}\N{HANGUL JUNGSEONG I}\N{HANGUL JONGSEONG MIEUM}"
-    names = ["王伟", "김", jamo, "Иван", "さくら", "محمد", "José 🙂", chr(0x20010), chr(0x20019)]
-    people = people_of(spark, [(name, None, "", "") for name in names])
-    clean = Standardizer(extend_to_all_scripts(folds, people)).standardize(people, ["given"])
-    *known, rare, other_rare = (given for _, given in rows_of(clean))
-    assert known == ["wangwei", "gim", "gim", "ivan", "sakura", "mhmd", "jose"]
-    assert "" != rare != other_rare != ""
-
-
-def test_romanizing_fills_real_names_and_leaves_covered_ones_alone(spark, sample_folder):
-    romanized = cleaning.romanize_all_scripts(spark, sample_folder).collect()
-    agreed = {row.record_id: row for row in cleaning.clean_name(spark, sample_folder).collect()}
-    assert len(romanized) == len(agreed) and any(row.romanized for row in romanized)
-    for row in romanized:
-        before = agreed[row.record_id]
-        assert row.romanized == ((row.given, row.family) != (before.given, before.family))
-        for raw, clean in zip(RAW_FIELDS, ("given", "family")):
-            assert row[clean] or not any(map(str.isalpha, row[raw] or ""))

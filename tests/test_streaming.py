@@ -10,7 +10,7 @@ from linkready import CLEAN_FIELDS, InputError, streaming
 from linkready.operators.quality import daily_quality
 from linkready.plans.dataset import Dataset
 from linkready.schema import PERSON_REF
-from tests.support import assert_same_table, rows_of, run_sql, sql_rows
+from tests.support import assert_same_table, people_of, rows_of, run_sql, sql_rows
 
 
 @pytest.fixture(scope="module")
@@ -64,9 +64,12 @@ def test_files_that_lack_a_declared_raw_field_are_refused(spark, data, tmp_path)
 
 
 def test_daily_counts_take_each_batch_once(spark, data, feed, tmp_path):
-    counts = feed(streaming.DailyQuality(spark, tmp_path, data.standardizer()), "person_records")
+    job = streaming.DailyQuality(spark, tmp_path, data.standardizer())
+    counts = feed(job, "person_records")
     at_once = daily_quality(data.standardizer().standardize(data["person_records"]))
     assert rows_of(counts) == rows_of(at_once)
+    assert len(job.superseded_paths()) == 2
+    assert not any(path in file for path in job.superseded_paths() for file in counts.inputFiles())
 
 
 def test_days_are_utc_and_late_means_over_48_hours(spark):
@@ -103,3 +106,23 @@ def test_each_record_is_linked_or_queued_once(spark, data, feed, awkward_folder,
     assert {row.status for row in job.crosswalk().collect()} == {"linked"}
     queued = {(row.status, row.registry_id) for row in job.review_queue().collect()}
     assert queued == {("ambiguous", None), ("unmatched", None), ("incomplete", None)}
+
+
+def test_statuses_come_from_an_index_that_outlives_the_job(spark, standardizer, tmp_path):
+    ann, bo = ("Ann", "Lee", "1", "1970"), ("Bo", "Ng", "2", "1980")
+    registry = people_of(spark, [ann, bo, bo], "registry_id")
+    streaming.LinkToRegistry(spark, tmp_path, standardizer, registry).index_registry(1)
+    job = streaming.LinkToRegistry(spark, tmp_path, standardizer, registry.limit(0))
+
+    records = people_of(spark, [ann, bo, ("Cy", "Ng", "2", "1980"), ("Bo", "Ng", "2", "")])
+    records.write.parquet(str(tmp_path / "inbox"))
+    job.catch_up(streaming.read_arrivals(spark, tmp_path / "inbox", records.schema))
+    assert rows_of(job.read()) == [
+        (1, "linked", 1, 1),
+        (2, "ambiguous", None, None),
+        (3, "unmatched", None, None),
+        (4, "incomplete", None, None),
+    ]
+    entries = job.index_entries(spark.sql("SELECT 'full|annlee|1|1970' AS token"))
+    assert entries.count() == len(entries.inputFiles()) == 1
+    assert len(list(tmp_path.glob("index/*/*/*.parquet"))) > 1
