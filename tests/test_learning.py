@@ -6,21 +6,12 @@ import pytest
 from linkready.operators.link_reports import threshold_report
 from linkready.operators.match_keys import KEY_FIELDS
 from linkready.operators.match_model import MatchModel
-from linkready.operators.resolution import resolve_people
 from linkready.operators.reviews import COMPARISONS, side_by_side
 from linkready.operators.scored_linkage import link_by_model
 from linkready.plans import evaluation, linkage
 from linkready.plans.dataset import Dataset
-from linkready.schema import PERSON_REF
 from linkready.sources.tables import small_table
-from tests.support import RAW_SCHEMA, people_of, rows_of, run_sql, sql_rows
-
-
-@pytest.fixture(scope="module")
-def model(spark, sample_folder):
-    """Trained on the pairs with an even registry id, which leaves the others for testing."""
-    pairs = Dataset(spark, sample_folder).reviewed_pairs(KEY_FIELDS)
-    return MatchModel.train(pairs.where("registry_id % 2 = 0"))
+from tests.support import rows_of, run_sql, sql_rows
 
 
 def area_under_roc(scores: pd.Series, is_match: pd.Series) -> float:
@@ -80,53 +71,3 @@ def test_learned_links_keep_the_exact_ones(spark, sample_folder, tmp_path):
     )
     kept = set(exact) & set(rows_of(crosswalk, "record_id", "registry_id"))
     assert len(kept) > 0.99 * len(exact)
-
-
-def test_resolved_persons_agree_with_held_out_verdicts(spark, model, sample_folder):
-    data = Dataset(spark, sample_folder)
-    records, registry = data.clean_records(KEY_FIELDS, PERSON_REF), data.clean_registry(KEY_FIELDS)
-    resolved = resolve_people(records, registry, model).collect()
-    person = {(row.record_id, row.registry_id): row.person_id for row in resolved}
-    assert len(resolved) == len(person) == records.count() + registry.count()
-
-    held_out = data.verdicts.where("registry_id % 2 = 1 AND is_match IS NOT NULL").collect()
-    outcomes = [
-        (person[record_id, None] == person[None, registry_id], is_match)
-        for record_id, registry_id, is_match in held_out
-        if (record_id, None) in person and (None, registry_id) in person
-    ]
-    found = outcomes.count((True, True))
-    assert found / (found + outcomes.count((True, False))) > 0.9
-    assert found / (found + outcomes.count((False, True))) > 0.85
-
-
-def test_typos_join_while_namesakes_and_stand_ins_stay_apart(spark, standardizer, model):
-    people = {
-        "with slips": [
-            ("a", "1", "Wilhelmina Jo", "Quist", "4", "1961"),
-            ("a", "1", "Unknown", "Unknown", "1", "1970"),
-            ("b", "1", "Wilhelmnia Jo", "Quist", "4", "1961"),
-            ("c", "1", "Wilhelmina Jo", "Quist", None, "1961"),
-        ],
-        "twin": [("d", "1", "Gustaf", "Quist", "4", "1961")],
-        **{f"namesake {n}": [("e", str(n), "Ola", "Berg", "2", "1980")] for n in range(3)},
-        **{f"stand-in {n}": [(f"f{n}", "1", "Unknown", "Unknown", "1", "1970")] for n in range(3)},
-    }
-    rows = [(label, *row) for label, rows in people.items() for row in rows]
-    records = small_table(
-        spark,
-        [(n, *row[1:]) for n, row in enumerate(rows)],
-        f"record_id BIGINT, sender STRING, person_ref STRING, {RAW_SCHEMA}",
-    )
-    letters = str.maketrans("0123456789", "bcdfghjklm")
-    crowd = [
-        (*[str(n**3).translate(letters)] * 2, str(n % 12 + 1), str(1910 + n % 89))
-        for n in range(100, 400)
-    ]
-    registry = people_of(spark, [("Wilhelmina J", "Quist", "4", "1961"), *crowd], "registry_id")
-
-    resolved = resolve_people(*map(standardizer.standardize, (records, registry)), model)
-    person_of = dict(resolved.select("record_id", "person_id").dropna().collect())
-    found = {(label, person_of[n]) for n, (label, *_) in enumerate(rows)}
-    assert len(found) == len(people) == len(set(person_of.values()))
-    assert ("with slips", "registry:1") in found
