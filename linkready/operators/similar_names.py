@@ -1,24 +1,30 @@
 """Finding similar spellings by the letter pairs that two names have in common."""
 
+import math
 import string
+from itertools import combinations, product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkready.scaling.buckets import bucket_join
 from linkready.scaling.evaluation import evaluate_once
+from linkready.scaling.joins import lookup_join, measured_join
 from linkready.scaling.partitions import use_all_cores
 from linkready.scaling.scratch import materialize
+from linkready.sources.tables import small_table
 
 _ALPHABET = " " + string.ascii_lowercase
-_N_PAIRS = len(_ALPHABET) ** 2
+LETTER_PAIRS = [first + second for first in _ALPHABET for second in _ALPHABET]
 
-# Triples grow with the cube of a name's length, so very long names meet on single letter pairs.
-_MAX_PAIRS_FOR_TRIPLES = 60
+# Long names get shorter signatures rather than more than this many for one size of partner.
+_SIGNATURES_PER_SIZE = 130
 
-_LETTER_PAIRS = f"""
-    array_distinct(transform(
-        regexp_extract_all(' ' || name || ' ', '(?=(..))'),
+
+def letter_pair_numbers(name: str) -> str:
+    """SQL for the places in `LETTER_PAIRS` of the distinct pairs of a clean name between spaces."""
+    return f"""array_distinct(transform(
+        regexp_extract_all(' ' || {name} || ' ', '(?=(..))'),
         pair -> ascii(pair) % 32 * {len(_ALPHABET)} + ascii(substr(pair, 2)) % 32))"""
 
 
@@ -27,80 +33,86 @@ def similar_names(names: DataFrame, known: DataFrame, threshold: float = 0.7) ->
 
     Both inputs have one column of clean names. Similarity is the Jaccard index of the adjacent
     letter pairs, counting a space at both ends of a name. No qualifying name is missed.
-
-    With letter pairs ordered from rare to common, two similar names must share three of their
-    first few, so only names that share such a triple are compared. The pairs of a common stem or
-    ending come last in that order and bring no names together.
+    Only the `candidate_names` are compared.
     """
-    if not 0 < threshold <= 1:
-        raise ValueError("the threshold must be above 0 and at most 1")
-    both = names.toDF("name").selectExpr("name", "false AS is_known")
-    both = both.union(known.selectExpr("*", "true")).where("name <> ''")
-    distinct = materialize(
-        both.groupBy("name").agg(F.expr("bool_or(is_known) AS is_known")), "distinct-names"
-    )
-    ranks = _rank_by_rarity(distinct)
-
-    ours = _signatures(distinct.where("NOT is_known"), ranks, threshold)
-    theirs = _signatures(distinct.where("is_known"), ranks, threshold).toDF(
-        "known_name", "known_pairs", "known_reach", "signature"
-    )
-
-    def jaccard(n_shared: str) -> str:
-        return f"{n_shared} / (size(pairs) + size(known_pairs) - {n_shared})"
-
     return (
-        bucket_join(ours, theirs, "signature")
-        .where(f"{jaccard('least(reach, known_reach)')} >= {threshold}")
+        candidate_names(names, known, threshold)
         .selectExpr("*", "size(array_intersect(pairs, known_pairs)) AS n_shared")
         .transform(evaluate_once, ["n_shared"])
-        .selectExpr("name", "known_name", f"{jaccard('n_shared')} AS similarity")
+        .selectExpr(
+            "name", "known_name", "n_shared / (size(pairs || known_pairs) - n_shared) AS similarity"
+        )
         .where(f"similarity >= {threshold}")
-        .distinct()
     )
 
 
-def _rank_by_rarity(names: DataFrame) -> list[int]:
-    """For each of the fixed number of letter pairs, its place from rarest to commonest."""
-    pairs = names.selectExpr(f"explode({_LETTER_PAIRS}) AS pair")
-    counts = dict(pairs.groupBy("pair").count().collect())
-    rarest_first = sorted(range(_N_PAIRS), key=lambda pair: counts.get(pair, 0))
-    return sorted(range(_N_PAIRS), key=rarest_first.__getitem__)
+def candidate_names(names: DataFrame, known: DataFrame, threshold: float) -> DataFrame:
+    """Each `name` and `known_name` that share a signature, with their `pairs` and `known_pairs`.
 
-
-def _signatures(names: DataFrame, ranks: list[int], threshold: float) -> DataFrame:
-    """Rows of `name`, its ranked letter `pairs`, `reach` and `signature`.
-
-    `reach` is the most pairs the name can share with another if the signature holds their first.
+    The sizes of two names fix how many letter pairs each may have that the other lacks: its slack.
+    With pairs ordered from rare to common, their first k common pairs lie among the first k plus
+    slack of each. A signature is such a choice of k pairs together with both sizes. Every tenfold
+    of names adds one to k, so that the candidates per name stay few.
     """
-    # Two fillers that every name has complete the triples of names with fewer than three pairs.
-    padded = f"(pairs || array({_N_PAIRS}, {_N_PAIRS + 1}))"
+    if not 0 < threshold <= 1:
+        raise ValueError("the threshold must be above 0 and at most 1")
+    both = names.toDF("name").selectExpr("name", "false AS is_known")
+    both = both.union(known.selectExpr("*", "true")).where("name <> ''")
+    distinct = both.groupBy("name").agg(F.expr("bool_or(is_known) AS is_known"))
+    ranked = _with_ranked_pairs(materialize(distinct, "distinct-names"))
+
+    counts = ranked.groupBy("is_known", "size").count().collect()
+    longest = max(3, int(math.log10(sum(n for _, _, n in counts) + 1)))
+    sizes = ([size for is_known, size, _ in counts if is_known == side] for side in (False, True))
+    plans = [plan for two in product(*sizes) for plan in _signature_plans(*two, threshold, longest)]
+    signatures = _signatures(ranked, plans)
+    ours = signatures.where("NOT is_known").select("id", "signature")
+    theirs = signatures.where("is_known").selectExpr("id AS known_id", "signature")
+    pairs = bucket_join(ours, theirs, "signature").select("id", "known_id").distinct()
+    ranked = ranked.select("id", "name", "pairs")
+    others = ranked.toDF("known_id", "known_name", "known_pairs")
+    return lookup_join(lookup_join(pairs, ranked, ["id"]), others, ["known_id"])
+
+
+def _with_ranked_pairs(names: DataFrame) -> DataFrame:
+    """Add an `id`, the `size` and the letter `pairs`, as their places from rarest to commonest."""
+    numbers = letter_pair_numbers("name")
+    counts = dict(names.selectExpr(f"explode({numbers}) pair").groupBy("pair").count().collect())
+    rarest_first = sorted(range(len(LETTER_PAIRS)), key=lambda pair: counts.get(pair, 0))
+    ranks = sorted(range(len(LETTER_PAIRS)), key=rarest_first.__getitem__)
     ranked = (
         use_all_cores(names)
         .withColumn("ranks", F.from_json(F.lit(str(ranks)), "array<int>"))
-        .selectExpr("name", f"sort_array(transform({_LETTER_PAIRS}, p -> ranks[p])) AS pairs")
-        .transform(evaluate_once, ["pairs"])
-        .selectExpr(
-            "*",
-            f"{padded} AS padded",
-            f"size(pairs) - int(ceil(size(pairs) * {threshold} - 1e-9)) AS slack",
-        )
-    )
-    triples = (
-        ranked.where(f"size(pairs) <= {_MAX_PAIRS_FOR_TRIPLES}")
-        .selectExpr("*", "explode(sequence(2, slack + 2)) AS third")
-        .selectExpr("*", "explode(sequence(1, third - 1)) AS second")
-        .selectExpr("*", "explode(sequence(0, second - 1)) AS first")
-        .selectExpr(
-            "name",
-            "pairs",
-            "size(pairs) - third + 2 AS reach",
-            "padded[first] + 1024 * (padded[second] + 1024 * padded[third]) AS signature",
-        )
+        .selectExpr(*names.columns, f"sort_array(transform({numbers}, p -> ranks[p])) AS pairs")
+        .selectExpr("*", "size(pairs) AS size", "monotonically_increasing_id() AS id")
     )
-    singles = (
-        ranked.where(f"size(pairs) > {threshold * _MAX_PAIRS_FOR_TRIPLES}")
-        .selectExpr("*", "explode(sequence(0, slack)) AS first")
-        .selectExpr("name", "pairs", "size(pairs) - first AS reach", "padded[first] AS signature")
+    return materialize(ranked, "ranked-names")
+
+
+def _signature_plans(ours: int, theirs: int, threshold: float, longest: int) -> list[tuple]:
+    """For both sides of a pair of sizes: side, size, the pair's number, the slack and k."""
+    needed = max(math.ceil((ours + theirs) * threshold / (1 + threshold) - 1e-9), 1)
+    if needed > min(ours, theirs):
+        return []
+    k = min(needed, longest)
+    while k > 1 and math.comb(max(ours, theirs) - needed + k, k) > _SIGNATURES_PER_SIZE:
+        k -= 1
+    number = ours * (len(LETTER_PAIRS) + 1) + theirs
+    return [(False, ours, number, ours - needed, k), (True, theirs, number, theirs - needed, k)]
+
+
+def _signatures(ranked: DataFrame, plans: list[tuple]) -> DataFrame:
+    spark = ranked.sparkSession
+    choices = [
+        (slack, k, list(combinations(range(slack + k), k))) for slack, k in {p[3:] for p in plans}
+    ]
+    choices = small_table(spark, choices, "slack INT, k INT, choices ARRAY<ARRAY<INT>>")
+    planned = small_table(spark, plans, "is_known BOOLEAN, size INT, sizes INT, slack INT, k INT")
+    planned = measured_join(ranked, planned, ["is_known", "size"], "inner")
+    longest = max((k for *_, k in plans), default=1)
+    chosen = ", ".join(f"get(pairs, get(choice, {n}))" for n in range(longest))
+    return (
+        measured_join(planned, choices, ["slack", "k"], "inner")
+        .selectExpr("id", "is_known", "pairs", "sizes", "explode(choices) AS choice")
+        .selectExpr("id", "is_known", f"xxhash64(sizes, {chosen}) AS signature")
     )
-    return triples.union(singles)

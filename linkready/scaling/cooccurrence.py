@@ -25,25 +25,41 @@ def count_cooccurrences(
     are counted together before any two items are combined.
     """
     members = materialize(rows.selectExpr(*group, f"{item} AS item").distinct(), "members")
-    sizes = members.groupBy(*group).count().where("count > 1")
-    tiles = (
-        lookup_join(members, sizes, group, "inner")
-        .groupBy(*group, F.expr(f"pmod(xxhash64(item), ceil(count / {items_per_tile})) AS tile"))
-        .agg(F.expr("sort_array(collect_list(item)) AS items"))
-    )
-    other_tiles = never_broadcast(tiles.toDF(*group, "other_tile", "other_items"))
     pairs = (
-        lookup_join(tiles, other_tiles, group, "inner")
+        tile_pairs(members, group, items_per_tile)
         .groupBy("items", "other_items")
         .count()
         .repartition(task_count(rows.sparkSession))
-        .selectExpr("explode(items) AS item_a", "other_items", "count")
-        .selectExpr("item_a", "explode(other_items) AS item_b", "count")
-        .where("item_a < item_b")
-        .groupBy("item_a", "item_b")
+        .selectExpr("explode(items) AS a", "other_items", "items = other_items AS is_one", "count")
+        .selectExpr("a", "explode(other_items) AS b", "is_one", "count")
+        .where("IF(is_one, a < b, a <> b)")
+        .groupBy(F.expr("least(a, b) AS item_a"), F.expr("greatest(a, b) AS item_b"))
         .agg(F.expr("sum(count) AS n_both"))
     )
     totals = members.groupBy("item").count()
     for side in ("a", "b"):
         pairs = lookup_join(pairs, totals.toDF(f"item_{side}", f"n_{side}"), [f"item_{side}"])
     return pairs
+
+
+def tile_pairs(members: DataFrame, group: Sequence[str], items_per_tile: int) -> DataFrame:
+    """`items` and `other_items` of every two tiles of a group, once, and of each tile with itself.
+
+    Both tile numbers are part of the join key, so one group's pairs are made by many tasks.
+    """
+    sizes = members.groupBy(*group).count().where("count > 1")
+    tiles = (
+        lookup_join(members, sizes, group, "inner")
+        .withColumn("n_tiles", F.expr(f"ceil(count / {items_per_tile})"))
+        .groupBy(*group, "n_tiles", F.expr("pmod(xxhash64(item), n_tiles) AS tile"))
+        .agg(F.expr("sort_array(collect_list(item)) AS items"))
+    )
+    key, n_tasks = [*group, "low", "high"], task_count(members.sparkSession)
+    lower, upper = (
+        tiles.selectExpr(*group, *columns).repartition(n_tasks, *key)
+        for columns in (
+            ("tile AS low", "explode(sequence(tile, n_tiles - 1)) AS high", "items"),
+            ("explode(sequence(0, tile)) AS low", "tile AS high", "items AS other_items"),
+        )
+    )
+    return lower.join(never_broadcast(upper), key)

@@ -7,9 +7,10 @@ import pytest
 
 from linkready.scaling.buckets import bucket_join
 from linkready.scaling.components import connected_components
-from linkready.scaling.cooccurrence import count_cooccurrences
+from linkready.scaling.cooccurrence import count_cooccurrences, tile_pairs
 from linkready.scaling.joins import fits_broadcast, lookup_join, restrict_to
 from linkready.scaling.scratch import materialize_counted, scratch_path, temporary_table, workspace
+from linkready.sources import parts
 from linkready.sources.folders import Folder, OwnFolder
 from linkready.sources.parts import PartFolder
 from linkready.sources.tables import small_table
@@ -128,3 +129,19 @@ def test_a_workspace_leaves_only_its_result(spark):
         result = keep(step.groupBy().sum())
     assert rows_of(result) == [(6,)]
     assert not any(Folder(spark, file).exists() for file in step.inputFiles())
+
+
+def test_the_tile_pairs_of_one_group_are_made_by_many_tasks(spark):
+    pairs = tile_pairs(spark.range(400).selectExpr("id DIV 400 AS g", "id AS item"), ["g"], 20)
+    by_task = Counter(task for (task,) in pairs.selectExpr("spark_partition_id()").collect())
+    assert by_task.total() == 20 * 21 / 2 and max(by_task.values()) < by_task.total() / 4
+
+
+def test_the_latest_part_is_found_on_the_last_shelf_alone(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(parts, "MARKERS_PER_SHELF", 2)
+    folder = PartFolder(spark, tmp_path)
+    for number in range(5):
+        folder.commit(parts.Part(number, "empty", "attempt"))
+    assert [part.number for part in folder.newest_first()] == [4, 3, 2, 1, 0]
+    (tmp_path / "_committed" / "000000" / "0-unreadable").touch()
+    assert folder.latest().number == 4

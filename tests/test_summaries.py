@@ -1,11 +1,12 @@
 import math
 import random
 from collections import Counter
+from itertools import islice
 
 import pytest
 
 from linkready.operators import sketches
-from linkready.operators.similar_names import similar_names
+from linkready.operators.similar_names import candidate_names, similar_names
 from linkready.plans import summaries
 from linkready.sources.tables import small_table
 from tests.support import sql_rows
@@ -98,3 +99,16 @@ def test_similar_names_equal_comparing_every_two(spark, threshold):
     every_two = sorted((a, b, similarity(a, b)) for a in ours - known for b in known)
     expected = [row for row in every_two if row[2] >= threshold]
     assert sorted(similar_names(*tables, threshold).collect()) == expected
+
+
+def test_candidates_grow_far_more_slowly_than_the_cross_product(spark):
+    rng = random.Random(6)
+    syllables = [first + second for first in "bdgklmnrst" for second in "aeiou"]
+
+    def n_candidates(n_names):
+        names = (["".join(rng.choices(syllables, k=5))] for _ in range(2 * n_names))
+        sides = (small_table(spark, islice(names, n_names), "name STRING") for _ in "12")
+        return candidate_names(*sides, 0.7).count()
+
+    few, many = n_candidates(2_000), n_candidates(20_000)
+    assert 0 < many < 30 * few and many < 0.0002 * 20_000**2
