@@ -33,6 +33,9 @@ def link_one_to_one(records: DataFrame, registry: DataFrame) -> DataFrame:
     person_keys = key_rows(records.where(HAS_PERSON_REF), PERSON_REF)
     options = lookup_join(person_keys, blocks, ["token"], "inner").distinct()
     options = materialize(options, "options")
+    sought = key_rows(registry, ["registry_id"])
+    sought = lookup_join(sought, options.select("token").distinct(), ["token"], "semi")
+    registry = materialize(registry.join(sought, "registry_id", "semi"), "sought-registry")
 
     passes = []
     for settled in MATCH_KEYS:

@@ -31,7 +31,8 @@ def blocking_rule_report(spark: SparkSession, folder: str) -> DataFrame:
     """Size five blocking rules: the pairs each would compare and the known matches it keeps."""
     data = Dataset(spark, folder)
     fields = ["given_nickname", "family", "complete", "month", "year"]
-    return link_reports.blocking_report(*data.clean_sides(fields), data.reviewed_pairs(fields))
+    sides = data.stored_sides(fields)
+    return link_reports.blocking_report(*sides, reviews.side_by_side(data.verdicts, *sides))
 
 
 def match_key_accuracy(spark: SparkSession, folder: str) -> DataFrame:
@@ -49,8 +50,8 @@ def compare_reviewed_pairs(spark: SparkSession, folder: str) -> DataFrame:
 def learn_match_weights(spark: SparkSession, folder: str) -> DataFrame:
     """Learn from the reviewed matches what agreement in each of the twelve fields is worth."""
     data = Dataset(spark, folder)
-    pairs = data.reviewed_pairs(CLEAN_FIELDS)
-    return match_weights.learn_weights(pairs, *data.clean_sides(CLEAN_FIELDS))
+    sides = data.stored_sides(CLEAN_FIELDS)
+    return match_weights.learn_weights(reviews.side_by_side(data.verdicts, *sides), *sides)
 
 
 def em_match_weights(spark: SparkSession, folder: str) -> DataFrame:

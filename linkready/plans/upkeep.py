@@ -3,18 +3,21 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from linkready.jobs.clean_table import CleanTable
+from linkready.jobs.person_index import PersonIndex
 from linkready.operators import history
+from linkready.operators.people import assign_clusters
 from linkready.operators.standardize import Standardizer
 from linkready.plans.dataset import Dataset
 from linkready.scaling.scratch import scratch_path
-from linkready.schema import BASE_FIELDS, CLEAN_FIELDS, PERSON_REF, RAW_FIELDS
+from linkready.schema import BASE_FIELDS, CLEAN_FIELDS, IDENTITY_FIELDS, PERSON_REF, RAW_FIELDS
 
 
 def merge_person_changes(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Store the clean records, merge all corrections into them, and return the stored table."""
     data = Dataset(spark, folder)
     table = CleanTable(spark, output or scratch_path(spark, "clean-table"))
-    table.create(data.clean_records(CLEAN_FIELDS, PERSON_REF))
+    if not table.exists():
+        table.create(data.clean_records(CLEAN_FIELDS, PERSON_REF))
     table.merge(data.standardizer().standardize(data["person_changes"]))
     return table.read()
 
@@ -23,10 +26,23 @@ def regroup_clean_table(spark: SparkSession, folder: str, output: str | None = N
     """Store the clean records, move them to the draft lookup, and list those to hash again."""
     data = Dataset(spark, folder)
     table = CleanTable(spark, output or scratch_path(spark, "clean-table"))
-    table.create(data.standardizer().standardize(data["person_records"].distinct()))
+    if not table.exists():
+        table.create(data.standardizer().standardize(data["person_records"].distinct()))
     return table.regroup(data.draft_nicknames)
 
 
+def maintain_person_ids(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Keep person ids stable while corrections merge and split people, and say whose id changed."""
+    data, output = Dataset(spark, folder), output or scratch_path(spark, "person-index")
+    table, index = CleanTable(spark, f"{output}/records"), PersonIndex(spark, f"{output}/index")
+    if not table.exists():
+        table.create(data.clean_records(IDENTITY_FIELDS, PERSON_REF))
+    if not index.exists():
+        index.create(assign_clusters(table.read()))
+    table.patch(Standardizer(data.folds).standardize(data["person_changes"], IDENTITY_FIELDS))
+    return index.update(assign_clusters(table.read()))
+
+
 def identity_history(spark: SparkSession, folder: str) -> DataFrame:
     """List each record's cleaned identities over time, to know which hashes were valid when."""
     data = Dataset(spark, folder)

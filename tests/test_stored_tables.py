@@ -5,9 +5,12 @@ from pyspark.errors import PySparkException
 from linkready import CLEAN_FIELDS, InputError
 from linkready.jobs.clean_table import CleanTable
 from linkready.jobs.delivery_intake import DeliveryIntake
+from linkready.jobs.person_index import PersonIndex
 from linkready.operators.history import identity_history
+from linkready.plans.catalog import all_plans
 from linkready.plans.dataset import Dataset
 from linkready.schema import BASE_FIELDS, PERSON_REF
+from linkready.sources.tables import small_table
 from tests.support import assert_same_table, rows_of, run_sql, sql_rows
 
 
@@ -90,3 +93,43 @@ def test_intake_survives_a_stop_and_takes_each_file_once(spark, data, awkward_fo
     assert_same_table(restarted.records().toArrow(), run_sql(awkward_folder, records))
     rejected = "SELECT file_id, status, detail FROM $validate_delivered_files WHERE status <> 'ok'"
     assert rows_of(restarted.rejected().drop("sender")) == sql_rows(awkward_folder, rejected)
+
+
+def test_intake_scans_only_the_new_bodies_once(spark, data, tmp_path, executed_plans, configure):
+    configure({"spark.sql.maxMetadataStringLength": "5000"})
+    intake = DeliveryIntake(spark, tmp_path, data.standardizer())
+    intake.run(data["csv_deliveries"].where("file_id < 24"))
+    executed_plans.clear()
+    intake.run(data["csv_deliveries"])
+    [scan] = [line for line in "".join(executed_plans).splitlines() if "body:binary" in line]
+    assert "GreaterThanOrEqual(file_id,24)" in scan and "(file_id,23)" not in scan
+
+
+@pytest.mark.parametrize(
+    "name",
+    "link_hashed_cascade link_learned_model approx_distinct_people approx_registry_screen".split(),
+)
+def test_a_rerun_replaces_the_earlier_output(spark, awkward_folder, tmp_path, name):
+    first, second = (all_plans()[name](spark, awkward_folder, str(tmp_path)).count() for _ in "12")
+    assert first == second > 0
+
+
+def test_person_ids_survive_merges_and_splits_and_are_never_reused(spark, tmp_path):
+    def clusters(*groups):
+        rows = [(record, min(group)) for group in groups for record in group]
+        return small_table(spark, rows, "record_id BIGINT, cluster_id BIGINT")
+
+    index = PersonIndex(spark, tmp_path)
+    index.create(clusters([1, 2, 3], [4, 5], [6], [7], [99]))
+    after = clusters([1], [2, 3, 10], [4], [5, 6, 7], [11])
+    report = {row.record_id: row for row in index.update(after).collect()}
+    fresh = {report[1].person_id, report[11].person_id}
+    assert len(fresh) == 2 and min(fresh) > 99
+    assert {n: (row.person_id, row.outcome) for n, row in report.items()} == {
+        **{n: (report[n].person_id, "fresh") for n in (1, 11)},
+        **{2: (1, "kept"), 3: (1, "kept"), 10: (1, "added"), 4: (4, "kept")},
+        **{5: (6, "moved"), 6: (6, "kept"), 7: (6, "moved"), 99: (None, "withdrawn")},
+    }
+    members = rows_of(index.members())
+    assert {row.outcome for row in index.update(after).collect()} == {"kept"}
+    assert (rows_of(index.members()), rows_of(index.retired())) == (members, [(7, 6), (99, None)])
