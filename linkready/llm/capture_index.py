@@ -88,7 +88,9 @@ def merge_index(runs: DataFrame, captures_per_range: int = CAPTURES_PER_RANGE) -
     )
 
 
-def capture_histories(records: DataFrame, captures_per_range: int = CAPTURES_PER_RANGE) -> DataFrame:
+def capture_histories(
+    records: DataFrame, captures_per_range: int = CAPTURES_PER_RANGE
+) -> DataFrame:
     """The merged index, where each record is `capture_no` of the `n_captures` of its URL key.
 
     Captures of the same time are ordered by record id. A revisit gets the size and digest of the
@@ -96,9 +98,12 @@ def capture_histories(records: DataFrame, captures_per_range: int = CAPTURES_PER
     the response is not among the records. No records give no rows.
     """
     index = merge_index(capture_runs(records), captures_per_range)
-    urls = index.groupBy("url_key").agg(F.expr("min(position) first"), F.expr("count(*) n_captures"))
+    urls = index.groupBy("url_key").agg(
+        F.expr("min(position) AS first"), F.expr("count(*) AS n_captures")
+    )
     responses = index.where("record_type = 'response'").selectExpr(
-        "record_id AS refers_to_record", "struct(page_id, payload_bytes, payload_digest) AS original"
+        "record_id AS refers_to_record",
+        "struct(page_id, payload_bytes, payload_digest) AS original"
     )
     resolved = lookup_join(
         lookup_join(index, urls, ["url_key"]),

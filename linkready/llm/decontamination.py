@@ -27,11 +27,12 @@ def find_leaks(
     windows = (
         evaluate_once(items, ["words"])
         .where("size(words) > 0")
-        .selectExpr("item_id", f"explode(transform({starts}, i -> slice(words, i, {window}))) words")
+        .selectExpr("item_id", f"explode(transform({starts}, i -> slice(words, i, {window})))")
+        .toDF("item_id", "words")
         .distinct()
     )
-    numbered = windows.select("words").distinct()
-    phrases = materialize(numbered.withColumn("phrase_id", F.monotonically_increasing_id()), "phrases")
+    phrase_id = F.monotonically_increasing_id().alias("phrase_id")
+    phrases = materialize(windows.select("words").distinct().select("words", phrase_id), "phrases")
     owners = lookup_join(windows, phrases, ["words"], "inner").select("phrase_id", "item_id")
     matches = index.search(phrases, slop)
     leaks = measured_join(matches, materialize(owners, "phrase-items"), ["phrase_id"], "inner")

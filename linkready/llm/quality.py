@@ -99,8 +99,7 @@ def _count_repeat_words(words: Column) -> Column:
 
     hashes = F.transform(starts, lambda start: F.xxhash64(*window(start)))
     spelled = F.transform(
-        starts,
-        lambda start: F.struct(F.concat_ws(" ", *window(start)).alias("text"), start.alias("start")),
+        starts, lambda at: F.struct(F.concat_ws(" ", *window(at)).alias("text"), at.alias("start"))
     )
     repeated = bind(F.sort_array(spelled), with_twin)
     return (

@@ -71,7 +71,9 @@ def archived_pages(spark: SparkSession, folder: str, output: str | None = None)
     return capture_histories(read_warc(spark, output)).select(*record, *history)
 
 
-def token_round_trip(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+def token_round_trip(
+    spark: SparkSession, folder: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Each document's number of tokens, and digests of its ids and of what they decode to."""
     codec = ByteBpe(spark, tokenizer_file(BPE_RANKS_FILE, tokenizer_dir))
     encoded = codec.encode(_documents(spark, folder), packed=True)
@@ -124,7 +126,8 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Where each document holds credentials, as `kind:start:end`, with counts by pattern."""
 
     def listed(spans: str) -> Column:
-        return F.expr(f"array_join(transform({spans}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')")
+        spelled = F.expr(f"transform({spans}, s -> concat_ws(':', s.kind, s.start, s.end))")
+        return F.array_join(spelled, ",")
 
     scanner = SecretScanner.for_corpus(read_table(spark, folder, "documents"))
     scanned = evaluate_once(scanner.scan(_documents(spark, folder)), ["spans"])

@@ -3,9 +3,9 @@
 The tokenizer is compiled into transducers whose transitions carry counts. Texts are cut into chunks
 at fixed places, and each chunk is reduced, without its context, to a map from the state in which it
 is entered to the state in which it is left and the tokens emitted. All start states meet at the
-chunk's first sure boundary, so a map is short: the `head` before that boundary, whose effect depends
-on the state; the `count` after it; and the `tail`, which leads to the exit state. Maps compose
-associatively, and a prefix scan gives the tokens up to every chunk. Only maps are shuffled.
+chunk's first sure boundary, so a map is short: the `head` before that boundary, whose effect
+depends on the state; the `count` after it; and the `tail`, which leads to the exit state. Maps
+compose associatively, and a prefix scan gives the tokens up to every chunk. Only maps are shuffled.
 """
 
 import json

@@ -31,7 +31,7 @@ from linkready.sources.tables import store
 
 MIN_REVISIT_BYTES = 1000
 ARCHIVE_BYTES = 128 * 1024 * 1024
-UNKNOWN_URL, UNKNOWN_DATE = "about:blank", "1970-01-01T00:00:00Z"
+UNKNOWN_URL = "about:blank"
 RECORD_COLUMNS = (
     "archive string, offset long, length long, record_id string, record_type string, page_id long, "
     "url string, date string, refers_to_record string, payload binary"
@@ -55,17 +55,18 @@ def write_warc(
     column; other columns are ignored. Of equal payloads of `min_revisit_bytes` or more, the one
     with the largest id is a response and the others revisit it. Repeated rows are written each,
     and rows that share the largest id or have none are responses. Null HTML is an empty payload,
-    and a null URL or time is written as `UNKNOWN_URL` or `UNKNOWN_DATE`. Spaces and controls in a
-    URL are percent-encoded.
+    a null URL is written as `UNKNOWN_URL` and a null time as the start of 1970. Spaces and controls
+    in a URL are percent-encoded.
     """
     folder = Folder(pages.sparkSession, path).uri
     columns = pick(pages, "page_id", "url", "html", *filter(None, [fetched_at]))
     instant = columns[-1].cast("timestamp") if fetched_at else F.lit(None).cast("timestamp")
-    in_utc = F.timestamp_add("SECOND", F.unix_seconds(instant), F.expr("TIMESTAMP_NTZ '1970-01-01'"))
+    seconds = F.coalesce(F.unix_seconds(instant), F.lit(0))
+    in_utc = F.timestamp_add("SECOND", seconds, F.expr("TIMESTAMP_NTZ '1970-01-01'"))
     captures = columns.select(
         F.col("page_id").cast("long"),
         F.coalesce(F.nullif(sound_text("url"), F.lit("")), F.lit(UNKNOWN_URL)),
-        F.coalesce(F.concat(F.replace(in_utc.cast("string"), F.lit(" "), F.lit("T")), F.lit("Z")), F.lit(UNKNOWN_DATE)),
+        F.regexp_replace(in_utc.cast("string"), " (.*)", "T$1Z"),
         sound_text("html").cast("binary"),
     ).toDF("page_id", "url", "date", "payload")
     # Payloads that are never shared get keys of their own, so that they do not meet in a join.
@@ -94,10 +95,11 @@ def write_warc(
                     n_records, n_bytes = n_records + 1, n_bytes + stream.write(member)
                     if n_bytes >= archive_bytes:
                         break
-            yield pa.record_batch({"archive": [name], "n_records": [n_records], "n_bytes": [n_bytes]})
+            yield pa.record_batch(dict(archive=[name], n_records=[n_records], n_bytes=[n_bytes]))
 
     listed = "archive string, n_records long, n_bytes long"
-    return store(map_batches(captures.drop("content"), write_archives, [], listed), f"{folder}/manifest")
+    manifest = map_batches(captures.drop("content"), write_archives, [], listed)
+    return store(manifest, f"{folder}/manifest")
 
 
 def read_warc(spark: SparkSession, path: str) -> DataFrame:

@@ -43,7 +43,7 @@ def prose(rng: random.Random, n_words: int, syllables="ta ke mi no ru sa le pin
 
 
 def tricky_texts(seed: int, n: int) -> list[str]:
-    """Deliberately garbled texts that meet every case of the GPT-2 split pattern at every offset."""
+    """Deliberately garbled texts that meet every case of the split pattern at every offset."""
     rng = random.Random(seed)
     atoms = [*"''  \n\tsdmtrvelLx7٣é李🙂-!\x1c\x85\xa0\u3000\u0301\0", "\r\n", "'ll", "'re", " the"]
     atoms += ["<|endoftext|>", "<|endof", "=" * 70, " " * 50, "a" * 90, "9" * 60, "tion"]

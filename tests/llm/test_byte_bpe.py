@@ -1,7 +1,7 @@
 import base64
-import hashlib
 import random
 import struct
+from hashlib import sha256
 
 import pytest
 import tiktoken
@@ -65,7 +65,7 @@ def test_an_empty_table_gives_no_rows(spark, ranks_path):
 
 def test_report_digests_the_librarys_ids(spark, sample_folder, library):
     assert rows_of(queries.token_round_trip(spark, sample_folder)) == in_order(
-        (doc.doc_id, len(ids), *(hashlib.sha256(b).hexdigest() for b in (pack(ids), doc.text.encode())))
+        (doc.doc_id, len(ids), sha256(pack(ids)).hexdigest(), sha256(doc.text.encode()).hexdigest())
         for doc in read_table(spark, sample_folder, "documents").collect()
         for ids in [library.encode_ordinary(doc.text)]
     )

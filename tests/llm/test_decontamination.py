@@ -28,7 +28,8 @@ def test_report_equals_searching_by_hand(spark, native_only):
     rng = random.Random(1)
 
     def text(longest):
-        return "".join(rng.choices(["a ", "A,", "b-", "c\n", "d ", "É ", "é "], k=rng.randint(3, longest)))
+        atoms = ["a ", "A,", "b-", "c\n", "d ", "É ", "é "]
+        return "".join(rng.choices(atoms, k=rng.randint(3, longest)))
 
     items = [(n, text(9)) for n in range(5, 17)]
     items += [items[0], (5, "lone"), (1, None), (2, "?!"), (None, "no id"), (3, "never seen here")]

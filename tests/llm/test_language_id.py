@@ -50,7 +50,8 @@ def test_unseen_and_odd_texts(spark, profiles):
     rng = random.Random(2)
     rows = [(n, prose(rng, 6, parts), lang) for n in range(20) for lang, parts in SYLLABLES.items()]
     late = f"{prose(rng, 3000, SYLLABLES['one'])} {prose(rng, 150_000, SYLLABLES['two'])}"
-    rows += [(None, late, "two"), rows[0], (1, None, "und"), (2, "", "und"), (3, "1 🙂\u0301", "und")]
+    rows += [(None, late, "two"), rows[0]]
+    rows += [(1, None, "und"), (2, "", "und"), (3, "1 🙂\u0301", "und")]
     found = profiles.identify(docs_of(spark, [row[:2] for row in rows])).collect()
     assert in_order(row[:2] for row in found) == in_order((n, lang) for n, _, lang in rows)
     assert all(0.2 < score <= 1 if lang != "und" else score == 0 for _, lang, score in found)
@@ -71,7 +72,8 @@ def test_a_tie_goes_to_the_first_language(spark):
 def test_empty_tables(spark, profiles):
     nothing = docs_of(spark, [], DOCS)
     assert profiles.identify(nothing).collect() == []
-    untrained, docs = LanguageProfiles.train(nothing), docs_of(spark, [(1, "a"), (2, "1")], clashing=())
+    untrained = LanguageProfiles.train(nothing)
+    docs = docs_of(spark, [(1, "a"), (2, "1")], clashing=())
     assert rows_of(untrained.identify(docs)) == [(1, "und", 0.0), (2, "und", 0.0)]
     assert rows_of(untrained.keep_recognized(docs)) == [(1, "a")]
 

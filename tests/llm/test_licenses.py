@@ -22,9 +22,11 @@ def search_by_hand(text):
 
 def test_base_phrases_equal_searching_by_hand(spark):
     rng = random.Random(1)
-    atoms = ["CC-", "cc ", "by ", "MIT ", "License.", "license\n", "apache_", "GNU general public ", "é"]
+    atoms = ["CC-", "cc ", "by ", "MIT ", "License.", "license\n", "apache_"]
+    atoms += ["GNU general public ", "é"]
     texts = ["".join(rng.choices(atoms, k=rng.randrange(1, 25))) for _ in range(200)]
-    rows = with_odd_rows(["cc by " * 300, prose(rng, 100_000) + " MIT License", *texts, "mit license"])
+    very_long = prose(rng, 100_000) + " MIT License"
+    rows = with_odd_rows(["cc by " * 300, very_long, *texts, "mit license"])
     report = license_report(docs_of(spark, rows), standard_templates(spark)).collect()
     assert in_order(row[:6] for row in report) == in_order(
         (doc_id, *search_by_hand(text)) for doc_id, text in rows

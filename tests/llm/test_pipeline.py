@@ -11,19 +11,23 @@ DOCS = "doc_id long, text string, lang string, source string, n_chars long"
 
 def write_tables(spark, folder, docs, items):
     docs_of(spark, docs, DOCS, CLASHING).write.parquet(f"{folder}/documents.parquet")
-    docs_of(spark, items, "item_id long, text string", ()).write.parquet(f"{folder}/benchmark.parquet")
+    benchmark = docs_of(spark, items, "item_id long, text string", CLASHING)
+    benchmark.write.parquet(f"{folder}/benchmark.parquet")
     return str(folder)
 
 
 def test_each_stage_takes_effect_and_clean_documents_come_through(spark, tmp_path):
     rng = random.Random(1)
-    clean = {n: prose(rng, 80) for n in range(10, 20)} | {20: prose(rng, 20_000), None: prose(rng, 30)}
+    clean = {n: prose(rng, 80) for n in range(10, 20)}
+    clean |= {20: prose(rng, 20_000), None: prose(rng, 30)}
     item, around = prose(rng, 15), prose(rng, 40)
-    dropped = [None, "", "123 456", "γειά σου κόσμε", clean[10], clean[11] + " more", f"{around} {item}"]
+    dropped = [None, "", "123 456", "γειά σου κόσμε"]
+    dropped += [clean[10], clean[11] + " more", f"{around} {item}"]
     # A made-up credential.
     texts = clean | dict(enumerate(dropped, 30)) | {21: f"password: hunter2hunter2 {around}"}
-    docs = [(n, text, "xx" if n in range(10, 15) else None, None, None) for n, text in texts.items()]
-    encoded = corpus_pipeline.run(spark, write_tables(spark, tmp_path, docs + docs[:3], [(1, item)]))
+    docs = [(n, texts[n], "xx" if n in range(10, 15) else None, None, None) for n in texts]
+    folder = write_tables(spark, tmp_path, docs + docs[:3], [(1, item)])
+    encoded = corpus_pipeline.run(spark, folder)
 
     decoded = ByteBpe(spark, tokenizer_file(BPE_RANKS_FILE)).decode(encoded).collect()
     assert len(decoded) == len(clean) + 1

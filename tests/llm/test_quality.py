@@ -38,7 +38,8 @@ def test_counts_equal_counting_by_hand(spark, native_only):
     rng = random.Random(1)
     atoms = ["a ", "a ", "b ", "A\t", "\n", " \n", "#🙂 ", "<|>", "\xa0", "\r\n"]
     texts = ["".join(rng.choices(atoms, k=rng.randrange(90))) for _ in range(200)]
-    texts += ["a " * 5, "a " * 6, prose(rng, 100_000, "a b"), f"p q r s t {prose(rng, 40)} p q r s t"]
+    texts += ["a " * 5, "a " * 6, prose(rng, 100_000, "a b")]
+    texts += [f"p q r s t {prose(rng, 40)} p q r s t"]
     rows = [(*row, None) for row in with_odd_rows(texts)]
     measured = native_only(measure(docs_of(spark, rows, DOCS)))
     expected = in_order((doc_id, *count_by_hand(text or "")) for doc_id, text, _ in rows)

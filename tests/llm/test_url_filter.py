@@ -51,7 +51,8 @@ def test_blocks_reach_aliases_unless_one_is_allowed(spark, native_only):
         (None, canonical("http://bad.example/1"), "allow", "default"),
     ]
     hops = [(f"http://hop.example/{n}", f"{n + 1}") for n in range(8)]
-    hops += [("http://hop.example/8", "http://mirror.example/a#x"), (None, "/"), ("http://a/", None)]
+    hops += [("http://hop.example/8", "http://mirror.example/a#x")]
+    hops += [(None, "/"), ("http://a/", None)]
     judged = filter_urls(
         docs_of(spark, [(n, *case[:2]) for n, case in enumerate(cases)], PAGES),
         rule_table(spark, rules),
@@ -64,7 +65,8 @@ def test_blocks_reach_aliases_unless_one_is_allowed(spark, native_only):
 
 def test_links_resolve_as_in_the_standard_library(spark):
     base = "https://a.example/b/c/d?q=1"
-    links = ["g", "./g", "g/", "/g", "//g/h", "?y", "g?y/../x#s", "", ".", "..", "../g", "../../../g"]
+    links = ["g", "./g", "g/", "/g", "//g/h", "?y", "g?y/../x#s", ""]
+    links += [".", "..", "../g", "../../../g"]
     resolved = apply_to(spark, lambda link: resolve_url(F.lit(base), link), [*links, "ftp://x/"])
     assert resolved == [urljoin(base, link) for link in [*links, "ftp://x/"]]
 

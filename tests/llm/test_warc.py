@@ -64,7 +64,8 @@ def test_histories_are_ordered_across_ranges_even_for_a_hot_url(spark, tmp_path)
         "http://a.org/": "org,a)/",
     }
     start = datetime(2024, 3, 31, tzinfo=UTC)
-    pages = [(n, rng.choice(list(urls)), "", start + timedelta(hours=n * 37 % 400)) for n in range(400)]
+    times = (start + timedelta(hours=n * 37 % 400) for n in range(400))
+    pages = [(n, rng.choice(list(urls)), "", at) for n, at in enumerate(times)]
     write_warc(docs_of(spark, pages, f"{PAGES}, at timestamp"), str(tmp_path), fetched_at="at")
     index = capture_histories(read_warc(spark, str(tmp_path)), captures_per_range=30)
 
