@@ -2,6 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Half of the least that Spark gives one task to scan.
+_SMALL_BYTES_PER_CORE = 2 * 2**20
+
 
 def task_count(spark: SparkSession) -> int:
     """How many tasks a step should use when its cost cannot be told from the size of its input."""
@@ -24,6 +27,8 @@ def is_local(spark: SparkSession) -> bool:
 
 
 def use_all_cores(scan: DataFrame) -> DataFrame:
-    """Spread a scan whose few splits would leave most cores idle. Larger scans are not shuffled."""
+    """Spread a scan so small that it would leave most cores idle. Larger ones are not shuffled."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+    sources = scan._jdf.queryExecution().analyzed().collectLeaves()
+    n_bytes = sum(sources.apply(n).computeStats().sizeInBytes() for n in range(sources.size()))
+    return scan.repartition(cores) if n_bytes <= cores * _SMALL_BYTES_PER_CORE else scan
