@@ -11,9 +11,10 @@ and its connected components are the classes of aliases. A URL is judged by the
 Everything runs in DataFrame functions.
 """
 
+import json
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkready.llm.text import ascii_lower, pick, sound_text
@@ -28,14 +29,15 @@ from linkready.llm.urls import (
 from linkready.scaling.components import connected_components
 from linkready.scaling.joins import lookup_join, measured_join
 from linkready.scaling.scratch import materialize
-from linkready.sources.tables import small_table
 
 ALLOW, BLOCK = "allow", "block"
 
 
 def rule_table(spark: SparkSession, rules: Iterable[tuple[str, str, str]]) -> DataFrame:
     """A table of rules from (action, host, path) triples."""
-    return small_table(spark, rules, "action string, host string, path string")
+    triples = F.explode(F.from_json(F.lit(json.dumps(list(rules))), "array<array<string>>"))
+    listed = spark.range(1, numPartitions=1).select(triples)
+    return listed.selectExpr("col[0] AS action", "col[1] AS host", "col[2] AS path")
 
 
 def filter_urls(
