@@ -71,7 +71,7 @@ class FoldTable:
     @classmethod
     def latin(cls) -> "FoldTable":
         """A table for the Latin script, derived from Unicode's names and decompositions."""
-        spellings = {point: _latin_spelling(chr(point)) for point in range(128, 0x20000)}
+        spellings = {point: latin_spelling(chr(point)) for point in range(128, 0x20000)}
         return cls.of({point: text for point, text in spellings.items() if text.isascii()})
 
     def extended(self, spellings: Mapping[int, str]) -> "FoldTable":
@@ -79,7 +79,8 @@ class FoldTable:
         return FoldTable.of({**spellings, **{ord(char): text for char, text in self.entries}})
 
 
-def _latin_spelling(character: str) -> str:
+def latin_spelling(character: str) -> str:
+    """The character without its marks, which is ASCII for nearly all of the Latin script."""
     category = unicodedata.category(character)
     if unicodedata.combining(character) or category == "Cf":
         return ""
@@ -90,7 +91,7 @@ def _latin_spelling(character: str) -> str:
     if spelling:
         return spelling.upper() if character.isupper() else spelling
     parts = unicodedata.normalize("NFKD", character)
-    return character if parts == character else "".join(map(_latin_spelling, parts))
+    return character if parts == character else "".join(map(latin_spelling, parts))
 
 
 def is_ascii(text: Column) -> Column:

@@ -9,6 +9,8 @@ import unicodedata
 from collections.abc import Iterator
 from functools import cache
 
+from linkready.functions.folding import latin_spelling
+
 Rules = dict[tuple[str, bool], str]
 
 # The usual spellings of Greek and Cyrillic letters, whose names do not give them.
@@ -80,7 +82,9 @@ def _by_name() -> Iterator[tuple[str, str]]:
     """A syllable or vowel is spelled like its name, and a letter like its name's first sound."""
     for character, name in _named(range(0x80, 0xAC00)):
         is_plain = unicodedata.is_normalized("NFKC", character)
-        if is_plain and (found := _SOUND_IN_NAME.match(name)):
+        if name.startswith("LATIN") and (text := latin_spelling(character)).isascii():
+            yield character, text.lower()
+        elif is_plain and (found := _SOUND_IN_NAME.match(name)):
             yield character, (found[1] or found[2]).lower()
 
 

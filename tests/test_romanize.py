@@ -51,7 +51,7 @@ def test_agreed_rules_go_first_and_the_longest_and_latest_wins(spark):
     rules = [(5, "क", False, "Qa"), (1, "क", False, "old")]
     rules += [(2, "क", True, "q"), (3, "कि", False, "qi")]
     romanizer = Romanizer.of(FoldTable.of({ord("ο"): "w"}), small_table(spark, rules, SPELLINGS))
-    assert spelled(spark, romanizer, ["ककिक-कम", "ου"]) == ["qaqiqqam", "wy"]
+    assert spelled(spark, romanizer, ["ककिक-कम", "ου", "Ŵeiß"]) == ["qaqiqqam", "wy", "weiss"]
 
 
 def test_proposed_rules_are_those_that_the_names_need(spark):
