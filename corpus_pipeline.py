@@ -3,6 +3,8 @@
 Each stage takes `(spark, docs, sf_dir)`, where `docs` is all that the stage before kept and
 `sf_dir` is the folder of tables. All but the last return the `DOCUMENT_COLUMNS`; further columns
 of the input are dropped, whatever their names. An empty table passes through as an empty table.
+Texts of any length are judged whole. Nulls in `lang`, `source` and `n_chars` are carried along, and
+repeated rows are treated alike, except that the second stage keeps one of them.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,7 +43,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that hold ten consecutive words of a `benchmark` item, or all of a shorter one."""
+    """Drop texts that hold ten consecutive words of a `benchmark` item, or all of a shorter one.
+
+    Rows without words or without an id stay.
+    """
     return drop_contaminated(pick(docs, *DOCUMENT_COLUMNS), read_table(spark, sf_dir, "benchmark"))
 
 
