@@ -7,7 +7,7 @@ several orders leaves little else than true links (Rong et al., 2013). The steps
 1. Documents with equal sets collapse into one, named by their least id.
 2. Sets that share no prefix token under the first order are done. The others are put into bounded
    blocks by their size and their most crowded prefix token, which brings near copies together.
-3. A set visits a block if it shares a prefix token with that block under every order. The later
+3. A set visits a block if it shares enough prefix tokens with it under every order. The later
    orders are worked out only for the sets that the first has left.
 4. A tile holds the mutual visitors of two blocks. One task intersects the filters of all orders
    for the tile's pairs, verifies those left, and passes on one edge and one count per set.
@@ -16,7 +16,6 @@ several orders leaves little else than true links (Rong et al., 2013). The steps
 So a large group of near copies is spread over many tiles, and its pairs never become rows.
 """
 
-from collections.abc import Callable
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -31,9 +30,11 @@ from linkready.llm.batches import Batches, map_batches, slices
 from linkready.llm.shingles import TokenOrders, overlaps, shingle_sets
 from linkready.llm.text import texts_of
 from linkready.scaling.components import connected_components
-from linkready.scaling.joins import lookup_join, never_broadcast, restrict_to
+from linkready.scaling.joins import lookup_join, measured_join, never_broadcast, restrict_to
 from linkready.scaling.partitions import task_count
-from linkready.scaling.scratch import materialize, materialize_counted
+from linkready.scaling.scratch import materialize, materialize_counted, workspace
+
+_TOKENS = pa.list_(pa.int64())
 
 
 @dataclass(frozen=True)
@@ -62,33 +63,37 @@ class JaccardJoin:
         The component is named by the least id that links lead to, the row's own included.
         `n_links` counts the other documents that it is linked with directly, copies too.
         """
-        members, tiles, orders = self._prepare(docs)
 
         def summarize(tile: pa.Table) -> pa.Table:
-            a, b, _ = _verify(tile, orders.value)
+            a, b, _ = self._verify(tile, orders.value)
             ids, n_docs = tile["set_id"].to_numpy(), tile["n_docs"].to_numpy()
             n_links = np.zeros(len(ids), np.int64)
             np.add.at(n_links, np.r_[a, b], n_docs[np.r_[b, a]])
             roots = ids[_least_reachable(len(ids), a, b)]
             return pa.table({"a": ids, "b": roots, "n_links": n_links}).filter(n_links > 0)
 
-        forest = tiles.applyInArrow(summarize, "a long, b long, n_links long")
-        forest = materialize(forest, "similarity-forest")
-        links = forest.groupBy(F.col("a").alias("set_id")).agg(F.expr("sum(n_links) AS n_links"))
-        linked = links.join(connected_components(forest).toDF("set_id", "component"), "set_id")
-        return lookup_join(members, linked, ["set_id"], salt_nulls_by="doc_id").selectExpr(
-            "doc_id",
-            "size AS n_shingles",
-            "coalesce(component, set_id, doc_id) AS component_id",
-            "coalesce(n_docs - 1, 0) + coalesce(n_links, 0) AS n_links",
-        )
+        with workspace(docs.sparkSession, "similarity-components") as keep:
+            members, tiles, orders = self._prepare(docs)
+            forest = tiles.applyInArrow(summarize, "a long, b long, n_links long")
+            forest = materialize(forest, "similarity-forest")
+            labels = connected_components(forest).toDF("set_id", "component")
+            counts = forest.groupBy("a").sum("n_links").toDF("set_id", "n_links")
+            linked = lookup_join(members, labels.join(counts, "set_id"), ["set_id"], "left", "doc_id")
+            return keep(
+                linked.selectExpr(
+                    "doc_id",
+                    "size AS n_shingles",
+                    "coalesce(component, set_id, doc_id) AS component_id",
+                    "coalesce(n_docs - 1, 0) + coalesce(n_links, 0) AS n_links",
+                )
+            )
 
     def links(self, docs: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The linked sets (`set_a` < `set_b`, `similarity`), and each row's `set_id` or null."""
         members, tiles, orders = self._prepare(docs)
 
         def list_links(tile: pa.Table) -> pa.Table:
-            a, b, similarity = _verify(tile, orders.value)
+            a, b, similarity = self._verify(tile, orders.value)
             low, high = np.sort(tile["set_id"].to_numpy()[[a, b]], axis=0)
             return pa.table({"set_a": low, "set_b": high, "similarity": similarity})
 
@@ -119,45 +124,39 @@ class JaccardJoin:
         return Fraction(self.threshold).limit_denominator(1_000_000)
 
     def _prepare(self, docs: DataFrame) -> tuple[DataFrame, GroupedData, Broadcast]:
-        """Each row's set, the candidate sets grouped by tile, and the orders."""
+        """Each row's set, the candidate texts grouped by tile, and the orders."""
         texts = texts_of(docs).withColumn("doc_id", F.col("doc_id").cast("long"))
         orders = docs.sparkSession.sparkContext.broadcast(
             TokenOrders.of_corpus(texts, self.width, self.n_orders, self._ratio)
         )
-        rows = self._describe(texts, lambda tokens: orders.value.prefix(tokens, 0))
-        rows = materialize(rows, "shingle-prefixes")
+        rows = materialize(self._describe(texts, orders), "first-prefixes")
         sets = rows.groupBy("fingerprint").agg(
             F.expr("min(doc_id) AS set_id"), F.expr("count(DISTINCT doc_id) AS n_docs")
         )
-        members = lookup_join(rows.drop("tokens"), sets, ["fingerprint"], salt_nulls_by="doc_id")
+        members = lookup_join(rows.drop("prefix"), sets, ["fingerprint"], salt_nulls_by="doc_id")
         members, n_copies = materialize_counted(members, "set-members", "doc_id <> set_id")
         copies = members.where("doc_id <> set_id").select("doc_id")
-        leaders = members.where("doc_id = set_id").select("fingerprint", "set_id", "n_docs")
-
-        def reread(ids: DataFrame, n_ids: int, extract: Callable) -> DataFrame:
-            wanted = restrict_to(texts, ids.selectExpr("set_id AS doc_id"), n_ids)
-            described = self._describe(wanted, extract).dropDuplicates(["fingerprint"])
-            return described.join(leaders.distinct(), "fingerprint").drop("fingerprint", "doc_id")
-
-        def later_prefixes(tokens: np.ndarray) -> np.ndarray:
-            return np.concatenate([orders.value.prefix(tokens, k) for k in range(1, self.n_orders)])
-
-        firsts = restrict_to(rows, copies, n_copies, "anti").withColumnRenamed("doc_id", "set_id")
-        postings = self._shared_postings(firsts, 1)
-        blocks = materialize(self._blocks(postings), "set-blocks")
-        visits, n_visits = materialize_counted(_visits(postings, blocks, 1), "set-visits")
-        if n_later := self.n_orders - 1:
-            laters = materialize(reread(visits, n_visits, later_prefixes), "shingle-prefixes")
-            postings = self._shared_postings(laters, n_later)
-            visits = visits.intersect(_visits(postings, blocks, n_later))
-            visits, n_visits = materialize_counted(visits, "set-visits")
-        visitors = reread(visits, n_visits, lambda tokens: tokens.view(np.int64))
-        tiles = visits.join(never_broadcast(visitors), "set_id")
+
+        postings = _shared_postings(restrict_to(rows, copies, n_copies, "anti"))
+        blocks = materialize(self._blocks(postings, members), "set-blocks")
+        postings = measured_join(postings.withColumn("order_no", F.lit(0)), blocks, ["set_id"])
+        visits, n_visits = materialize_counted(_visits(postings, orders.value, 1), "set-visits")
+        visitors = (
+            restrict_to(texts.toDF("set_id", "text"), visits.select("set_id"), n_visits)
+            .groupBy("set_id")
+            .agg(F.min("text").alias("text"))
+        )
+        visitors = materialize(visitors.join(blocks, "set_id"), "visitors")
+        if self.n_orders > 1:
+            later = _visits(self._later_postings(visitors, orders), orders.value, self.n_orders - 1)
+            visits = materialize(visits.intersect(later), "set-visits")
+
+        tiles = measured_join(visitors, visits, ["set_id"], "inner")
         tiles = tiles.repartition(task_count(docs.sparkSession), "low", "high")
         return members, tiles.groupBy("low", "high"), orders
 
-    def _describe(self, texts: DataFrame, extract: Callable) -> DataFrame:
-        """Each row's set `size`, `fingerprint` (null if it cannot link) and extracted `tokens`."""
+    def _describe(self, texts: DataFrame, orders: Broadcast) -> DataFrame:
+        """Each row's set `size`, its `fingerprint` (null if it cannot link) and first `prefix`."""
 
         def describe(batches: Batches) -> Batches:
             for batch in slices(batches, "text"):
@@ -167,93 +166,113 @@ class JaccardJoin:
                         "doc_id": batch["doc_id"],
                         "size": list(map(len, sets)),
                         "fingerprint": list(map(xxhash.xxh3_128_digest, sets)),
-                        "tokens": pa.array(map(extract, sets), pa.list_(pa.int64())),
+                        "prefix": pa.array([orders.value.prefix(s, 0) for s in sets], _TOKENS),
                     }
                 )
 
-        columns = "size long, fingerprint binary, tokens array<long>"
+        columns = "size long, fingerprint binary, prefix array<long>"
         return map_batches(texts, describe, ["doc_id"], columns).withColumn(
             "fingerprint", F.expr("IF(size > 0 AND doc_id IS NOT NULL, fingerprint, NULL)")
         )
 
-    def _shared_postings(self, prefixes: DataFrame, n_orders: int) -> DataFrame:
-        """One row per set and prefix token that `count` sets have, two at least.
+    def _later_postings(self, visitors: DataFrame, orders: Broadcast) -> DataFrame:
+        """The `place` of each `token` in each set's prefixes under all orders but the first."""
 
-        A set's `tokens` are its prefixes under `n_orders`, one after another. If a token is the
-        first that two sets share, at most the tokens from there on are common. That limits how
-        large the other set can be: the token's `reach`.
-        """
-        postings = prefixes.selectExpr(
-            "set_id", "size", f"size(tokens) div {n_orders} AS length", "posexplode(tokens)"
-        ).selectExpr("col + pos div length AS token", "set_id", "size", "length", "pos")
-        # Only a join whose two sides come straight out of shuffles can have its hot keys split.
-        shared = postings.groupBy("token").count().where("count > 1").hint("rebalance")
-        needed, whole = self._ratio.as_integer_ratio()
-        found = never_broadcast(postings).join(shared, "token")
-        found = found.selectExpr(
-            "* EXCEPT (pos, length)",
-            "int(pos div length) AS order_no",
-            f"(size - pos % length) * {needed + whole} div {needed} - size AS reach",
+        def add_prefixes(batches: Batches) -> Batches:
+            for batch in slices(batches, "text"):
+                prefixes = [
+                    [orders.value.prefix(tokens, order) for order in range(1, self.n_orders)]
+                    for tokens in shingle_sets(batch["text"], self.width)
+                ]
+                prefixes = pa.array(prefixes, pa.list_(_TOKENS))
+                yield batch.drop_columns("text").append_column("prefixes", prefixes)
+
+        kept = ("set_id", "block", "size")
+        texts, added = visitors.select(*kept, "text"), "prefixes array<array<long>>"
+        return (
+            materialize(map_batches(texts, add_prefixes, kept, added), "later-prefixes")
+            .selectExpr(*kept, "posexplode(prefixes) AS (order_no, prefix)")
+            .selectExpr(*kept, "order_no", "posexplode(prefix) AS (place, token)")
         )
-        return materialize(found, "shared-postings")
 
-    def _blocks(self, postings: DataFrame) -> DataFrame:
-        """The `block` of each set. The sizes within a block differ by an eighth at most."""
-        anchored = postings.groupBy("set_id").agg(
-            F.expr("max(size) AS set_size"),
-            F.expr("xxhash64(max(struct(count, token)), floor(log(1.125, max(size)))) AS anchor"),
+    def _blocks(self, postings: DataFrame, members: DataFrame) -> DataFrame:
+        """Each set's `size`, `n_docs` and `block`. Sizes in a block differ by an eighth at most."""
+        anchored = (
+            postings.groupBy("set_id")
+            .agg(F.expr("max(struct(count, token)) AS most_crowded"))
+            .join(members.where("doc_id = set_id").dropDuplicates(["set_id"]), "set_id")
+            .withColumn("anchor", F.expr("xxhash64(most_crowded, floor(log(1.125, size)))"))
         )
-        room = f"greatest(set_size / {self.shingles_per_block}, 1 / {self.sets_per_block})"
+        room = f"greatest(size / {self.shingles_per_block}, 1 / {self.sets_per_block})"
         needs = anchored.groupBy("anchor").agg(F.expr(f"ceil(sum({room})) AS n_blocks"))
-        return lookup_join(anchored, needs, ["anchor"]).selectExpr(
-            "set_id", "xxhash64(anchor, pmod(xxhash64(set_id), n_blocks)) AS block"
-        )
+        block = "xxhash64(anchor, pmod(xxhash64(set_id), n_blocks)) AS block"
+        return lookup_join(anchored, needs, ["anchor"]).selectExpr("set_id", "size", "n_docs", block)
+
+    def _verify(self, tile: pa.Table, orders: TokenOrders) -> tuple[np.ndarray, ...]:
+        """The links between a tile's two blocks, as two row numbers and a similarity each."""
+        sets = shingle_sets(tile["text"].combine_chunks(), self.width)
+        sizes, blocks = np.array(list(map(len, sets))), tile["block"].to_numpy()
+        left, right = (np.flatnonzero(blocks == tile[end].to_numpy()) for end in ("low", "high"))
+        needed, whole = orders.threshold.as_integer_ratio()
+
+        a, b = np.ix_(left, right)
+        candidates = (a < b) | (blocks[a] != blocks[b])
+        candidates &= (whole * sizes[a] >= needed * sizes[b]) & (whole * sizes[b] >= needed * sizes[a])
+        for order in range(self.n_orders):
+            if candidates.any():
+                prefixes = [orders.prefix(tokens, order) for tokens in sets]
+                candidates &= overlaps([prefixes[i] for i in left], [prefixes[i] for i in right]) > 0
+
+        rows, columns = candidates.any(axis=1), candidates.any(axis=0)
+        left, right = left[rows], right[columns]
+        if not len(left):
+            return left, right, np.zeros(0)
+        i, j = candidates[np.ix_(rows, columns)].nonzero()
+        common = overlaps([sets[row] for row in left], [sets[row] for row in right])[i, j]
+        either = sizes[left[i]] + sizes[right[j]] - common
+        linked = whole * common >= needed * either
+        return left[i[linked]], right[j[linked]], (common / either)[linked]
+
+
+def _shared_postings(rows: DataFrame) -> DataFrame:
+    """The `place` of each `token` in a set's `prefix`, if `count` sets have it, two at least."""
+    postings = rows.selectExpr("doc_id AS set_id", "posexplode(prefix) AS (place, token)")
+    # Only a join whose two sides come straight out of shuffles can have its hot keys split.
+    shared = postings.groupBy("token").count().where("count > 1").hint("rebalance")
+    return materialize(never_broadcast(postings).join(shared, "token"), "shared-postings")
+
+
+def _visits(postings: DataFrame, orders: TokenOrders, n_orders: int) -> DataFrame:
+    """Each set's tiles (`low`, `high`): its block and one that it may link to under `n_orders`.
+
+    If a token is among the first few that two sets share, little more than the tokens from there on
+    are common. That limits how large the other set can be: the token's `reach`.
+    """
 
+    def times(ratio: Fraction, number: str) -> str:
+        return f"(({number}) * {ratio.numerator} div {ratio.denominator})"
 
-def _visits(postings: DataFrame, blocks: DataFrame, n_orders: int) -> DataFrame:
-    """The tiles (`low`, `high`) of each set: the blocks that it may link to under all the orders."""
-    postings = postings.join(blocks, "set_id")
-    hosts = postings.groupBy("token", F.col("block").alias("host")).agg(
+    most_common = f"size - greatest(place - {times(orders.spare, 'size')}, 0)"
+    reach = f"{times(1 + 1 / orders.threshold, most_common)} - size AS reach"
+    postings = postings.selectExpr("set_id", "block", "size", "order_no", "token", reach)
+    hosts = postings.groupBy("order_no", "token", F.col("block").alias("host")).agg(
         F.expr("min(size) AS host_size"),
         F.expr("max(reach) AS host_reach"),
         F.expr("count(*) AS n_hosted"),
     )
     return (
-        postings.join(never_broadcast(hosts), "token")
+        postings.join(never_broadcast(hosts), ["token", "order_no"])
         .where("size <= host_reach AND host_size <= reach AND (host <> block OR n_hosted > 1)")
-        .groupBy("set_id", "block", "host")
-        .agg(F.expr("bit_count(bit_or(shiftleft(1L, order_no))) AS n_passed"))
-        .where(f"n_passed = {n_orders}")
-        .selectExpr("set_id", "block", "least(block, host) AS low", "greatest(block, host) AS high")
+        .groupBy("set_id", "size", "block", "host", "order_no")
+        .count()
+        .where(f"count > {times(orders.spare, times(orders.threshold, 'size'))}")
+        .groupBy("set_id", F.expr("least(block, host) AS low"), F.expr("greatest(block, host) high"))
+        .count()
+        .where(f"count = {n_orders}")
+        .drop("count")
     )
 
 
-def _verify(tile: pa.Table, orders: TokenOrders) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The links between a tile's two blocks, as two row numbers and a similarity each."""
-    sets = [tokens.values.to_numpy().view(np.uint64) for tokens in tile["tokens"]]
-    sizes, blocks = tile["size"].to_numpy(), tile["block"].to_numpy()
-    left, right = (np.flatnonzero(blocks == tile[end].to_numpy()) for end in ("low", "high"))
-    needed, whole = orders.threshold.as_integer_ratio()
-
-    a, b = np.ix_(left, right)
-    candidates = (a < b) | (blocks[a] != blocks[b])
-    candidates &= whole * np.minimum(sizes[a], sizes[b]) >= needed * np.maximum(sizes[a], sizes[b])
-    for order in range(orders.n_orders):
-        if candidates.any():
-            prefixes = [orders.prefix(tokens, order) for tokens in sets]
-            candidates &= overlaps([prefixes[i] for i in left], [prefixes[i] for i in right]) > 0
-
-    rows, columns = candidates.any(axis=1), candidates.any(axis=0)
-    left, right = left[rows], right[columns]
-    if not len(left):
-        return left, right, np.zeros(0)
-    i, j = candidates[np.ix_(rows, columns)].nonzero()
-    common = overlaps([sets[row] for row in left], [sets[row] for row in right])[i, j]
-    either = sizes[left[i]] + sizes[right[j]] - common
-    linked = whole * common >= needed * either
-    return left[i[linked]], right[j[linked]], (common / either)[linked]
-
-
 def _least_reachable(n_nodes: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     root = np.arange(n_nodes)
     while (root[a] != root[b]).any():

@@ -4,6 +4,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -113,10 +114,19 @@ class TokenOrders:
         # In a large corpus every cell has some repeats, and only those above the usual count.
         return cls(np.maximum(levels, np.uint8(np.median(levels))), n_orders, threshold)
 
+    @cached_property
+    def spare(self) -> Fraction:
+        """The share of a set by which its prefix is longer than it has to be.
+
+        Each spare token on both sides means one more token that similar sets must have in common
+        there. That rules out long texts which only share a passage.
+        """
+        return (1 - self.threshold) / 8
+
     def prefix(self, tokens: np.ndarray, order: int) -> np.ndarray:
-        """The ranks of a set's first tokens, so many that every similar set has one of them."""
+        """The ranks of a set's first tokens: enough to meet every similar set, and the spare ones."""
         ranks = self.levels[tokens % SKETCH_CELLS].astype(np.uint64) << 59 | tokens >> 6
         if order:
             ranks[tokens % (self.n_orders - 1) != order - 1] |= 1 << 58
         length = len(tokens) - math.ceil(self.threshold * len(tokens)) + 1
-        return np.sort(ranks)[:length].view(np.int64)
+        return np.sort(ranks)[: length + int(self.spare * len(tokens))].view(np.int64)
