@@ -19,7 +19,7 @@ _DOC = "struct(doc_id, text_hash) AS doc"
 
 @dataclass(frozen=True)
 class PositionalIndex:
-    """Stored `postings`: `term`, `doc_id`, `text_hash` and `position`, counted in words from 0."""
+    """Stored `postings`: `doc_id`, `text_hash`, `position` from 0 and `term`, a word's 64-bit hash."""
 
     postings: DataFrame
 
@@ -36,8 +36,9 @@ class PositionalIndex:
                 "text_hash",
                 F.posexplode(bare_words(F.col("text"))).alias("position", "term"),
             )
+            .withColumn("term", F.xxhash64("term"))
         )
-        postings.sortWithinPartitions(F.hash("term")).write.parquet(path, compression="zstd")
+        postings.sortWithinPartitions("term").write.parquet(path)
         return cls(spark.read.schema(postings.schema).parquet(path))
 
     @classmethod
@@ -85,7 +86,8 @@ class PositionalIndex:
 
     def _rarest_first(self, phrases: DataFrame) -> DataFrame:
         """Each phrase's terms by rarity, with their distance from the rarest, if all occur."""
-        terms = phrases.selectExpr("phrase_id", "posexplode(words) AS (offset, term)")
+        hashed = "posexplode(transform(words, word -> xxhash64(word))) AS (offset, term)"
+        terms = phrases.selectExpr("phrase_id", hashed)
         frequencies = self._lists_of(terms).groupBy("term").count()
         ranked = (
             lookup_join(terms, frequencies, ["term"])

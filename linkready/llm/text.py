@@ -1,15 +1,22 @@
 """How the corpus operators take their input, and how they cut texts into words."""
 
 import string
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from itertools import filterfalse
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+
+def _run_without(characters: Iterable[str]) -> str:
+    """Java tests listed characters with one table lookup, several times faster than ranges."""
+    return "[^{}]+".format("".join(f"\\x{ord(character):02X}" for character in characters))
+
+
 # A word is a run of anything but ASCII white space, or of anything but ASCII white space, controls
 # and punctuation.
-SPACED_WORD = r"[^\x20\x09-\x0D]+"
-BARE_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+SPACED_WORD = _run_without(string.whitespace)
+BARE_WORD = _run_without(filterfalse(str.isalnum, map(chr, range(128))))
 
 # Tells documents apart even where ids are null or repeated. Rows with one key are copies.
 DOCUMENT_KEY = "struct(doc_id, xxhash64(text) AS text_hash)"
