@@ -22,9 +22,20 @@ def map_batches(
     frame: DataFrame, function: Callable[[Batches], Batches], kept: Iterable[str], added: str
 ) -> DataFrame:
     """`mapInArrow` with the `kept` columns of the frame and the `added` DDL as its schema."""
+
+    def run(batches: Batches) -> Batches:
+        yield from function(batches)
+        release_memory()
+
     share_package(frame.sparkSession)
     fields = [frame.schema[name] for name in kept] + StructType.fromDDL(added).fields
-    return frame.mapInArrow(function, StructType(fields).toNullable())
+    return frame.mapInArrow(run, StructType(fields).toNullable())
+
+
+def release_memory() -> None:
+    """Hand freed memory back, which an idle worker would otherwise hold through later stages."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def slices(batches: Batches, column: str, limit: int = SLICE_BYTES) -> Batches:

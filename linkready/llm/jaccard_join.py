@@ -26,7 +26,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from linkready.llm.batches import Batches, map_batches, slices
+from linkready.llm.batches import SLICE_BYTES, Batches, map_batches, release_memory, slices
 from linkready.llm.shingles import TokenOrders, overlaps, shingle_sets
 from linkready.llm.text import texts_of
 from linkready.scaling.components import connected_components
@@ -78,7 +78,8 @@ class JaccardJoin:
             forest = materialize(forest, "similarity-forest")
             labels = connected_components(forest).toDF("set_id", "component")
             counts = forest.groupBy("a").sum("n_links").toDF("set_id", "n_links")
-            linked = lookup_join(members, labels.join(counts, "set_id"), ["set_id"], "left", "doc_id")
+            linked = labels.join(counts, "set_id")
+            linked = lookup_join(members, linked, ["set_id"], salt_nulls_by="doc_id")
             return keep(
                 linked.selectExpr(
                     "doc_id",
@@ -205,33 +206,46 @@ class JaccardJoin:
         )
         room = f"greatest(size / {self.shingles_per_block}, 1 / {self.sets_per_block})"
         needs = anchored.groupBy("anchor").agg(F.expr(f"ceil(sum({room})) AS n_blocks"))
-        block = "xxhash64(anchor, pmod(xxhash64(set_id), n_blocks)) AS block"
-        return lookup_join(anchored, needs, ["anchor"]).selectExpr("set_id", "size", "n_docs", block)
+        return lookup_join(anchored, needs, ["anchor"]).selectExpr(
+            "set_id", "size", "n_docs", "xxhash64(anchor, pmod(xxhash64(set_id), n_blocks)) block"
+        )
 
     def _verify(self, tile: pa.Table, orders: TokenOrders) -> tuple[np.ndarray, ...]:
         """The links between a tile's two blocks, as two row numbers and a similarity each."""
-        sets = shingle_sets(tile["text"].combine_chunks(), self.width)
-        sizes, blocks = np.array(list(map(len, sets))), tile["block"].to_numpy()
+        batches = slices(tile.to_batches(), "text")
+        sets = [tokens for batch in batches for tokens in shingle_sets(batch["text"], self.width)]
+        blocks = tile["block"].to_numpy()
         left, right = (np.flatnonzero(blocks == tile[end].to_numpy()) for end in ("low", "high"))
-        needed, whole = orders.threshold.as_integer_ratio()
-
-        a, b = np.ix_(left, right)
-        candidates = (a < b) | (blocks[a] != blocks[b])
-        candidates &= (whole * sizes[a] >= needed * sizes[b]) & (whole * sizes[b] >= needed * sizes[a])
-        for order in range(self.n_orders):
-            if candidates.any():
-                prefixes = [orders.prefix(tokens, order) for tokens in sets]
-                candidates &= overlaps([prefixes[i] for i in left], [prefixes[i] for i in right]) > 0
-
-        rows, columns = candidates.any(axis=1), candidates.any(axis=0)
-        left, right = left[rows], right[columns]
-        if not len(left):
-            return left, right, np.zeros(0)
-        i, j = candidates[np.ix_(rows, columns)].nonzero()
-        common = overlaps([sets[row] for row in left], [sets[row] for row in right])[i, j]
-        either = sizes[left[i]] + sizes[right[j]] - common
-        linked = whole * common >= needed * either
-        return left[i[linked]], right[j[linked]], (common / either)[linked]
+        links = _links_between(sets, left, right, orders)
+        del sets
+        if tile.nbytes > SLICE_BYTES // 16:
+            release_memory()
+        return links
+
+
+def _links_between(
+    sets: list[np.ndarray], left: np.ndarray, right: np.ndarray, orders: TokenOrders
+) -> tuple[np.ndarray, ...]:
+    """Intersect the size filter and the prefix filters of all orders, then verify what is left."""
+    sizes = np.array(list(map(len, sets)))
+    needed, whole = orders.threshold.as_integer_ratio()
+    a, b = np.ix_(left, right)
+    candidates = (a < b) | (not np.array_equal(left, right))
+    candidates &= whole * np.minimum(sizes[a], sizes[b]) >= needed * np.maximum(sizes[a], sizes[b])
+    for order in range(orders.n_orders):
+        if candidates.any():
+            prefixes = [orders.prefix(tokens, order) for tokens in sets]
+            candidates &= overlaps([prefixes[i] for i in left], [prefixes[i] for i in right]) > 0
+
+    rows, columns = candidates.any(axis=1), candidates.any(axis=0)
+    left, right = left[rows], right[columns]
+    if not len(left):
+        return left, right, np.zeros(0)
+    i, j = candidates[np.ix_(rows, columns)].nonzero()
+    common = overlaps([sets[row] for row in left], [sets[row] for row in right])[i, j]
+    either = sizes[left[i]] + sizes[right[j]] - common
+    linked = whole * common >= needed * either
+    return left[i[linked]], right[j[linked]], (common / either)[linked]
 
 
 def _shared_postings(rows: DataFrame) -> DataFrame:
@@ -266,7 +280,7 @@ def _visits(postings: DataFrame, orders: TokenOrders, n_orders: int) -> DataFram
         .groupBy("set_id", "size", "block", "host", "order_no")
         .count()
         .where(f"count > {times(orders.spare, times(orders.threshold, 'size'))}")
-        .groupBy("set_id", F.expr("least(block, host) AS low"), F.expr("greatest(block, host) high"))
+        .groupBy("set_id", F.expr("least(block, host) low"), F.expr("greatest(block, host) high"))
         .count()
         .where(f"count = {n_orders}")
         .drop("count")

@@ -22,7 +22,14 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkready.llm.batches import Batches, all_characters, code_points, map_batches, slices
+from linkready.llm.batches import (
+    Batches,
+    all_characters,
+    code_points,
+    map_batches,
+    release_memory,
+    slices,
+)
 from linkready.llm.text import pick, sound_text, texts_of
 from linkready.scaling.workers import share_package
 
@@ -121,6 +128,7 @@ class LanguageProfiles:
                 some = texts.iloc[start : start + _TEXTS_AT_ONCE].tolist()
                 profiles = _unit_rows(bundle(some, np.arange(len(some))))
                 cosines[start : start + len(some)] = (profiles @ prototypes.value.T).round(9)
+            release_memory()
             has_letter = np.array([bool(_LETTER.search(text)) for text in texts], bool)
             return pd.DataFrame(
                 {
@@ -195,7 +203,7 @@ def _bind(trigrams: np.ndarray) -> np.ndarray:
     """Trigram vectors as packed bits, 1 for -1, so that multiplying is an exclusive or."""
     bound = np.zeros((len(trigrams), DIMENSIONS // 8), np.uint8)
     for place in range(3):
-        codes, letters = pd.factorize(trigrams >> place * _CODE_POINT_BITS & 2**_CODE_POINT_BITS - 1)
+        codes, letters = pd.factorize((trigrams >> place * _CODE_POINT_BITS) % 2**_CODE_POINT_BITS)
         vectors = np.frombuffer(b"".join(map(letter_bits, letters.tolist())), np.uint8)
         bound ^= np.roll(vectors.reshape(-1, DIMENSIONS // 8), place, axis=1)[codes]
     return bound

@@ -124,7 +124,7 @@ class TokenOrders:
         return (1 - self.threshold) / 8
 
     def prefix(self, tokens: np.ndarray, order: int) -> np.ndarray:
-        """The ranks of a set's first tokens: enough to meet every similar set, and the spare ones."""
+        """The ranks of a set's first tokens: enough to meet every similar set, and some spare."""
         ranks = self.levels[tokens % SKETCH_CELLS].astype(np.uint64) << 59 | tokens >> 6
         if order:
             ranks[tokens % (self.n_orders - 1) != order - 1] |= 1 << 58
