@@ -1,8 +1,9 @@
 """A positional inverted index over documents, and phrase and proximity search in it.
 
-The index is sharded by document, as in a search engine: each task inverts the documents that it
-reads and writes their postings term by term. So building it shuffles nothing, and the list of a
-very frequent term is spread over all shards. Everything runs in DataFrame functions.
+The index is a table with one posting per word, sharded by document as in a search engine. So
+building it neither shuffles nor sorts, and the list of a very frequent term is spread over all
+shards. A search takes all its phrases at once, and gathers the lists of their terms from every
+shard by a join. Everything runs in DataFrame functions.
 """
 
 from dataclasses import dataclass
@@ -19,7 +20,7 @@ _DOC = "struct(doc_id, text_hash) AS doc"
 
 @dataclass(frozen=True)
 class PositionalIndex:
-    """Stored `postings`: `doc_id`, `text_hash`, `position` from 0 and `term`, a word's 64-bit hash."""
+    """Stored `postings`: `doc_id`, `text_hash`, `position`, in words from 0, and `term`."""
 
     postings: DataFrame
 
@@ -36,9 +37,8 @@ class PositionalIndex:
                 "text_hash",
                 F.posexplode(bare_words(F.col("text"))).alias("position", "term"),
             )
-            .withColumn("term", F.xxhash64("term"))
         )
-        postings.sortWithinPartitions("term").write.parquet(path)
+        postings.write.parquet(path, compression="zstd")
         return cls(spark.read.schema(postings.schema).parquet(path))
 
     @classmethod
@@ -86,8 +86,7 @@ class PositionalIndex:
 
     def _rarest_first(self, phrases: DataFrame) -> DataFrame:
         """Each phrase's terms by rarity, with their distance from the rarest, if all occur."""
-        hashed = "posexplode(transform(words, word -> xxhash64(word))) AS (offset, term)"
-        terms = phrases.selectExpr("phrase_id", hashed)
+        terms = phrases.selectExpr("phrase_id", "posexplode(words) AS (offset, term)")
         frequencies = self._lists_of(terms).groupBy("term").count()
         ranked = (
             lookup_join(terms, frequencies, ["term"])
@@ -110,7 +109,7 @@ class PositionalIndex:
         rarest = plans.selectExpr(
             "phrase_id", "terms[0].term AS term", "coalesce(get(terms, 1), terms[0]) AS second"
         )
-        wanted = measured_join(self.postings, rarest, ["term"], "inner").selectExpr(
+        wanted = measured_join(self._lists_of(rarest), rarest, ["term"], "inner").selectExpr(
             _DOC, "phrase_id", "position AS anchor", "second.*"
         )
         confirmed = _confirmed(wanted, self._lists_of(rarest.select("second.term")), slop)
@@ -130,7 +129,8 @@ def _gaps(direction: int, n_terms: str) -> Column:
     """The fewest words skipped in walking from the anchor over all terms on one side, or null."""
     return F.expr(
         f"""aggregate(seen, struct(0 AS n, 0 AS shift),
-            (walk, term) -> IF(term.distance = {direction} * (walk.n + 1) AND term.shift >= walk.shift,
+            (walk, term) -> IF(
+                term.distance = {direction} * (walk.n + 1) AND term.shift >= walk.shift,
                 struct(walk.n + 1 AS n, term.shift AS shift), walk),
             walk -> IF(walk.n = {n_terms}, walk.shift, NULL))"""
     )
