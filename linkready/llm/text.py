@@ -21,6 +21,8 @@ BARE_WORD = _run_without(filterfalse(str.isalnum, map(chr, range(128))))
 # Tells documents apart even where ids are null or repeated. Rows with one key are copies.
 DOCUMENT_KEY = "struct(doc_id, xxhash64(text) AS text_hash)"
 
+_REPEATS_AT_ONCE = 65_536
+
 
 def pick(frame: DataFrame, *names: str) -> DataFrame:
     """The first column of each exact name, whatever other columns repeat or resemble the name."""
@@ -60,4 +62,6 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
 
 def repeat_rows(frame: DataFrame, count: str) -> DataFrame:
     """Each row as often as its column `count` says, without that column."""
-    return frame.withColumn(count, F.explode(F.sequence(F.lit(1), count))).drop(count)
+    left = F.expr(f"explode(sequence({count}, 1, -{_REPEATS_AT_ONCE}))")
+    copy = F.expr(f"explode(sequence(1, least({count}, {_REPEATS_AT_ONCE})))")
+    return frame.withColumn(count, left).withColumn(count, copy).drop(count)
