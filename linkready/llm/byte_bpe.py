@@ -4,11 +4,12 @@ Merges never cross the boundary between two pre-tokens, so a text can be encoded
 cut at such boundaries. A long text is dealt to many tasks as overlapping chunks, and each chunk is
 pre-tokenised as if the text began there. Its first boundaries may be wrong, but once it has one in
 common with the chunk before, the two agree from there on. That boundary is their seam. Chunks that
-have none, because one pre-token fills their overlap, are fused. The parts between seams are then
+have none, because one pre-token fills their overlap, are fused. The pieces between seams are then
 encoded in parallel and put together in order. A text of one chunk has no seam and is not shuffled.
 """
 
 import base64
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from functools import cache, cached_property
 from itertools import pairwise
@@ -37,10 +38,13 @@ from linkready.llm.text import DOCUMENT_KEY, pick, repeat_rows, texts_of
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Under that pattern, whether a place is a boundary depends on this many characters around it.
 CONTEXT_CHARS = 4
-CHUNK_CHARS, OVERLAP_CHARS = 65_536, 256
+CHUNK_CHARS, OVERLAP_CHARS = 32_768, 256
 
 _PRE_TOKEN = regex.compile(SPLIT_PATTERN)
 _IDS = pa.list_(pa.int32())
+_OVERLAP = pa.struct({"boundaries": pa.map_(pa.int32(), pa.int32()), "middle": pa.int32()})
+# Pieces travel as UTF-8 with this byte, which UTF-8 never uses, before each.
+_MARK = b"\xff"
 
 
 def pre_tokens(text: str) -> list[str]:
@@ -74,9 +78,9 @@ class Vocabulary:
 
     ranks: dict[bytes, int]
 
-    def encode(self, texts: pa.Array) -> pa.ListArray:
-        """The ids of each text. Every distinct pre-token is merged once."""
-        pieces = pa.array(map(pre_tokens, texts.to_pylist()), pa.list_(pa.string()))
+    def encode(self, texts: Iterable[list[str] | list[bytes]]) -> pa.ListArray:
+        """The ids of each text, given as its pieces. Every distinct piece is merged once."""
+        pieces = pa.array(texts, pa.list_(pa.string()))
         coded = pieces.values.dictionary_encode()
         distinct = coded.dictionary.to_numpy(zero_copy_only=False)
         ids = pa.array(map(self._merger.encode_ordinary, distinct), _IDS).take(coded.indices)
@@ -126,14 +130,15 @@ class ByteBpe:
         """
         texts = texts_of(docs)
         is_long = F.length("text") > self._chunk + self._overlap
-        parts = self._encode_parts(self._stitch(self._pretokenize(texts.where(is_long))), packed)
+        parts = self._stitch(self._pretokenize(texts.where(is_long)))
+        parts = self._encode_parts(parts, lambda marked: marked.split(_MARK)[1:], packed)
         in_order = (
             "listagg(token_ids) WITHIN GROUP (ORDER BY part_no)"
             if packed
             else "flatten(sort_array(collect_list(struct(part_no, token_ids))).token_ids)"
         )
         gathered = parts.groupBy("doc", "copies").agg(F.expr(f"{in_order} AS token_ids"))
-        encoded = self._encode_parts(texts.where(~is_long), packed).union(
+        encoded = self._encode_parts(texts.where(~is_long), pre_tokens, packed).union(
             repeat_rows(gathered, "copies").select("doc.doc_id", "token_ids")
         )
         n_tokens = "length(token_ids) div 4" if packed else "bigint(size(token_ids))"
@@ -162,7 +167,7 @@ class ByteBpe:
         return map_batches(columns, decode_batches, ["doc_id", *kept], "decoded binary")
 
     def _pretokenize(self, texts: DataFrame) -> DataFrame:
-        """Chunks with the boundaries that they see in the overlaps at their `head` and `tail`."""
+        """Chunks as marked `text`, with what they see of the overlaps at `head` and `tail`."""
         step, overlap = self._chunk, self._overlap
 
         def cut(batches: Batches) -> Batches:
@@ -173,21 +178,16 @@ class ByteBpe:
                 ]
                 yield pa.record_batch({"doc": batch["doc"], "chunks": chunks})
 
-        def possible_seams(text: str, boundaries: np.ndarray, start: int) -> list[int]:
-            """White space that ends a text splits differently, so no seam follows a run of it."""
-            first, last = start + CONTEXT_CHARS, start + overlap - CONTEXT_CHARS
-            sure = boundaries[(first <= boundaries) & (boundaries <= last)].tolist()
-            return [at - start for at in sure if not text[at - 2 : at].isspace()]
-
-        def find_boundaries(batches: Batches) -> Batches:
+        def split(batches: Batches) -> Batches:
             for batch in slices(batches, "text"):
-                found = [
-                    (text, offsets_of(list(map(len, pre_tokens(text)))))
-                    for text in batch["text"].to_pylist()
-                ]
-                heads = pa.array([possible_seams(*chunk, 0) for chunk in found], _IDS)
-                tails = pa.array([possible_seams(*chunk, step) for chunk in found], _IDS)
-                yield batch.append_column("head", heads).append_column("tail", tails)
+                chunks = (_split_chunk(text, step, overlap) for text in batch["text"].to_pylist())
+                marked, heads, tails = zip(*chunks)
+                yield (
+                    batch.drop_columns("text")
+                    .append_column("text", pa.array(marked))
+                    .append_column("head", pa.array(heads, _OVERLAP))
+                    .append_column("tail", pa.array(tails, _OVERLAP))
+                )
 
         keyed = texts.selectExpr(f"{DOCUMENT_KEY} AS doc", "text")
         chunks = (
@@ -196,35 +196,53 @@ class ByteBpe:
             .groupBy("doc", "chunk_no", "text")
             .agg(F.count("*").alias("copies"))
         )
-        overlaps = "head array<int>, tail array<int>"
-        return map_batches(chunks, find_boundaries, chunks.columns, overlaps)
+        seen = "struct<boundaries: map<int, int>, middle: int>"
+        added = f"text binary, head {seen}, tail {seen}"
+        return map_batches(chunks, split, ["doc", "chunk_no", "copies"], added)
 
     def _stitch(self, chunks: DataFrame) -> DataFrame:
         """The `text` from seam to seam. A window holds one document, which was one row before."""
         in_order = Window.partitionBy("doc").orderBy("chunk_no")
-        seam = F.array_min(F.array_intersect(F.lag("tail").over(in_order), "head"))
-        start = F.coalesce("seam", F.lit(0))
-        end = self._chunk + F.lead(start, 1, self._overlap).over(in_order)
+        earlier = F.lag(F.map_keys("tail.boundaries")).over(in_order)
+        seam = F.array_min(F.array_intersect(earlier, F.map_keys("head.boundaries")))
+        start = "IF(chunk_no = 0, 0, coalesce(head.boundaries[seam], head.middle))"
+        end = "IF(next IS NULL, length(text), coalesce(tail.boundaries[next.seam], tail.middle))"
         return (
             chunks.withColumn("seam", seam)
-            .withColumns(
-                {
-                    "text": F.substr("text", start + 1, end - start),
-                    "part_no": F.count("seam").over(in_order),
-                }
-            )
+            .withColumn("next", F.lead(F.struct("seam")).over(in_order))
+            .withColumn("part_no", F.count("seam").over(in_order))
+            .withColumn("text", F.expr(f"substr(text, {start} + 1, {end} - {start})"))
             .groupBy("doc", "copies", "part_no")
             .agg(F.expr("listagg(text) WITHIN GROUP (ORDER BY chunk_no) AS text"))
             .repartition("doc", "part_no")
         )
 
-    def _encode_parts(self, parts: DataFrame, packed: bool) -> DataFrame:
+    def _encode_parts(self, parts: DataFrame, pieces_of: Callable, packed: bool) -> DataFrame:
         def encode_batches(batches: Batches) -> Batches:
             for batch in slices(batches, "text"):
-                ids = self._vocabulary.value.encode(batch["text"])
+                ids = self._vocabulary.value.encode(map(pieces_of, batch["text"].to_pylist()))
                 if packed:
                     ids = cut_bytes(ids.values.to_numpy().astype("<u4"), 4 * ids.offsets.to_numpy())
                 yield batch.drop_columns("text").append_column("token_ids", ids)
 
         ids = "token_ids binary" if packed else "token_ids array<int>"
         return map_batches(parts, encode_batches, parts.drop("text").columns, ids)
+
+
+def _split_chunk(text: str, step: int, overlap: int) -> tuple[bytes, tuple, tuple]:
+    """The marked pieces, and where in them both overlaps have their boundaries and their middle.
+
+    Boundaries go by their place in the overlap. Those too near its ends to be sure are left out.
+    """
+    pieces = pre_tokens(text)
+    starts = offsets_of(list(map(len, pieces)))
+
+    def byte_at(place: int) -> int:
+        return len(text[:place].encode()) + starts.searchsorted(place)
+
+    def seen_from(first: int) -> tuple[dict[int, int], int]:
+        places = starts - first
+        sure = places[(CONTEXT_CHARS <= places) & (places <= overlap - CONTEXT_CHARS)]
+        return {at: byte_at(first + at) for at in sure}, byte_at(first + overlap // 2)
+
+    return _MARK + _MARK.join(map(str.encode, pieces)), seen_from(0), seen_from(step)
