@@ -4,7 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkready.llm.positional_index import PositionalIndex
-from linkready.llm.text import DOCUMENT_KEY, bare_words, pick, sound_text, texts_of
+from linkready.llm.text import (
+    DOCUMENT_KEY,
+    bare_words,
+    filter_documents,
+    pick,
+    sound_text,
+    texts_of,
+)
 from linkready.scaling.evaluation import evaluate_once
 from linkready.scaling.joins import lookup_join, measured_join, restrict_to
 from linkready.scaling.scratch import materialize, workspace
@@ -89,4 +96,4 @@ def drop_contaminated(
     with workspace(docs.sparkSession, "contaminated") as keep:
         leaks = find_leaks(PositionalIndex.build(docs), benchmark, window, slop)
         ids = keep(leaks.select("doc.doc_id").distinct())
-    return restrict_to(docs, ids, ids.count(), "anti")
+    return filter_documents(docs, lambda rows: restrict_to(rows, ids, ids.count(), "anti"))

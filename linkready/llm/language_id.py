@@ -30,7 +30,7 @@ from linkready.llm.batches import (
     release_memory,
     slices,
 )
-from linkready.llm.text import pick, sound_text, texts_of
+from linkready.llm.text import filter_documents, pick, sound_text, texts_of
 from linkready.scaling.workers import share_package
 
 DIMENSIONS = 2048
@@ -108,11 +108,13 @@ class LanguageProfiles:
         text, and only those without letters go.
         """
         text = sound_text("text")
-        if not self.languages:
-            return docs.where(text.rlike(_LETTER.pattern))
-        predicted = self._prediction(docs.sparkSession, text)
-        is_wanted = predicted["lang_pred"].isin(*(self.languages if wanted is None else wanted))
-        return docs.where(is_wanted & (predicted["score"] >= min_score))
+        if self.languages:
+            predicted = self._prediction(docs.sparkSession, text)
+            is_wanted = predicted["lang_pred"].isin(*(self.languages if wanted is None else wanted))
+            is_kept = is_wanted & (predicted["score"] >= min_score)
+        else:
+            is_kept = text.rlike(_LETTER.pattern)
+        return filter_documents(docs, lambda rows: rows.where(is_kept))
 
     def _prediction(self, spark: SparkSession, text: Column) -> Column:
         if not self.languages:

@@ -33,6 +33,19 @@ def pick(frame: DataFrame, *names: str) -> DataFrame:
     return numbered.select(*(f"c{columns.index(name)}" for name in names)).toDF(*names)
 
 
+def filter_documents(docs: DataFrame, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The rows that `choose` returns, with all columns under their own names and in their order.
+
+    It gets the first `doc_id` and `text` as they are, and the others under names that cannot clash.
+    """
+    columns = docs.columns
+    neutral = [
+        name if name in ("doc_id", "text") and columns.index(name) == place else f"c{place}"
+        for place, name in enumerate(columns)
+    ]
+    return choose(docs.toDF(*neutral)).select(neutral).toDF(*columns)
+
+
 def texts_of(docs: DataFrame, *others: str) -> DataFrame:
     """`doc_id`, `text` and the named `others`. Null text is empty, and broken UTF-8 is U+FFFD."""
     return pick(docs, "doc_id", "text", *others).withColumn("text", sound_text("text"))

@@ -56,9 +56,10 @@ def test_a_stored_index_gives_spans_and_gaps_without_any_broadcast(spark, tmp_pa
 
 def test_ten_words_contaminate_and_nine_do_not(spark):
     rows = enumerate(["x 2 3 4 5 6 7 8 9 10 11 x", "1 2 3 4 5 6 7 8 9 x 10", None])
-    docs = docs_of(spark, rows, clashing=CLASHING)
+    docs = docs_of(spark, rows, clashing=(*CLASHING, "DOC_ID", "text")).selectExpr("1 AS c1", "*")
     kept = drop_contaminated(docs, docs_of(spark, [(1, "1 2 3 4 5 6 7 8 9 10 11 12")], ITEMS))
-    assert rows_of(kept) == rows_of(docs.where("doc_id > 0"))
+    assert kept.columns == docs.columns
+    assert rows_of(kept) == rows_of(docs)[1:]
 
 
 def test_empty_tables(spark):

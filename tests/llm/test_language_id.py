@@ -59,7 +59,7 @@ def test_unseen_and_odd_texts(spark, profiles):
 
 def test_only_recognized_and_wanted_languages_are_kept(spark, profiles):
     rows = enumerate(["takmir nos leptak", "ktarmi sno plekta", "γειά σου κόσμε μου", None, "42"])
-    docs = docs_of(spark, rows, clashing=CLASHING)
+    docs = docs_of(spark, rows, clashing=(*CLASHING, "TEXT", "text"))
     assert profiles.keep_recognized(docs).collect() == docs.where("doc_id < 2").collect()
     assert rows_of(profiles.keep_recognized(docs, wanted=["two"]), "doc_id") == [(1,)]
 
