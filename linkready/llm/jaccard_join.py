@@ -13,11 +13,14 @@ several orders leaves little else than true links (Rong et al., 2013). The steps
    for the tile's pairs, verifies those left, and passes on one edge and one count per set.
 5. Connected components join the edges.
 
-So a large group of near copies is spread over many tiles, and its pairs never become rows.
+So a large group of near copies is spread over many tiles, and its pairs never become rows. Counting
+its links still takes a tile for every two blocks. Where only the components are wanted, a few tiles
+per block first prove the group to be one family, within which nothing more is compared.
 """
 
 from dataclasses import dataclass
 from fractions import Fraction
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -28,13 +31,28 @@ from pyspark.sql import functions as F
 
 from linkready.llm.batches import SLICE_BYTES, Batches, map_batches, release_memory, slices
 from linkready.llm.shingles import TokenOrders, overlaps, shingle_sets
-from linkready.llm.text import texts_of
+from linkready.llm.text import filter_documents, texts_of
 from linkready.scaling.components import connected_components
 from linkready.scaling.joins import lookup_join, measured_join, never_broadcast, restrict_to
 from linkready.scaling.partitions import task_count
 from linkready.scaling.scratch import materialize, materialize_counted, workspace
 
 _TOKENS = pa.list_(pa.int64())
+_TILE = ("least(block, host) AS low", "greatest(block, host) AS high")
+
+
+class _Sets(NamedTuple):
+    """A corpus as its texts, each row's set, the shared first prefix tokens and the orders."""
+
+    texts: DataFrame
+    members: DataFrame
+    postings: DataFrame
+    orders: Broadcast
+
+    def texts_for(self, chosen: DataFrame, n_chosen: int) -> DataFrame:
+        """One `text` for each `set_id` of a table that has at most `n_chosen` rows."""
+        texts = restrict_to(self.texts.toDF("set_id", "text"), chosen.select("set_id"), n_chosen)
+        return texts.groupBy("set_id").agg(F.min("text").alias("text"))
 
 
 @dataclass(frozen=True)
@@ -52,6 +70,7 @@ class JaccardJoin:
     n_orders: int = 3
     sets_per_block: int = 512
     shingles_per_block: int = 1_000_000
+    min_crowd: int = 4096
 
     def __post_init__(self):
         if not (0 < self.threshold <= 1 and self.width >= 1 and 1 <= self.n_orders <= 64):
@@ -63,23 +82,14 @@ class JaccardJoin:
         The component is named by the least id that links lead to, the row's own included.
         `n_links` counts the other documents that it is linked with directly, copies too.
         """
-
-        def summarize(tile: pa.Table) -> pa.Table:
-            a, b, _ = self._verify(tile, orders.value)
-            ids, n_docs = tile["set_id"].to_numpy(), tile["n_docs"].to_numpy()
-            n_links = np.zeros(len(ids), np.int64)
-            np.add.at(n_links, np.r_[a, b], n_docs[np.r_[b, a]])
-            roots = ids[_least_reachable(len(ids), a, b)]
-            return pa.table({"a": ids, "b": roots, "n_links": n_links}).filter(n_links > 0)
-
         with workspace(docs.sparkSession, "similarity-components") as keep:
-            members, tiles, orders = self._prepare(docs)
-            forest = tiles.applyInArrow(summarize, "a long, b long, n_links long")
-            forest = materialize(forest, "similarity-forest")
+            sets = self._distinct_sets(docs)
+            blocks, _ = self._blocks(_anchored(sets))
+            forest = self._forest(self._tiles(sets, blocks), sets.orders)
             labels = connected_components(forest).toDF("set_id", "component")
             counts = forest.groupBy("a").sum("n_links").toDF("set_id", "n_links")
             linked = labels.join(counts, "set_id")
-            linked = lookup_join(members, linked, ["set_id"], salt_nulls_by="doc_id")
+            linked = lookup_join(sets.members, linked, ["set_id"], salt_nulls_by="doc_id")
             return keep(
                 linked.selectExpr(
                     "doc_id",
@@ -89,17 +99,42 @@ class JaccardJoin:
                 )
             )
 
+    def groups(self, docs: DataFrame) -> DataFrame:
+        """For each row: `doc_id` and the same `component_id` as in `components`.
+
+        Links are not counted, so a group of near copies costs time in proportion to its size. Only
+        a text that resembles the group and yet falls outside it is compared with all of it.
+        """
+        with workspace(docs.sparkSession, "similarity-groups") as keep:
+            sets = self._distinct_sets(docs)
+            blocks, n_crowded = self._blocks(_anchored(sets))
+            if n_crowded:
+                families = self._families(sets, blocks.where(self._is_crowded), n_crowded)
+                related = lookup_join(blocks, families, ["set_id"])
+                related = related.withColumn("anchor", F.xxhash64("anchor", "family"))
+                blocks, _ = self._blocks(related.drop("n_blocks", "slot", "block"))
+            edges = self._forest(self._tiles(sets, blocks), sets.orders).select("a", "b")
+            labels = connected_components(edges.union(families) if n_crowded else edges)
+            labels = labels.toDF("set_id", "component")
+            linked = lookup_join(sets.members, labels, ["set_id"], salt_nulls_by="doc_id")
+            return keep(
+                linked.selectExpr("doc_id", "coalesce(component, set_id, doc_id) AS component_id")
+            )
+
     def links(self, docs: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The linked sets (`set_a` < `set_b`, `similarity`), and each row's `set_id` or null."""
-        members, tiles, orders = self._prepare(docs)
+        sets = self._distinct_sets(docs)
+        blocks, _ = self._blocks(_anchored(sets))
+        orders = sets.orders
 
         def list_links(tile: pa.Table) -> pa.Table:
             a, b, similarity = self._verify(tile, orders.value)
             low, high = np.sort(tile["set_id"].to_numpy()[[a, b]], axis=0)
             return pa.table({"set_a": low, "set_b": high, "similarity": similarity})
 
+        tiles = _by_tile(self._tiles(sets, blocks))
         found = tiles.applyInArrow(list_links, "set_a long, set_b long, similarity double")
-        return found, members.select("doc_id", "set_id")
+        return found, sets.members.select("doc_id", "set_id")
 
     def deduplicate(self, docs: DataFrame) -> DataFrame:
         """One row of `docs`, with all its columns, for the least id of each component.
@@ -108,24 +143,31 @@ class JaccardJoin:
         repeated rows are shuffled.
         """
         affected = (
-            self.components(docs)
+            self.groups(docs)
             .groupBy("doc_id")
             .agg(F.expr("count(*) AS n_rows"), F.expr("every(doc_id = component_id) AS is_least"))
             .where("doc_id IS NOT NULL AND (n_rows > 1 OR NOT is_least)")
         )
         affected, n_repeated = materialize_counted(affected, "near-duplicates", "is_least")
-        kept = restrict_to(docs, affected.select("doc_id"), affected.count(), "anti")
-        if n_repeated:
-            repeated = restrict_to(docs, affected.where("is_least").select("doc_id"), n_repeated)
-            kept = kept.union(repeated.dropDuplicates(["doc_id"]))
-        return kept
+
+        def once_each(rows: DataFrame) -> DataFrame:
+            kept = restrict_to(rows, affected.select("doc_id"), affected.count(), "anti")
+            if not n_repeated:
+                return kept
+            repeated = restrict_to(rows, affected.where("is_least").select("doc_id"), n_repeated)
+            return kept.union(repeated.dropDuplicates(["doc_id"]))
+
+        return filter_documents(docs, once_each)
 
     @property
     def _ratio(self) -> Fraction:
         return Fraction(self.threshold).limit_denominator(1_000_000)
 
-    def _prepare(self, docs: DataFrame) -> tuple[DataFrame, GroupedData, Broadcast]:
-        """Each row's set, the candidate texts grouped by tile, and the orders."""
+    @property
+    def _is_crowded(self) -> str:
+        return f"crowd >= {self.min_crowd}"
+
+    def _distinct_sets(self, docs: DataFrame) -> _Sets:
         texts = texts_of(docs).withColumn("doc_id", F.col("doc_id").cast("long"))
         orders = docs.sparkSession.sparkContext.broadcast(
             TokenOrders.of_corpus(texts, self.width, self.n_orders, self._ratio)
@@ -137,24 +179,55 @@ class JaccardJoin:
         members = lookup_join(rows.drop("prefix"), sets, ["fingerprint"], salt_nulls_by="doc_id")
         members, n_copies = materialize_counted(members, "set-members", "doc_id <> set_id")
         copies = members.where("doc_id <> set_id").select("doc_id")
-
         postings = _shared_postings(restrict_to(rows, copies, n_copies, "anti"))
-        blocks = materialize(self._blocks(postings, members), "set-blocks")
-        postings = measured_join(postings.withColumn("order_no", F.lit(0)), blocks, ["set_id"])
+        return _Sets(texts, members, postings, orders)
+
+    def _tiles(self, sets: _Sets, blocks: DataFrame) -> DataFrame:
+        """The text of each set in `blocks`, once for every tile that all orders let it into."""
+        orders, blocks = sets.orders, blocks.drop("crowd", "anchor", "n_blocks", "slot")
+        postings = sets.postings.withColumn("order_no", F.lit(0))
+        postings = measured_join(postings, blocks, ["set_id"], "inner")
         visits, n_visits = materialize_counted(_visits(postings, orders.value, 1), "set-visits")
-        visitors = (
-            restrict_to(texts.toDF("set_id", "text"), visits.select("set_id"), n_visits)
-            .groupBy("set_id")
-            .agg(F.min("text").alias("text"))
-        )
-        visitors = materialize(visitors.join(blocks, "set_id"), "visitors")
+        visitors = materialize(sets.texts_for(visits, n_visits).join(blocks, "set_id"), "visitors")
         if self.n_orders > 1:
             later = _visits(self._later_postings(visitors, orders), orders.value, self.n_orders - 1)
             visits = materialize(visits.intersect(later), "set-visits")
+        return measured_join(visitors, visits, ["set_id"], "inner")
 
-        tiles = measured_join(visitors, visits, ["set_id"], "inner")
-        tiles = tiles.repartition(task_count(docs.sparkSession), "low", "high")
-        return members, tiles.groupBy("low", "high"), orders
+    def _forest(self, tiles: DataFrame, orders: Broadcast) -> DataFrame:
+        """Per tile, an edge from each linked set `a` to its root `b`, and its `n_links` there."""
+
+        def summarize(tile: pa.Table) -> pa.Table:
+            a, b, _ = self._verify(tile, orders.value)
+            ids, n_docs = tile["set_id"].to_numpy(), tile["n_docs"].to_numpy()
+            n_links = np.zeros(len(ids), np.int64)
+            np.add.at(n_links, np.r_[a, b], n_docs[np.r_[b, a]])
+            roots = ids[_least_reachable(len(ids), a, b)]
+            return pa.table({"a": ids, "b": roots, "n_links": n_links}).filter(n_links > 0)
+
+        forest = _by_tile(tiles).applyInArrow(summarize, "a long, b long, n_links long")
+        return materialize(forest, "similarity-forest")
+
+    def _families(self, sets: _Sets, crowded: DataFrame, n_crowded: int) -> DataFrame:
+        """`set_id` and `family` wherever few tiles prove more than a block of sets to be connected.
+
+        The blocks of an anchor form a ring in which each meets its two neighbours, and the first
+        blocks of different anchors are joined as usual. Links missed here are found afterwards.
+        """
+        across = self._tiles(sets, crowded.where("slot = 0"))
+        sides = ", ".join(f"xxhash64(anchor, pmod(slot + {step}, n_blocks))" for step in (-1, 1))
+        ringed = crowded.where("n_blocks > 1")
+        around = (
+            sets.texts_for(ringed, n_crowded)
+            .join(ringed, "set_id")
+            .selectExpr("*", f"explode(array_distinct(array({sides}))) AS host")
+            .selectExpr("*", *_TILE)
+        )
+        forest = self._forest(across.union(around.select(across.columns)), sets.orders)
+        labels = connected_components(forest).toDF("set_id", "family")
+        large = labels.groupBy("family").count().where(f"count > {self.sets_per_block}")
+        families = lookup_join(labels, large, ["family"], "semi")
+        return materialize(families.select("set_id", "family"), "set-families")
 
     def _describe(self, texts: DataFrame, orders: Broadcast) -> DataFrame:
         """Each row's set `size`, its `fingerprint` (null if it cannot link) and first `prefix`."""
@@ -188,7 +261,7 @@ class JaccardJoin:
                 prefixes = pa.array(prefixes, pa.list_(_TOKENS))
                 yield batch.drop_columns("text").append_column("prefixes", prefixes)
 
-        kept = ("set_id", "block", "size")
+        kept = visitors.drop("text", "n_docs").columns
         texts, added = visitors.select(*kept, "text"), "prefixes array<array<long>>"
         return (
             materialize(map_batches(texts, add_prefixes, kept, added), "later-prefixes")
@@ -196,19 +269,14 @@ class JaccardJoin:
             .selectExpr(*kept, "order_no", "posexplode(prefix) AS (place, token)")
         )
 
-    def _blocks(self, postings: DataFrame, members: DataFrame) -> DataFrame:
-        """Each set's `size`, `n_docs` and `block`. Sizes in a block differ by an eighth at most."""
-        anchored = (
-            postings.groupBy("set_id")
-            .agg(F.expr("max(struct(count, token)) AS most_crowded"))
-            .join(members.where("doc_id = set_id").dropDuplicates(["set_id"]), "set_id")
-            .withColumn("anchor", F.expr("xxhash64(most_crowded, floor(log(1.125, size)))"))
-        )
+    def _blocks(self, anchored: DataFrame) -> tuple[DataFrame, int]:
+        """Each set's `slot` among its anchor's `n_blocks` and `block`; and how many are crowded."""
         room = f"greatest(size / {self.shingles_per_block}, 1 / {self.sets_per_block})"
         needs = anchored.groupBy("anchor").agg(F.expr(f"ceil(sum({room})) AS n_blocks"))
-        return lookup_join(anchored, needs, ["anchor"]).selectExpr(
-            "set_id", "size", "n_docs", "xxhash64(anchor, pmod(xxhash64(set_id), n_blocks)) block"
+        blocks = lookup_join(anchored, needs, ["anchor"]).selectExpr(
+            "*", "pmod(xxhash64(set_id), n_blocks) AS slot", "xxhash64(anchor, slot) AS block"
         )
+        return materialize_counted(blocks, "set-blocks", self._is_crowded)
 
     def _verify(self, tile: pa.Table, orders: TokenOrders) -> tuple[np.ndarray, ...]:
         """The links between a tile's two blocks, as two row numbers and a similarity each."""
@@ -256,6 +324,24 @@ def _shared_postings(rows: DataFrame) -> DataFrame:
     return materialize(never_broadcast(postings).join(shared, "token"), "shared-postings")
 
 
+def _anchored(sets: _Sets) -> DataFrame:
+    """Each set's `size`, `n_docs`, the `crowd` that has its commonest prefix token, and `anchor`.
+
+    Sets with one anchor have that token in common, and sizes that differ by an eighth at most.
+    """
+    return (
+        sets.postings.groupBy("set_id")
+        .agg(F.expr("max(struct(count, token)) AS most_crowded"))
+        .join(sets.members.where("doc_id = set_id").dropDuplicates(["set_id"]), "set_id")
+        .withColumn("anchor", F.expr("xxhash64(most_crowded, floor(log(1.125, size)))"))
+        .selectExpr("set_id", "size", "n_docs", "most_crowded.count AS crowd", "anchor")
+    )
+
+
+def _by_tile(tiles: DataFrame) -> GroupedData:
+    return tiles.repartition(task_count(tiles.sparkSession), "low", "high").groupBy("low", "high")
+
+
 def _visits(postings: DataFrame, orders: TokenOrders, n_orders: int) -> DataFrame:
     """Each set's tiles (`low`, `high`): its block and one that it may link to under `n_orders`.
 
@@ -268,25 +354,40 @@ def _visits(postings: DataFrame, orders: TokenOrders, n_orders: int) -> DataFram
 
     most_common = f"size - greatest(place - {times(orders.spare, 'size')}, 0)"
     reach = f"{times(1 + 1 / orders.threshold, most_common)} - size AS reach"
-    postings = postings.selectExpr("set_id", "block", "size", "order_no", "token", reach)
-    hosts = postings.groupBy("order_no", "token", F.col("block").alias("host")).agg(
-        F.expr("min(size) AS host_size"),
-        F.expr("max(reach) AS host_reach"),
-        F.expr("count(*) AS n_hosted"),
-    )
     return (
-        postings.join(never_broadcast(hosts), ["token", "order_no"])
+        _with_hosts(postings.selectExpr("*", reach))
         .where("size <= host_reach AND host_size <= reach AND (host <> block OR n_hosted > 1)")
         .groupBy("set_id", "size", "block", "host", "order_no")
         .count()
         .where(f"count > {times(orders.spare, times(orders.threshold, 'size'))}")
-        .groupBy("set_id", F.expr("least(block, host) low"), F.expr("greatest(block, host) high"))
+        .groupBy("set_id", *map(F.expr, _TILE))
         .count()
         .where(f"count = {n_orders}")
         .drop("count")
     )
 
 
+def _with_hosts(postings: DataFrame) -> DataFrame:
+    """Each posting with every `host` block that has its token.
+
+    Postings that have a `family` first find the other families with the token, and only then their
+    blocks. So the blocks of one family are never paired, not even to be filtered out.
+    """
+    keys, hosted = ["token", "order_no"], postings
+    if "family" in postings.columns:
+        # Inside a struct, the null of the sets without a family is a join key like any other.
+        hosted = postings.withColumn("kin", F.struct("family"))
+        present = never_broadcast(hosted.select(*keys, "kin").distinct())
+        postings = lookup_join(postings, present, keys, "inner")
+        keys, postings = [*keys, "kin"], postings.where("(family = kin.family) IS NOT TRUE")
+    hosts = hosted.groupBy(*reversed(keys), F.col("block").alias("host")).agg(
+        F.expr("min(size) AS host_size"),
+        F.expr("max(reach) AS host_reach"),
+        F.expr("count(*) AS n_hosted"),
+    )
+    return postings.join(never_broadcast(hosts), keys)
+
+
 def _least_reachable(n_nodes: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     root = np.arange(n_nodes)
     while (root[a] != root[b]).any():

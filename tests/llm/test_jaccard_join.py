@@ -65,6 +65,26 @@ def test_components_equal_comparing_every_two(spark, corpus, join):
     assert found == compare_every_two(corpus, join.width, join.threshold)
 
 
+def test_groups_found_through_families_equal_comparing_every_two(spark, corpus):
+    found = JaccardJoin(3, 0.9, sets_per_block=3, min_crowd=6).groups(docs_of(spark, corpus))
+    assert rows_of(found) == in_order(row[::2] for row in compare_every_two(corpus, 3, 0.9))
+
+
+def test_a_crowd_of_near_copies_enters_few_tiles(spark, monkeypatch):
+    def counting(join, tiles, orders, forest=JaccardJoin._forest):
+        entries.append(tiles.count())
+        return forest(join, tiles, orders)
+
+    monkeypatch.setattr(JaccardJoin, "_forest", counting)
+    rng, entries = random.Random(3), []
+    original = prose(rng, 200)
+    texts = [edited(rng, original, 1) for _ in range(2000)]
+    groups = JaccardJoin(sets_per_block=20, min_crowd=60).groups(docs_of(spark, enumerate(texts)))
+    assert rows_of(groups, "component_id") == [(0,)] * len(texts)
+    # A tile for every two blocks would hold each text about a hundred times.
+    assert sum(entries) < 3 * len(texts)
+
+
 def test_a_similarity_of_exactly_the_threshold_links(spark):
     texts = [" ".join(map(str, range(n))) for n in (10, 9, 8, 10)]
     links, members = JaccardJoin(1, 0.9).links(docs_of(spark, enumerate(texts)))
@@ -74,10 +94,10 @@ def test_a_similarity_of_exactly_the_threshold_links(spark):
 
 def test_deduplicating_keeps_one_row_of_each_group_with_all_columns(spark):
     rows = [(5, "a b"), (2, "A b"), (2, "A b"), (7, "c"), (8, None), (9, None), (None, "a b")]
-    docs = docs_of(spark, rows, clashing=CLASHING)
+    docs = docs_of(spark, rows, clashing=(*CLASHING, "DOC_ID", "text")).selectExpr("1 AS c1", "*")
     kept = JaccardJoin().deduplicate(docs)
     assert kept.columns == docs.columns
-    assert rows_of(kept, "doc_id") == [(2,), (7,), (8,), (9,), (None,)]
+    assert [row[1] for row in rows_of(kept)] == [2, 7, 8, 9, None]
 
 
 def test_an_empty_table_gives_no_rows(spark):
