@@ -108,13 +108,17 @@ def match_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
     A rule fits its host and all subdomains, if the URL's path starts with the rule's. The longest
     rule wins, and allow wins a tie. A null path fits all paths. Rules without a host, or with an
     action other than allow and block, are ignored.
+
+    A path is cut to each length that its domain's rules have, and the cuts are looked up. So a
+    site with many URLs and many rules never has the two paired up.
     """
-    rules = (
+    rules = materialize(
         pick(rules, "action", "host", "path")
         .where(F.col("action").isin(ALLOW, BLOCK) & (F.col("host") != ""))
         .select("action", ascii_lower(F.col("host")), sound_text("path"))
         .toDF("action", "domain", "prefix")
-        .distinct()
+        .distinct(),
+        "url-rules",
     )
     depth = rules.selectExpr("max(size(split(domain, '[.]')))").first()[0] or 1
     domains = f"transform(sequence(1, {depth}), n -> substring_index(host, '.', -n))"
@@ -122,10 +126,12 @@ def match_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
     tried = parts.toDF("url", "host", "path").selectExpr(
         "*", f"explode(array_distinct({domains})) AS domain"
     )
+    widths = rules.selectExpr("domain", "length(prefix) AS width").distinct()
+    cuts = measured_join(tried, widths, ["domain"]).selectExpr("*", "left(path, width) AS prefix")
     rank = f"length(domain || prefix), action = '{ALLOW}', domain || prefix AS rule, action"
     return (
-        measured_join(tried, rules, ["domain"])
+        measured_join(cuts, rules, ["domain", "prefix"])
         .groupBy("url", "host", "path")
-        .agg(F.expr(f"max(struct({rank})) FILTER (WHERE startswith(path, prefix)) AS best"))
+        .agg(F.expr(f"max(struct({rank})) FILTER (WHERE action IS NOT NULL) AS best"))
         .select("url", "host", "path", "best.rule", "best.action")
     )

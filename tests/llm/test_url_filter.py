@@ -1,10 +1,12 @@
+import random
 from urllib.parse import urljoin
 
 from pyspark.sql import functions as F
 
 from linkready.llm.queries import URL_RULES
-from linkready.llm.url_filter import filter_urls, rule_table
+from linkready.llm.url_filter import filter_urls, match_rules, rule_table
 from linkready.llm.urls import declared_aliases, resolve_url
+from linkready.scaling import joins
 from tests.llm.support import docs_of, in_order
 from tests.support import apply_to, rows_of
 
@@ -36,6 +38,30 @@ def test_the_longest_fitting_rule_decides(spark, native_only):
     )
 
 
+def test_a_site_with_many_rules_is_judged_as_by_trying_each(spark, monkeypatch, native_only):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    rng = random.Random(1)
+    hosts = ("example", "hot.example", "a.hot.example")
+
+    def place():
+        return rng.choice(hosts), "/" + "".join(rng.choices("ab/é🙂", k=rng.randint(0, 6)))
+
+    def best_rule(host, path):
+        fitting = (
+            (len(domain + prefix), action == "allow", domain + prefix, action)
+            for action, domain, prefix in rules
+            if f".{host}".endswith(f".{domain}") and path.startswith(prefix)
+        )
+        return max(fitting)[2:]
+
+    rules = [(rng.choice(("allow", "block")), *place()) for _ in range(2000)]
+    places = {f"http://{host}{path}": (host, path) for host, path in (place() for _ in range(300))}
+    matched = match_rules(docs_of(spark, zip(places), "url string", ()), rule_table(spark, rules))
+    assert rows_of(native_only(matched), "url", "rule", "action") == in_order(
+        (url, *best_rule(*parts)) for url, parts in places.items()
+    )
+
+
 def test_blocks_reach_aliases_unless_one_is_allowed(spark, native_only):
     rules = [("block", "bad.example", None), ("allow", "good.example", "/"), ("block", None, "/")]
     rules += [("block", "tie.example", "/"), ("allow", "TIE.example", "/"), (None, "example", "/")]
