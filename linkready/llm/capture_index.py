@@ -52,8 +52,12 @@ def merge_runs(runs: Iterable[Iterable]) -> Iterator:
 
 
 def capture_runs(records: DataFrame) -> DataFrame:
-    """The records of `read_warc` with their payloads' size and SHA-1, sorted within each task."""
-    captures = records.select(
+    """The captures among WARC records, with their payloads' size and SHA-1, sorted in each task.
+
+    Requests, metadata and other records that hold no state of a URL are no captures.
+    """
+    is_capture = "record_type IN ('response', 'revisit', 'resource') AND url IS NOT NULL"
+    captures = records.where(is_capture).select(
         url_key(F.col("url")).alias("url_key"),
         *records.drop("payload").columns,
         F.length("payload").cast("long").alias("payload_bytes"),
@@ -101,9 +105,9 @@ def capture_histories(
     urls = index.groupBy("url_key").agg(
         F.expr("min(position) AS first"), F.expr("count(*) AS n_captures")
     )
-    responses = index.where("record_type = 'response'").selectExpr(
+    responses = index.where("record_type <> 'revisit'").selectExpr(
         "record_id AS refers_to_record",
-        "struct(page_id, payload_bytes, payload_digest) AS original"
+        "struct(page_id, payload_bytes, payload_digest) AS original",
     )
     resolved = lookup_join(
         lookup_join(index, urls, ["url_key"]),

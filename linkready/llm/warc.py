@@ -3,10 +3,12 @@
 A collection is a folder of `.warc.gz` files with one gzip member per record, and a `manifest` table
 that lists them. Tasks stream their own files under names that no other attempt uses, and Spark
 commits the manifest. So what a lost executor left behind is never listed, and never read.
+Archives from other crawlers have no manifest, and are read by their paths.
 """
 
 import base64
 import hashlib
+import io
 import re
 import uuid
 import zlib
@@ -39,6 +41,10 @@ RECORD_COLUMNS = (
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _UNSAFE_IN_HEADER = re.compile(r"[\x00-\x20\x7f]")
+_FIELD = re.compile(r"^([^:\s]+):(.*(?:\n[ \t].*)*)", re.MULTILINE)
+_HEAD_END = re.compile(rb"\r?\n\r?\n")
+_CHUNK_SIZE = re.compile(rb"(?:\r?\n)?([0-9A-Fa-f]+)[ \t]*(?:;.*)?\r?\n")
+_RECORD_END = b"\r\n\r\n"
 _GZIP, _COMPRESSION_LEVEL, _READ_BYTES = 31, 1, 32 * 1024
 
 
@@ -109,17 +115,33 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
     archive is an error.
     """
     folder = Folder(spark, path).uri
-    manifest = spark.read.parquet(f"{folder}/manifest")
-    n_archives, n_bytes = manifest.selectExpr("count(*)", "coalesce(sum(n_bytes), 0)").first()
-    n_tasks = max(min(task_count(spark), n_archives), n_bytes // ARCHIVE_BYTES, 1)
+    return _read_listed(spark.read.parquet(f"{folder}/manifest"), f"{folder}/")
+
+
+def read_warc_files(spark: SparkSession, path: str) -> DataFrame:
+    """Like `read_warc`, for any crawler's `.warc` and `.warc.gz` files in a folder or glob.
+
+    `archive` is the file's whole address. A compressed file must have one gzip member per record,
+    as is usual. Records of all types are returned, with nulls for the fields that they lack.
+    """
+    reader = spark.read.options(pathGlobFilter="*.{warc,warc.gz}", recursiveFileLookup=True)
+    files = reader.load(str(path), "binaryFile")
+    return _read_listed(files.selectExpr("path AS archive", "length AS n_bytes"), "")
+
+
+def _read_listed(archives: DataFrame, base: str) -> DataFrame:
+    """Stream each `archive` of `n_bytes`, whose address starts with `base`, through one task."""
+    n_archives, n_bytes = archives.selectExpr("count(*)", "coalesce(sum(n_bytes), 0)").first()
+    n_tasks = min(max(task_count(archives.sparkSession), n_bytes // ARCHIVE_BYTES), n_archives or 1)
     schema = to_arrow_schema(StructType.fromDDL(RECORD_COLUMNS))
 
     def read_archives(batches: Batches) -> Batches:
-        files, root = file_system(folder)
         for listed in (row for batch in batches for row in batch.to_pylist()):
             name, records, held, offset = listed["archive"], [], 0, 0
-            with files.open_input_stream(f"{root}/{name}", None, SLICE_BYTES) as stream:
-                for length, record in _gzip_members(stream):
+            files, path = file_system(base + name)
+            split = _gzip_members if name.endswith(".gz") else _plain_records
+            with files.open_input_stream(path, None, SLICE_BYTES) as stream:
+                for length, record in split(stream):
                     place = {"archive": name, "offset": offset, "length": length}
                     records.append(place | parse_record(record))
                     offset, held = offset + length, held + len(record)
@@ -130,7 +152,7 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
                 raise OSError(f"{name} ends after {offset} of {listed['n_bytes']} bytes")
             yield pa.RecordBatch.from_pylist(records, schema)
 
-    return map_batches(manifest.repartition(n_tasks), read_archives, [], RECORD_COLUMNS)
+    return map_batches(archives.repartition(n_tasks), read_archives, [], RECORD_COLUMNS)
 
 
 def format_record(
@@ -157,29 +179,65 @@ def format_record(
     http = {"Content-Type": "text/html; charset=utf-8", "Content-Length": len(payload)}
     block = _head("HTTP/1.1 200 OK", http) + (b"" if revisits else payload)
     fields |= {"Content-Type": "application/http; msgtype=response", "Content-Length": len(block)}
-    return _head("WARC/1.1", fields) + block + b"\r\n\r\n"
+    return _head("WARC/1.1", fields) + block + _RECORD_END
 
 
 def parse_record(record: bytes) -> dict:
-    """The fields of one record, named as in `RECORD_COLUMNS`."""
-    head, _, rest = record.partition(b"\r\n\r\n")
-    version, *lines = head.decode().split("\r\n")
-    fields = dict(line.split(": ", 1) for line in lines)
-    block_length = int(fields["Content-Length"])
-    if not version.startswith("WARC/") or rest[block_length:] != b"\r\n\r\n":
+    """The fields of one record, named as in `RECORD_COLUMNS`.
+
+    Only responses and resources have a payload. That of an HTTP message is its body.
+    """
+    head, _, rest = record.partition(_RECORD_END)
+    fields = _fields(head)
+    block_length = _block_length(head, fields)
+    if rest[block_length:] != _RECORD_END:
         raise ValueError(f"not a whole WARC record: {head[:200]!r}")
-    is_response = fields["WARC-Type"] == "response"
+    payload = rest[:block_length] if fields.get("warc-type") in ("response", "resource") else None
+    if payload and fields.get("content-type", "").lower().startswith("application/http"):
+        payload = _http_body(payload)
+    url = fields.get("warc-target-uri")
+    if url and head.startswith(b"WARC/1.0"):
+        # The grammar of that version put addresses in angle brackets, and some crawlers obeyed.
+        url = re.sub(r"\A<(.*)>\Z", r"\1", url)
     return {
-        "record_id": fields["WARC-Record-ID"],
-        "record_type": fields["WARC-Type"],
-        "page_id": int(fields["WARC-Page-ID"]) if "WARC-Page-ID" in fields else None,
-        "url": fields["WARC-Target-URI"],
-        "date": fields["WARC-Date"],
-        "refers_to_record": fields.get("WARC-Refers-To"),
-        "payload": rest[:block_length].partition(b"\r\n\r\n")[2] if is_response else None,
+        "record_id": fields["warc-record-id"],
+        "record_type": fields["warc-type"],
+        "page_id": int(fields["warc-page-id"]) if _is_integer(fields.get("warc-page-id")) else None,
+        "url": url,
+        "date": fields["warc-date"],
+        "refers_to_record": fields.get("warc-refers-to"),
+        "payload": payload,
     }
 
 
+def _fields(head: bytes) -> dict[str, str]:
+    """Header values by lower-case name, with continuation lines joined."""
+    found = _FIELD.findall(head.decode(errors="replace").replace("\r\n", "\n"))
+    return {name.lower(): value.replace("\n", "").strip(" \t") for name, value in found}
+
+
+def _is_integer(value: str | None) -> bool:
+    return bool(value) and value.removeprefix("-").isdecimal()
+
+
+def _block_length(head: bytes, fields: dict[str, str]) -> int:
+    if not (head.startswith(b"WARC/") and fields.get("content-length", "").isdecimal()):
+        raise ValueError(f"not the start of a WARC record: {head[:200]!r}")
+    return int(fields["content-length"])
+
+
+def _http_body(message: bytes) -> bytes:
+    """The body without its chunk framing. One that is only announced as chunked stays as it is."""
+    head, body, *_ = *_HEAD_END.split(message, maxsplit=1), b""
+    if "chunked" not in _fields(head).get("transfer-encoding", "").lower():
+        return body
+    chunks, place = [], 0
+    while size := _CHUNK_SIZE.match(body, place):
+        place = size.end() + min(int(size[1], 16), len(body))
+        chunks.append(body[size.end() : place])
+    return b"".join(chunks) if chunks else body
+
+
 def _head(first_line: str, fields: dict) -> bytes:
     lines = (f"{name}: {value}\r\n" for name, value in fields.items() if value is not None)
     return f"{first_line}\r\n{''.join(lines)}\r\n".encode()
@@ -194,6 +252,16 @@ def _record_id(digest: bytes, page_id: int | None, url: str, date: str) -> str:
     return f"<{uuid.uuid5(uuid.NAMESPACE_URL, f'{page_id} {date} {digest.hex()} {url}').urn}>"
 
 
+def _plain_records(stream: pa.NativeFile) -> Iterator[tuple[int, bytes]]:
+    """The length and the content of each record in an uncompressed archive."""
+    reader = io.BufferedReader(stream)
+    while head := reader.readline(_READ_BYTES):
+        while head.startswith(b"WARC/") and not head.endswith(_RECORD_END) and reader.peek(1):
+            head += reader.readline()
+        record = head + reader.read(_block_length(head, _fields(head)) + len(_RECORD_END))
+        yield len(record), record
+
+
 def _gzip_members(stream: pa.NativeFile) -> Iterator[tuple[int, bytes]]:
     """The stored length and the content of each complete member."""
     inflater, parts, length, unused = zlib.decompressobj(_GZIP), [], 0, b""

@@ -11,13 +11,20 @@ from pyspark.errors import PythonException
 
 from linkready.llm import queries, sql
 from linkready.llm.capture_index import capture_histories, merge_runs
-from linkready.llm.warc import read_warc, write_warc
+from linkready.llm.warc import parse_record, read_warc, read_warc_files, write_warc
 from tests.llm.support import docs_of, in_order
 from tests.support import assert_same_table, rows_of, run_sql
 
 PAGES = "page_id long, url string, html string"
 
 
+def foreign_record(number, kind, block, *fields):
+    """A record in the style of other crawlers, made up for the tests."""
+    lines = [f"warc-type:{kind}", f"WARC-Record-ID: <urn:x:{number}>", *fields]
+    lines += [f"WARC-Date: 2020-01-0{number}T00:00:00Z", f"content-length:\r\n {len(block)}"]
+    return "\r\n".join(["WARC/1.0", *lines, "", ""]).encode() + block + b"\r\n\r\n"
+
+
 @given(st.lists(st.lists(st.integers(0, 9)).map(sorted), max_size=12))
 def test_loser_tree_merges_any_runs(runs):
     assert list(merge_runs(runs)) == sorted(item for run in runs for item in run)
@@ -87,6 +94,43 @@ def test_unlisted_files_are_ignored_and_a_truncated_one_is_an_error(spark, tmp_p
         read_warc(spark, str(tmp_path)).count()
 
 
+def test_archives_of_other_crawlers_merge_into_one_history(spark, tmp_path):
+    target, http = "WARC-Target-URI: <http://a.example/>", "Content-Type: application/http"
+    chunked = b"HTTP/1.1 200 OK\r\nTransfer-Encoding: Chunked\r\n\r\n"
+    chunks = b"2;x=y\r\nab\r\nA\r\n1\r\n3456789\r\n0\r\n\r\n"
+    plain = [
+        foreign_record(1, "warcinfo", b"software: none"),
+        foreign_record(2, "request", b"GET / HTTP/1.1\r\n\r\n", target, http),
+        foreign_record(3, "response", chunked + chunks, target, http, "WARC-Page-ID: 7-f"),
+        foreign_record(6, "resource", b"a\r\n\r\nb", target),
+    ]
+    zipped = [
+        foreign_record(5, "response", chunked + b"bare", target, http),
+        foreign_record(4, "revisit", b"", target, "WARC-Refers-To: <urn:x:3>"),
+    ]
+    (tmp_path / "one crawl.warc").write_bytes(b"".join(plain))
+    (tmp_path / "later").mkdir()
+    (tmp_path / "later" / "two.warc.gz").write_bytes(b"".join(map(gzip.compress, zipped)))
+    (tmp_path / "notes.txt").write_text("no archive")
+
+    records = read_warc_files(spark, str(tmp_path))
+    assert [payload for _, payload in rows_of(records, "date", "payload")] == (
+        [None, None, b"ab1\r\n3456789", None, b"bare", b"a\r\n\r\nb"]
+    )
+    captures = [("response", 12), ("revisit", 12), ("response", 4), ("resource", 6)]
+    columns = ("capture_no", "url_key", "record_type", "payload_bytes")
+    assert rows_of(capture_histories(records), *columns) == [
+        (n, "example,a)/", *capture) for n, capture in enumerate(captures, 1)
+    ]
+
+
+def test_damaged_records_are_refused():
+    whole = foreign_record(1, "resource", b"abc")
+    for damaged in (whole[:-1], whole[:30], whole + whole, whole[1:], b""):
+        with pytest.raises(ValueError, match="WARC record"):
+            parse_record(damaged)
+
+
 def test_no_pages_give_no_records(spark, tmp_path):
     write_warc(docs_of(spark, [], PAGES), str(tmp_path))
     assert capture_histories(read_warc(spark, str(tmp_path))).collect() == []
