@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from linkready.schema import InputError
 from linkready.sources.folders import Folder
 
-_EARLIER_OUTPUT = "{part-*,file_id=*,_SUCCESS,_temporary,.*.crc}"
+_BOOKKEEPING = "_SUCCESS,_temporary,.*.crc"
 
 
 def read_table(spark: SparkSession, folder: str, name: str, schema: str | None = None) -> DataFrame:
@@ -21,19 +21,34 @@ def read_table(spark: SparkSession, folder: str, name: str, schema: str | None =
 
 def store(frame: DataFrame, path: str, replace: bool = False) -> DataFrame:
     """Write the frame as Parquet and return the stored table. Unless `replace`, the path is new."""
-    writer = replacing_writer(frame, path) if replace else frame.write
+    writer = table_replacer(frame, path, "parquet") if replace else frame.write
     # Ids, names and digests rarely repeat within a page, so dictionaries cost more than they save.
     writer.option("parquet.enable.dictionary", False).parquet(str(path))
     return frame.sparkSession.read.schema(frame.schema).parquet(str(path))
 
 
-def replacing_writer(frame: DataFrame, path: str) -> DataFrameWriter:
-    """A writer that replaces earlier output, but nothing that a mistyped path may point to."""
-    if not Folder(frame.sparkSession, path).holds_only(_EARLIER_OUTPUT):
+def require_earlier_output(spark: SparkSession, path: str, own_names: str) -> None:
+    """Refuse a folder with anything but Spark's markers and names that match the glob pattern."""
+    if not Folder(spark, path).holds_only(f"{{{own_names},{_BOOKKEEPING}}}"):
         raise InputError(f"{path} holds something other than earlier output and is left alone")
+
+
+def replacing_writer(frame: DataFrame, path: str, own_names: str) -> DataFrameWriter:
+    """A writer that replaces earlier output, but nothing that a mistyped path may point to."""
+    require_earlier_output(frame.sparkSession, path, own_names)
     return frame.write.mode("overwrite").option("partitionOverwriteMode", "static")
 
 
+def table_replacer(frame: DataFrame, path: str, file_format: str) -> DataFrameWriter:
+    """A `replacing_writer` for files that Spark names, which only their columns tell apart."""
+    spark, own_names = frame.sparkSession, f"part-*.{file_format}"
+    writer = replacing_writer(frame, path, own_names)
+    if name := next(Folder(spark, path).names_descending(own_names), None):
+        if set(spark.read.load(f"{path}/{name}", file_format).columns) != set(frame.columns):
+            raise InputError(f"{path} holds a table with other columns and is left alone")
+    return writer
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A table of a few given rows whose size Spark knows and that needs no Python worker."""
     struct = StructType.fromDDL(schema)

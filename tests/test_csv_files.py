@@ -1,4 +1,6 @@
 import random
+from functools import partial
+from itertools import product
 
 import pytest
 
@@ -8,7 +10,7 @@ from linkready.plans import files, nicknames
 from linkready.plans.dataset import Dataset
 from linkready.sources.csv_reader import CsvFiles, read_csv, read_lookup_csv, read_numbered_csv
 from linkready.sources.csv_writer import write_csv, write_one_csv_per_file
-from linkready.sources.tables import small_table
+from linkready.sources.tables import small_table, store
 from tests import awkward_tables
 from tests.support import executed_plan, parse_csv, part_files, physical_plan, rows_of, sql_rows
 
@@ -98,6 +100,25 @@ def test_nothing_but_earlier_output_is_replaced(spark, tmp_path):
     assert (tmp_path / "thesis.txt").read_text() == "keep me"
 
 
+def test_tables_that_other_jobs_wrote_are_not_taken_for_earlier_output(spark, tmp_path):
+    theirs = spark.range(2, numPartitions=1).selectExpr("id", "id AS file_id")
+    ours = theirs.selectExpr("file_id", "0 AS record_no", "'x' AS line")
+    theirs.write.parquet(f"{tmp_path}/parquet")
+    theirs.write.csv(f"{tmp_path}/csv")
+    theirs.write.parquet(f"{tmp_path}/partitioned", partitionBy="file_id")
+    before = set(tmp_path.rglob("*"))
+    writers = (write_csv, write_one_csv_per_file, partial(store, replace=True))
+    for write, folder in product(writers, tmp_path.iterdir()):
+        with pytest.raises(InputError, match="left alone"):
+            write(ours, folder)
+    assert set(tmp_path.rglob("*")) == before
+
+    for number, write in enumerate(writers):
+        write(ours.repartition(2), tmp_path / str(number))
+        write(ours.where("file_id = 0"), tmp_path / str(number))
+        assert len(list((tmp_path / str(number)).rglob("part-*"))) == 1
+
+
 def test_every_part_has_the_header_and_lone_empty_values_survive(spark, tmp_path):
     values = [("",), (None,), (" ",), ("a\nb",)] * 5
     assert write_csv(small_table(spark, values, "x STRING").repartition(3), tmp_path) == 20
