@@ -43,8 +43,9 @@ def test_a_pair_counts_as_linked_up_to_its_own_probability(spark):
 
 
 def test_saved_model_is_loaded_back_unchanged(spark, model, tmp_path):
-    model.save(spark, tmp_path / "model")
-    assert MatchModel.load(spark, tmp_path / "model") == model
+    for _ in range(2):
+        model.save(spark, tmp_path / "model")
+        assert MatchModel.load(spark, tmp_path / "model") == model
     assert min(model.weights.values()) > 0
 
 
