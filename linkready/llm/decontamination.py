@@ -91,9 +91,15 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows of `docs`, with all their columns, in which `find_leaks` finds nothing.
 
-    Rows go by id, so all rows of a leaking id go and rows with a null id stay.
+    Each row is judged by its own text, also where its id is null or shared with another text.
     """
     with workspace(docs.sparkSession, "contaminated") as keep:
         leaks = find_leaks(PositionalIndex.build(docs), benchmark, window, slop)
-        ids = keep(leaks.select("doc.doc_id").distinct())
-    return filter_documents(docs, lambda rows: restrict_to(rows, ids, ids.count(), "anti"))
+        # The id is part of the key so that the copies of one text do not meet in a shuffle.
+        leaking = keep(leaks.selectExpr("xxhash64(doc.doc_id, doc.text_hash) AS key").distinct())
+
+    def without_leaks(rows: DataFrame) -> DataFrame:
+        keyed = rows.withColumn("key", F.xxhash64("doc_id", F.xxhash64(sound_text("text"))))
+        return restrict_to(keyed, leaking, leaking.count(), "anti")
+
+    return filter_documents(docs, without_leaks)

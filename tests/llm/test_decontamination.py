@@ -1,5 +1,7 @@
 import random
 
+import pytest
+
 from linkready.llm.decontamination import contamination_report, drop_contaminated, find_leaks
 from linkready.llm.positional_index import PositionalIndex
 from linkready.scaling import joins
@@ -62,6 +64,15 @@ def test_ten_words_contaminate_and_nine_do_not(spark):
     assert rows_of(kept) == rows_of(docs)[1:]
 
 
+@pytest.mark.parametrize("max_broadcast", [joins.MAX_BROADCAST_IDS, -1])
+def test_rows_are_dropped_by_their_own_text_whatever_their_id(spark, monkeypatch, max_broadcast):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_IDS", max_broadcast)
+    clean = [(1, "nothing here"), (None, "nor here"), (None, None), (2, None), (3, "b"), (3, "b")]
+    leaking = [(1, "so a b"), (None, "A, b!"), (4, "a b"), (4, "a b")]
+    kept = drop_contaminated(docs_of(spark, clean + leaking), docs_of(spark, [(1, "a b")], ITEMS))
+    assert in_order(row[:2] for row in kept.collect()) == in_order(clean)
+
+
 def test_empty_tables(spark):
     one = [(1, "a b")]
     assert contamination_report(docs_of(spark, []), docs_of(spark, one, ITEMS)).collect() == []
