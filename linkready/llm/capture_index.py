@@ -99,22 +99,23 @@ def capture_histories(
 
     Captures of the same time are ordered by record id. A revisit gets the size and digest of the
     payload that it refers to, and that response's page id as `refers_to`; all three are null if
-    the response is not among the records. No records give no rows.
+    the response is not among the records. A revisit that names no record refers to the response
+    that declares the same digest, and of several to that with the largest page id. No records give
+    no rows.
     """
     index = merge_index(capture_runs(records), captures_per_range)
     urls = index.groupBy("url_key").agg(
         F.expr("min(position) AS first"), F.expr("count(*) AS n_captures")
     )
-    responses = index.where("record_type <> 'revisit'").selectExpr(
-        "record_id AS refers_to_record",
-        "struct(page_id, payload_bytes, payload_digest) AS original",
-    )
-    resolved = lookup_join(
-        lookup_join(index, urls, ["url_key"]),
-        responses.distinct(),
-        ["refers_to_record"],
-        salt_nulls_by="position",
+    responses = (
+        index.where("record_type <> 'revisit'")
+        .selectExpr("*", "explode(array_compact(array(record_id, declared_digest))) AS referent")
+        .groupBy("referent")
+        .agg(F.expr("max(struct(page_id, payload_bytes, payload_digest)) AS original"))
     )
+    referent = "IF(record_type = 'revisit', coalesce(refers_to_record, declared_digest), NULL)"
+    captures = lookup_join(index, urls, ["url_key"]).withColumn("referent", F.expr(referent))
+    resolved = lookup_join(captures, responses, ["referent"], salt_nulls_by="position")
     return resolved.selectExpr(
         "position",
         "url_key",

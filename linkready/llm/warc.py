@@ -36,7 +36,7 @@ ARCHIVE_BYTES = 128 * 1024 * 1024
 UNKNOWN_URL = "about:blank"
 RECORD_COLUMNS = (
     "archive string, offset long, length long, record_id string, record_type string, page_id long, "
-    "url string, date string, refers_to_record string, payload binary"
+    "url string, date string, refers_to_record string, declared_digest string, payload binary"
 )
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -206,6 +206,7 @@ def parse_record(record: bytes) -> dict:
         "url": url,
         "date": fields["warc-date"],
         "refers_to_record": fields.get("warc-refers-to"),
+        "declared_digest": fields.get("warc-payload-digest"),
         "payload": payload,
     }
 

@@ -124,6 +124,23 @@ def test_archives_of_other_crawlers_merge_into_one_history(spark, tmp_path):
     ]
 
 
+def test_a_revisit_that_names_no_record_is_resolved_by_its_digest(spark, tmp_path):
+    target, digest = "WARC-Target-URI: http://a.example/", "WARC-Payload-Digest: sha256:"
+    records = [
+        foreign_record(1, "resource", b"abc", target, f"{digest}ONE"),
+        foreign_record(2, "resource", b"abc", target, f"{digest}ONE"),
+        foreign_record(3, "resource", b"other", target),
+        foreign_record(4, "revisit", b"", target, f"{digest}ONE"),
+        foreign_record(5, "revisit", b"", target, f"{digest}ONE", "WARC-Refers-To: <urn:x:3>"),
+        foreign_record(6, "revisit", b"", target, f"{digest}UNSEEN"),
+        foreign_record(7, "revisit", b"", target),
+    ]
+    (tmp_path / "crawl.warc").write_bytes(b"".join(records))
+    index = capture_histories(read_warc_files(spark, str(tmp_path)))
+    sizes = [3, 3, 5, 3, 5, None, None]
+    assert rows_of(index, "capture_no", "payload_bytes") == list(enumerate(sizes, 1))
+
+
 def test_damaged_records_are_refused():
     whole = foreign_record(1, "resource", b"abc")
     for damaged in (whole[:-1], whole[:30], whole + whole, whole[1:], b""):
