@@ -7,6 +7,11 @@ Texts of any length are judged whole. Nulls in `lang`, `source` and `n_chars` ar
 repeated rows are treated alike, except that the second stage keeps one of them.
 """
 
+import argparse
+from collections.abc import Sequence
+from functools import partial
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,10 +21,13 @@ from linkready.llm.jaccard_join import JaccardJoin
 from linkready.llm.language_id import LanguageProfiles
 from linkready.llm.queries import BPE_RANKS_FILE, tokenizer_file
 from linkready.llm.secret_scan import SecretScanner
+from linkready.llm.stages import resume_stages
 from linkready.llm.text import pick
 from linkready.scaling.evaluation import evaluate_once
 from linkready.scaling.partitions import use_all_cores
 from linkready.scaling.scratch import materialize
+from linkready.schema import InputError
+from linkready.session import session_builder
 from linkready.sources.tables import read_table
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -45,7 +53,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that hold ten consecutive words of a `benchmark` item, or all of a shorter one.
 
-    Rows without words or without an id stay.
+    Rows without words stay. A row without an id is judged like any other.
     """
     return drop_contaminated(pick(docs, *DOCUMENT_COLUMNS), read_table(spark, sf_dir, "benchmark"))
 
@@ -83,3 +91,32 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, use_all_cores(docs), sf_dir), name)
     return docs
+
+
+def run_into(spark: SparkSession, sf_dir: str, output: str) -> dict[str, str]:
+    """Like `run`, but keep each stage's result under `output` and return their paths by name.
+
+    Started again on the same tables, it goes on after the last stage that finished.
+    """
+    stages = {name: partial(stage, spark, sf_dir=sf_dir) for name, stage in STAGES}
+    inputs = [f"{sf_dir}/{table}.parquet" for table in ("documents", "benchmark")]
+    return resume_stages(read_table(spark, sf_dir, "documents"), stages, output, inputs)
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run or resume the pipeline, and show how many documents each stage kept, and where."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("tables", help="folder of documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="folder for the results of all stages")
+    arguments = parser.parse_args(argv)
+    spark = SparkSession.getActiveSession() or session_builder("corpus-pipeline").getOrCreate()
+    try:
+        paths = run_into(spark, arguments.tables, arguments.output)
+    except (InputError, AnalysisException) as error:
+        parser.error(str(error).splitlines()[0])
+    for name, path in paths.items():
+        print(f"{name}: {spark.read.parquet(path).count():,} documents in {path}")
+
+
+if __name__ == "__main__":
+    main()
