@@ -34,6 +34,21 @@ def test_each_stage_takes_effect_and_clean_documents_come_through(spark, tmp_pat
     assert {n: text.decode() for n, text in decoded} == clean | {21: f"[REDACTED] {around}"}
 
 
+def test_the_command_keeps_every_result_and_does_no_work_twice(spark, tmp_path, capsys):
+    rng = random.Random(2)
+    kept, item = prose(rng, 80), prose(rng, 40)
+    texts = [(1, kept), (2, None), (3, kept), (None, item)]
+    docs = [(doc_id, text, "xx", None, None) for doc_id, text in texts]
+    arguments = [write_tables(spark, tmp_path, docs, [(1, item)]), str(tmp_path / "output")]
+    corpus_pipeline.main(arguments)
+    said = capsys.readouterr().out
+    assert [line.split()[1] for line in said.splitlines()] == ["3", "2", "1", "1", "1"]
+    assert rows_of(spark.read.parquet(said.split()[-1]), "doc_id") == [(1,)]
+
+    corpus_pipeline.main(arguments)
+    assert capsys.readouterr().out == said
+
+
 def test_redaction_corrects_the_length_of_changed_texts_only(spark):
     # A made-up credential.
     rows = [(1, "é token=abcdefghijkl", "a", "b", 20), (2, "same", None, None, None), (None,) * 5]
