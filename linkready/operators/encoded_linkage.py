@@ -27,6 +27,8 @@ MIN_SIMILARITY = 0.8
 # Two codes at the least similarity meet in no band once in 90 times, and at 0.85 once in 3,000.
 N_BANDS, HASHES_PER_BAND = 32, 5
 
+_IDENTITY = ["birth", "code"]
+
 
 def encode_names(clean: DataFrame, id_column: str, salt: str) -> DataFrame:
     """The id, a digest of the `birth` and the `code` of each row with both names and a birth."""
@@ -49,31 +51,37 @@ def encode_names(clean: DataFrame, id_column: str, salt: str) -> DataFrame:
 def link_codes(records: DataFrame, registry: DataFrame) -> DataFrame:
     """Each record's most similar registry row of the same birth, if its Dice `similarity` suffices.
 
-    A tie goes to the lowest id. Rows with equal codes are compared once, and only codes that meet
-    in a MinHash band are compared at all. Equal codes always meet.
+    A tie goes to the lowest id. A code that the registry has too needs no search. The others are
+    searched once each, and compared only with the codes that they meet in a MinHash band.
     """
-    share_package(records.sparkSession)
-    ours, theirs = _distinct_codes(records, "record_id"), _distinct_codes(registry, "registry_id")
+    theirs = materialize(_distinct_codes(registry, "registry_id"), "registry-codes")
+    unequalled = _distinct_codes(records, "record_id").join(theirs, _IDENTITY, "anti")
+    nearest = _nearest_codes(materialize(unequalled, "record-codes"), theirs)
+    best = nearest.unionByName(theirs.withColumn("similarity", F.lit(1.0)))
+    linked = lookup_join(records, best, _IDENTITY, "inner")
+    return linked.select("record_id", "registry_id", "similarity")
+
+
+def _distinct_codes(codes: DataFrame, id_column: str) -> DataFrame:
+    return codes.groupBy(_IDENTITY).agg(F.min(id_column).alias(id_column))
+
+
+def _nearest_codes(ours: DataFrame, theirs: DataFrame) -> DataFrame:
+    """Our codes that are near one of theirs, with the best `registry_id` and `similarity`."""
+    share_package(ours.sparkSession)
     pairs = bucket_join(_bands(ours, "record_id"), _bands(theirs, "registry_id"), "band")
     pairs = lookup_join(pairs.drop("band").distinct(), ours.drop("birth"), ["record_id"])
     pairs = lookup_join(pairs, theirs.selectExpr("registry_id", "code AS other"), ["registry_id"])
     dice = "2 * size(array_intersect(code, other)) / (size(code) + size(other))"
-    best = (
+    return (
         pairs.selectExpr("record_id", "registry_id", f"{dice} AS similarity")
         .transform(evaluate_once, ["similarity"])
         .where(f"similarity >= {MIN_SIMILARITY}")
         .groupBy("record_id")
         .agg(F.expr("min(struct(-similarity, registry_id, similarity)) AS best"))
         .join(ours, "record_id")
-        .drop("record_id")
+        .select(*_IDENTITY, "best.registry_id", "best.similarity")
     )
-    linked = lookup_join(records, best, ["birth", "code"], "inner")
-    return linked.select("record_id", "best.registry_id", "best.similarity")
-
-
-def _distinct_codes(codes: DataFrame, id_column: str) -> DataFrame:
-    lowest = codes.groupBy("birth", "code").agg(F.min(id_column).alias(id_column))
-    return materialize(lowest, "codes")
 
 
 def _bands(codes: DataFrame, id_column: str) -> DataFrame:
