@@ -64,8 +64,8 @@ def clean_csv(
     check_person_columns(files.columns)
     logger.info("read %d rows from %s", files.n_records, input_path)
 
-    names = working_names(files.columns)
-    people = files.select(names, order_as="place" if keep_order else None)
+    names, place = working_names(files.columns), "place" if keep_order else None
+    people = files.select(names, order_as=place)
     folds = folds or FoldTable.latin()
     if romanize:
         people = Romanizer.of(folds, spellings).apply(people)
@@ -74,10 +74,7 @@ def clean_csv(
     lost = unlisted_characters(F.concat("name_first_middle", "name_last"), folds)
     people = people.observe(losses, F.count_if(lost != "").alias("n_rows"))
     clean = Standardizer(folds, lookup, years).standardize(people)
-    if keep_order:
-        # Sorting reads its input twice, first to choose the ranges.
-        clean = materialize(clean, "clean-records").orderBy("place").drop("place")
-    n_completed = write_clean_csv(clean, output_path, names)
+    n_completed = write_clean_csv(clean, output_path, names, order_by=place)
     logger.info("completed %d rows in %s", n_completed, output_path)
     n_lossy = losses.get["n_rows"] if n_completed else 0
     if n_lossy:
@@ -117,7 +114,7 @@ def clean_into_one_layout(
     filled = "array_join(transform(values, value -> IF(value <> '', '1', '0')), '') AS filled"
     lines = deliveries.clean_lines(inspected, standardizer, layout).selectExpr("line", filled)
     lines = materialize(lines, "lines")
-    n_records = write_lines(lines, output_path, layout)
+    n_records = write_lines(lines.select("line"), output_path, layout)
     logger.info("completed %d rows in %s", n_records, output_path)
 
     counts = (

@@ -15,6 +15,7 @@ from linkready.scaling.partitions import memory_per_task
 from linkready.scaling.scratch import materialize, materialize_counted
 from linkready.schema import InputError, quoted
 from linkready.sources import csv_records
+from linkready.sources.csv_writer import FILE_PATTERN
 from linkready.sources.folders import Folder
 
 # A file up to this size gains nothing from being split, so it is read whole straight away.
@@ -42,8 +43,8 @@ class CsvFiles:
 
     Creating the object checks all files in one distributed pass. It raises `InputError` for a file
     that is not UTF-8, lacks a `required` column or has a record longer than its header, and for
-    whatever Spark would pass over: an empty file, a hidden one or a subfolder. Short records are
-    accepted.
+    whatever Spark would pass over: an empty file, a hidden one or a subfolder. A folder of this
+    library's own output is refused unless its write was committed. Short records are accepted.
 
     Large files are split among tasks by line, without a shuffle. If the check finds that a record
     spans lines, files of up to `whole_file_bytes` are read whole instead, and the lines of larger
@@ -57,6 +58,9 @@ class CsvFiles:
         required: Sequence[str],
         whole_file_bytes: int | None = None,
     ):
+        folder = Folder(spark, path)
+        if folder.holds(FILE_PATTERN) and not folder.holds("_SUCCESS"):
+            raise InputError(f"{path} holds the files of a write that did not finish")
         if whole_file_bytes is None:
             affordable = memory_per_task(spark) // _MEMORY_PER_BYTE
             whole_file_bytes = min(affordable, _MAX_WHOLE_FILE_BYTES)
@@ -74,7 +78,7 @@ class CsvFiles:
             .first()
         )
         read = {unquote(file.path) for file in self._files.select("path").collect()}
-        unread = sorted(p for p in Folder(spark, path).contents() - read if not _MARKER.search(p))
+        unread = sorted(p for p in folder.contents() - read if not _MARKER.search(p))
         if unread or not read:
             raise InputError(
                 f"{', '.join(unread) or path} is empty, hidden or a subfolder, and so lacks the "

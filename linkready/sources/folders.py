@@ -36,6 +36,10 @@ class Folder:
             found.update(entry.getPath().toString() for entry in entries)
         return found
 
+    def holds(self, pattern: str) -> bool:
+        """Whether anything in the folder matches a glob pattern."""
+        return len(self._matching(pattern)) > 0
+
     def holds_only(self, pattern: str) -> bool:
         """Whether everything at the path, if there is anything, matches a glob pattern."""
         if not self.exists():

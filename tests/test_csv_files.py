@@ -1,4 +1,6 @@
 import random
+import re
+import shutil
 from functools import partial
 from itertools import product
 
@@ -122,12 +124,66 @@ def test_tables_that_other_jobs_wrote_are_not_taken_for_earlier_output(spark, tm
 def test_every_part_has_the_header_and_lone_empty_values_survive(spark, tmp_path):
     values = [("",), (None,), (" ",), ("a\nb",)] * 5
     assert write_csv(small_table(spark, values, "x STRING").repartition(3), tmp_path) == 20
-    assert [file.read_bytes()[:3] for file in tmp_path.glob("part-*.csv")] == [b"x\r\n"] * 3
+    assert [file.read_bytes()[:3] for file in tmp_path.glob("part-*")] == [b"x\r\n"] * 3
     assert rows_of(read_csv(spark, tmp_path, ["x"])) == sorted(
         ((value or "",) for (value,) in values), key=repr
     )
 
 
+def failing_in_the_last_task(spark):
+    """800 rows in more tasks than there are cores, so that some finish before the last fails."""
+    numbers = spark.range(800, numPartitions=4 * spark.sparkContext.defaultParallelism)
+    return numbers.selectExpr("IF(id = 799, raise_error('stopped'), id) AS x")
+
+
+def test_a_failed_task_leaves_nothing_readable(spark, configure, tmp_path):
+    # With this setting, Spark would let each task put its own file in place.
+    configure({"mapreduce.fileoutputcommitter.algorithm.version": "2"})
+    with pytest.raises(Exception, match="stopped"):
+        write_csv(failing_in_the_last_task(spark), tmp_path)
+    assert not list(tmp_path.glob("part-*"))
+    with pytest.raises(InputError):
+        read_csv(spark, tmp_path, ["x"])
+
+
+def test_a_failed_rerun_leaves_the_earlier_output_whole(spark, tmp_path):
+    write_csv(spark.range(50).toDF("x"), tmp_path)
+    earlier = part_files(tmp_path)
+    with pytest.raises(Exception, match="stopped"):
+        write_csv(failing_in_the_last_task(spark), tmp_path)
+    assert part_files(tmp_path) == earlier
+    assert read_csv(spark, tmp_path, ["x"]).count() == 50
+
+
+def test_files_of_a_commit_that_broke_off_are_refused(spark, tmp_path):
+    write_csv(spark.range(50).toDF("x"), tmp_path / "whole")
+    unmoved = shutil.ignore_patterns("*_SUCCESS*", "*-00001-*")
+    broken = shutil.copytree(tmp_path / "whole", tmp_path / "broken", ignore=unmoved)
+    with pytest.raises(InputError, match="did not finish"):
+        read_csv(spark, broken, ["x"])
+
+
+def test_files_are_headed_and_plain_whatever_the_session_says(
+    spark, configure, executed_plans, tmp_path
+):
+    configure({"spark.sql.files.maxRecordsPerFile": "2"})
+    configure({"mapreduce.output.fileoutputformat.compress": "true"})
+    first_task_idle = spark.range(9, numPartitions=3).where("id > 2")
+    assert write_csv(first_task_idle, tmp_path, ['a"\n']) == 6
+    assert [file.read_bytes() for file in sorted(tmp_path.glob("part-*"))] == [
+        b'"a""\n"\r\n' + records for records in (b"", b"3\r\n4\r\n5\r\n", b"6\r\n7\r\n8\r\n")
+    ]
+    (plan,) = executed_plans
+    assert not re.search("Python|Arrow|Exchange", plan)
+
+
+def test_order_holds_on_a_rerun_too(spark, configure, tmp_path):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    for n in (300, 200):
+        write_csv(spark.range(n).selectExpr("id", "-id AS line"), tmp_path, order_by="line")
+        assert [int(row["id"]) for row in written_records(tmp_path)] == list(reversed(range(n)))
+
+
 def read_in_blocks(spark, configure, path):
     configure({"spark.sql.files.maxPartitionBytes": "300", "spark.sql.files.openCostInBytes": "0"})
     split = CsvFiles(spark, path, RAW_FIELDS, whole_file_bytes=0)
@@ -232,7 +288,7 @@ def test_a_file_that_spark_would_pass_over_is_refused_by_name(spark, tmp_path, n
 
 def test_every_part_of_an_in_memory_table_has_the_header(spark, tmp_path):
     assert write_csv(small_table(spark, zip("abcdefgh"), "x STRING"), tmp_path) == 8
-    tables = [parse_csv(file.read_bytes()) for file in sorted(tmp_path.glob("*.csv"))]
+    tables = [parse_csv(file.read_bytes()) for file in sorted(tmp_path.glob("part-*"))]
     assert len(tables) > 1 and all(table[0] == ["x"] for table in tables)
     assert [value for table in tables for (value,) in table[1:]] == list("abcdefgh")
     assert {file.name for file in tmp_path.glob("[!p.]*")} == {"_SUCCESS"}
