@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from linkready.functions.folding import FoldTable
 from linkready.jobs.csv_cleaning import clean_csv
 from linkready.jobs.delivery_intake import DeliveryIntake
+from linkready.jobs.hashed_release import ReleaseFolder
 from linkready.operators.nicknames import NicknameLookup
 from linkready.plans.catalog import all_plans, all_streams
 from linkready.plans.dataset import Dataset
@@ -68,6 +69,10 @@ def _parser() -> argparse.ArgumentParser:
     intake.add_argument("tables", help="folder of the input tables")
     intake.add_argument("store", help="folder of the clean table and its ledger of files")
 
+    verify = command("verify", _verify)
+    verify.add_argument("releases", help="the output folder of publish_hashed_release")
+    verify.add_argument("--records", help="new folder for the verified records, as Parquet")
+
     stream = command("stream", _stream)
     stream.add_argument("job", choices=all_streams())
     stream.add_argument("tables", help="folder of the lookup tables and the registry")
@@ -145,6 +150,16 @@ def _intake(arguments: argparse.Namespace) -> int:
     return 0
 
 
+def _verify(arguments: argparse.Namespace) -> int:
+    """Check the latest hashed release against its manifest."""
+    release = ReleaseFolder(_spark(), arguments.releases).latest()
+    n_senders, n_records = release.manifest().selectExpr("count(*)", "sum(n_records)").first()
+    print(f"{n_records or 0:,} records of {n_senders:,} senders verified in {release.path}")
+    if arguments.records:
+        release.records().write.parquet(arguments.records)
+    return 0
+
+
 def _stream(arguments: argparse.Namespace) -> int:
     """Process the files that have arrived since the last time."""
     spark = _spark()

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from linkready.jobs import csv_cleaning
+from linkready.jobs.hashed_release import ReleaseFolder
 from linkready.operators import deliveries
-from linkready.plans.dataset import Dataset
+from linkready.plans.dataset import EXAMPLE_SALT, Dataset
 from linkready.scaling.partitions import use_all_cores
 from linkready.scaling.scratch import scratch_path
 from linkready.schema import CLEAN_FIELDS, RAW_FIELDS
@@ -58,5 +59,14 @@ def write_clean_csv(spark: SparkSession, folder: str, output: str | None = None)
     return read_csv(spark, output, CLEAN_FIELDS)
 
 
+def publish_hashed_release(
+    spark: SparkSession, folder: str, output: str | None = None, salt: str = EXAMPLE_SALT
+) -> DataFrame:
+    """Publish all accepted records as one hashed release, and return its verified manifest."""
+    data = Dataset(spark, folder)
+    releases = ReleaseFolder(spark, output or scratch_path(spark, "releases"))
+    return releases.publish(_files(data), data.standardizer(), salt).manifest()
+
+
 def _files(data: Dataset) -> DataFrame:
     return use_all_cores(data["csv_deliveries"])

@@ -57,13 +57,17 @@ class PartFolder:
         """Where the files of all earlier parts lie."""
         return [self.path_of(p) for p in self.newest_first() if part and p.number < part.number]
 
+    def reserve(self, label: str) -> Part:
+        """The next part, for the caller to write and then commit."""
+        return Part(self._next_number(), label, uuid.uuid4().hex[:12])
+
     def stage(self, rows: DataFrame, label: str, sections: Sequence = ()) -> Part:
         """Write a part without showing it yet.
 
         `sections` are all values that its column `section` may have. Each gets a subfolder, even
         if it stays empty, so that readers need not look before they read.
         """
-        part = Part(self._next_number(), label, uuid.uuid4().hex[:12])
+        part = self.reserve(label)
         rows.write.parquet(self.path_of(part), partitionBy=SECTION if sections else None)
         folder = Folder(self._spark, self.path_of(part))
         written = set(folder.names_descending(f"{SECTION}=*"))
