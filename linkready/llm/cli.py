@@ -24,6 +24,9 @@ REPORTS = (
     queries.benchmark_contamination,
     queries.url_verdicts,
     queries.secret_spans,
+    queries.document_toxicity,
+    queries.document_runs,
+    queries.whitened_embeddings,
 )
 _OPTIONS = {
     "output": "new folder in which to keep the archives",
@@ -54,7 +57,8 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="report")
     for report in REPORTS:
         purpose = report.__doc__.replace("%", " percent")
-        command = commands.add_parser(report.__name__, help=purpose, description=purpose)
+        summary = purpose.splitlines()[0]
+        command = commands.add_parser(report.__name__, help=summary, description=purpose)
         command.set_defaults(report=report)
         command.add_argument("tables", help="folder of the input tables")
         command.add_argument("result", help="new folder for the result, as Parquet")

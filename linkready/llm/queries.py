@@ -1,10 +1,12 @@
 """Ready-made reports, each applying one corpus operator to whole tables in a folder.
 
 They read `documents` (doc_id, text, lang), `pages` (page_id, url, html), `benchmark` (item_id,
-text) and `labels` (doc_id, quality) from `<folder>/<table>.parquet`. Bulky outputs such as token
-ids are reduced to digests, so that two runs can be compared row by row.
+text), `labels` (doc_id, quality, toxic) and `embeddings` (vec_id, embedding) from
+`<folder>/<table>.parquet`. Bulky outputs such as token ids are reduced to digests, so that two runs
+can be compared row by row.
 """
 
+import json
 import os
 from pathlib import Path
 
@@ -17,11 +19,15 @@ from linkready.llm.decontamination import contamination_report
 from linkready.llm.jaccard_join import JaccardJoin
 from linkready.llm.language_id import LanguageProfiles
 from linkready.llm.licenses import license_report, standard_templates
+from linkready.llm.periodic_runs import PeriodicRuns
 from linkready.llm.quality import QualityRules
 from linkready.llm.secret_scan import MODEL_KIND, PATTERN_KINDS, SecretScanner
+from linkready.llm.text import pick
 from linkready.llm.token_counts import TokenCounter
+from linkready.llm.toxicity import ToxicityModel
 from linkready.llm.url_filter import ALLOW, BLOCK, filter_urls, rule_table
 from linkready.llm.warc import read_warc, write_warc
+from linkready.llm.whitening import Whitening, is_finite
 from linkready.scaling.evaluation import evaluate_once
 from linkready.scaling.partitions import use_all_cores
 from linkready.scaling.scratch import intermediate_path
@@ -30,6 +36,11 @@ from linkready.sources.tables import read_table
 BPE_RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 COUNTED_TOKENIZER_FILE = "byte_bpe_50k.json"
 TOKEN_LIMIT = 512
+TOXIC_SCORE = 0.3
+N_COMPONENTS, GRID_STEPS = 4, 256
+
+# The quarter of the documents that models do not learn from, to judge them by.
+_HELD_OUT = "crc32(binary(string(doc_id))) % 4 <=> 2"
 
 # The crawl policy as (action, host, path).
 URL_RULES = (
@@ -98,7 +109,7 @@ def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's predicted language. A quarter are held out from training, to judge it by."""
     docs = _documents(spark, folder)
-    held_out = F.expr("crc32(binary(string(doc_id))) % 4 <=> 2")
+    held_out = F.expr(_HELD_OUT)
     predicted = LanguageProfiles.train(docs.where(~held_out)).identify(docs)
     return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
@@ -140,3 +151,72 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(listed(f"filter(spans, s -> s.kind <> '{MODEL_KIND}')"), 256).alias("base_sha256"),
         listed("spans").alias("spans"),
     )
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is toxic. A quarter are held out from training, to judge it by."""
+    labels = pick(read_table(spark, folder, "labels"), "doc_id", "toxic")
+    training = read_table(spark, folder, "documents"), labels.where(f"NOT {_HELD_OUT}")
+    return ToxicityModel.train(*training).score(_documents(spark, folder)).selectExpr(
+        "doc_id",
+        f"{_HELD_OUT} AS held_out",
+        "score",
+        f"int(score >= {TOXIC_SCORE}D) AS predicted",
+        "n_clauses",
+    )
+
+
+def document_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document loops, and a digest of its text without the repeats."""
+    return run_report(_documents(spark, folder))
+
+
+def run_report(docs: DataFrame) -> DataFrame:
+    """Each row's number of runs, its most repeated run, the first in a tie, and two digests."""
+    more_repeated = "IF(run.length * best.period > best.length * run.period, run, best)"
+    lines = r"transform(runs, run -> concat_ws(',', run.start, run.length, run.period) || '\n')"
+    strongest = F.expr(f"aggregate(runs, get(runs, 0), (best, run) -> {more_repeated})")
+    return PeriodicRuns().detect(docs).withColumn("strongest", strongest).selectExpr(
+        "doc_id",
+        "bigint(size(runs)) AS n_runs",
+        "strongest.*",
+        "1000 * strongest.length div strongest.period AS exponent_milli",
+        f"sha2(array_join({lines}, ''), 256) AS runs_sha256",
+        "sha2(collapsed, 256) AS collapsed_sha256",
+    )
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The first whitened components of each finite embedding, rounded down to a grid of 1/256.
+
+    `deviation` is its squared distance from the mean, in steps of the grid, times the square of
+    the `n` distinct vectors. It is exact, or null where it exceeds 64 bits.
+    """
+    finite = pick(read_table(spark, folder, "embeddings"), "vec_id", "embedding")
+    on_grid = finite.where(is_finite("embedding")).withColumn(
+        "embedding", F.expr(f"transform(embedding, entry -> floor({GRID_STEPS} * double(entry)))")
+    )
+    model = Whitening.fit(on_grid, N_COMPONENTS)
+
+    def literal(values: list, kind: str) -> str:
+        return f"from_json('{json.dumps(values)}', 'array<{kind}>')"
+
+    offset = f"try_subtract(try_multiply({model.n}L, x), total)"
+    sums = literal(list(map(int, model.sums)), "long")
+    deviation = f"""aggregate(
+        zip_with(embedding, {sums}, (x, total) -> {offset}),
+        0L, (squares, offset) -> try_add(squares, try_multiply(offset, offset)))"""
+    return (
+        model.transform(on_grid)
+        .selectExpr("vec_id", "whitened", f"{deviation} AS deviation")
+        .selectExpr("*", f"posexplode({literal(model.explained, 'double')}) AS (place, explained)")
+        .selectExpr(
+            "vec_id",
+            "place + 1 AS component",
+            f"{model.n}L AS n",
+            "deviation",
+            "whitened[place] AS whitened",
+            "explained",
+            f"{model.identity_error!r}D AS identity_error",
+        )
+    )

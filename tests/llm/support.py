@@ -3,10 +3,12 @@
 import random
 import re
 import string
+from itertools import groupby
 
-from linkready.llm.text import BARE_WORD
 from linkready.sources.tables import small_table
 
+SPACED_WORD = r"[^\x20\x09-\x0D]+"
+BARE_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
 # Names that operators use for their results or along the way, and look-alikes of their inputs.
@@ -48,3 +50,21 @@ def tricky_texts(seed: int, n: int) -> list[str]:
     atoms = [*"''  \n\tsdmtrvelLx7٣é李🙂-!\x1c\x85\xa0\u3000\u0301\0", "\r\n", "'ll", "'re", " the"]
     atoms += ["<|endoftext|>", "<|endof", "=" * 70, " " * 50, "a" * 90, "9" * 60, "tion"]
     return ["".join(rng.choices(atoms, k=rng.randint(1, 120))) for _ in range(n)]
+
+
+def runs_by_hand(words, min_length=24, min_repeats=3):
+    """Every maximal (start, length, smallest period), by trying each period at each word."""
+    runs = {}
+    for period in range(1, len(words) // min_repeats + 1):
+        start = 0
+        for repeats, stretch in groupby(a == b for a, b in zip(words, words[period:])):
+            n = len(list(stretch))
+            if repeats and n + period >= max(min_length, min_repeats * period):
+                runs.setdefault((start, n + period), period)
+            start += n
+    return sorted(((*span, period) for span, period in runs.items()), key=lambda run: run[::2])
+
+
+def collapse_by_hand(words, runs):
+    dropped = {at for start, length, period in runs for at in range(start + period, start + length)}
+    return " ".join(word for at, word in enumerate(words) if at not in dropped)
