@@ -5,10 +5,11 @@ import inspect
 import logging
 import sys
 from collections.abc import Callable, Sequence
+from functools import reduce
 from pathlib import Path
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from linkready.functions.folding import FoldTable
@@ -16,11 +17,13 @@ from linkready.jobs.csv_cleaning import clean_csv
 from linkready.jobs.delivery_intake import DeliveryIntake
 from linkready.jobs.hashed_release import ReleaseFolder
 from linkready.operators.nicknames import NicknameLookup
+from linkready.operators.rewriting import RULE_COLUMNS
 from linkready.plans.catalog import all_plans, all_streams
 from linkready.plans.dataset import Dataset
 from linkready.schema import YEARS, InputError
 from linkready.session import session_builder
 from linkready.sources.csv_reader import read_lookup_csv
+from linkready.sources.unihan import read_han_readings
 from linkready.streaming import read_arrivals
 
 
@@ -51,6 +54,7 @@ def _parser() -> argparse.ArgumentParser:
     clean.add_argument("output", help="folder for the clean CSV files; earlier output is replaced")
     clean.add_argument("--folds", help="Parquet table of code_point and ascii_text")
     clean.add_argument("--spellings", help="Parquet table of agreed rules for other scripts")
+    clean.add_argument("--unihan", help="Unicode's Unihan_Readings.txt, for Han characters")
     clean.add_argument("--folds-only", action="store_true", help="drop letters the table lacks")
     clean.add_argument("--keep-order", action="store_true", help="write rows in input order")
     clean.add_argument("--years", nargs=2, type=int, default=YEARS, metavar=("FIRST", "LAST"))
@@ -86,6 +90,9 @@ def _clean(arguments: argparse.Namespace) -> int:
     """Standardize CSV files of people into ready-to-hash CSV."""
     spark = _spark()
     folds = FoldTable.from_frame(spark.read.parquet(arguments.folds)) if arguments.folds else None
+    spellings = [spark.read.parquet(arguments.spellings)] if arguments.spellings else []
+    spellings += [read_han_readings(spark, arguments.unihan)] if arguments.unihan else []
+    spellings = [table.select("rule_no", *RULE_COLUMNS) for table in spellings]
     report = clean_csv(
         spark,
         arguments.input,
@@ -94,7 +101,7 @@ def _clean(arguments: argparse.Namespace) -> int:
         folds,
         tuple(arguments.years),
         romanize=not arguments.folds_only,
-        spellings=spark.read.parquet(arguments.spellings) if arguments.spellings else None,
+        spellings=reduce(DataFrame.union, spellings) if spellings else None,
         keep_order=arguments.keep_order,
     )
     print(f"{report.rows_read:,} rows read, {report.rows_completed:,} rows completed")

@@ -53,16 +53,26 @@ _SOUND_IN_NAME = re.compile(
 @cache
 def built_in_rules() -> Rules:
     """Spellings in lower case, for letters in any case and composed or decomposed."""
-    spellings = dict(_by_name()) | dict(_alphabets()) | dict(_hangul()) | dict(_kana())
+    spellings = dict(_by_name()) | dict(_alphabets()) | dict(_kana())
     spellings |= {letter: f"{reading} " for letter, reading in _table(_HAN).items()}
     rules = {(letters, False): text for letters, text in spellings.items()} | dict(_indic())
     decomposed = {
         (unicodedata.normalize("NFD", letters), word_end): text
         for (letters, word_end), text in rules.items()
     }
+    rules |= {(letter, False): text for letter, text in _hangul()}
     return {rule: text for rule, text in (decomposed | rules).items() if not rule[0][0].isascii()}
 
 
+def plain_forms() -> Iterator[tuple[str, str]]:
+    """Letters that are variants of others, such as half-width kana and capitals, with those."""
+    for character in map(chr, range(0x80, 0x30000)):
+        plain = unicodedata.normalize("NFKC", character)
+        plain = character.lower() if plain == character else plain
+        if plain != character and unicodedata.category(character)[0] in "LM":
+            yield character, plain
+
+
 def _table(text: str) -> dict[str, str]:
     return dict(re.findall(r"([^\sa-z]+)([a-z]*)", text))
 

@@ -10,7 +10,7 @@ from linkready.functions.folding import FoldTable, unlisted_characters
 from linkready.operators import deliveries
 from linkready.operators.conform import working_names
 from linkready.operators.nicknames import NicknameLookup
-from linkready.operators.romanize import Romanizer
+from linkready.operators.romanize import NAME_FIELDS, Romanizer
 from linkready.operators.standardize import Standardizer
 from linkready.scaling.scratch import materialize
 from linkready.schema import CLEAN_FIELDS, RAW_FIELDS, YEARS, InputError, check_person_columns
@@ -28,11 +28,16 @@ logger = logging.getLogger(__name__)
 
 
 class CleaningReport(NamedTuple):
-    """The records in the input, those written, and those with a character the table lacks."""
+    """The records in the input and those written, and how many of them cannot be matched fully.
+
+    An unmapped character is lost from its name. An unread letter is spelled after its code point,
+    and so matches only the same letter and never a Latin spelling.
+    """
 
     rows_read: int
     rows_completed: int
     rows_with_unmapped: int
+    rows_with_unread: int
 
 
 def clean_csv(
@@ -68,18 +73,24 @@ def clean_csv(
     people = files.select(names, order_as=place)
     folds = folds or FoldTable.latin()
     if romanize:
-        people = Romanizer.of(folds, spellings).apply(people)
+        people = Romanizer.of(folds, spellings).apply(people, unread_as="unread")
+    else:
+        people = people.withColumn("unread", F.lit(""))
 
     losses = Observation()
-    lost = unlisted_characters(F.concat("name_first_middle", "name_last"), folds)
-    people = people.observe(losses, F.count_if(lost != "").alias("n_rows"))
-    clean = Standardizer(folds, lookup, years).standardize(people)
+    lost = unlisted_characters(F.concat(*NAME_FIELDS), folds)
+    people = people.observe(
+        losses, F.count_if(lost != "").alias("unmapped"), F.expr("count_if(unread <> '') AS unread")
+    )
+    clean = Standardizer(folds, lookup, years).standardize(people.drop("unread"))
     n_completed = write_clean_csv(clean, output_path, names, order_by=place)
     logger.info("completed %d rows in %s", n_completed, output_path)
-    n_lossy = losses.get["n_rows"] if n_completed else 0
+    n_lossy, n_unread = (losses.get[kind] if n_completed else 0 for kind in ("unmapped", "unread"))
     if n_lossy:
         logger.warning("%d rows have a name with a character that the fold table lacks", n_lossy)
-    return CleaningReport(files.n_records, n_completed, n_lossy)
+    if n_unread:
+        logger.warning("%d rows have a letter without a reading, spelled by code point", n_unread)
+    return CleaningReport(files.n_records, n_completed, n_lossy, n_unread)
 
 
 def clean_each_file(files: DataFrame, standardizer: Standardizer, output_path: str) -> DataFrame:

@@ -1,133 +1,178 @@
-"""Spelling names of any script in Latin letters, ahead of the fold table.
+"""Spelling names of any script in Latin letters.
 
 A fold table spells one character at a time. That fails for scripts in which a sign changes its
 neighbour, such as Devanagari and kana, so rules here cover several letters and know word ends.
 """
 
-import string
-import unicodedata
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cache, reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linkready.functions.folding import FoldTable, is_ascii
-from linkready.functions.scripts import Rules, built_in_rules
-from linkready.scaling.joins import fits_broadcast
-from linkready.scaling.workers import share_package
-from linkready.schema import InputError
+from linkready.functions.scripts import built_in_rules, plain_forms
+from linkready.operators.rewriting import RULE_COLUMNS, Rewriter
+from linkready.scaling.evaluation import applied, evaluate_once
 from linkready.sources.tables import small_table
 
 NAME_FIELDS = ("name_first_middle", "name_last")
 
-_HEX_TO_LETTERS = str.maketrans("0123456789abcdef", string.ascii_lowercase[:16])
-_JOINERS = "\N{ZERO WIDTH NON-JOINER}\N{ZERO WIDTH JOINER}"
+# Where a rule comes from, in the order in which rules for the same letters prevail. The text of a
+# variant is the plain form of its letter, which has yet to be spelled.
+_AGREED, _FOLDED, _BUILT_IN, _VARIANT = range(4)
+
+# The planes of Han characters are listed, because Java may be older than some of them.
+_FULL_LETTER = r"[\p{L}\x{20000}-\x{3FFFF}&&[^\p{Lm}\x00-\x7F]]"
+_MARKS = r"[\p{M}\p{Lm}]+"
 
 
 @dataclass(frozen=True)
 class Romanizer:
     """At each place the longest rule applies, and one for word ends goes before a general one.
 
-    The `agreed` rules and the fold table come first. Built-in rules only start at letters that
-    those cannot spell, so names that they cover keep their hashes. A letter without any spelling,
-    such as a rare Han character, is spelled after its code point: nobody would pronounce that, but
-    it still matches the same letter elsewhere.
+    The agreed `spellings` come first and then the fold table. Built-in rules only start at letters
+    that those cannot spell, so names that they cover keep their hashes. A letter without any
+    reading, such as a rare Han character, is spelled after its code point. That still matches the
+    same letter elsewhere, but never a Latin spelling, so such letters are reported as unread.
     """
 
     folds: FoldTable
-    agreed: Rules
+    spellings: DataFrame | None
+    use_built_in: bool
 
     @classmethod
-    def of(cls, folds: FoldTable, spellings: DataFrame | None = None) -> "Romanizer":
-        """`spellings` has `rule_no`, `letters`, `word_end` and `ascii_text`; later rules win."""
-        if spellings is None:
-            return cls(folds, {})
-        spellings = spellings.select("rule_no", "letters", "word_end", "ascii_text").dropna()
-        if not fits_broadcast(spellings):
-            raise InputError("the table of spellings is too large to hand to every task")
-        rows = sorted(zip(*spellings.toArrow().to_pydict().values()))
-        return cls(folds, {(letters, word_end): text for _, letters, word_end, text in rows})
-
-    def apply(self, people: DataFrame) -> DataFrame:
-        """Respell both raw names. Rows are not shuffled, and ASCII names never reach Python."""
-        share_package(people.sparkSession)
-        shared = people.sparkSession.sparkContext.broadcast(self)
-
-        @F.arrow_udf("string")
-        def respelled(names: pa.Array) -> pa.Array:
-            coded = names.dictionary_encode()
-            spellings = map(shared.value.spell, coded.dictionary.to_pylist())
-            return pa.array(spellings, pa.string()).take(coded.indices)
-
-        return people.withColumns(
-            {
-                field: F.coalesce(respelled(F.when(~is_ascii(name), F.make_valid_utf8(name))), name)
-                for field, name in zip(NAME_FIELDS, map(F.col, NAME_FIELDS))
-            }
+    def of(
+        cls, folds: FoldTable, spellings: DataFrame | None = None, use_built_in: bool = True
+    ) -> "Romanizer":
+        """`spellings` has `rule_no`, `letters`, `word_end` and `ascii_text`; later rules win.
+
+        Rules with a null are ignored. Without the built-in rules, the result depends on nothing but
+        the two tables, so that a party with other software can reproduce it.
+        """
+        if spellings is not None:
+            spellings = spellings.select("rule_no", *RULE_COLUMNS).dropna().where("letters <> ''")
+        return cls(folds, spellings, use_built_in)
+
+    def apply(self, people: DataFrame, unread_as: str | None = None) -> DataFrame:
+        """Respell both raw names. `unread_as` names a further column for their unread letters."""
+        people = self._rewriter(people.sparkSession).rewrite_columns(people, NAME_FIELDS)
+        spelled = {field: applied(spell_by_code_point, field) for field in NAME_FIELDS}
+        unread = {unread_as: applied(_unread, *NAME_FIELDS)} if unread_as else {}
+        return people.withColumns(spelled | unread)
+
+    def unread_letters(self, people: DataFrame) -> DataFrame:
+        """Each letter in the names that has no reading, its stand-in, and the rows it is in."""
+        unread = self.apply(people.select(*NAME_FIELDS), unread_as="unread").select("unread")
+        return (
+            evaluate_once(unread, ["unread"])
+            .where("unread <> ''")
+            .selectExpr("explode(split(unread, '')) AS letter")
+            .groupBy("letter")
+            .count()
+            .select(
+                F.expr("bigint(ascii(letter)) AS code_point"),
+                "letter",
+                applied(spell_by_code_point, "letter").alias("spelled_as"),
+                F.col("count").alias("n_rows"),
+            )
         )
 
     def rules_for(self, people: DataFrame) -> DataFrame:
-        """The agreed spellings, and as `is_new` the built-in ones for the letters in the names.
+        """The agreed spellings, and as `is_new` all others whose letters occur in the names.
 
-        `code_point` is set where a rule fits a plain fold table. Spark reduces the names to their
-        distinct characters, of which Unicode has a fixed number.
+        `code_point` is set where a rule fits a plain fold table. Once both parties adopt these
+        rules, the names are spelled as before without any help from the built-in ones.
         """
         names = F.make_valid_utf8(F.concat_ws("", *NAME_FIELDS))
-        characters = F.explode(F.regexp_extract_all(names, F.lit(r"[^\x00-\x7f]"), 0))
-        used = {character for (character,) in people.select(characters).distinct().collect()}
-        agreed = {(letter, False): text for letter, text in self.folds.entries} | self.agreed
-        new = {(letter, False): self._spell_alone(letter) for letter in used}
-        new |= {rule: text for rule, text in self._rules.items() if used.issuperset(rule[0])}
-        rows = [
-            (None if letters[1:] or word_end else ord(letters), letters, word_end, text, is_new)
-            for (letters, word_end), text in sorted((new | agreed).items())
-            if not (is_new := (letters, word_end) not in agreed) or text.isascii()
-        ]
-        schema = "code_point BIGINT, letters STRING, word_end BOOLEAN, ascii_text STRING"
-        return small_table(people.sparkSession, rows, f"{schema}, is_new BOOLEAN")
-
-    def spell(self, name: str) -> str:
-        """The name with all rules applied. What the fold table spells is left to it."""
-        parts, start = [], 0
-        while start < len(name):
-            for end in range(min(start + self._longest, len(name)), start, -1):
-                letters = name[start:end]
-                at_word_end = (letters, True) in self._rules and _is_word_end(name, end)
-                if (text := self._rules.get((letters, at_word_end))) is not None:
-                    break
-            else:
-                text = self._spell_alone(letters)
-            parts.append(text)
-            start = end
-        return "".join(parts)
-
-    def _spell_alone(self, character: str) -> str:
-        category = unicodedata.category(character)
-        if character.isascii() or character in self._folded or category[0] not in "LM":
-            return character
-        if (plain := unicodedata.normalize("NFKC", character)) != character:
-            return self.spell(plain)
-        if category[0] == "M" or category == "Lm":
-            return ""
-        return "u" + f"{ord(character.lower()[0]):05x}".translate(_HEX_TO_LETTERS)
-
-    @cached_property
-    def _folded(self) -> set[str]:
-        return {character for character, _ in self.folds.entries}
-
-    @cached_property
-    def _rules(self) -> Rules:
-        covered = self._folded | {letters for letters, word_end in self.agreed if not word_end}
-        built_in = built_in_rules().items()
-        return {rule: text for rule, text in built_in if rule[0][0] not in covered} | self.agreed
-
-    @cached_property
-    def _longest(self) -> int:
-        return max((len(letters) for letters, _ in self._rules), default=1)
-
-
-def _is_word_end(name: str, place: int) -> bool:
-    following = name[place : place + 8].lstrip(_JOINERS)
-    return not following or unicodedata.category(following[0])[0] not in "LM"
+        characters = F.explode(F.regexp_extract_all(names, F.lit(r"[^\x00-\x7F]"), 0))
+        used = people.where(~is_ascii(names)).select(characters.alias("letter")).distinct()
+        needs = self._rewriter(people.sparkSession).rules.selectExpr(
+            "*", f"explode(IF(source < {_BUILT_IN}, array(letters), split(letters, ''))) AS letter"
+        )
+        stand_ins = used.select(
+            F.col("letter").alias("letters"),
+            F.lit(False).alias("word_end"),
+            applied(spell_by_code_point, "letter").alias("ascii_text"),
+            F.lit(_VARIANT + 1).alias("source"),
+            "letter",
+        )
+        # Unicode bounds the number of distinct characters.
+        used = F.broadcast(used.withColumn("is_used", F.lit(True)))
+        return (
+            needs.unionByName(stand_ins)
+            .join(used, "letter", "left")
+            .groupBy("letters", "word_end")
+            .agg(
+                F.expr("min_by(ascii_text, source) AS ascii_text"),
+                F.expr(f"min(source) >= {_BUILT_IN} AS is_new"),
+                F.expr("count(is_used) = count(*) AS is_needed"),
+            )
+            .where(~F.col("is_new") | F.col("is_needed") & is_ascii(F.col("ascii_text")))
+            .selectExpr(
+                "IF(length(letters) > 1 OR word_end, NULL, bigint(ascii(letters))) AS code_point",
+                *RULE_COLUMNS,
+                "is_new",
+            )
+        )
+
+    def _rewriter(self, spark: SparkSession) -> Rewriter:
+        """The rules in force with their `source`, and variants spelled like their plain forms."""
+        offered = self._offered_rules(spark).withColumn("first", F.expr("left(letters, 1)"))
+        spells_first = f"source < {_BUILT_IN} AND letters = first AND NOT word_end"
+        is_covered = F.bool_or(F.expr(spells_first)).over(Window.partitionBy("first"))
+        rewriter = Rewriter.of(
+            offered.withColumn("is_covered", is_covered)
+            .where(f"source < {_BUILT_IN} OR NOT is_covered")
+            .groupBy("first", "letters", "word_end")
+            .agg(F.expr("max(struct(-source, rule_no, ascii_text, source)) AS best"))
+            .select("letters", "word_end", "best.ascii_text", "best.source")
+        )
+        if not self.use_built_in:
+            return rewriter
+
+        direct = rewriter.rules.where(f"source <> {_VARIANT}")
+        variants = rewriter.rules.where(f"source = {_VARIANT}")
+        plain = variants.selectExpr("letters AS variant", "ascii_text AS word")
+        spelled = rewriter.with_rules(direct).rewrite_words(plain, "variant")
+        variants = spelled.selectExpr("variant", "false", "ascii_text", str(_VARIANT))
+        return rewriter.with_rules(direct.union(variants))
+
+    def _offered_rules(self, spark: SparkSession) -> DataFrame:
+        folded = small_table(spark, self.folds.entries, "letters STRING, ascii_text STRING")
+        tables = [folded.selectExpr("*", "false word_end", f"{_FOLDED} source", "0L rule_no")]
+        if self.spellings is not None:
+            tables.append(self.spellings.withColumn("source", F.lit(_AGREED)))
+        if self.use_built_in:
+            tables.append(spark.createDataFrame(_built_in_table()))
+        return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)
+
+
+def spell_by_code_point(text: Column) -> Column:
+    """Drop marks, and write each non-ASCII letter as `u` and five hexadecimal digits `a` to `p`."""
+
+    def spelling(character: Column) -> Column:
+        digits = F.lpad(F.hex(F.ascii(character)), 5, "0")
+        spelled = F.concat(F.lit("u"), F.translate(digits, "0123456789ABCDEF", "abcdefghijklmnop"))
+        return F.when(character.rlike(_FULL_LETTER), spelled).otherwise(character)
+
+    characters = F.split(F.regexp_replace(text, _MARKS, ""), "")
+    return F.when(is_ascii(text), text).otherwise(
+        F.array_join(F.transform(characters, spelling), "")
+    )
+
+
+def _unread(*respelled: Column) -> Column:
+    """The distinct letters that are left, in order."""
+    text = F.concat_ws("", *respelled)
+    letters = F.array_distinct(F.regexp_extract_all(text, F.lit(_FULL_LETTER), 0))
+    return F.when(is_ascii(text), "").otherwise(F.array_join(letters, ""))
+
+
+@cache
+def _built_in_table() -> pa.Table:
+    rows = [(*rule, text, _BUILT_IN) for rule, text in built_in_rules().items()]
+    rows += [(letter, False, plain, _VARIANT) for letter, plain in plain_forms()]
+    types = (pa.string(), pa.bool_(), pa.string(), pa.int32())
+    return pa.table(list(map(pa.array, zip(*rows), types)), [*RULE_COLUMNS, "source"])

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from linkready import functions as fn
+from linkready.operators.romanize import NAME_FIELDS
 from linkready.operators.standardize import Standardizer
 from linkready.plans.dataset import Dataset
 from linkready.scaling.partitions import use_all_cores
@@ -60,27 +61,54 @@ def romanize_all_scripts(spark: SparkSession, folder: str) -> DataFrame:
     """Clean each record's names with spellings for all scripts, so that no real name is empty.
 
     `romanized` marks the records that needed a spelling beyond the fold table. All others have
-    the same clean names, and thus the same hashes, as with that table alone.
+    the same clean names, and thus the same hashes, as with that table alone. `unread_letters` are
+    those that had no reading and were spelled after their code point.
     """
     data = Dataset(spark, folder)
     standardizer = Standardizer(data.folds)
-    names = data.records("name_first_middle", "name_last")
-    agreed = standardizer.standardize(names, ["complete"], keep_raw=True).selectExpr(
-        "* EXCEPT (complete)", "struct(name_first_middle, name_last) AS raw", "complete AS agreed"
+    raw = F.struct(*NAME_FIELDS).alias("raw")
+    names = data["person_records"].select("record_id", *NAME_FIELDS, raw)
+    respelled = data.romanizer().apply(names, unread_as="unread_letters").distinct()
+    spelled = standardizer.normalize(respelled, ["given", "family"]).selectExpr(
+        "record_id", "raw.*", "given AS given_spaced", "family AS family_spaced", "unread_letters"
     )
-    return standardizer.normalize(data.romanizer.apply(agreed), ["given", "family"]).selectExpr(
+    return standardizer.standardize(spelled, ["complete"], keep_raw=True).selectExpr(
+        "* EXCEPT (complete, unread_letters)",
+        *(f"replace({name}_spaced, ' ') AS {name}" for name in ("given", "family")),
+        "given || family <> complete AS romanized",
+        "unread_letters",
+    )
+
+
+def spell_native_names(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean names in their own scripts by the agreed tables alone, as any other software would.
+
+    `n_unread` counts a record's distinct letters that the tables lack.
+    """
+    data = Dataset(spark, folder)
+    names = data["native_records"].select("record_id", *NAME_FIELDS)
+    respelled = data.romanizer(use_built_in=False).apply(names, unread_as="unread")
+    return Standardizer(data.folds).normalize(respelled, ["given", "family"]).selectExpr(
         "record_id",
-        "raw.*",
-        *(f"{name} AS {name}_spaced" for name in ("given", "family")),
-        *(f"replace({name}, ' ') AS {name}" for name in ("given", "family")),
-        "replace(given || family, ' ') <> agreed AS romanized",
+        "given AS given_spaced",
+        "family AS family_spaced",
+        "bigint(length(unread)) AS n_unread",
     )
 
 
+def unread_letters(spark: SparkSession, folder: str) -> DataFrame:
+    """List the letters in names that have no reading, and so can never match a Latin spelling."""
+    data = Dataset(spark, folder)
+    names = data["person_records"].select(*NAME_FIELDS)
+    if data.has("native_records"):
+        names = names.union(data["native_records"].select(*NAME_FIELDS))
+    return data.romanizer().unread_letters(names)
+
+
 def propose_ascii_folds(spark: SparkSession, folder: str) -> DataFrame:
     """The agreed spellings plus rules for the letters they lack, for both parties to adopt."""
     data = Dataset(spark, folder)
-    return data.romanizer.rules_for(data["person_records"])
+    return data.romanizer().rules_for(data["person_records"])
 
 
 def clean_bounded_integer(spark: SparkSession, folder: str) -> DataFrame:

@@ -33,6 +33,10 @@ class Dataset:
             self._tables[name] = read_table(self._spark, self._folder, name)
         return self._tables[name]
 
+    def has(self, name: str) -> bool:
+        """Whether the folder holds an optional table."""
+        return Folder(self._spark, f"{self._folder}/{name}.parquet").exists()
+
     @cached_property
     def folds(self) -> FoldTable:
         """The agreed transliteration table."""
@@ -49,11 +53,10 @@ class Dataset:
         """The proposed replacement for the nickname lookup."""
         return NicknameLookup(self["nickname_drafts"])
 
-    @cached_property
-    def romanizer(self) -> Romanizer:
+    def romanizer(self, use_built_in: bool = True) -> Romanizer:
         """Spellings for all scripts, starting with those of `script_spellings` if there is one."""
-        is_agreed = Folder(self._spark, f"{self._folder}/script_spellings.parquet").exists()
-        return Romanizer.of(self.folds, self["script_spellings"] if is_agreed else None)
+        spellings = self["script_spellings"] if self.has("script_spellings") else None
+        return Romanizer.of(self.folds, spellings, use_built_in)
 
     def standardizer(self) -> Standardizer:
         """The cleaning as both parties agreed on it."""

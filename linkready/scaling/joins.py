@@ -72,6 +72,16 @@ def never_broadcast(table: DataFrame) -> DataFrame:
 
 def fits_broadcast(table: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
     """Measure whether a table is small enough to broadcast, reading no more than that much."""
+    sizes = table.selectExpr(row_bytes(table)).limit(max_rows + 1).collect()
+    return within_broadcast_limits(len(sizes), sum(size for (size,) in sizes), max_rows)
+
+
+def within_broadcast_limits(n_rows: int, n_bytes: int, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
+    """Whether a table with these measures may be broadcast."""
+    return n_rows <= max_rows and n_bytes <= MAX_BROADCAST_BYTES
+
+
+def row_bytes(table: DataFrame) -> str:
+    """SQL for the size of a row's values."""
     widths = (f"coalesce(octet_length(string({quoted(name)})), 0)" for name in table.columns)
-    sizes = table.selectExpr(" + ".join(widths)).limit(max_rows + 1).collect()
-    return len(sizes) <= max_rows and sum(size for (size,) in sizes) <= MAX_BROADCAST_BYTES
+    return " + ".join(widths)

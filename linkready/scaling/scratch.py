@@ -9,6 +9,7 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from linkready.scaling.joins import row_bytes, within_broadcast_limits
 from linkready.scaling.partitions import is_local
 from linkready.session import default_settings
 from linkready.sources.folders import OwnFolder
@@ -78,6 +79,14 @@ def materialize_counted(frame: DataFrame, label: str, where: str = "true") -> tu
     return stored, counter.get["n"]
 
 
+def materialize_measured(frame: DataFrame, label: str) -> tuple[DataFrame, bool]:
+    """Like `materialize`, and measure in the same pass whether the table may be broadcast."""
+    size = Observation()
+    n_bytes = F.expr(f"coalesce(sum({row_bytes(frame)}), 0) AS n_bytes")
+    stored = materialize(frame.observe(size, F.expr("count(*) AS n_rows"), n_bytes), label)
+    return stored, within_broadcast_limits(**size.get)
+
+
 @contextmanager
 def temporary_table(spark: SparkSession, frame: DataFrame, label: str) -> Iterator[DataFrame]:
     """Store the frame for the length of a block, and read it back through the session `spark`."""

@@ -29,6 +29,9 @@ SCHEMAS = {
     "nicknames": _LOOKUP,
     "nickname_drafts": _LOOKUP,
     "ascii_folds": {"code_point": _ID, "ascii_text": _TEXT},
+    "native_records": {"record_id": _ID, "sender": _TEXT, **_RAW},
+    "script_spellings": {"rule_no": _ID, "letters": _TEXT}
+    | {"word_end": pa.bool_(), "ascii_text": _TEXT},
     "documents": {"doc_id": _ID, "text": _TEXT},
 }
 
@@ -42,6 +45,16 @@ FOLDS = {
     "\N{COMBINING ACUTE ACCENT}": "",
     "\N{MATHEMATICAL BOLD CAPITAL A}": "A",
 }
+_SPELLINGS = [
+    (9, "क", False, "Ka"),
+    (1, "क", False, "old"),
+    (2, "क", True, "k"),
+    (3, "कि", False, "k'i "),
+    (4, "ककि", False, ""),
+    (5, "म", True, "m"),
+    (6, "Щक", False, "x"),
+    (7, "ß", False, "sz"),
+]
 _WORDS = ["Ann", "ann", "Anne", "Nan", "An", "Bob", "Rob", "Robert", "Lee", "A.", "L", "Void"]
 _ODD_WORDS = ["Éé", "Щ", "李", "🙂", "-", "𝐀nn", "Ann\tLee", "Ann\N{NO-BREAK SPACE}Lee", "ab" * 40]
 _FAMILIES = ["Lee", " LEE", "Lée", "Eel", "Le", "Nelee", "Ann Lee", "Weiß", "Weiss", "Bob"]
@@ -134,7 +147,11 @@ def generate(seed: int = 7, n_records: int = 900) -> dict[str, list[tuple]]:
     changes = [change(n) for n in rng.sample(range(999), 300)]
     pairs = [(pick(records)[0] + 3, mostly([pick(registry)[0]], [0])) for _ in range(300)]
     texts = [None, "", "plain\r\ntext", "".join(FOLDS) + "李🙂", "Щé x" * 5000]
+    letters = "ककककििमЩßé李佐 -x🙂\N{ZERO WIDTH JOINER}\U00020010"
+    native = [None, *("".join(rng.choices(letters, k=n % 9)) for n in range(150))]
     return {
+        "native_records": [(n, None, pick(native), pick(native), "1", "") for n in range(300)],
+        "script_spellings": _SPELLINGS,
         "person_records": records + records[:40] + records[50:51] * 200,
         "person_changes": changes + changes[:30],
         "registry_records": registry,

@@ -58,3 +58,14 @@ def test_clean_needs_no_lookup_and_spells_any_script(spark, tmp_path):
     assert main(["clean", str(tmp_path / "in.csv"), str(tmp_path / "out"), "--keep-order"]) == 0
     row = dict(zip(*parse_csv(*part_files(tmp_path / "out"))))
     assert (row["given_nickname"], row["family"]) == ("ivan", "pappas")
+
+
+def test_clean_takes_han_readings_from_the_unihan_file(spark, tmp_path):
+    (tmp_path / "in.csv").write_text("name_first_middle,name_last,mob,yob\n𠀀女,佐藤\n", "utf-8")
+    lines = ["# kMandarin", "U+4F50\tkJapaneseOn\tSA", "U+4F50\tkMandarin\tzuǒ"]
+    lines += ["U+85E4\tkMandarin\tténg", "U+5973\tkMandarin\tnǚ rǔ", "U+20000\tkMandarin\thē"]
+    (tmp_path / "readings.txt").write_text("\n".join(lines), "utf-8")
+    paths = [str(tmp_path / name) for name in ("readings.txt", "in.csv", "out")]
+    assert main(["clean", "--unihan", *paths]) == 0
+    row = dict(zip(*parse_csv(*part_files(tmp_path / "out"))))
+    assert (row["given_first_word"], row["given"], row["family"]) == ("he", "henu", "zuoteng")

@@ -43,7 +43,7 @@ def written_records(folder) -> list[dict]:
 def test_job_writes_exact_bytes_and_replaces_earlier_output(run_job, tmp_path):
     run_job(HEADER + b"\nOld,Row,1,1950\n")
     body = HEADER + b',ID,note\r\nBob J,Ng,03,1990, 007,"a\r\n""b"",\\"\r\n\r\nZo\r\n'
-    assert run_job(b"\xef\xbb\xbf" + body) == (2, 2, 0)
+    assert run_job(b"\xef\xbb\xbf" + body) == (2, 2, 0, 0)
     assert part_files(tmp_path / "clean") == [
         ",".join(sorted([*CLEAN_FIELDS, "ID", "note"])).encode() + b"\r\n"
         b' 007,bobjng,ng,bobj,bob,j,j,j,bob,j,robert,3,"a\n""b"",\\",1990\r\n'
@@ -63,7 +63,7 @@ def test_each_file_is_read_by_its_own_header(run_job, tmp_path):
 
 
 def test_header_alone_gives_the_full_header(run_job, tmp_path):
-    assert run_job(HEADER) == (0, 0, 0)
+    assert run_job(HEADER) == (0, 0, 0, 0)
     assert list(map(parse_csv, part_files(tmp_path / "clean"))) == [[sorted(CLEAN_FIELDS)]]
 
 
@@ -74,6 +74,11 @@ def test_lost_letters_are_reported_unless_romanized(run_job, tmp_path):
     assert written_records(tmp_path / "clean")[0]["given"] == "ivan"
 
 
+def test_letters_without_a_reading_are_reported(run_job, caplog):
+    assert run_job(HEADER + "\n佐藤,田中\n王,伟\n🙂,Ng\n".encode()) == (3, 3, 1, 1)
+    assert "1 rows have a letter without a reading" in caplog.text
+
+
 # Made-up files, each with one deliberate fault.
 @pytest.mark.parametrize(
     "body, message",

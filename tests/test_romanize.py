@@ -1,11 +1,14 @@
 import unicodedata
 
 import pytest
+from pyspark.sql import functions as F
 
 from linkready import RAW_FIELDS, FoldTable, Standardizer
 from linkready.operators.romanize import Romanizer
 from linkready.plans import cleaning
+from linkready.plans.dataset import Dataset
 from linkready.sources.tables import small_table
+from tests.spelling_by_hand import name_cleaner
 from tests.support import people_of, rows_of
 
 SPELLINGS = "rule_no BIGINT, letters STRING, word_end BOOLEAN, ascii_text STRING"
@@ -76,3 +79,27 @@ def test_romanizing_fills_real_names_and_leaves_covered_ones_alone(spark, sample
         assert row.romanized == ((row.given, row.family) != (before.given, before.family))
         for raw, clean in zip(RAW_FIELDS, ("given", "family")):
             assert row[clean] or not any(map(str.isalpha, row[raw] or ""))
+
+
+def test_native_names_are_spelled_as_by_hand_also_after_adopting_the_proposal(spark, sample_folder):
+    data, clean_words = Dataset(spark, sample_folder), name_cleaner(sample_folder)
+    people = data["native_records"].select("record_id", *RAW_FIELDS[:2])
+    expected = {n: list(map(clean_words, names)) for n, *names in people.collect()}
+
+    proposal = data.romanizer().rules_for(people).withColumn("rule_no", F.lit(1))
+    for romanizer in (data.romanizer(), Romanizer.of(data.folds, proposal, use_built_in=False)):
+        clean = Standardizer(data.folds).normalize(romanizer.apply(people), ["given", "family"])
+        assert {n: list(map(str.split, names)) for n, *names in clean.collect()} == expected
+
+
+def test_a_variant_letter_follows_the_agreed_spelling_of_its_plain_form(spark, folds):
+    rules = small_table(spark, [(1, "\u8c48", False, "Qi "), (2, "サ", False, "za")], SPELLINGS)
+    assert spelled(spark, Romanizer.of(folds, rules), ["\uf900ｻ"]) == ["qi za"]
+
+
+def test_unread_letters_are_counted_by_row(spark, folds):
+    people = people_of(spark, [("佐佐", "佐藤", "", ""), ("田佐", None, "", ""), ("é🙂", "", "", "")])
+    assert rows_of(Romanizer.of(folds).unread_letters(people)) == [
+        (0x4F50, "佐", "uaepfa", 2),
+        (0x85E4, "藤", "uaifoe", 1),
+    ]
