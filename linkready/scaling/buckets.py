@@ -1,8 +1,11 @@
-"""Joining two tables in which both sides may hold a key many times."""
+"""Joining tables in which both sides may hold a key many times."""
+
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from linkready.scaling.joins import lookup_join, never_broadcast
+from linkready.scaling.joins import lookup_join, never_broadcast, within_broadcast_limits
 from linkready.scaling.partitions import task_count
 from linkready.scaling.scratch import materialize_counted
 
@@ -12,23 +15,60 @@ ROWS_PER_SALT = 200
 def bucket_join(
     left: DataFrame, right: DataFrame, key: str, rows_per_salt: int = ROWS_PER_SALT
 ) -> DataFrame:
-    """An inner join in which a crowded bucket is salted over many tasks.
+    """An inner join on an integer key in which a crowded bucket is salted over many tasks.
 
     Adaptive execution goes by the bytes that enter a join, so it overlooks a bucket that is small
     on both sides but large as a product. Here the right rows of such a bucket are dealt into
     groups of about `rows_per_salt`, and its left rows visit every group. No pair is lost.
     """
-    crowded = right.groupBy(key).count().where(f"count > {rows_per_salt}")
-    crowded, n_crowded = materialize_counted(crowded, "crowded-buckets")
-    if not n_crowded:
+    with_n_salts = _salt_counter(right, key, rows_per_salt)
+    if not with_n_salts:
         return left.join(never_broadcast(right), key)
+    visitors = _salted(with_n_salts(left), key, "explode(sequence(0, n_salts - 1))")
+    residents = _salted(with_n_salts(right), key, _own_salt(*right.columns))
+    return visitors.join(never_broadcast(residents), [key, "salt"]).drop("salt")
 
-    n_salts = f"coalesce(ceil(count / {rows_per_salt}), 1)"
 
-    def salted(side: DataFrame, salt: str) -> DataFrame:
-        side = lookup_join(side, crowded, [key]).selectExpr("* EXCEPT (count)", f"{salt} AS salt")
-        return side.repartition(task_count(side.sparkSession), key, "salt")
+def bucket_pairs(
+    members: DataFrame, key: str, member: str, rows_per_salt: int = ROWS_PER_SALT
+) -> DataFrame:
+    """Every two members of a bucket as `a` < `b`, once for each bucket that they share.
 
-    visitors = salted(left, f"explode(sequence(0, {n_salts} - 1))")
-    residents = salted(right, f"pmod(xxhash64({', '.join(right.columns)}), {n_salts})")
-    return visitors.join(never_broadcast(residents), [key, "salt"]).drop("salt")
+    Crowded buckets are salted as in `bucket_join`, but two groups meet in one direction only.
+    """
+    members = members.selectExpr(key, f"{member} AS a")
+    with_n_salts = _salt_counter(members, key, rows_per_salt)
+    if not with_n_salts:
+        return members.join(never_broadcast(members.toDF(key, "b")), key).where("a < b").drop(key)
+    homed = with_n_salts(members).selectExpr("*", f"{_own_salt('a')} AS home")
+    visitors = _salted(homed, key, "explode(sequence(home, n_salts - 1))")
+    residents = _salted(homed, key, "home").selectExpr(key, "salt", "a AS b")
+    return (
+        visitors.join(never_broadcast(residents), [key, "salt"])
+        .where("home < salt OR a < b")
+        .selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
+    )
+
+
+def _salt_counter(
+    rows: DataFrame, key: str, rows_per_salt: int
+) -> Callable[[DataFrame], DataFrame] | None:
+    """A function that adds each key's `n_salts` to a table, or None if no bucket is crowded."""
+    crowded = rows.groupBy(key).agg(F.expr(f"ceil(count(*) / {rows_per_salt}) AS n_salts"))
+    crowded, n_crowded = materialize_counted(crowded.where("n_salts > 1"), "crowded-buckets")
+
+    def with_n_salts(side: DataFrame) -> DataFrame:
+        if within_broadcast_limits(n_crowded, 16 * n_crowded):
+            return side.join(F.broadcast(crowded), key, "left").fillna({"n_salts": 1})
+        return lookup_join(side, crowded, [key]).fillna({"n_salts": 1})
+
+    return with_n_salts if n_crowded else None
+
+
+def _own_salt(*columns: str) -> str:
+    return f"pmod(xxhash64({', '.join(columns)}), n_salts)"
+
+
+def _salted(side: DataFrame, key: str, salt: str) -> DataFrame:
+    side = side.selectExpr("* EXCEPT (n_salts)", f"{salt} AS salt")
+    return side.repartition(task_count(side.sparkSession), key, "salt")

@@ -5,7 +5,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from linkready.scaling.buckets import bucket_join
+from linkready.scaling.buckets import bucket_join, bucket_pairs
 from linkready.scaling.components import connected_components
 from linkready.scaling.cooccurrence import count_cooccurrences, tile_pairs
 from linkready.scaling.joins import fits_broadcast, lookup_join, restrict_to
@@ -145,3 +145,11 @@ def test_the_latest_part_is_found_on_the_last_shelf_alone(spark, tmp_path, monke
     assert [part.number for part in folder.newest_first()] == [4, 3, 2, 1, 0]
     (tmp_path / "_committed" / "000000" / "0-unreadable").touch()
     assert folder.latest().number == 4
+
+
+@pytest.mark.parametrize("rows_per_salt", [7, 1000])
+def test_every_two_members_of_a_bucket_are_paired_once(spark, rows_per_salt):
+    members = spark.range(90).selectExpr("id", "IF(id % 3 = 0, 0, id div 4) AS key")
+    rows = members.collect()
+    expected = [(a, b) for a, key in rows for b, other in rows if key == other and a < b]
+    assert sorted(bucket_pairs(members, "key", "id", rows_per_salt).collect()) == expected
