@@ -61,14 +61,15 @@ class PartFolder:
         """The next part, for the caller to write and then commit."""
         return Part(self._next_number(), label, uuid.uuid4().hex[:12])
 
-    def stage(self, rows: DataFrame, label: str, sections: Sequence = ()) -> Part:
-        """Write a part without showing it yet.
+    def stage(self, rows: DataFrame, label: str, sections: Sequence = (), **options) -> Part:
+        """Write a part, with any writer `options`, without showing it yet.
 
         `sections` are all values that its column `section` may have. Each gets a subfolder, even
         if it stays empty, so that readers need not look before they read.
         """
         part = self.reserve(label)
-        rows.write.parquet(self.path_of(part), partitionBy=SECTION if sections else None)
+        writer = rows.write.options(**options)
+        writer.parquet(self.path_of(part), partitionBy=SECTION if sections else None)
         folder = Folder(self._spark, self.path_of(part))
         written = set(folder.names_descending(f"{SECTION}=*"))
         for name in {f"{SECTION}={section}" for section in sections} - written:
@@ -81,9 +82,9 @@ class PartFolder:
             raise RuntimeError(f"another part was committed to {self._path} in the meantime")
         self._markers(f"{part.number // MARKERS_PER_SHELF:06d}").write(part.name)
 
-    def append(self, rows: DataFrame, label: str, sections: Sequence = ()) -> None:
+    def append(self, rows: DataFrame, label: str, sections: Sequence = (), **options) -> None:
         """Stage a part and commit it."""
-        self.commit(self.stage(rows, label, sections))
+        self.commit(self.stage(rows, label, sections, **options))
 
     def read(
         self, schema: str, parts: Sequence[Part] | None = None, sections: Sequence | None = None

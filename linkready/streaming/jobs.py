@@ -5,23 +5,27 @@ None uses a watermark: a late row is treated like any other.
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from linkready.jobs.clean_table import CleanTable
 from linkready.operators.linkage import index_registry, link_cascade
-from linkready.operators.match_keys import KEY_FIELDS, key_rows
+from linkready.operators.match_keys import KEY_FIELDS, MATCH_KEYS, key_rows
 from linkready.operators.quality import daily_quality
 from linkready.operators.standardize import Standardizer
 from linkready.scaling.joins import restrict_to
+from linkready.scaling.lookups import KEYS_PER_SCAN, in_groups, is_among, small_pages
 from linkready.scaling.scratch import temporary_table
 from linkready.schema import BASE_FIELDS, HAS_IDENTITY, IDENTITY, IDENTITY_FIELDS
 from linkready.sources.parts import SECTION, PartFolder
 from linkready.streaming.arrivals import CHANGES_SCHEMA, first_arrivals
 from linkready.streaming.base import STATE_ON_DISK, StreamJob, append_once
 
-REGISTRY_ROWS_PER_SHARD = 20_000
+REGISTRY_ROWS_PER_SHARD = 200_000
+ENTRIES_PER_PAGE = 128
+MAX_SOUGHT_KEYS = 10_000
 
 
 class StandardizePeople(StreamJob):
@@ -101,9 +105,9 @@ class ApplyChanges(StreamJob):
 class LinkToRegistry(StreamJob):
     """Links each arriving record once, to a crosswalk if possible and else to a review queue.
 
-    `registry` is the raw registry. Its keys are indexed at the first start, in shards by their
-    hash, and a batch reads only the shards of its own keys. The index is kept in the job's folder,
-    so call `index_registry` to take in a changed registry.
+    `registry` is the raw registry. Its keys are indexed at the first start, in shards that are
+    sorted by their hash, so that a small batch reads about one page per key however large the
+    registry is. The index is kept in the job's folder; call `index_registry` after a change.
     """
 
     default_settings = STATE_ON_DISK
@@ -120,22 +124,37 @@ class LinkToRegistry(StreamJob):
         self._index = PartFolder(spark, f"{self.folder}/index")
 
     def index_registry(self, rows_per_shard: int = REGISTRY_ROWS_PER_SHARD) -> None:
-        """Store a new index, labelled with its number of shards. The next batch uses it."""
-        n_shards = self._registry.count() // rows_per_shard + 1
+        """Store a new index, labelled with its shards and pages. The next batch uses it."""
+        n_rows = self._registry.count()
+        n_shards = n_rows // rows_per_shard + 1
+        label = f"{n_shards}-{n_rows * len(MATCH_KEYS) // ENTRIES_PER_PAGE}"
         keys = key_rows(self.standardizer.standardize(self._registry, KEY_FIELDS), ["registry_id"])
         index = index_registry(keys, ["token"]).selectExpr(
             "*", "xxhash64(token) AS token_hash", f"pmod(token_hash, {n_shards}) AS {SECTION}"
         )
-        self._index.append(index.repartition(SECTION), str(n_shards), range(n_shards))
+        in_order = index.repartition(SECTION).sortWithinPartitions(SECTION, "token_hash")
+        self._index.append(in_order, label, range(n_shards), **small_pages(ENTRIES_PER_PAGE))
 
     def index_entries(self, keys: DataFrame) -> DataFrame:
-        """The entries for the `token` of each of the stored `keys`, from their shards alone."""
+        """The entries for the `token` of each of the stored `keys`.
+
+        Keys that are too many to list, or that would touch most pages anyway, get one full scan.
+        """
         part = self._index.latest()
+        n_shards, _, n_pages = part.label.partition("-")
+        n_shards, n_pages = int(n_shards), int(n_pages or 0)
         hashes = keys.where("token IS NOT NULL").selectExpr("xxhash64(token) AS token_hash")
-        by_shard = hashes.selectExpr(f"pmod(token_hash, {part.label}) AS shard").groupBy("shard")
-        n_keys = dict(by_shard.count().collect())
-        shards = self._index.read(self._INDEX_SCHEMA, [part], list(n_keys))
-        return restrict_to(shards, hashes, sum(n_keys.values()))
+        n_keys = hashes.count()
+        if not 0 < n_keys <= min(max(n_pages, KEYS_PER_SCAN), MAX_SOUGHT_KEYS):
+            whole = self._index.read(self._INDEX_SCHEMA, [part], range(n_shards))
+            return restrict_to(whole, hashes, n_keys)
+
+        def seek(some: list[int]) -> DataFrame:
+            shards = self._index.read(self._INDEX_SCHEMA, [part], {n % n_shards for n in some})
+            return shards.where(is_among("token_hash", some))
+
+        by_shard = sorted({n for (n,) in hashes.collect()}, key=lambda n: (n % n_shards, n))
+        return reduce(DataFrame.union, map(seek, in_groups(by_shard, KEYS_PER_SCAN)))
 
     def crosswalk(self) -> DataFrame:
         """The linked records."""

@@ -3,6 +3,7 @@
 import csv
 import io
 import math
+from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
 
@@ -50,6 +51,19 @@ def executed_plan(frame) -> str:
     return physical_plan(frame).split("== Initial Plan ==")[0]
 
 
+@contextmanager
+def rows_read(spark):
+    """A list that after the block holds how many rows each of its stages read from files."""
+    context, counts = spark.sparkContext, []
+    tracker = context.statusTracker()
+    earlier = set(tracker.getJobIdsForGroup())
+    yield counts
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    jobs = map(tracker.getJobInfo, set(tracker.getJobIdsForGroup()) - earlier)
+    for stage in {stage for job in jobs for stage in job.stageIds}:
+        counts.append(context._jsc.sc().statusStore().lastStageAttempt(stage).inputRecords())
+
+
 def parse_csv(body: bytes) -> list[list[str]]:
     """The header and records of a file according to the standard library."""
     rows = list(csv.reader(io.TextIOWrapper(io.BytesIO(body), encoding="utf-8-sig")))

@@ -7,10 +7,12 @@ import pyarrow.parquet as pq
 import pytest
 
 from linkready import CLEAN_FIELDS, InputError, streaming
+from linkready.operators.match_keys import KEY_FIELDS, key_rows
 from linkready.operators.quality import daily_quality
 from linkready.plans.dataset import Dataset
+from linkready.scaling.scratch import materialize
 from linkready.schema import PERSON_REF
-from tests.support import assert_same_table, people_of, rows_of, run_sql, sql_rows
+from tests.support import assert_same_table, people_of, rows_of, rows_read, run_sql, sql_rows
 
 
 @pytest.fixture(scope="module")
@@ -126,3 +128,20 @@ def test_statuses_come_from_an_index_that_outlives_the_job(spark, standardizer,
     entries = job.index_entries(spark.sql("SELECT 'full|annlee|1|1970' AS token"))
     assert entries.count() == len(entries.inputFiles()) == 1
     assert len(list(tmp_path.glob("index/*/*/*.parquet"))) > 1
+
+
+def test_a_small_batch_reads_one_page_of_the_index_per_key(spark, standardizer, tmp_path):
+    name = "translate(string(id), '0123456789', 'bcdfghjklm') AS name_last"
+    registry = spark.range(40_000).selectExpr(
+        "id AS registry_id", "'Ann Jo' AS name_first_middle", name, "'1' AS mob", "'1970' AS yob"
+    )
+    job = streaming.LinkToRegistry(spark, tmp_path, standardizer, registry)
+    job.index_registry(15_000)
+    batch = standardizer.standardize(registry.where("registry_id % 800 = 0"), KEY_FIELDS)
+    keys = materialize(key_rows(batch, ["registry_id"]), "keys")
+
+    entries = job.index_entries(keys)
+    with rows_read(spark) as counts:
+        found = rows_of(entries, "token", "registry_id")
+    assert found == rows_of(keys, "token", "registry_id")
+    assert 250 <= sum(counts) <= 250 * streaming.jobs.ENTRIES_PER_PAGE
