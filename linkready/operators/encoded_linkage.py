@@ -28,6 +28,7 @@ MIN_SIMILARITY = 0.8
 N_BANDS, HASHES_PER_BAND = 32, 5
 
 _IDENTITY = ["birth", "code"]
+_PARITY_WORDS = 3
 
 
 def encode_names(clean: DataFrame, id_column: str, salt: str) -> DataFrame:
@@ -68,9 +69,7 @@ def _distinct_codes(codes: DataFrame, id_column: str) -> DataFrame:
 
 def _nearest_codes(ours: DataFrame, theirs: DataFrame) -> DataFrame:
     """Our codes that are near one of theirs, with the best `registry_id` and `similarity`."""
-    share_package(ours.sparkSession)
-    pairs = bucket_join(_bands(ours, "record_id"), _bands(theirs, "registry_id"), "band")
-    pairs = lookup_join(pairs.drop("band").distinct(), ours.drop("birth"), ["record_id"])
+    pairs = lookup_join(candidates(ours, theirs), ours.drop("birth"), ["record_id"])
     pairs = lookup_join(pairs, theirs.selectExpr("registry_id", "code AS other"), ["registry_id"])
     dice = "2 * size(array_intersect(code, other)) / (size(code) + size(other))"
     return (
@@ -84,10 +83,36 @@ def _nearest_codes(ours: DataFrame, theirs: DataFrame) -> DataFrame:
     )
 
 
-def _bands(codes: DataFrame, id_column: str) -> DataFrame:
-    keys = F.arrow_udf(_band_keys, "array<long>")("code")
-    banded = codes.select(id_column, F.xxhash64("birth").alias("birth"), F.posexplode(keys))
-    return banded.selectExpr(id_column, "xxhash64(birth, pos, col) AS band")
+def candidates(ours: DataFrame, theirs: DataFrame) -> DataFrame:
+    """`record_id` and `registry_id` of the codes that meet in a band and may be near.
+
+    Two codes differ in at least as many places as their sizes do, and as their parities do. That
+    test loses nothing and runs inside the join, so codes that only share a common name make no row.
+    """
+    share_package(ours.sparkSession)
+    parities = (f"bit_count(record.parity_{n} ^ registry.parity_{n})" for n in range(_PARITY_WORDS))
+    differing = f"greatest({' + '.join(parities)}, abs(record.size - registry.size))"
+    return (
+        bucket_join(_bands(ours, "record"), _bands(theirs, "registry"), "band")
+        .where(f"{differing} - 0.5D < {1 - MIN_SIMILARITY}D * (record.size + registry.size)")
+        .select("record_id", "registry_id")
+        .distinct()
+    )
+
+
+def _bands(codes: DataFrame, side: str) -> DataFrame:
+    """Each code's bands, beside its size and the parity of its places in each of some classes."""
+    parities = (
+        f"aggregate(filter(code, p -> p % {_PARITY_WORDS} = {n}), 0L,"
+        f" (bits, p) -> bits ^ shiftleft(1L, int(p div {_PARITY_WORDS} % 64))) AS parity_{n}"
+        for n in range(_PARITY_WORDS)
+    )
+    outline = f"struct(size(code) AS size, {', '.join(parities)}) AS {side}"
+    return (
+        codes.selectExpr(f"{side}_id", "code", "xxhash64(birth) AS birth", outline)
+        .select("*", F.posexplode(F.arrow_udf(_band_keys, "array<long>")("code")))
+        .selectExpr(f"{side}_id", side, "xxhash64(birth, pos, col) AS band")
+    )
 
 
 def _band_keys(codes: pa.Array) -> pa.Array:
