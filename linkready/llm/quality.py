@@ -39,14 +39,14 @@ RULES = {
 MIN_UNIT = 0.02
 # Step s of the ladder is the tolerance 2 ** (s / STEPS_PER_DOUBLING), here from 1/64 to 256.
 STEPS_PER_DOUBLING, FIRST_STEP, LAST_STEP = 8, -48, 64
-_TAIL_TERMS = 100_000
 
 
 def measure(docs: DataFrame, stratum: str = "lang") -> DataFrame:
     """The counts that the rules use, for each row, in one pass without a shuffle.
 
-    A null text has no words, and all its counts are 0. Null and repeated ids are kept as they are.
-    The column named by `stratum` is returned as text under the name `stratum`; others are ignored.
+    A null text has no words, and all its counts are 0. A text of any length is counted whole, in
+    memory proportional to it. Null and repeated ids are kept as they are. The column named by
+    `stratum` is returned as text under the name `stratum`; others are ignored.
     """
     text, words, lines = F.col("text"), F.col("words"), F.col("lines")
     split = texts_of(docs, stratum).toDF("doc_id", "text", "stratum").withColumns(
@@ -112,8 +112,8 @@ def _count_repeat_words(words: Column) -> Column:
 def binomial_tail(k: Column, n: Column, p: float) -> Column:
     """The chance of at most `k` successes in `n` trials, or 1 where `k` is not below the mean.
 
-    The terms are summed from `k` downwards. They fall, so any beyond the first 100,000 are
-    counted as large as the last one summed, which can only err upwards.
+    The terms are summed from `k` downwards. The mth is below exp(-m * (m - 1) / 2k) times the
+    first, so all beyond 12 * sqrt(k) together are too small to change a double, whatever `n` is.
     """
 
     def add_term(so_far: Column, j: Column) -> Column:
@@ -122,14 +122,11 @@ def binomial_tail(k: Column, n: Column, p: float) -> Column:
 
     log_ways = _log_factorial(n) - _log_factorial(k) - _log_factorial(n - k)
     at_k = F.exp(log_ways + k * math.log(p) + (n - k) * math.log1p(-p))
-    lowest = F.greatest(k - _TAIL_TERMS, F.lit(0))
+    lowest = F.greatest(k - F.ceil(12 * F.sqrt(k)), F.lit(0))
     relative = F.aggregate(
-        F.sequence(k, lowest, F.lit(-1)),
-        F.expr("struct(1D AS term, 1D AS sum)"),
-        add_term,
-        lambda total: total["sum"] + total["term"] * lowest,
+        F.sequence(k, lowest, F.lit(-1)), F.expr("struct(1D AS term, 1D AS sum)"), add_term
     )
-    return F.when(k < n * p, at_k * relative).otherwise(1.0)
+    return F.when(k < n * p, at_k * relative["sum"]).otherwise(1.0)
 
 
 def _log_factorial(n: Column) -> Column:
@@ -144,8 +141,8 @@ class QualityRules:
     """With probability `confidence`, no stratum loses more than `risk` of its good documents.
 
     The promise is about documents that pass the fixed base rules and are drawn like the labelled
-    ones. Strata with too few good holdout documents for any test to pass are pooled with the null
-    stratum, and the promise then holds for the pool. Where nothing passes, nothing is rejected.
+    ones. Null is a stratum of its own. A stratum never gets another's cutoffs: where its own labels
+    are too few for any test to pass, it is not `certified`, and only the base rules reject.
     """
 
     risk: float = 0.05
@@ -162,10 +159,11 @@ class QualityRules:
         return self.judge(measures, self.calibrate(measures, labels))
 
     def calibrate(self, measures: DataFrame, labels: DataFrame) -> DataFrame:
-        """One row per stratum, null for the pool, with `cutoffs` by rule and the test's figures.
+        """One row per certified stratum, with its `cutoffs` by rule and the test's figures.
 
         `labels` has `doc_id` and `quality`, 1 for good. Null labels are ignored, repeated rows
-        count once, and a document is good if any of its labels says so.
+        count once, and a document is good if any of its labels says so. Of tolerances that tie,
+        the middle one is taken, or the looser of two, which leaves a margin on both sides.
         """
         verdicts = (
             pick(labels, "doc_id", "quality")
@@ -179,19 +177,14 @@ class QualityRules:
         units = self._units(labelled.where(fits_units & F.col("good")))
         tests = self._test_ladder(self._tally(labelled.where(~fits_units), units))
 
-        # Of equally good steps the middle one is taken, which leaves a margin on both sides.
         stratum = Window.partitionBy("stratum")
         mistakes = F.expr("IF(certified, n_good_rejected + n_bad_kept, NULL)")
         best_step = F.when(mistakes == F.min(mistakes).over(stratum), F.col("step"))
         chosen = (
             tests.withColumn("best_step", best_step)
+            .where("step = best_step")
             .groupBy("stratum", "n_good", "level")
-            .agg(
-                F.expr(
-                    "sort_array(collect_list(struct(step, n_good_rejected, p_value)) "
-                    "FILTER (WHERE step = best_step)) AS best"
-                )
-            )
+            .agg(F.expr("sort_array(collect_list(struct(step, n_good_rejected, p_value))) AS best"))
             .selectExpr("* EXCEPT (best)", "inline(array(get(best, int(size(best) / 2))))")
         )
         tolerance = F.pow(F.lit(2), F.col("step") / STEPS_PER_DOUBLING)
@@ -199,20 +192,23 @@ class QualityRules:
         return materialize(chosen.withColumn("cutoffs", cutoffs).drop("step"), "quality-cutoffs")
 
     def judge(self, measures: DataFrame, calibration: DataFrame) -> DataFrame:
-        """Each row of `measures` with `kept` and its `broken_rules`, comma-joined."""
-        cutoffs = calibration.select("stratum", "cutoffs")
-        pool = cutoffs.where("stratum IS NULL").first()
+        """Each row of `measures` with `kept`, its `broken_rules`, comma-joined, and `certified`.
 
-        def name_if_broken(rule: str, ratio: str) -> Column:
-            pooled = F.lit(pool.cutoffs[rule] if pool else None).cast("double")
-            cutoff = F.when(F.isnull("cutoffs"), pooled).otherwise(F.col("cutoffs")[rule])
-            return F.when(F.expr(ratio) > cutoff, rule)
-
-        broken = F.concat_ws(",", *(name_if_broken(*rule) for rule in self.rules.items()))
-        return measured_join(measures, cutoffs, ["stratum"]).select(
+        A ratio that equals its cutoff breaks no rule.
+        """
+        # Inside a struct, the null stratum is a join key like any other.
+        key = "struct(stratum) AS stratum_key"
+        rows, cutoffs = measures.selectExpr("*", key), calibration.selectExpr("cutoffs", key)
+        names = (
+            F.when(F.expr(ratio) > F.col("cutoffs")[rule], rule)
+            for rule, ratio in self.rules.items()
+        )
+        broken = F.concat_ws(",", *names)
+        return measured_join(rows, cutoffs, ["stratum_key"]).select(
             *measures.columns,
             (~F.col("base_failed") & (broken == "")).alias("kept"),
             broken.alias("broken_rules"),
+            F.isnotnull("cutoffs").alias("certified"),
         )
 
     def _units(self, good: DataFrame) -> dict[str, float]:
@@ -234,19 +230,17 @@ class QualityRules:
         return materialize(tally.withColumn("n_good", n_good), "quality-tally")
 
     def _test_ladder(self, tally: DataFrame) -> DataFrame:
-        """The test of every step in every stratum. A stratum has one row per step, however hot."""
-
-        def testable(level: float) -> Column:
-            fewest = math.ceil(math.log(level) / math.log1p(-self.risk))
-            return F.expr(f"stratum IS NOT NULL AND n_good >= {fewest}")
+        """The test of every step in every stratum. A stratum has one row per step, however hot.
 
-        n_strata = tally.where(testable(1 - self.confidence)).select("stratum").distinct().count()
-        level = (1 - self.confidence) / (n_strata + 1)
+        One too small to pass even without the correction is not tested, and takes no share of it.
+        """
+        fewest = math.ceil(math.log1p(-self.confidence) / math.log1p(-self.risk))
+        tally = tally.where(f"n_good >= {fewest}")
+        level = (1 - self.confidence) / max(tally.select("stratum").distinct().count(), 1)
         loosest_first = Window.partitionBy("stratum").orderBy(F.desc("step"))
         p_value = binomial_tail(F.col("n_good_rejected"), F.col("n_good"), self.risk)
         return (
-            tally.withColumn("stratum", F.when(testable(level), F.col("stratum")))
-            .withColumn("step", F.expr(f"explode(sequence({FIRST_STEP}, {LAST_STEP}))"))
+            tally.withColumn("step", F.expr(f"explode(sequence({FIRST_STEP}, {LAST_STEP}))"))
             .groupBy("stratum", "step")
             .agg(
                 F.expr("sum(good) AS n_good"),

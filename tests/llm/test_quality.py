@@ -1,6 +1,7 @@
 import math
 import random
 import re
+import statistics
 from collections import Counter
 from fractions import Fraction
 
@@ -9,9 +10,8 @@ from pyspark.sql import functions as F
 
 from linkready.llm import queries
 from linkready.llm.quality import QualityRules, binomial_tail, measure
-from linkready.llm.text import SPACED_WORD
 from linkready.sources.tables import read_table, small_table
-from tests.llm.support import docs_of, in_order, prose, with_odd_rows
+from tests.llm.support import SPACED_WORD, docs_of, in_order, prose, with_odd_rows
 from tests.support import rows_of
 
 DOCS, LABELS = "doc_id long, text string, lang string", "doc_id long, quality int"
@@ -47,7 +47,7 @@ def test_counts_equal_counting_by_hand(spark, native_only):
 
 
 def test_binomial_tail_is_exact(spark):
-    cases = [(0, 1), (0, 90), (1, 21), (3, 200), (22, 500), (80, 2000), (5, 100), (0, 0)]
+    cases = [(0, 1), (0, 90), (1, 21), (3, 200), (22, 500), (80, 2000), (190, 4000), (5, 100), (0, 0)]
     tails = small_table(spark, cases, "k long, n long").withColumn(
         "tail", binomial_tail(F.col("k"), F.col("n"), 0.05)
     )
@@ -69,13 +69,57 @@ def test_each_stratum_keeps_its_good_documents_even_where_junk_overlaps(spark, n
     labels = measures.where("doc_id < 20000").selectExpr("doc_id", "int(is_good) AS quality")
     rules = QualityRules(rules={"mess": "mess"})
     calibration = rules.calibrate(measures, labels)
-    assert {row.stratum for row in calibration.collect()} == {"prose", "code", None}
-    assert all(row.p_value <= row.level < 0.05 / 2.99 for row in calibration.collect())
+    assert {row.stratum for row in calibration.collect()} == {"prose", "code"}
+    assert all(row.p_value <= row.level < 0.05 / 1.99 for row in calibration.collect())
 
     unseen = native_only(rules.judge(measures.where("doc_id >= 20000"), calibration))
-    shares = unseen.groupBy(F.expr("doc_id % 7 div 3"), "is_good").agg(F.expr("avg(int(kept))"))
-    for _, is_good, kept in shares.collect():
-        assert kept >= 0.95 if is_good else kept < 0.5
+    shares = unseen.groupBy(F.expr("doc_id % 7 div 3"), "certified", "is_good")
+    for group, certified, is_good, kept in shares.agg(F.expr("avg(int(kept))")).collect():
+        assert certified == (group < 2)
+        assert kept == 1 if not certified else kept >= 0.95 if is_good else kept < 0.5
+
+
+def test_cutoffs_equal_trying_every_tolerance_and_ties_take_the_middle(spark):
+    rng = random.Random(3)
+    # In "apart" junk lies far from good documents, so that many tolerances tie.
+    strata = {"apart": (300, 9), "overlapping": (900, 0.7), None: (400, 0.9), "small": (60, 9)}
+    drawn = [(name, n % 4 > 0, gap) for name, (size, gap) in strata.items() for n in range(size)]
+    rows = [
+        (n, stratum, False, rng.random() + (0 if good else gap), int(good))
+        for n, (stratum, good, gap) in enumerate(drawn)
+    ]
+    schema = "doc_id long, stratum string, base_failed boolean, mess double, quality int"
+    measures = small_table(spark, rows, schema)
+    rows = measures.selectExpr("*", "pmod(xxhash64(doc_id), 4) > 0 AS held_out").collect()
+    usual = [row.mess for row in rows if row.quality and not row.held_out]
+    unit = round(statistics.mean(usual) + 3 * statistics.pstdev(usual), 4)
+
+    def cutoff_by_hand(stratum):
+        holdout = [row for row in rows if row.held_out and row.stratum == stratum]
+        n, mistakes = sum(row.quality for row in holdout), {}
+        for cutoff in (unit * 2 ** (step / 8) for step in range(64, -49, -1)):
+            lost = sum(row.quality and row.mess > cutoff for row in holdout)
+            if sum(math.comb(n, k) * 0.05**k * 0.95 ** (n - k) for k in range(lost + 1)) > 0.05 / 3:
+                break
+            mistakes[cutoff] = sum((row.mess <= cutoff) != row.quality for row in holdout)
+        best = sorted(cutoff for cutoff in mistakes if mistakes[cutoff] == min(mistakes.values()))
+        assert len(best) > 10 or stratum != "apart"
+        return pytest.approx(best[len(best) // 2])
+
+    calibration = QualityRules(rules={"mess": "mess"}).calibrate(measures, measures)
+    expected = {stratum: cutoff_by_hand(stratum) for stratum in strata if stratum != "small"}
+    assert dict(rows_of(calibration, "stratum", "cutoffs.mess")) == expected
+
+
+@pytest.mark.parametrize("size", ["sf0.01", "sf0.1"])
+def test_an_unlabelled_stratum_is_judged_alike_in_any_corpus(spark, data_dir, size):
+    rng = random.Random(4)
+    unspaced, junk = prose(rng, 12, "天地玄黄宇宙洪荒 日月盈昃辰宿列张"), prose(rng, 30, "#$ |< a")
+    docs = read_table(spark, data_dir / size, "documents").select("doc_id", "text", "lang")
+    docs = docs.union(small_table(spark, [(-1, unspaced, "zh"), (-2, junk, "it")], DOCS))
+    labels = read_table(spark, data_dir / size, "labels")
+    judged = QualityRules().apply(docs, labels).where("doc_id < 0")
+    assert rows_of(judged, "kept", "certified") == [(True, False)] * 2
 
 
 def test_too_few_labels_reject_nothing_beyond_the_base_rules(spark):
@@ -91,8 +135,10 @@ def test_empty_tables_give_no_rows(spark):
     assert QualityRules().apply(docs_of(spark, [], DOCS), docs_of(spark, [], LABELS)).isEmpty()
 
 
-def test_report_keeps_good_documents_and_rejects_most_junk(spark, sample_folder):
-    judged = queries.document_quality(spark, sample_folder).where("NOT base_failed")
-    labelled = judged.join(read_table(spark, sample_folder, "labels"), "doc_id")
+def test_report_keeps_good_documents_and_rejects_most_junk(spark, data_dir):
+    """The smaller folders have too few labels to certify every language."""
+    folder = str(data_dir / "sf0.1")
+    judged = queries.document_quality(spark, folder).where("NOT base_failed")
+    labelled = judged.join(read_table(spark, folder, "labels"), "doc_id")
     kept = dict(labelled.groupBy("quality").agg(F.expr("avg(int(kept))")).collect())
     assert kept[1] >= 0.95 and kept[0] < 0.2
