@@ -13,7 +13,7 @@ import sys
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, cached_property
 
 import numpy as np
 import pandas as pd
@@ -36,41 +36,49 @@ from linkready.scaling.workers import share_package
 DIMENSIONS = 2048
 MAX_LANGUAGES = 2_000
 UNDETERMINED = "und"
-# The cosine of unrelated profiles has a standard deviation of 1 / sqrt(DIMENSIONS), about 0.02.
-MIN_SCORE = 0.1
+# The standard deviation of the cosine of unrelated profiles, and a score well clear of it.
+NOISE, SURE_SCORE = DIMENSIONS**-0.5, 0.1
 
 _LETTER = regex.compile(r"\p{L}")
-_WINDOW_CHARS, _WINDOWS_PER_BLOCK, _TRIGRAMS_AT_ONCE, _TEXTS_AT_ONCE = 16_384, 64, 256, 512
+# These bound the memory of a task, and change no result.
+_CHARS_AT_ONCE, _TEXTS_AT_ONCE, _TRIGRAMS_PER_BLOCK, _TRIGRAMS_AT_ONCE = 2**18, 128, 2**17, 128
 _CODE_POINT_BITS = 21
 
 
 @dataclass(frozen=True)
 class LanguageProfiles:
-    """One row of `prototypes` for each of the `languages`, which are in alphabetical order."""
+    """For each of the `languages`, in alphabetical order, the `bundle` of its training texts."""
 
     languages: tuple[str, ...]
     prototypes: np.ndarray
+    weights: np.ndarray
 
     @classmethod
-    def train(cls, docs: DataFrame) -> "LanguageProfiles":
+    def train(cls, docs: DataFrame, max_languages: int = MAX_LANGUAGES) -> "LanguageProfiles":
         """Bundle the whole `text` of every row whose `lang` is not null.
 
         Tasks pass on one sum per language. The sums are integers, so the model does not depend on
         how the rows are partitioned. Repeated rows count each time, and texts without letters not
-        at all. More than `MAX_LANGUAGES` labels are refused.
+        at all. Every task holds 16 kB per language, so more than `max_languages` are refused.
         """
 
+        def check_count(n_languages: int) -> None:
+            if n_languages > max_languages:
+                raise ValueError(f"lang has over {max_languages} values; raise max_languages")
+
         def bundle_by_language(batches: Batches) -> Batches:
             sums = defaultdict(int)
             for batch in slices(batches, "text"):
                 groups, languages = pd.factorize(batch["lang"].to_pandas())
-                for language, bundled in zip(languages, bundle(batch["text"].to_pylist(), groups)):
+                check_count(len(sums.keys() | set(languages)))
+                bundles = np.column_stack(bundle(batch["text"].to_pylist(), groups))
+                for language, bundled in zip(languages, bundles):
                     sums[language] += bundled
-                _check_count(len(sums))
             for language, bundled in sums.items():
                 if bundled.any():
                     yield pa.record_batch({"lang": [language], "profile": [bundled]})
 
+        width = DIMENSIONS + 2
         labelled = (
             pick(docs, "text", "lang")
             .where("lang IS NOT NULL")
@@ -82,27 +90,34 @@ class LanguageProfiles:
             .groupBy("lang", "dimension")
             .agg(F.sum("value").alias("value"))
             .orderBy("lang", "dimension")
-            .limit((MAX_LANGUAGES + 1) * DIMENSIONS)
+            .limit((max_languages + 1) * width)
             .toArrow()
         )
-        languages = tuple(sums["lang"][::DIMENSIONS].to_pylist())
-        _check_count(len(languages))
-        return cls(languages, sums["value"].to_numpy().reshape(-1, DIMENSIONS))
+        languages = tuple(sums["lang"][::width].to_pylist())
+        check_count(len(languages))
+        bundles = sums["value"].to_numpy().reshape(-1, width)
+        return cls(languages, bundles[:, :DIMENSIONS], bundles[:, DIMENSIONS:])
 
     def identify(self, docs: DataFrame) -> DataFrame:
-        """`doc_id`, `lang_pred` and `score` for each row, from its text alone.
+        """`doc_id`, `lang_pred` and `score` for each row, from its whole text alone.
 
         The score is the cosine, or 0 if that is negative. A tie goes to the first language. A text
         that is null or has no letter is `und` with score 0, as is every text if no language was
-        learned. Repeated rows and null ids are kept.
+        learned. Repeated rows and null ids are kept, and other columns are ignored whatever their
+        names.
         """
         predicted = self._prediction(docs.sparkSession, F.col("text")).alias("predicted")
-        return texts_of(docs).select("doc_id", predicted).select("doc_id", "predicted.*")
+        rows = texts_of(docs).select("doc_id", predicted)
+        return rows.select("doc_id", "predicted.lang_pred", "predicted.score")
 
     def keep_recognized(
-        self, docs: DataFrame, min_score: float = MIN_SCORE, wanted: Sequence[str] | None = None
+        self, docs: DataFrame, sure_score: float = SURE_SCORE, wanted: Sequence[str] | None = None
     ) -> DataFrame:
-        """The rows, with all their columns, that score `min_score` or more for a wanted language.
+        """The rows, with all their columns, that resemble a wanted language enough.
+
+        A text of m trigrams can reach only about sqrt(m) times the score of a single one, which is
+        little for a few words or a large alphabet. So below `sure_score`, a text goes only if it
+        misses half the score expected for its length and language by more than twice the noise.
 
         By default all learned languages are wanted. If none was learned, nothing speaks against a
         text, and only those without letters go.
@@ -111,7 +126,8 @@ class LanguageProfiles:
         if self.languages:
             predicted = self._prediction(docs.sparkSession, text)
             is_wanted = predicted["lang_pred"].isin(*(self.languages if wanted is None else wanted))
-            is_kept = is_wanted & (predicted["score"] >= min_score)
+            cutoff = F.least(predicted["expected"] / 2 - 2 * NOISE, F.lit(sure_score))
+            is_kept = is_wanted & (predicted["score"] >= cutoff)
         else:
             is_kept = text.rlike(_LETTER.pattern)
         return filter_documents(docs, lambda rows: rows.where(is_kept))
@@ -120,95 +136,121 @@ class LanguageProfiles:
         if not self.languages:
             return F.struct(F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
         share_package(spark)
-        languages = np.array(self.languages, object)
-        prototypes = spark.sparkContext.broadcast(_unit_rows(self.prototypes))
+        shared = spark.sparkContext.broadcast(self)
 
-        @F.pandas_udf("lang_pred string, score double")
+        @F.pandas_udf("lang_pred string, score double, expected double")
         def nearest_language(texts: pd.Series) -> pd.DataFrame:
-            cosines = np.zeros((len(texts), len(languages)))
-            for start in range(0, len(texts), _TEXTS_AT_ONCE):
-                some = texts.iloc[start : start + _TEXTS_AT_ONCE].tolist()
-                profiles = _unit_rows(bundle(some, np.arange(len(some))))
-                cosines[start : start + len(some)] = (profiles @ prototypes.value.T).round(9)
+            found = pd.concat(map(shared.value._nearest, _in_steps(texts.tolist(), _TEXTS_AT_ONCE)))
             release_memory()
-            has_letter = np.array([bool(_LETTER.search(text)) for text in texts], bool)
-            return pd.DataFrame(
-                {
-                    "lang_pred": np.where(has_letter, languages[cosines.argmax(1)], UNDETERMINED),
-                    "score": np.where(has_letter, cosines.max(1).clip(0, 1), 0.0),
-                }
-            )
+            return found
 
         return nearest_language(text)
 
+    def _nearest(self, texts: Sequence[str]) -> pd.DataFrame:
+        profiles, weights = bundle(texts, np.arange(len(texts)))
+        norms, (directions, single_scores) = _norms(profiles), self._directions
+        cosines = (profiles / norms[:, None] @ directions.T).round(9)
+        nearest = cosines.argmax(axis=1)
+        has_letter = np.array([bool(_LETTER.search(text)) for text in texts], bool)
+        return pd.DataFrame(
+            {
+                "lang_pred": np.where(has_letter, np.take(self.languages, nearest), UNDETERMINED),
+                "score": np.where(has_letter, cosines.max(axis=1).clip(0, 1), 0.0),
+                "expected": single_scores[nearest] * weights[:, 0] / (norms * NOISE),
+            }
+        )
+
+    @cached_property
+    def _directions(self) -> tuple[np.ndarray, np.ndarray]:
+        """The prototypes at length 1, and the mean cosine of one trigram of an unseen text.
+
+        For that, the likeness of each training text with itself is taken out of its prototype.
+        """
+        norms, (total, squares) = _norms(self.prototypes), self.weights.T
+        shared = (norms * NOISE) ** 2 - squares
+        return self.prototypes / norms[:, None], shared / (total * norms * NOISE)
 
-def _check_count(n_languages: int) -> None:
-    if n_languages > MAX_LANGUAGES:
-        raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
 
+def _norms(vectors: np.ndarray) -> np.ndarray:
+    return np.maximum(np.linalg.norm(vectors, axis=1), 1)
 
-def _unit_rows(vectors: np.ndarray) -> np.ndarray:
-    return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1)
 
+def _in_steps(items: Sequence, step: int, overlap: int = 0) -> Iterator[Sequence]:
+    return (items[at : at + step + overlap] for at in range(0, max(len(items) - overlap, 1), step))
 
-def bundle(texts: Sequence[str], groups: np.ndarray) -> np.ndarray:
-    """The summed profile of each group of texts. Groups are numbered from 0.
 
-    Within a window of text, a trigram that occurs n times has the weight 1 + floor(log2(n)), so
-    that one repeated word cannot drown the rest.
+def bundle(texts: Sequence[str], groups: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each group of texts, from 0: its profile, and the sums of its weights and their squares.
+
+    A trigram that occurs n times in a text has the weight 1 + floor(log2(n)), so that one repeated
+    word cannot drown the rest.
+    """
+    negative = np.zeros((groups.max(initial=-1) + 1, DIMENSIONS), np.int64)
+    totals = np.zeros((len(negative), 2), np.int64)
+    for owners, trigrams, weights in _blocks(texts, groups):
+        rows, present = pd.factorize(owners)
+        negative[present] += _count_negative(rows, trigrams, weights)
+        totals[present] += np.int64([np.bincount(rows, weights**power) for power in (1, 2)]).T
+    return totals[:, :1] - 2 * negative, totals
+
+
+def _blocks(texts: Sequence[str], groups: np.ndarray) -> Iterator[np.ndarray]:
+    """The group, trigram and weight of each text's distinct trigrams, a bounded number at once."""
+    block, size = [], 0
+    for text, group in zip(texts, groups):
+        trigrams, counts = _count_trigrams(text)
+        entries = np.stack(np.broadcast_arrays(group, trigrams, np.frexp(counts)[1]), axis=1)
+        for some in _in_steps(entries, _TRIGRAMS_PER_BLOCK):
+            if size + len(some) > _TRIGRAMS_PER_BLOCK:
+                yield np.concatenate(block).T
+                block, size = [], 0
+            block.append(some)
+            size += len(some)
+    if size:
+        yield np.concatenate(block).T
+
+
+def _count_trigrams(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """A text's distinct packed trigrams and their counts. A run of non-letters is one blank."""
+
+    def count(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        pairs = symbols[:-2].astype(np.int64) << _CODE_POINT_BITS | symbols[1:-1]
+        return np.unique(pairs << _CODE_POINT_BITS | symbols[2:], return_counts=True)
+
+    symbols = _symbol_table()[code_points(f"  {text.lower()} ")]
+    is_kept = (symbols[1:] | symbols[:-1]) > 0
+    is_kept[0] = True
+    parts = list(map(count, _in_steps(symbols[1:][is_kept], _CHARS_AT_ONCE, overlap=2)))
+    if len(parts) == 1:
+        return parts[0]
+    trigrams, counts = map(np.concatenate, zip(*parts))
+    codes, distinct = pd.factorize(trigrams)
+    return distinct, np.bincount(codes, counts)
+
+
+def _count_negative(rows: np.ndarray, trigrams: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """For each row and dimension, the weight of the trigrams whose vector is -1 there.
+
+    Vectors are packed bits, 1 for -1, so that binding is an exclusive or. A few trigrams at a time
+    are unpacked and multiplied with the rows that have any of them.
     """
-    profiles = np.zeros((groups.max(initial=-1) + 1, DIMENSIONS), np.int64)
-    for owners, windows in _blocks(texts):
-        trigrams, counts = _count_trigrams(windows)
-        present, rows = np.unique(groups[owners], return_inverse=True)
-        membership = (rows == np.arange(len(present))[:, None]).astype(np.float32)
-        weights = membership @ np.frexp(counts.astype(np.float32))[1].astype(np.float32)
-        bound = _bind(trigrams)
-        negative = np.zeros((len(present), DIMENSIONS), np.float32)
-        for start in range(0, len(trigrams), _TRIGRAMS_AT_ONCE):
-            some = slice(start, start + _TRIGRAMS_AT_ONCE)
-            negative += weights[:, some] @ np.unpackbits(bound[some], axis=1).astype(np.float32)
-        profiles[present] += (weights.sum(axis=1, keepdims=True) - 2 * negative).astype(np.int64)
-    return profiles
-
-
-def _blocks(texts: Sequence[str]) -> Iterator[tuple[list[int], list[str]]]:
-    """Whole texts as windows that overlap by two characters, a bounded number at a time."""
-    owners, windows = [], []
-    for owner, text in enumerate(texts):
-        padded = f" {text.lower()} "
-        for start in range(0, len(padded) - 2, _WINDOW_CHARS):
-            owners.append(owner)
-            windows.append(padded[start : start + _WINDOW_CHARS + 2])
-            if len(windows) == _WINDOWS_PER_BLOCK:
-                yield owners, windows
-                owners, windows = [], []
-    if windows:
-        yield owners, windows
-
-
-def _count_trigrams(windows: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct packed trigrams and their counts by window. A run of non-letters is one blank."""
-    symbols = _symbol_table()[code_points("".join(windows))]
-    owners = np.repeat(np.arange(len(windows), dtype=np.int32), list(map(len, windows)))
-    kept = np.r_[True, (symbols[1:] > 0) | (symbols[:-1] > 0) | (owners[1:] != owners[:-1])]
-    symbols, owners = symbols[kept].astype(np.int64), owners[kept]
-    packed = (symbols[:-2] << _CODE_POINT_BITS | symbols[1:-1]) << _CODE_POINT_BITS | symbols[2:]
-    inside = owners[:-2] == owners[2:]
-    codes, trigrams = pd.factorize(packed[inside], size_hint=1 << 14)
-    shape = len(windows), len(trigrams)
-    counts = np.bincount(owners[2:][inside] * shape[1] + codes, minlength=shape[0] * shape[1])
-    return trigrams, counts.reshape(shape)
-
-
-def _bind(trigrams: np.ndarray) -> np.ndarray:
-    """Trigram vectors as packed bits, 1 for -1, so that multiplying is an exclusive or."""
-    bound = np.zeros((len(trigrams), DIMENSIONS // 8), np.uint8)
-    for place in range(3):
-        codes, letters = pd.factorize((trigrams >> place * _CODE_POINT_BITS) % 2**_CODE_POINT_BITS)
-        vectors = np.frombuffer(b"".join(map(letter_bits, letters.tolist())), np.uint8)
-        bound ^= np.roll(vectors.reshape(-1, DIMENSIONS // 8), place, axis=1)[codes]
-    return bound
+    codes, distinct = pd.factorize(trigrams, size_hint=1 << 14)
+    shifts = _CODE_POINT_BITS * np.arange(3)[:, None]
+    letters, alphabet = pd.factorize((distinct >> shifts).ravel() % 2**_CODE_POINT_BITS)
+    vectors = np.frombuffer(b"".join(map(letter_bits, alphabet.tolist())), np.uint8)
+    rotated = [np.roll(vectors.reshape(len(alphabet), -1), place, axis=1) for place in range(3)]
+
+    steps, columns = np.divmod(codes, _TRIGRAMS_AT_ONCE)
+    entries = np.split(steps.astype(np.int16).argsort(kind="stable"), np.bincount(steps).cumsum())
+    negative = np.zeros((rows.max() + 1, DIMENSIONS), np.float32)
+    for some, spelled in zip(entries, _in_steps(letters.reshape(3, -1).T, _TRIGRAMS_AT_ONCE)):
+        bound = rotated[0][spelled[:, 0]] ^ rotated[1][spelled[:, 1]] ^ rotated[2][spelled[:, 2]]
+        is_used = np.bincount(rows[some], minlength=len(negative)) > 0
+        cells = (is_used.cumsum() - 1)[rows[some]] * len(bound) + columns[some]
+        matrix = np.bincount(cells, weights[some], is_used.sum() * len(bound)).astype(np.float32)
+        bits = np.unpackbits(bound, axis=1).astype(np.float32)
+        negative[is_used] += matrix.reshape(-1, len(bound)) @ bits
+    return negative.astype(np.int64)
 
 
 @cache

@@ -1,10 +1,14 @@
 import random
+import re
+import tracemalloc
+import zlib
 from collections import Counter
 
 import numpy as np
 import pytest
+from numpy.linalg import norm
 
-from linkready.llm import queries
+from linkready.llm import language_id, queries
 from linkready.llm.language_id import LanguageProfiles, bundle, letter_bits
 from linkready.sources.tables import read_table
 from tests.llm.support import CLASHING, docs_of, in_order, prose
@@ -27,18 +31,68 @@ def profiles(training):
     return LanguageProfiles.train(training)
 
 
-def test_a_profile_is_the_sum_of_bound_trigrams():
+def profile_by_hand(text):
     def vector(letter, place):
         bits = np.unpackbits(np.frombuffer(letter_bits(ord(letter)), np.uint8)).astype(int)
         return np.roll(1 - 2 * bits, 8 * place)
 
-    plain = "\0abab\0é\0abab\0ab\0ab\0"
-    expected = sum(
+    plain = re.sub(r"[\W\d_]+", "\0", f" {text.lower()} ")
+    return np.zeros(2048, int) + sum(
         n.bit_length() * vector(a, 2) * vector(b, 1) * vector(c, 0)
         for (a, b, c), n in Counter(zip(plain, plain[1:], plain[2:])).items()
     )
-    found = bundle(["xyz", "Abab, É 12 abab\nab-ab!", ""], np.arange(3))
-    assert (found[1] == expected).all() and not found[2].any()
+
+
+def han_text(rng, length):
+    return "".join(map(chr, rng.choices(range(0x4E00, 0x5A00), k=length)))
+
+
+def test_a_profile_is_the_sum_of_bound_trigrams_damped_over_the_whole_text(monkeypatch):
+    monkeypatch.setattr(language_id, "_TRIGRAMS_PER_BLOCK", 500)
+    rng = random.Random(3)
+    texts = ["xyz", "Abab, É 12 abab\nab-ab!", "", prose(rng, 90_000), han_text(rng, 1300)]
+    assert (bundle(texts, np.arange(5))[0] == list(map(profile_by_hand, texts))).all()
+
+
+def test_a_large_alphabet_takes_little_memory():
+    texts = [han_text(random.Random(n), 16_000) for n in range(64)]
+    bundle(["warm"], np.arange(1))
+    tracemalloc.start()
+    bundle(texts, np.arange(64))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 50 * 2**20
+
+
+def test_report_equals_a_classifier_by_hand(spark, tmp_path):
+    rng, mixed = random.Random(4), " ".join(SYLLABLES.values())
+    rows = [(n, prose(rng, 5, mixed), rng.choice([*SYLLABLES, None])) for n in range(-9, 70)]
+    docs_of(spark, rows, DOCS, CLASHING).write.parquet(f"{tmp_path}/documents.parquet")
+    held_out = {n: zlib.crc32(str(n).encode()) % 4 == 2 for n, _, _ in rows}
+    prototypes = {
+        name: sum(profile_by_hand(t) for n, t, lang in rows if lang == name and not held_out[n])
+        for name in SYLLABLES
+    }
+    found = sorted(queries.document_languages(spark, str(tmp_path)).collect())
+    for row, (n, text, _) in zip(found, rows, strict=True):
+        own = profile_by_hand(text)
+        score, name = max((own @ p / norm(own) / norm(p), name) for name, p in prototypes.items())
+        assert row == (n, held_out[n], name, pytest.approx(score))
+
+
+def test_short_texts_and_large_alphabets_are_not_rejected_for_their_low_scores(spark):
+    rng = random.Random(5)
+    words = ["".join(rng.choices("abcdefghijklmnop", k=5)) for _ in range(600)]
+    rows = [(0, " ".join(words), "latin"), *[(0, han_text(rng, 500), "han") for _ in range(20)]]
+    profiles = LanguageProfiles.train(docs_of(spark, rows, DOCS))
+    docs = docs_of(spark, enumerate([*words[:20], han_text(rng, 100)]))
+    assert profiles.identify(docs).where("score < 0.1").count() > 15
+    assert profiles.keep_recognized(docs).count() == 21
+
+
+def test_more_languages_than_allowed_are_refused(training):
+    with pytest.raises(Exception, match="raise max_languages"):
+        LanguageProfiles.train(training, max_languages=2)
 
 
 def test_training_does_not_depend_on_partitions(training, profiles):
