@@ -8,7 +8,7 @@ count, and scoring is a lookup in a literal table, so neither needs Python on th
 import math
 import string
 from collections import Counter
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -25,10 +25,44 @@ KEY_CHARACTER = "[A-Za-z0-9+/_-]"
 
 MAX_TRAINING_DOCS = 2_000
 SAMPLES_PER_DOC = 24
+# These many keys and identifiers are made up whatever the corpus holds.
+N_KEYS, N_IDENTIFIERS = 12_000, 2_400
+# Words that are common in source code, for those identifiers.
+IDENTIFIER_WORDS = """
+    abstract add address application array async buffer build cache callback change check child
+    class client close column command component connection context controller copy count create
+    current database delete display document download element enable error event exception export
+    factory field file filter find first format function get graph group header height helper image
+    index initialize input instance interface item job json key label layout length level library
+    limit link list load local lock manual maximum message method module name network next node
+    number object offset open option output package parameter parse path physical position private
+    process project property provider public query queue range read remove resource response result
+    return route schema search select server service session set size source start state status
+    storage string style switch system table task template test text thread timeout type unique
+    update validate value vector version view width worker write zone"""
 # The share of each prediction that goes by the kinds of the characters alone. It keeps words with
 # letter pairs that training never saw from looking random.
 BACKOFF = 0.25
 
+_IDENTIFIER_STYLES = (
+    "array_join(run, '')",
+    "array_join(transform(run, word -> initcap(word)), '')",
+    "lower(array_join(run, '_'))",
+    "upper(array_join(run, '_'))",
+    "lower(concat_ws('-', run, number))",
+    "concat_ws('/', run[0], number, slice(run, 2, 2))",
+    "lower(run[0]) || initcap(element_at(run, -1)) || right(number, 2)",
+    "array_join(run, ' ')",
+)
+_KEY_ENCODINGS = (
+    "digest",
+    "upper(digest)",
+    "base64(unhex(digest))",
+    "translate(base64(unhex(digest)), '+/', '-_')",
+    "upper(translate(base64(unhex(digest)), '+/', ''))",
+    "lower(translate(base64(unhex(digest)), '+/', ''))",
+)
+
 
 @dataclass(frozen=True)
 class RandomnessModel:
@@ -41,7 +75,8 @@ class RandomnessModel:
         """Fit both chains on all rows of `samples`, which has `text` and the label `is_random`.
 
         Rows with a null in either are ignored, and so are steps that leave the alphabet. Only one
-        count per label and pair of characters is collected. Without samples, every score is 0.
+        count per label and pair of characters is collected. Raises `ValueError` unless both labels
+        have samples, because such a model would silently flag nothing or everything.
         """
         steps = F.regexp_extract_all("text", F.lit(f"(?=({KEY_CHARACTER}{{2}}))"), 1)
         counts = (
@@ -52,6 +87,8 @@ class RandomnessModel:
             .count()
             .collect()
         )
+        if len({label for label, _, _ in counts}) < 2:
+            raise ValueError("training needs both random and ordinary samples")
         random, ordinary = (
             _step_probabilities({step: n for label, step, n in counts if label == wanted})
             for wanted in (True, False)
@@ -98,46 +135,35 @@ def _step_probabilities(counts: Mapping[str, int]) -> list[float]:
 def labelled_samples(docs: DataFrame, max_docs: int = MAX_TRAINING_DOCS) -> DataFrame:
     """Training samples for a corpus in which nobody has labelled any strings.
 
-    From each of at most `max_docs` distinct texts, chosen by hash, come `SAMPLES_PER_DOC` runs of
-    three words. A run is ordinary when written in a style of identifiers. Its digest is random,
-    and is written in an encoding of keys. So the labels are right by construction, and the
-    ordinary chain learns the languages of the corpus.
+    Random samples are digests of numbers, written in the encodings of keys. Ordinary ones are runs
+    of three words, written in the styles of identifiers. So the labels are right by construction.
+    Some runs are of built-in words, which suffice for a corpus in another script. To learn the
+    corpus's languages, `SAMPLES_PER_DOC` more come from each of at most `max_docs` distinct texts,
+    chosen by hash.
     """
+    spark = docs.sparkSession
     texts = texts_of(docs).selectExpr("xxhash64(text) AS draw", "text")
     stride = max(texts.count() // max_docs, 1)
     chosen = texts.where(f"pmod(draw, {stride}) = 0").distinct().orderBy("draw").limit(max_docs)
+    built_in = spark.range(N_IDENTIFIERS // SAMPLES_PER_DOC).select("id", F.lit(IDENTIFIER_WORDS))
+    ordinary = _identifiers(chosen.union(built_in).repartition(task_count(spark), "draw"))
+    digests = spark.range(N_KEYS).selectExpr("int(id) AS n", "sha1(string(id)) AS digest")
+    random = digests.selectExpr(f"{_in_turn(_KEY_ENCODINGS)} AS text", "true AS is_random")
+    return random.union(ordinary.selectExpr("text", "false"))
+
+
+def _identifiers(texts: DataFrame) -> DataFrame:
     word = rf"(?<!{KEY_CHARACTER})(?:[A-Z]?[a-z]{{1,24}}|[A-Z]{{2,15}})(?!{KEY_CHARACTER})"
-    split = chosen.repartition(task_count(docs.sparkSession), "draw").select(
-        "draw", F.regexp_extract_all("text", F.lit(word), 0).alias("words")
-    )
+    split = texts.select("draw", F.regexp_extract_all("text", F.lit(word), 0).alias("words"))
     runs = evaluate_once(split, ["words"]).where("size(words) > 0")
     runs = runs.selectExpr(
         f"""inline(transform(sequence(1, {SAMPLES_PER_DOC}), n -> struct(
             n,
             slice(words, int(pmod(xxhash64(draw, n), size(words))) + 1, 3) AS run,
-            string(pmod(xxhash64(n, draw), 10000)) AS number,
-            sha1(draw || ':' || n) AS digest)))"""
-    )
-    identifier_styles = (
-        "array_join(run, '')",
-        "array_join(transform(run, word -> initcap(word)), '')",
-        "lower(array_join(run, '_'))",
-        "upper(array_join(run, '_'))",
-        "lower(concat_ws('-', run, number))",
-        "concat_ws('/', run[0], number, slice(run, 2, 2))",
-        "lower(run[0]) || initcap(element_at(run, -1)) || right(number, 2)",
-        "array_join(run, ' ')",
+            string(pmod(xxhash64(n, draw), 10000)) AS number)))"""
     )
-    key_encodings = (
-        "digest",
-        "upper(digest)",
-        "base64(unhex(digest))",
-        "translate(base64(unhex(digest)), '+/', '-_')",
-        "upper(translate(base64(unhex(digest)), '+/', ''))",
-        "lower(translate(base64(unhex(digest)), '+/', ''))",
-    )
-    ordinary, random = (
-        f"elt(n % {len(forms)} + 1, {', '.join(forms)})"
-        for forms in (identifier_styles, key_encodings)
-    )
-    return runs.selectExpr(f"stack(2, {ordinary}, false, {random}, true) AS (text, is_random)")
+    return runs.selectExpr(f"{_in_turn(_IDENTIFIER_STYLES)} AS text")
+
+
+def _in_turn(forms: Sequence[str]) -> str:
+    return f"elt(n % {len(forms)} + 1, {', '.join(forms)})"

@@ -3,7 +3,7 @@ import random
 import corpus_pipeline
 from linkready.llm.byte_bpe import ByteBpe
 from linkready.llm.queries import BPE_RANKS_FILE, tokenizer_file
-from tests.llm.support import CLASHING, docs_of, prose
+from tests.llm.support import CLASHING, docs_of, in_order, prose
 from tests.support import rows_of
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -57,5 +57,26 @@ def test_redaction_corrects_the_length_of_changed_texts_only(spark):
     assert rows_of(redacted) == [(1, "é [REDACTED]", "a", "b", 12), *rows[1:]]
 
 
+def test_a_key_is_redacted_in_a_corpus_without_latin_words(spark):
+    # A made-up key.
+    rows = [(n, f"это ключ {n} Zq8xW3vJk0PbT7mYc2RfL9hd тут", "ru", None, None) for n in range(300)]
+    redacted = corpus_pipeline.redact_secrets(spark, docs_of(spark, rows, DOCS), "")
+    assert all(text == f"это ключ {n} [REDACTED] тут" for n, text, *_ in redacted.collect())
+
+
+def test_later_stages_take_odd_rows_that_the_first_would_remove(spark, tmp_path):
+    texts = [(1, None), (2, None), (3, ""), (4, " \n"), (None, None), (None, "a"), (1, None)]
+    rows = [(*row, None, None, None) for row in (*texts, (5, "b"), (6, "B"))]
+    docs, folder = docs_of(spark, rows, DOCS), write_tables(spark, tmp_path, [], [(1, "b")])
+
+    distinct = corpus_pipeline.drop_near_duplicates(spark, docs, folder)
+    assert rows_of(distinct) == in_order([*rows[:6], rows[7]])
+    assert rows_of(corpus_pipeline.drop_benchmark_leaks(spark, docs, folder)) == in_order(rows[:7])
+    encoded = corpus_pipeline.encode_tokens(spark, docs, folder).collect()
+    assert in_order((row.doc_id, bool(row.token_ids)) for row in encoded) == in_order(
+        (doc_id, bool(text)) for doc_id, text, *_ in rows
+    )
+
+
 def test_empty_tables_pass_through(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_tables(spark, tmp_path, [], [])).collect() == []
