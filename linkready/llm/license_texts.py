@@ -8,31 +8,59 @@ BASE_PHRASES = (
     ("mit", "MIT License"),
 )
 
+# The conditions that Creative Commons adds to attribution, and the licenses made of them.
+_CC_TERMS = {"nc": "NonCommercial", "nd": "NoDerivatives", "sa": "ShareAlike"}
+_CC_LICENSES = ("nc", "nd", "sa", "nc-nd", "nc-sa")
+_CC_NAMES = {
+    f"cc-by-{code}": "Attribution-" + "-".join(map(_CC_TERMS.get, code.split("-")))
+    for code in _CC_LICENSES
+}
+
+# SPDX identifiers by family, with the versions that make one unmistakable even without the tag.
+_SPDX_VERSIONS = {
+    "agpl": ("3.0",),
+    "apache": ("1.1", "2.0"),
+    "bsd": ("2-Clause", "3-Clause"),
+    "cc0": ("1.0",),
+    "epl": ("1.0", "2.0"),
+    "gpl": ("2.0", "3.0"),
+    "isc": (),
+    "lgpl": ("2.0", "2.1", "3.0"),
+    "mit": (),
+    "mpl": ("1.1", "2.0"),
+    "unlicense": (),
+    "zlib": (),
+}
+
 # Further names and formulas, which must occur word for word.
 NAMES = (
     ("agpl", "GNU Affero General Public License"),
     ("all-rights-reserved", "All rights reserved"),
     ("bsd", "BSD License"),
-    ("bsd", "BSD 2-Clause"),
-    ("bsd", "BSD 3-Clause"),
     ("cc-by", "Creative Commons Attribution"),
-    ("cc-by-nc", "CC BY-NC"),
-    ("cc-by-nc", "Creative Commons Attribution-NonCommercial"),
-    ("cc-by-nd", "CC BY-ND"),
-    ("cc-by-sa", "CC BY-SA"),
-    ("cc-by-sa", "Creative Commons Attribution-ShareAlike"),
-    ("cc0", "CC0 1.0"),
+    ("epl", "Eclipse Public License"),
+    ("isc", "ISC License"),
     ("lgpl", "GNU Lesser General Public License"),
     ("mpl", "Mozilla Public License"),
+    *((label, label) for label in _CC_NAMES),
+    *((label, f"Creative Commons {name}") for label, name in _CC_NAMES.items()),
+    *((label, f"creativecommons.org/licenses/{label[3:]}") for label in ("cc-by", *_CC_NAMES)),
+    *((label, f"SPDX-License-Identifier: {label}") for label in _SPDX_VERSIONS),
+    *((label, f"{label}-{n}") for label, versions in _SPDX_VERSIONS.items() for n in versions),
 )
 
 _GNU_NOTICE = (
     "This {} is free software: you can redistribute it and/or modify it under the terms of the GNU "
     "{} Public License as published by the Free Software Foundation"
 )
+_GNU_WARRANTY = (
+    "This {} is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without "
+    "even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU "
+    "{} Public License for more details"
+)
 
-# The opening sentences of standard notices, which are also found when reworded a little.
-NOTICES = (
+# The opening sentences of standard notices.
+_OPENINGS = (
     ("agpl", _GNU_NOTICE.format("program", "Affero General")),
     (
         "apache",
@@ -64,3 +92,54 @@ NOTICES = (
     ),
     ("unlicense", "This is free and unencumbered software released into the public domain"),
 )
+
+# Their later paragraphs, which often survive where the opening was cut off.
+_LATER_PARAGRAPHS = (
+    ("agpl", _GNU_WARRANTY.format("program", "Affero General")),
+    (
+        "apache",
+        "Unless required by applicable law or agreed to in writing, software distributed under the "
+        'License is distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND',
+    ),
+    (
+        "bsd",
+        "Redistributions of source code must retain the above copyright notice, this list of "
+        "conditions and the following disclaimer",
+    ),
+    (
+        "bsd",
+        'THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY '
+        "EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO",
+    ),
+    ("gpl", _GNU_WARRANTY.format("program", "General")),
+    (
+        "isc",
+        'THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO '
+        "THIS SOFTWARE",
+    ),
+    ("lgpl", _GNU_WARRANTY.format("library", "Lesser General")),
+    (
+        "mit",
+        "The above copyright notice and this permission notice shall be included in all copies or "
+        "substantial portions of the Software",
+    ),
+    (
+        "mit",
+        'THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, '
+        "INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR "
+        "PURPOSE AND NONINFRINGEMENT",
+    ),
+    (
+        "unlicense",
+        "Anyone is free to copy, modify, publish, use, compile, sell, or distribute this software, "
+        "either in source code form or as a compiled binary",
+    ),
+    (
+        "zlib",
+        "The origin of this software must not be misrepresented; you must not claim that you wrote "
+        "the original software",
+    ),
+)
+
+# These are also found when reworded a little.
+NOTICES = _OPENINGS + _LATER_PARAGRAPHS

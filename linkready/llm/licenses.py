@@ -41,7 +41,8 @@ def find_licenses(
 
     Places count words from 0, with the end excluded; case of A-Z and ASCII punctuation do not
     matter. The score is 1 minus the word edits per word of the template. Of overlapping notices
-    only the best stay, all of them in a tie. Templates without words are ignored.
+    only the best stay, all of them in a tie, and of names with one start only the longest. Texts of
+    any length are searched whole. Templates without words are ignored.
     """
     texts = texts_of(docs).selectExpr(f"{DOCUMENT_KEY} AS doc", "text")
     templates = materialize(_prepare(templates, max_edit_percent), "license-templates")
@@ -201,6 +202,7 @@ def _best_notices(spans: DataFrame) -> DataFrame:
         spans.withColumn("is_apart", F.col("start") >= reached)
         .withColumn("stretch", F.count_if("is_apart").over(in_order))
         .withColumn("best", F.max("score").over(Window.partitionBy("doc", "kind", "stretch")))
-        .where("score = best")
+        .withColumn("longest", F.max("end").over(Window.partitionBy("doc", "kind", "start")))
+        .where(f"score = best AND (kind <> '{NAME}' OR end = longest)")
         .select(spans.columns)
     )

@@ -57,6 +57,53 @@ def test_further_labels_join_the_base_ones(spark):
     ]
 
 
+def test_tags_later_paragraphs_and_combined_conditions_are_labelled(spark):
+    cases = {
+        "// SPDX-License-Identifier: GPL-2.0-only": "gpl",
+        "# SPDX-License-Identifier: Apache-2.0": "apache",
+        "SPDX-License-Identifier: MIT OR LGPL-2.1-or-later": "lgpl,mit",
+        "CC BY-NC-ND 4.0": "cc-by,cc-by-nc-nd",
+        "Creative Commons Attribution-NonCommercial-ShareAlike": "cc-by-nc-sa",
+        "https://creativecommons.org/licenses/by-sa/4.0/": "cc-by-sa",
+        "Er kommt mit dem Zug.": "",
+        'The software is provided "as is", without warranty of any kind, express or implied, '
+        "including but not limited to the warranties of merchantability, fitness for a purpose "
+        "and noninfringement.": "mit",
+    }
+    report = license_report(docs_of(spark, enumerate(cases)), standard_templates(spark))
+    assert rows_of(report, "doc_id", "labels") == list(enumerate(cases.values()))
+
+
+def fewest_edits(template, words):
+    row = [0] * (len(words) + 1)
+    for wanted in template:
+        above, row = row, [row[0] + 1]
+        for at, word in enumerate(words):
+            row.append(min(above[at] + (word != wanted), above[at + 1] + 1, row[at] + 1))
+    return min(row)
+
+
+def test_notices_equal_aligning_with_the_whole_text_and_ties_all_stay(spark):
+    rng, common = random.Random(3), [f"w{n % 17}" for n in range(24)]
+    notices = {label: [*common[:9], label, *common[9:]] for label in ("one", "two")}
+    texts, expected = [], []
+    for doc_id in range(200):
+        words = [*common[:9], rng.choice(["one", "two", "neither"]), *common[9:]]
+        for _ in range(rng.randrange(10)):
+            at = rng.randrange(len(words))
+            words[at : at + rng.randrange(2)] = rng.choices(common, k=rng.randrange(2))
+        texts.append(f"{prose(rng, rng.randrange(9))} {' '.join(words)} {prose(rng, 5)}")
+        edits = {label: fewest_edits(notices[label], texts[-1].split()) for label in notices}
+        best = min(5, *edits.values())
+        expected += [(doc_id, label, 1 - n / 25) for label, n in edits.items() if n == best]
+
+    templates = [("notice", label, " ".join(words)) for label, words in notices.items()]
+    templates = docs_of(spark, templates, "kind string, label string, text string")
+    found = find_licenses(docs_of(spark, enumerate(texts)), templates)
+    assert rows_of(found, "doc.doc_id", "label", "score") == in_order(expected)
+    assert 100 < len({row[0] for row in expected}) < min(len(expected), len(texts))
+
+
 def test_alignment_counts_edits_and_takes_the_first_of_equals():
     def aligned(template, words):
         return align(np.array(list(template), object), np.array(list(words), object))
