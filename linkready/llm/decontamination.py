@@ -4,14 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkready.llm.positional_index import PositionalIndex
-from linkready.llm.text import (
-    DOCUMENT_KEY,
-    bare_words,
-    filter_documents,
-    pick,
-    sound_text,
-    texts_of,
-)
+from linkready.llm.text import bare_words, filter_documents, pick, sound_text
 from linkready.scaling.evaluation import evaluate_once
 from linkready.scaling.joins import lookup_join, measured_join, restrict_to
 from linkready.scaling.scratch import materialize, workspace
@@ -54,7 +47,8 @@ def contamination_report(
     `n_hit` of its `n_words` lie inside an exact occurrence of a window, and it is `contaminated`
     if any does. `items` are the ids of those windows' items and `near_items` those of further items
     found only with gaps, both sorted as text. An item with a null id hits words but is not listed.
-    A null text has no words. With an empty benchmark nothing is contaminated.
+    A null text has no words, and one of any length is searched whole. Other columns are ignored,
+    whatever their names. With an empty benchmark nothing is contaminated.
     """
     index = PositionalIndex.build(docs)
     leaks = materialize(find_leaks(index, benchmark, window, slop), "leaks")
@@ -73,12 +67,9 @@ def contamination_report(
             F.expr("sort_array(collect_list(item) FILTER (WHERE NOT exact)) AS near_items"),
         )
     )
-    report = texts_of(docs).selectExpr(f"{DOCUMENT_KEY} AS doc")
-    for figures in (index.lengths(), hits, items):
-        report = lookup_join(report, figures, ["doc"])
-    return report.selectExpr(
+    return lookup_join(lookup_join(index.documents, hits, ["doc"]), items, ["doc"]).selectExpr(
         "doc.doc_id",
-        "coalesce(n_words, 0) AS n_words",
+        "n_words",
         "coalesce(n_hit, 0) AS n_hit",
         "coalesce(items, array()) AS items",
         "coalesce(near_items, array()) AS near_items",

@@ -1,9 +1,9 @@
 """A positional inverted index over documents, and phrase and proximity search in it.
 
 The index is a table with one posting per word, sharded by document as in a search engine. So
-building it neither shuffles nor sorts, and the list of a very frequent term is spread over all
-shards. A search takes all its phrases at once, and gathers the lists of their terms from every
-shard by a join. Everything runs in DataFrame functions.
+building it needs no shuffle of postings, and the list of a very frequent term is spread over all
+shards. A search for a few phrases seeks their terms in every shard. A search for many takes them
+all at once, and gathers their lists by a join. Everything runs in DataFrame functions.
 """
 
 from dataclasses import dataclass
@@ -11,48 +11,57 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkready.llm.text import bare_words, texts_of
+from linkready.llm.text import BARE_WORD, bare_words, texts_of
 from linkready.scaling.joins import lookup_join, measured_join, never_broadcast, restrict_to
+from linkready.scaling.lookups import narrowed, small_pages
 from linkready.scaling.scratch import intermediate_path, materialize, materialize_counted
 
+ROWS_PER_PAGE = 2048
+
 _DOC = "struct(doc_id, text_hash) AS doc"
+_TABLES = ("postings", "terms", "documents")
 
 
 @dataclass(frozen=True)
 class PositionalIndex:
-    """Stored `postings`: `doc_id`, `text_hash`, `position`, in words from 0, and `term`."""
+    """Three tables, in which a `doc` is the pair of a `doc_id` and a `text_hash`.
+
+    `postings` has that pair, the `position` in words from 0 and the `term`. `terms` has each term's
+    `count`, and `documents` the `doc` and `n_words` of each indexed row.
+    """
 
     postings: DataFrame
+    terms: DataFrame
+    documents: DataFrame
 
     @classmethod
     def build(cls, docs: DataFrame, path: str | None = None) -> "PositionalIndex":
-        """Index every word of every text, at the new `path` or until the program ends."""
+        """Index every word of every text, however long, at the new `path`, sorted for seeking.
+
+        Without a path, the index serves one search for many phrases and lasts until the program
+        ends. Such a search reads all shards anyway, so only the postings are stored, unsorted.
+        """
         spark = docs.sparkSession
-        path = path or intermediate_path(spark, "postings")
-        postings = (
-            texts_of(docs)
-            .withColumn("text_hash", F.xxhash64("text"))
-            .select(
-                "doc_id",
-                "text_hash",
-                F.posexplode(bare_words(F.col("text"))).alias("position", "term"),
-            )
-        )
-        postings.write.parquet(path, compression="zstd")
-        return cls(spark.read.schema(postings.schema).parquet(path))
+        texts = texts_of(docs).withColumn("text_hash", F.xxhash64("text"))
+        words = F.posexplode(bare_words(F.col("text"))).alias("position", "term")
+        n_words = F.regexp_count("text", F.lit(BARE_WORD)).cast("long").alias("n_words")
+        postings = texts.select("doc_id", "text_hash", words)
+        terms, documents = postings.groupBy("term").count(), texts.select(F.expr(_DOC), n_words)
+        if path is None:
+            path = intermediate_path(spark, "postings")
+            postings.write.parquet(path, compression="zstd")
+            return cls(spark.read.schema(postings.schema).parquet(path), terms, documents)
+
+        postings = postings.sortWithinPartitions("term", "text_hash", "position")
+        for name, table in zip(_TABLES, (postings, terms.sortWithinPartitions("term"), documents)):
+            writer = table.write.options(**small_pages(ROWS_PER_PAGE))
+            writer.parquet(f"{path}/{name}", compression="zstd")
+        return cls.load(spark, path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "PositionalIndex":
         """Open an index built earlier."""
-        return cls(spark.read.parquet(path))
-
-    def lengths(self) -> DataFrame:
-        """`doc` and `n_words` of each document that has a word."""
-        return (
-            self.postings.groupBy("doc_id", "text_hash")
-            .agg(F.expr("max(position) + 1L AS n_words"))
-            .selectExpr(_DOC, "n_words")
-        )
+        return cls(*(spark.read.parquet(f"{path}/{name}") for name in _TABLES))
 
     def search(self, phrases: DataFrame, slop: int = 0) -> DataFrame:
         """Find a phrase's words in order, with at most `slop` other words among them in all.
@@ -62,7 +71,7 @@ class PositionalIndex:
         tightest match around each occurrence of the phrase's rarest word.
 
         The lists of the two rarest words, shifted by their offsets, are intersected first. The
-        other lists are read only for the documents that are left.
+        other lists are read only for the documents that are left. That makes two scans at most.
         """
         plans = self._rarest_first(phrases)
         anchors, n_anchors = materialize_counted(self._intersect_rarest(plans, slop), "anchors")
@@ -70,8 +79,9 @@ class PositionalIndex:
         wanted = measured_join(anchors, plans, ["phrase_id"], "inner").selectExpr(
             "doc", "phrase_id", "anchor", "n_before", "n_after", "inline(terms)"
         )
+        lists = narrowed(self.postings, plans.selectExpr("explode(terms.term) AS term"))
         found = (
-            _confirmed(wanted, restrict_to(self.postings, texts, n_anchors), slop)
+            _confirmed(wanted, restrict_to(narrowed(lists, texts), texts, n_anchors), slop)
             .groupBy("doc", "phrase_id", "anchor", "n_before", "n_after")
             .agg(F.expr("sort_array(collect_list(struct(abs(distance), distance, shift))) AS seen"))
             .withColumns({"left": _gaps(-1, "n_before"), "right": _gaps(1, "n_after")})
@@ -87,9 +97,8 @@ class PositionalIndex:
     def _rarest_first(self, phrases: DataFrame) -> DataFrame:
         """Each phrase's terms by rarity, with their distance from the rarest, if all occur."""
         terms = phrases.selectExpr("phrase_id", "posexplode(words) AS (offset, term)")
-        frequencies = self._lists_of(terms).groupBy("term").count()
         ranked = (
-            lookup_join(terms, frequencies, ["term"])
+            lookup_join(terms, _with_terms(self.terms, terms), ["term"])
             .groupBy("phrase_id")
             .agg(F.expr("sort_array(collect_list(struct(count, offset, term))) AS ranked"))
             .where("ranked[0].count IS NOT NULL")
@@ -102,20 +111,24 @@ class PositionalIndex:
         )
         return materialize(plans, "phrase-plans")
 
-    def _lists_of(self, terms: DataFrame) -> DataFrame:
-        return measured_join(self.postings, terms.select("term").distinct(), ["term"], "semi")
-
     def _intersect_rarest(self, plans: DataFrame, slop: int) -> DataFrame:
         rarest = plans.selectExpr(
             "phrase_id", "terms[0].term AS term", "coalesce(get(terms, 1), terms[0]) AS second"
         )
-        wanted = measured_join(self._lists_of(rarest), rarest, ["term"], "inner").selectExpr(
+        both = rarest.selectExpr("explode(array(term, second.term)) AS term")
+        lists = materialize(_with_terms(self.postings, both), "rarest-lists")
+        wanted = measured_join(lists, rarest, ["term"], "inner").selectExpr(
             _DOC, "phrase_id", "position AS anchor", "second.*"
         )
-        confirmed = _confirmed(wanted, self._lists_of(rarest.select("second.term")), slop)
+        confirmed = _confirmed(wanted, _with_terms(lists, rarest.select("second.term")), slop)
         return confirmed.select("doc", "phrase_id", "anchor").distinct()
 
 
+def _with_terms(table: DataFrame, terms: DataFrame) -> DataFrame:
+    terms = terms.select("term").distinct()
+    return measured_join(narrowed(table, terms), terms, ["term"], "semi")
+
+
 def _confirmed(wanted: DataFrame, postings: DataFrame, slop: int) -> DataFrame:
     """Each wanted term once per `shift` away from its anchor at which the document has it."""
     places = wanted.selectExpr("*", f"explode(sequence(0, {slop})) AS shift").withColumn(

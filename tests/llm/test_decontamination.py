@@ -6,7 +6,7 @@ from linkready.llm.decontamination import contamination_report, drop_contaminate
 from linkready.llm.positional_index import PositionalIndex
 from linkready.scaling import joins
 from tests.llm.support import CLASHING, bare_words, docs_of, in_order, prose, with_odd_rows
-from tests.support import rows_of
+from tests.support import physical_plan, rows_of, rows_read
 
 ITEMS = "item_id long, text string"
 
@@ -56,6 +56,26 @@ def test_a_stored_index_gives_spans_and_gaps_without_any_broadcast(spark, tmp_pa
     ]
 
 
+def test_one_phrase_reads_a_small_share_of_a_stored_index(spark, tmp_path):
+    word = "IF(n % 5 = 0, 'the', 'w' || pmod(hash(id, n), 5000))"
+    text = f"array_join(transform(sequence(1, 400), n -> {word}), ' ') AS text"
+    docs = spark.range(2000, numPartitions=2).selectExpr("id AS doc_id", text)
+    index = PositionalIndex.build(docs, str(tmp_path / "index"))
+    phrase = docs.where("doc_id = 7").first().text.split()[100:110]
+    phrases = docs_of(spark, [(1, phrase)], "phrase_id long, words array<string>", ())
+    with rows_read(spark) as counts:
+        assert rows_of(index.search(phrases), "doc.doc_id", "start") == [(7, 100)]
+    assert 0 < sum(counts) < index.postings.count() / 10
+
+
+def test_the_report_scans_the_postings_twice(spark, configure, executed_plans):
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    one = [(1, "a b c")]
+    report = contamination_report(docs_of(spark, one), docs_of(spark, one, ITEMS))
+    executed_plans.append(physical_plan(report))
+    assert "".join(executed_plans).count("/postings-") == 2
+
+
 def test_ten_words_contaminate_and_nine_do_not(spark):
     rows = enumerate(["x 2 3 4 5 6 7 8 9 10 11 x", "1 2 3 4 5 6 7 8 9 x 10", None])
     docs = docs_of(spark, rows, clashing=(*CLASHING, "DOC_ID", "text")).selectExpr("1 AS c1", "*")
