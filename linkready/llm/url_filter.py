@@ -45,19 +45,21 @@ def filter_urls(
     rules: DataFrame,
     redirects: DataFrame | None = None,
     default: str = ALLOW,
-    assume_conventions: bool = True,
+    assume_conventions: bool = False,
 ) -> DataFrame:
     """Judge each row of `pages`, which has `page_id`, `url` and `html`.
 
     `rules` has `action`, `host` and `path`, and may be a blocklist of any size. Edges come from
     canonical links and refresh tags in the HTML, and from the crawler's `redirects` (`url`,
-    `target`). With `assume_conventions`, so do the redirects that nearly all sites have; see
-    `conventional_address`. Rules also apply to aliases that were never crawled.
+    `target`). Rules apply to every alias, crawled or not, both as it is written and as its plain
+    `address`. With `assume_conventions`, the redirects that most sites have are guessed as well;
+    see `conventional_address`.
 
     The result has `page_id`, `host`, `path`, the URL's own `rule` or null, `verdict`, `decided_by`
     (rule, alias or default) and `alias_class`, the least address among the aliases. A URL that is
     null or has no `://` has an empty host and path, no aliases and the default verdict. Null HTML
-    declares nothing. Repeated rows and null ids are kept, and other columns are ignored.
+    declares nothing, and URLs and HTML of any length are read whole. Repeated rows and null ids are
+    kept, and other columns are ignored.
     """
     url = F.col("url")
     crawled = materialize(
@@ -74,7 +76,10 @@ def filter_urls(
     links = links.select("url", resolve_url(url, F.col("target")).alias("target"))
     links = materialize(links.where(host_of(url) != "").distinct(), "links")
 
-    urls = crawled.select("url").union(links.selectExpr("explode(array(url, target))")).distinct()
+    nodes = [address(url), *[conventional_address(address(url))] * assume_conventions]
+    spellings = F.array_compact(F.array(url, *(F.concat(F.lit("https://"), n) for n in nodes)))
+    urls = crawled.select("url").union(links.selectExpr("explode(array(url, target))"))
+    urls = urls.select(F.explode(spellings).alias("url")).distinct()
     judged = materialize(match_rules(urls, rules).withColumn("node", address(url)), "judged-urls")
     edges = links.select(address(url).alias("a"), address(F.col("target")).alias("b"))
     if assume_conventions:

@@ -25,7 +25,10 @@ def test_the_longest_fitting_rule_decides(spark, native_only):
         "http://notexample.org/es/": ("notexample.org", "/es/", "org/", "allow"),
         "http://example.org?/es/": ("example.org", "", None, "allow"),
         "x://com/de/\n://y": ("com", "/de/\n://y", "com/de/", "block"),
-        "http://É.com:80/de/": ("É.com:80", "/de/", None, "allow"),
+        "http://É.com:80/de/": ("É.com:80", "/de/", None, "block"),
+        "http://c.com:81/de/": ("c.com:81", "/de/", None, "allow"),
+        "http://c.com/de/": ("c.com", "/de/", "com/de/", "block"),
+        "http://c.com/de": ("c.com", "/de", None, "allow"),
         f"http://{'a.' * 9000}com/fr/": (f"{'a.' * 9000}com", "/fr/", "com/fr/", "allow"),
         "com/de/": ("", "", None, "allow"),
         "": ("", "", None, "allow"),
@@ -83,12 +86,42 @@ def test_blocks_reach_aliases_unless_one_is_allowed(spark, native_only):
         docs_of(spark, [(n, *case[:2]) for n, case in enumerate(cases)], PAGES),
         rule_table(spark, rules),
         docs_of(spark, hops, "url string, target string"),
+        assume_conventions=True,
     )
     assert rows_of(native_only(judged), "page_id", "verdict", "decided_by") == [
         (n, *case[2:]) for n, case in enumerate(cases)
     ]
 
 
+def test_verdicts_on_a_random_graph_equal_union_find(spark):
+    rng, n_sites = random.Random(2), 400
+    actions = {n: rng.choice(["allow", "block", "block"]) for n in rng.sample(range(n_sites), 70)}
+    edges = [(rng.randrange(300), rng.randrange(n_sites)) for _ in range(190)]
+    parent = list(range(n_sites))
+
+    def root(n):
+        return n if parent[n] == n else root(parent[n])
+
+    def verdict(n):
+        inherited = [action for other, action in actions.items() if root(other) == root(n)]
+        if n in actions:
+            return actions[n], "rule"
+        return (min(inherited), "alias") if inherited else ("allow", "default")
+
+    for a, b in edges:
+        parent[root(a)] = root(b)
+    url = "http://site{}.example/".format
+    pages = [(n, url(n), None) for n in range(300)]
+    pages += [(a, url(a), canonical(url(b))) for a, b in edges[::2]]
+    judged = filter_urls(
+        docs_of(spark, pages, PAGES),
+        rule_table(spark, [(action, f"site{n}.example", "/") for n, action in actions.items()]),
+        docs_of(spark, [(url(a), url(b)) for a, b in edges[1::2]], "url string, target string"),
+    )
+    expected = in_order((n, *verdict(n)) for n, _, _ in pages)
+    assert rows_of(judged, "page_id", "verdict", "decided_by") == expected
+
+
 def test_links_resolve_as_in_the_standard_library(spark):
     base = "https://a.example/b/c/d?q=1"
     links = ["g", "./g", "g/", "/g", "//g/h", "?y", "g?y/../x#s", ""]
