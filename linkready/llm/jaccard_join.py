@@ -32,13 +32,16 @@ from pyspark.sql import functions as F
 from linkready.llm.batches import SLICE_BYTES, Batches, map_batches, release_memory, slices
 from linkready.llm.shingles import TokenOrders, overlaps, shingle_sets
 from linkready.llm.text import filter_documents, texts_of
+from linkready.scaling.buckets import bucket_join
 from linkready.scaling.components import connected_components
 from linkready.scaling.joins import lookup_join, measured_join, never_broadcast, restrict_to
 from linkready.scaling.partitions import task_count
 from linkready.scaling.scratch import materialize, materialize_counted, workspace
 
+_POSTINGS_PER_SALT = 4096
 _TOKENS = pa.list_(pa.int64())
 _TILE = ("least(block, host) AS low", "greatest(block, host) AS high")
+_GROUPED = ("doc_id", "size AS n_shingles", "coalesce(component, set_id, doc_id) AS component_id")
 
 
 class _Sets(NamedTuple):
@@ -62,7 +65,8 @@ class JaccardJoin:
     Input has an integer `doc_id` and a `text`; other columns are ignored. A null or blank text has
     an empty set, and a row with an empty set or a null id links with nothing. Rows with one id are
     taken as copies of one document, and do not count as links. A similarity of exactly `threshold`
-    links. Shingles are compared by 64-bit tokens. The other settings only change the cost.
+    links. Texts of any length are shingled whole, and the longer they are, the fewer share a block.
+    Shingles are compared by 64-bit tokens. The other settings only change the cost.
     """
 
     width: int = 5
@@ -90,17 +94,11 @@ class JaccardJoin:
             counts = forest.groupBy("a").sum("n_links").toDF("set_id", "n_links")
             linked = labels.join(counts, "set_id")
             linked = lookup_join(sets.members, linked, ["set_id"], salt_nulls_by="doc_id")
-            return keep(
-                linked.selectExpr(
-                    "doc_id",
-                    "size AS n_shingles",
-                    "coalesce(component, set_id, doc_id) AS component_id",
-                    "coalesce(n_docs - 1, 0) + coalesce(n_links, 0) AS n_links",
-                )
-            )
+            n_links = "coalesce(n_docs - 1, 0) + coalesce(n_links, 0) AS n_links"
+            return keep(linked.selectExpr(*_GROUPED, n_links))
 
     def groups(self, docs: DataFrame) -> DataFrame:
-        """For each row: `doc_id` and the same `component_id` as in `components`.
+        """For each row: `doc_id`, `n_shingles` and the same `component_id` as in `components`.
 
         Links are not counted, so a group of near copies costs time in proportion to its size. Only
         a text that resembles the group and yet falls outside it is compared with all of it.
@@ -117,9 +115,7 @@ class JaccardJoin:
             labels = connected_components(edges.union(families) if n_crowded else edges)
             labels = labels.toDF("set_id", "component")
             linked = lookup_join(sets.members, labels, ["set_id"], salt_nulls_by="doc_id")
-            return keep(
-                linked.selectExpr("doc_id", "coalesce(component, set_id, doc_id) AS component_id")
-            )
+            return keep(linked.selectExpr(*_GROUPED))
 
     def links(self, docs: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The linked sets (`set_a` < `set_b`, `similarity`), and each row's `set_id` or null."""
@@ -371,7 +367,8 @@ def _with_hosts(postings: DataFrame) -> DataFrame:
     """Each posting with every `host` block that has its token.
 
     Postings that have a `family` first find the other families with the token, and only then their
-    blocks. So the blocks of one family are never paired, not even to be filtered out.
+    blocks. So the blocks of one family are never paired, not even to be filtered out. The postings
+    of a crowded token are salted, so that no task pairs a whole crowd with all its blocks.
     """
     keys, hosted = ["token", "order_no"], postings
     if "family" in postings.columns:
@@ -385,7 +382,9 @@ def _with_hosts(postings: DataFrame) -> DataFrame:
         F.expr("max(reach) AS host_reach"),
         F.expr("count(*) AS n_hosted"),
     )
-    return postings.join(never_broadcast(hosts), keys)
+    # Keys that collide can only let further candidates through.
+    postings, hosts = (side.withColumn("key", F.xxhash64(*keys)) for side in (postings, hosts))
+    return bucket_join(hosts.drop(*keys), postings.drop("token"), "key", _POSTINGS_PER_SALT)
 
 
 def _least_reachable(n_nodes: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:

@@ -31,6 +31,7 @@ from linkready.llm.whitening import Whitening, is_finite
 from linkready.scaling.evaluation import evaluate_once
 from linkready.scaling.partitions import use_all_cores
 from linkready.scaling.scratch import intermediate_path
+from linkready.sources.folders import Folder
 from linkready.sources.tables import read_table
 
 BPE_RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -63,14 +64,14 @@ def _documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's group, where 90% of common three-word shingles link two documents."""
-    return JaccardJoin(width=3, threshold=0.9).components(read_table(spark, folder, "documents"))
+    return JaccardJoin(width=3, threshold=0.9).groups(read_table(spark, folder, "documents"))
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's quality counts, and whether the cutoffs for its language keep it."""
     judged = QualityRules().apply(_documents(spark, folder), read_table(spark, folder, "labels"))
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-    return judged.select("doc_id", *counts, "base_failed", "kept", "broken_rules")
+    return judged.select("doc_id", *counts, "base_failed", "kept", "broken_rules", "certified")
 
 
 def archived_pages(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -129,8 +130,13 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Whether the crawl policy allows each page, by its own URL or by its aliases."""
-    return filter_urls(read_table(spark, folder, "pages"), rule_table(spark, URL_RULES))
+    """Whether the crawl policy allows each page, by its own URL or by its aliases.
+
+    Aliases are those that pages declare, and those in `redirects` (url, target) if there is one.
+    """
+    is_logged = Folder(spark, f"{folder}/redirects.parquet").exists()
+    redirects = read_table(spark, folder, "redirects") if is_logged else None
+    return filter_urls(read_table(spark, folder, "pages"), rule_table(spark, URL_RULES), redirects)
 
 
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:

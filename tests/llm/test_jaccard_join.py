@@ -7,11 +7,18 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from linkready.llm import queries, sql
+from linkready.llm import jaccard_join, queries, sql
 from linkready.llm.jaccard_join import JaccardJoin
 from linkready.llm.shingles import SKETCH_CELLS, TokenOrders, overlaps, shingle_sets
-from linkready.llm.text import SPACED_WORD
-from tests.llm.support import CLASHING, ascii_lower, docs_of, in_order, prose, with_odd_rows
+from tests.llm.support import (
+    CLASHING,
+    SPACED_WORD,
+    ascii_lower,
+    docs_of,
+    in_order,
+    prose,
+    with_odd_rows,
+)
 from tests.support import assert_same_table, rows_of, run_sql
 
 
@@ -65,9 +72,10 @@ def test_components_equal_comparing_every_two(spark, corpus, join):
     assert found == compare_every_two(corpus, join.width, join.threshold)
 
 
-def test_groups_found_through_families_equal_comparing_every_two(spark, corpus):
+def test_groups_found_through_families_equal_comparing_every_two(spark, corpus, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "_POSTINGS_PER_SALT", 5)
     found = JaccardJoin(3, 0.9, sets_per_block=3, min_crowd=6).groups(docs_of(spark, corpus))
-    assert rows_of(found) == in_order(row[::2] for row in compare_every_two(corpus, 3, 0.9))
+    assert rows_of(found) == in_order(row[:3] for row in compare_every_two(corpus, 3, 0.9))
 
 
 def test_a_crowd_of_near_copies_enters_few_tiles(spark, monkeypatch):

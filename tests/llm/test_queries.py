@@ -18,10 +18,12 @@ def folder(spark, tmp_path_factory):
     # The credential is made up for the test.
     texts = ["Under the MIT License, CC BY.", f"🙂 secret: {'3f9a1c07be52d846' * 2}", None]
     items = [(9, "mit license"), (10, "the MIT"), (3, "mit cc")]
+    pages = [(1, "http://www.a.com/de/", None), (2, "http://b.net/", None)]
     tables = {
         "documents": (enumerate(texts), "doc_id long, text string"),
         "benchmark": (items, "item_id int, text string"),
-        "pages": ([(1, "http://www.a.com/de/", None)], "page_id long, url string, html string"),
+        "pages": (pages, "page_id long, url string, html string"),
+        "redirects": ([("http://b.net/", "//c.com/de/")], "url string, target string"),
     }
     path = tmp_path_factory.mktemp("corpus")
     for name, table in tables.items():
@@ -55,5 +57,6 @@ def test_secret_spans_count_code_points(spark, folder, native_only):
 
 def test_url_verdicts(spark, folder, native_only):
     assert rows_of(native_only(queries.url_verdicts(spark, folder))) == [
-        (1, "www.a.com", "/de/", "com/de/", "block", "rule", "a.com/de")
+        (1, "www.a.com", "/de/", "com/de/", "block", "rule", "www.a.com/de/"),
+        (2, "b.net", "/", None, "block", "alias", "b.net/"),
     ]
