@@ -130,11 +130,10 @@ def _examples(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
     verdicts = pick(labels, "doc_id", "toxic").dropna().groupBy("doc_id")
     verdicts = materialize(verdicts.agg(F.expr("max(int(toxic)) > 0 AS toxic")), "verdicts")
-    return (
-        lookup_join(texts_of(docs), verdicts, ["doc_id"], "inner")
-        .groupBy(bind(F.split("text", " "), least_hash).alias("doc_id"), "toxic")
-        .agg(F.min("text").alias("text"))
-    )
+    # Storing these frees the shuffle of all texts that labels too many to broadcast would need.
+    labelled = materialize(measured_join(texts_of(docs), verdicts, ["doc_id"], "inner"), "labelled")
+    alike = labelled.groupBy(bind(F.split("text", " "), least_hash).alias("doc_id"), "toxic")
+    return alike.agg(F.min("text").alias("text"))
 
 
 def _lexicon(examples: DataFrame, toxic_share: float) -> DataFrame:
