@@ -50,7 +50,7 @@ class Whitening:
         """Fit up to `n_components` on every distinct `embedding` once, however often it repeats.
 
         Vectors that are null or hold a null or non-finite entry are ignored. So are those that lack
-        the commonest length, the greater in a tie. A length above `max_dimensions` is refused, since
+        the commonest length, the greater in a tie. A length above `max_dimensions` is refused, as
         its square must fit in memory. Directions without variance give no component, so an empty
         table or a single vector gives none. Equal variances get some orthonormal basis of their
         subspace. A component's largest entry is positive.

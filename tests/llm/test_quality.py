@@ -47,7 +47,8 @@ def test_counts_equal_counting_by_hand(spark, native_only):
 
 
 def test_binomial_tail_is_exact(spark):
-    cases = [(0, 1), (0, 90), (1, 21), (3, 200), (22, 500), (80, 2000), (190, 4000), (5, 100), (0, 0)]
+    cases = [(0, 1), (0, 90), (1, 21), (3, 200), (22, 500), (80, 2000), (5, 100), (0, 0)]
+    cases += [(190, 4000)]
     tails = small_table(spark, cases, "k long, n long").withColumn(
         "tail", binomial_tail(F.col("k"), F.col("n"), 0.05)
     )
