@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 KEYS_PER_SCAN = 100
-# Spark hands a longer list to the reader as a whole, which then goes only by its least and greatest.
+# Spark hands a longer list to the reader as a whole, which then goes only by its two ends.
 _KEYS_PER_LIST = 10
 
 
