@@ -10,28 +10,31 @@ Everything runs in the JVM, and the table of rules may have any size.
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkready.functions.folding import is_ascii
-from linkready.scaling.joins import lookup_join
+from linkready.scaling.joins import lookup_join, row_bytes, within_broadcast_limits
 from linkready.scaling.scratch import materialize_measured
 from linkready.schema import quoted
 
 RULE_COLUMNS = ("letters", "word_end", "ascii_text")
 
-# Words are cut at the ASCII characters that are no letters, so no rule can span one of those.
+# Words are cut at the ASCII characters that are no letters.
 _SEPARATORS = r"\x00-\x40\x5B-\x60\x7B-\x7F"
+_ASCII_RUN = r"[\x00-\x7F]++"
 _WORD, _GAP = f"[^{_SEPARATORS}]++", f"[{_SEPARATORS}]*+"
 # A word goes on if a letter or mark follows, possibly behind a few zero-width joiners.
 _WORD_GOES_ON, _LOOKAHEAD = r"\A[\x{200C}\x{200D}]*+[\p{L}\p{M}\x{20000}-\x{3FFFF}]", 8
 
+# The matches at one start sort from best to worst, and the walk takes the first that it meets.
+_RANK = "struct(NOT applies, tier, -width, NOT word_end, isnull(rule_no), ~rule_no)"
 _WALK = """
     aggregate(
-        sort_array(collect_list(struct(start, -width, rank, width, text))),
+        sort_array(collect_list(struct(start, rank, width, text))),
         struct(0 AS next, '' AS text),
         (done, match) -> IF(
             match.start = done.next,
@@ -44,52 +47,51 @@ _KEY, _TEXT = "_linkready_digest", "_linkready_rewritten"
 
 @dataclass(frozen=True)
 class Rewriter:
-    """Replaces `letters` by `ascii_text`, with one rule at most per `letters` and `word_end`.
+    """Replaces non-ASCII `letters` by `ascii_text`. A character without a rule stays as it is.
 
-    Of equally long rules, one for the end of a word goes first where the word does end. A character
-    at which no rule applies stays as it is, and so does a word that is all ASCII.
+    A rule with `word_end` applies only where a word ends. Of those that apply at a place, the
+    lowest `tier` wins, then the longest, then one for word ends, then the greatest `rule_no`. With
+    several `passes`, each rewrites what the one before it wrote.
     """
 
     rules: DataFrame
     longest: int
     is_small: bool
+    passes: int
 
     @classmethod
-    def of(cls, rules: DataFrame) -> "Rewriter":
-        """Store the rules, and measure the longest and whether all of them can be broadcast."""
-        seen = Observation()
-        rules = rules.observe(seen, F.expr("coalesce(max(length(letters)), 1) AS longest"))
-        stored, is_small = materialize_measured(rules, "rewriting-rules")
-        return cls(stored, seen.get["longest"], is_small)
-
-    def with_rules(self, derived: DataFrame) -> "Rewriter":
-        """A rewriter for rules that were derived one for one from some of these."""
-        return replace(self, rules=derived)
+    def of(cls, rules: DataFrame, passes: int = 1) -> "Rewriter":
+        """Measure the longest of the rules, and whether all of them can be broadcast."""
+        rules = rules.select(*RULE_COLUMNS, "tier", "rule_no")
+        rules = rules.where(~F.col("letters").rlike(_ASCII_RUN))
+        measures = ("max(length(letters))", "count(*)", f"sum({row_bytes(rules)})")
+        longest, n_rules, n_bytes = rules.selectExpr(*measures).first()
+        return cls(rules, longest or 1, within_broadcast_limits(n_rules, n_bytes or 0), passes)
 
     def rewrite_words(self, words: DataFrame, key: str) -> DataFrame:
-        """Each unique `key` with the `ascii_text` of its `word`, which must not be empty."""
-        windows = F.lit(f"(?s)(?=(.{{1,{self.longest + _LOOKAHEAD}}})).")
-        widths = f"sequence(1, least(length(ahead), {self.longest}))"
+        """Each unique `key` with its rewritten `word`."""
+        return reduce(lambda done, _: self._rewrite_once(done, key), range(self.passes), words)
+
+    def _rewrite_once(self, words: DataFrame, key: str) -> DataFrame:
+        # A run of ASCII is one step. Any other character is a step that looks some way ahead.
+        ahead = f"{_ASCII_RUN}|.{{1,{self.longest + _LOOKAHEAD}}}"
+        steps = F.regexp_extract_all("word", F.lit(f"(?s)(?=({ahead}))(?:{_ASCII_RUN}|.)"))
+        widths = f"sequence(1, IF(is_ascii, 1, least(length(ahead), {self.longest})))"
         substrings = (
-            words.select(key, F.posexplode(F.regexp_extract_all("word", windows)))
-            .toDF(key, "start", "ahead")
+            words.select(key, F.posexplode_outer(steps).alias("start", "ahead"))
+            .selectExpr("*", "(ascii(ahead) > 127) IS NOT TRUE AS is_ascii")
             .selectExpr("*", f"explode({widths}) AS width")
-            .selectExpr("*", "left(ahead, width) AS letters")
+            .selectExpr("*", "IF(is_ascii, ahead, left(ahead, width)) AS letters")
         )
         applies = f"NOT (word_end AND substr(ahead, width + 1) RLIKE r'{_WORD_GOES_ON}')"
-        matches = (
-            _left_join(self.is_small)(substrings, self.rules.select(*RULE_COLUMNS), ["letters"])
-            .selectExpr("*", f"({applies}) IS TRUE AS applies")
-            .where("width = 1 OR applies AND ascii_text IS NOT NULL")
-            .selectExpr(
-                key,
-                "start",
-                "width",
-                "IF(applies, int(NOT word_end), 2) AS rank",
-                "coalesce(IF(applies, ascii_text, NULL), letters) AS text",
-            )
+        return (
+            _left_join(self.is_small)(substrings, self.rules, ["letters"])
+            .selectExpr("*", f"ascii_text IS NOT NULL AND {applies} AS applies")
+            .where("applies OR width = 1")
+            .selectExpr("*", f"{_RANK} AS rank", "IF(applies, ascii_text, letters) AS text")
+            .groupBy(key)
+            .agg(F.expr(f"{_WALK} AS word"))
         )
-        return matches.groupBy(key).agg(F.expr(f"{_WALK} AS ascii_text"))
 
     def rewrite_columns(self, table: DataFrame, columns: Sequence[str]) -> DataFrame:
         """The table with the named text columns rewritten. It is read more than once.
@@ -122,10 +124,11 @@ class Rewriter:
             .withColumn("word_key", _digest(F.col("word")))
         )
         words = placed.where(~is_ascii(F.col("word"))).dropDuplicates(["word_key"])
-        piece = "coalesce(replace(piece, word, ascii_text), piece) AS piece"
+        words = self.rewrite_words(words, "word_key").toDF("word_key", "rewritten")
+        piece = "coalesce(replace(piece, word, rewritten), piece) AS piece"
         in_order = f"sort_array(collect_list(struct(place, {piece}))).piece"
         return (
-            lookup_join(placed, self.rewrite_words(words, "word_key"), ["word_key"])
+            lookup_join(placed, words, ["word_key"])
             .groupBy(_KEY)
             .agg(F.expr(f"array_join({in_order}, '') AS {_TEXT}"))
         )

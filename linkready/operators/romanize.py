@@ -19,9 +19,10 @@ from linkready.sources.tables import small_table
 
 NAME_FIELDS = ("name_first_middle", "name_last")
 
-# Where a rule comes from, in the order in which rules for the same letters prevail. The text of a
-# variant is the plain form of its letter, which has yet to be spelled.
-_AGREED, _FOLDED, _BUILT_IN, _VARIANT = range(4)
+# The tiers of the rules. A variant is replaced by its plain form, which a second pass then spells.
+# Until then a noncharacter fences it off as a word of its own.
+_AGREED, _BUILT_IN, _VARIANT = range(3)
+_FENCE = "\uffff"
 
 # The planes of Han characters are listed, because Java may be older than some of them.
 _FULL_LETTER = r"[\p{L}\x{20000}-\x{3FFFF}&&[^\p{Lm}\x00-\x7F]]"
@@ -32,8 +33,8 @@ _MARKS = r"[\p{M}\p{Lm}]+"
 class Romanizer:
     """At each place the longest rule applies, and one for word ends goes before a general one.
 
-    The agreed `spellings` come first and then the fold table. Built-in rules only start at letters
-    that those cannot spell, so names that they cover keep their hashes. A letter without any
+    The agreed `spellings` come first and then the fold table. Built-in rules apply only where
+    neither of those does, so names that they cover keep their hashes. A letter without any
     reading, such as a rare Han character, is spelled after its code point. That still matches the
     same letter elsewhere, but never a Latin spelling, so such letters are reported as unread.
     """
@@ -88,28 +89,34 @@ class Romanizer:
         names = F.make_valid_utf8(F.concat_ws("", *NAME_FIELDS))
         characters = F.explode(F.regexp_extract_all(names, F.lit(r"[^\x00-\x7F]"), 0))
         used = people.where(~is_ascii(names)).select(characters.alias("letter")).distinct()
-        needs = self._rewriter(people.sparkSession).rules.selectExpr(
-            "*", f"explode(IF(source < {_BUILT_IN}, array(letters), split(letters, ''))) AS letter"
+        rewriter = self._rewriter(people.sparkSession)
+        # Unicode bounds the number of distinct characters.
+        built_in = (
+            rewriter.rules.where(f"tier = {_BUILT_IN}")
+            .selectExpr("*", "explode(split(letters, '')) AS letter")
+            .join(F.broadcast(used), "letter")
+            .groupBy(rewriter.rules.columns)
+            .count()
+            .where("count = length(letters)")
         )
-        stand_ins = used.select(
-            F.col("letter").alias("letters"),
-            F.lit(False).alias("word_end"),
-            applied(spell_by_code_point, "letter").alias("ascii_text"),
-            F.lit(_VARIANT + 1).alias("source"),
-            "letter",
+        alone = (
+            rewriter.rewrite_words(used.selectExpr("letter", "letter AS word"), "letter")
+            .withColumn("word", applied(spell_by_code_point, "word"))
+            .selectExpr("letter", "false", "word", str(_VARIANT), "NULL")
         )
-        # Unicode bounds the number of distinct characters.
-        used = F.broadcast(used.withColumn("is_used", F.lit(True)))
+        offered = rewriter.rules.where(f"tier = {_AGREED}").union(built_in.drop("count"))
+        spells_first = F.expr(f"tier = {_AGREED} AND letters = first AND NOT word_end")
         return (
-            needs.unionByName(stand_ins)
-            .join(used, "letter", "left")
-            .groupBy("letters", "word_end")
+            offered.union(alone)
+            .withColumn("first", F.expr("left(letters, 1)"))
+            .withColumn("is_covered", F.bool_or(spells_first).over(Window.partitionBy("first")))
+            .where(f"tier = {_AGREED} OR NOT is_covered")
+            .groupBy("first", "letters", "word_end")
             .agg(
-                F.expr("min_by(ascii_text, source) AS ascii_text"),
-                F.expr(f"min(source) >= {_BUILT_IN} AS is_new"),
-                F.expr("count(is_used) = count(*) AS is_needed"),
+                F.expr("max_by(ascii_text, struct(-tier, rule_no)) AS ascii_text"),
+                F.expr(f"min(tier) > {_AGREED} AS is_new"),
             )
-            .where(~F.col("is_new") | F.col("is_needed") & is_ascii(F.col("ascii_text")))
+            .where(~F.col("is_new") | is_ascii(F.col("ascii_text")))
             .selectExpr(
                 "IF(length(letters) > 1 OR word_end, NULL, bigint(ascii(letters))) AS code_point",
                 *RULE_COLUMNS,
@@ -118,35 +125,15 @@ class Romanizer:
         )
 
     def _rewriter(self, spark: SparkSession) -> Rewriter:
-        """The rules in force with their `source`, and variants spelled like their plain forms."""
-        offered = self._offered_rules(spark).withColumn("first", F.expr("left(letters, 1)"))
-        spells_first = f"source < {_BUILT_IN} AND letters = first AND NOT word_end"
-        is_covered = F.bool_or(F.expr(spells_first)).over(Window.partitionBy("first"))
-        rewriter = Rewriter.of(
-            offered.withColumn("is_covered", is_covered)
-            .where(f"source < {_BUILT_IN} OR NOT is_covered")
-            .groupBy("first", "letters", "word_end")
-            .agg(F.expr("max(struct(-source, rule_no, ascii_text, source)) AS best"))
-            .select("letters", "word_end", "best.ascii_text", "best.source")
-        )
-        if not self.use_built_in:
-            return rewriter
-
-        direct = rewriter.rules.where(f"source <> {_VARIANT}")
-        variants = rewriter.rules.where(f"source = {_VARIANT}")
-        plain = variants.selectExpr("letters AS variant", "ascii_text AS word")
-        spelled = rewriter.with_rules(direct).rewrite_words(plain, "variant")
-        variants = spelled.selectExpr("variant", "false", "ascii_text", str(_VARIANT))
-        return rewriter.with_rules(direct.union(variants))
-
-    def _offered_rules(self, spark: SparkSession) -> DataFrame:
         folded = small_table(spark, self.folds.entries, "letters STRING, ascii_text STRING")
-        tables = [folded.selectExpr("*", "false word_end", f"{_FOLDED} source", "0L rule_no")]
+        others = ("false AS word_end", f"{_AGREED} AS tier", "bigint(NULL) AS rule_no")
+        tables = [folded.selectExpr("*", *others)]
         if self.spellings is not None:
-            tables.append(self.spellings.withColumn("source", F.lit(_AGREED)))
+            tables.append(self.spellings.withColumn("tier", F.lit(_AGREED)))
         if self.use_built_in:
-            tables.append(spark.createDataFrame(_built_in_table()))
-        return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)
+            tables.append(spark.createDataFrame(_built_in_table()).selectExpr("inline(rules)"))
+        rules = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)
+        return Rewriter.of(rules, passes=2 if self.use_built_in else 1)
 
 
 def spell_by_code_point(text: Column) -> Column:
@@ -172,7 +159,9 @@ def _unread(*respelled: Column) -> Column:
 
 @cache
 def _built_in_table() -> pa.Table:
-    rows = [(*rule, text, _BUILT_IN) for rule, text in built_in_rules().items()]
-    rows += [(letter, False, plain, _VARIANT) for letter, plain in plain_forms()]
-    types = (pa.string(), pa.bool_(), pa.string(), pa.int32())
-    return pa.table(list(map(pa.array, zip(*rows), types)), [*RULE_COLUMNS, "source"])
+    """All rules in one row, which tasks unpack. As rows, the planner would evaluate each itself."""
+    rules = [(*rule, text, _BUILT_IN) for rule, text in built_in_rules().items()]
+    rules += [(letter, False, plain + _FENCE, _VARIANT) for letter, plain in plain_forms()]
+    rules += [(_FENCE, False, "", _VARIANT)]
+    fields = zip((*RULE_COLUMNS, "tier"), (pa.string(), pa.bool_(), pa.string(), pa.int32()))
+    return pa.table({"rules": pa.array([rules], pa.list_(pa.struct(list(fields))))})

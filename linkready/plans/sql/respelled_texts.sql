@@ -9,7 +9,7 @@ cuts AS (
     SELECT *, substr(text, place, width) AS letters, substr(text, place + width) AS rest
     FROM places, (SELECT DISTINCT length(letters) AS width FROM rules)
 ),
-best AS (
+best AS MATERIALIZED (
     SELECT text, place, letters, ascii_text
     FROM cuts
     JOIN rules USING (letters)

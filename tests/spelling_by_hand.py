@@ -13,7 +13,7 @@ def rewrite(text, rules, otherwise=str):
     done = ""
     while text:
         for width in range(min(len(text), 6), 0, -1):
-            letters, following = text[:width], text[width:].lstrip("‌‍")[:1]
+            letters, following = text[:width], text[width:].lstrip("\u200c\u200d")[:1]
             ends = not following or unicodedata.category(following)[0] not in "LM"
             spelled = rules.get((letters, ends), rules.get((letters, False)))
             if spelled is not None:

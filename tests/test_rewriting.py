@@ -9,25 +9,26 @@ from linkready.sources.tables import small_table
 from tests.spelling_by_hand import rewrite
 from tests.support import physical_plan, rows_of
 
-RULES = "letters STRING, word_end BOOLEAN, ascii_text STRING"
+RULES = "letters STRING, word_end BOOLEAN, ascii_text STRING, tier INT, rule_no BIGINT"
 TEXTS = "word INT, `a.b` STRING, text STRING, letters STRING"
 
 
 def rewriter_of(spark, rules):
-    return Rewriter.of(small_table(spark, [(*rule, text) for rule, text in rules.items()], RULES))
+    rows = [(*rule, text, 0, 0) for rule, text in rules.items()]
+    return Rewriter.of(small_table(spark, rows, RULES))
 
 
 @pytest.mark.parametrize("max_bytes", [joins.MAX_BROADCAST_BYTES, -1])
 def test_overlapping_rules_apply_as_by_hand(spark, configure, monkeypatch, max_bytes):
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", max_bytes)
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
-    rng, letters = random.Random(1), "αβ\U00020010́"
+    rng, letters = random.Random(1), "αβ\U00020010\u0301"
     rules = {
         ("".join(rng.choices(letters, k=rng.randint(1, 4))), rng.random() < 0.4): f"<{n}>" * (n % 3)
         for n in range(40)
     }
     # Deliberately garbled texts.
-    atoms = letters * 4 + "γx -\n🙂‍"
+    atoms = letters * 4 + "γx -\n🙂\u200d"
     texts = ["".join(rng.choices(atoms, k=rng.randrange(14))) for _ in range(400)]
     texts += [None, "plain", "αβ" * 3000, "αβ α-" * 2000] + ["βαα β"] * 200
     rows = [(n % 7, text, rng.choice(texts), text) for n, text in enumerate(texts)]
@@ -47,6 +48,14 @@ def test_a_match_inside_an_earlier_one_is_passed_over(spark):
     assert rows_of(rewritten) == list(enumerate(["134", "2", "δ4", "δx"]))
 
 
+def test_tier_goes_before_length_and_a_second_pass_reads_the_first(spark):
+    rules = [("αβ", False, "long", 1, 9), ("α", False, "old", 0, None), ("α", False, "γ", 0, -5)]
+    rules += [("γ", False, "c", 1, 0), ("δ", False, "", 0, 0)]
+    words = small_table(spark, enumerate(["αβ", "δ", ""]), "n INT, word STRING")
+    rewritten = Rewriter.of(small_table(spark, rules, RULES), passes=2).rewrite_words(words, "n")
+    assert rows_of(rewritten) == list(enumerate(["cβ", "", ""]))
+
+
 def test_rows_are_neither_shuffled_nor_handed_to_python(spark, executed_plans):
     names = spark.range(99).selectExpr("'α' || id AS name")
     plan = physical_plan(rewriter_of(spark, {("α", False): "a"}).rewrite_columns(names, ["name"]))
