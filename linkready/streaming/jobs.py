@@ -106,7 +106,7 @@ class LinkToRegistry(StreamJob):
     """Links each arriving record once, to a crosswalk if possible and else to a review queue.
 
     `registry` is the raw registry. Its keys are indexed at the first start, in shards that are
-    sorted by their hash, so that a small batch reads about one page per key however large the
+    sorted by their hash, so that a small batch reads a page or two per key however large the
     registry is. The index is kept in the job's folder; call `index_registry` after a change.
     """
 
@@ -145,7 +145,7 @@ class LinkToRegistry(StreamJob):
         n_shards, n_pages = int(n_shards), int(n_pages or 0)
         hashes = keys.where("token IS NOT NULL").selectExpr("xxhash64(token) AS token_hash")
         n_keys = hashes.count()
-        if not 0 < n_keys <= min(max(n_pages, KEYS_PER_SCAN), MAX_SOUGHT_KEYS):
+        if not 0 < n_keys <= min(max(n_pages // 2, KEYS_PER_SCAN), MAX_SOUGHT_KEYS):
             whole = self._index.read(self._INDEX_SCHEMA, [part], range(n_shards))
             return restrict_to(whole, hashes, n_keys)
 

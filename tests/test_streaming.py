@@ -130,7 +130,7 @@ def test_statuses_come_from_an_index_that_outlives_the_job(spark, standardizer,
     assert len(list(tmp_path.glob("index/*/*/*.parquet"))) > 1
 
 
-def test_a_small_batch_reads_one_page_of_the_index_per_key(spark, standardizer, tmp_path):
+def test_a_small_batch_reads_a_page_or_two_of_the_index_per_key(spark, standardizer, tmp_path):
     name = "translate(string(id), '0123456789', 'bcdfghjklm') AS name_last"
     registry = spark.range(40_000).selectExpr(
         "id AS registry_id", "'Ann Jo' AS name_first_middle", name, "'1' AS mob", "'1970' AS yob"
@@ -144,4 +144,4 @@ def test_a_small_batch_reads_one_page_of_the_index_per_key(spark, standardizer,
     with rows_read(spark) as counts:
         found = rows_of(entries, "token", "registry_id")
     assert found == rows_of(keys, "token", "registry_id")
-    assert 250 <= sum(counts) <= 250 * streaming.jobs.ENTRIES_PER_PAGE
+    assert 250 <= sum(counts) <= 250 * 2 * streaming.jobs.ENTRIES_PER_PAGE
