@@ -63,6 +63,7 @@ def write_warc(
     and rows that share the largest id or have none are responses. Null HTML is an empty payload,
     a null URL is written as `UNKNOWN_URL` and a null time as the start of 1970. Spaces and controls
     in a URL are percent-encoded.
+    A page of any length becomes one whole record, in memory proportional to it.
     """
     folder = Folder(pages.sparkSession, path).uri
     columns = pick(pages, "page_id", "url", "html", *filter(None, [fetched_at]))
