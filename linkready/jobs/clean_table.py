@@ -50,6 +50,10 @@ class CleanTable:
         others = "* EXCEPT (record_id, change_id, changed_at, is_delete)"
         return self._state().where("NOT is_delete").selectExpr("record_id", "change_id", others)
 
+    def last_changes(self) -> DataFrame:
+        """The winning `change_id` of each `record_id` that was ever changed or deleted."""
+        return self._state().select("record_id", "change_id").where("change_id IS NOT NULL")
+
     def merge(self, changes: DataFrame) -> None:
         """Apply inserts, updates and deletes, and write the result as a new snapshot."""
         self._folder.append(self._state(changes), _SNAPSHOT)
@@ -85,11 +89,8 @@ class CleanTable:
 
     def _current_parts(self) -> list[Part]:
         """The latest snapshot, followed by the patches after it."""
-        patches = []
-        for part in self._folder.newest_first():
-            if part.label == _SNAPSHOT:
-                return [part, *patches]
-            patches.append(part)
+        if parts := self._folder.since(_SNAPSHOT):
+            return parts
         raise InputError(f"{self._path} holds no table")
 
     @cached_property

@@ -1,30 +1,52 @@
 """Person ids that stay the same while corrections merge and split the people behind them."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from linkready.scaling.joins import lookup_join
+from linkready.jobs.clean_table import MAX_PATCHES, CleanTable
+from linkready.operators.people import assign_clusters, possible_neighbours
+from linkready.scaling.joins import lookup_join, restrict_to
 from linkready.scaling.partitions import task_count
-from linkready.scaling.scratch import materialize, workspace
+from linkready.scaling.scratch import materialize, materialize_counted, workspace
 from linkready.schema import InputError
-from linkready.sources.parts import SECTION, PartFolder
+from linkready.sources.parts import SECTION, Part, PartFolder
+from linkready.sources.tables import small_table
 
+_SNAPSHOT, _PATCH = "snapshot", "patch"
+# A record's row of the greatest `version` holds. That of a withdrawn record has no person.
 _SCHEMAS = {
-    "members": "record_id BIGINT, person_id BIGINT",
+    "members": "record_id BIGINT, person_id BIGINT, cluster_id BIGINT, version BIGINT",
     "retired": "person_id BIGINT, merged_into BIGINT",
+    "followed": "record_id BIGINT, change_id BIGINT",
 }
+_MEMBER = ("record_id", "person_id", "cluster_id")
+_REPORT = (
+    "record_id BIGINT, old_person_id BIGINT, cluster_id BIGINT, person_id BIGINT, outcome STRING"
+)
+_OUTCOME = """
+    CASE
+        WHEN cluster_id IS NULL THEN 'withdrawn'
+        WHEN is_fresh THEN 'fresh'
+        WHEN old_person_id IS NULL THEN 'added'
+        WHEN person_id = old_person_id THEN 'kept'
+        ELSE 'moved'
+    END AS outcome"""
 
 
 class PersonIndex:
     """The stored person id of every record, and the ids that are out of use for good.
 
-    Both are committed in one step, so an update that stops midway changes nothing.
+    The index is a snapshot and the patches written since, at most `max_patches`. Each update is
+    committed in one step, so one that stops midway changes nothing.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, max_patches: int = MAX_PATCHES):
         self._spark = spark
         self._path = path
         self._folder = PartFolder(spark, path)
+        self._max_patches = max_patches
 
     def exists(self) -> bool:
         """Whether the index has been created."""
@@ -34,11 +56,11 @@ class PersonIndex:
         """Hand out the first ids: each `record_id` gets its `cluster_id`."""
         if self.exists():
             raise InputError(f"{self._path} already holds an index")
-        self._commit(clusters.selectExpr("record_id", "cluster_id AS person_id"), self.retired())
+        self._commit(_SNAPSHOT, members=clusters.withColumn("person_id", F.col("cluster_id")))
 
     def members(self) -> DataFrame:
         """`record_id` and `person_id` of every record that exists now."""
-        return self._read("members")
+        return self._members().drop("cluster_id")
 
     def retired(self) -> DataFrame:
         """Each retired `person_id` with the id that it was then `merged_into`, if any."""
@@ -53,41 +75,87 @@ class PersonIndex:
         same clusters again change nothing.
         """
         with workspace(self._spark, "person-changes") as keep:
-            before = self.members().withColumnRenamed("person_id", "old_person_id")
-            records = before.join(clusters.select("record_id", "cluster_id"), "record_id", "full")
-            records = materialize(records, "old-and-new")
-            shares = records.groupBy("old_person_id", "cluster_id").count()
-            offers = (
-                shares.where("old_person_id IS NOT NULL")
-                .groupBy("old_person_id")
-                .agg(F.expr("min(struct(isnull(cluster_id), -count, cluster_id)) AS heir"))
-            )
-            offers = materialize(offers.select("old_person_id", "heir.cluster_id"), "offers")
-            ids = materialize(self._ids(records, offers), "person-ids")
-
-            outcome = """
-                CASE
-                    WHEN cluster_id IS NULL THEN 'withdrawn'
-                    WHEN is_fresh THEN 'fresh'
-                    WHEN old_person_id IS NULL THEN 'added'
-                    WHEN person_id = old_person_id THEN 'kept'
-                    ELSE 'moved'
-                END AS outcome"""
-            report = lookup_join(records, ids, ["cluster_id"], salt_nulls_by="record_id")
-            report = keep(report.selectExpr(*records.columns, "person_id", outcome))
-            retiring = (
-                lookup_join(offers, ids, ["cluster_id"], salt_nulls_by="old_person_id")
-                .where("NOT person_id <=> old_person_id")
-                .select("old_person_id", "person_id")
-            )
-            members = report.select("record_id", "person_id").dropna()
-            self._commit(members, self.retired().union(retiring))
+            report, retiring = self._hand_over(self.members(), clusters)
+            report = keep(report)
+            members = report.where("person_id IS NOT NULL")
+            self._commit(_SNAPSHOT, members=members, retired=self.retired().union(retiring))
+        return report
+
+    def follow(self, table: CleanTable) -> DataFrame:
+        """Like `update` with the table's `assign_clusters`, for an index that was made from those.
+
+        Only the people whom the table's new changes can affect are clustered, written and
+        reported. The index remembers which changes it has followed, so a run that stopped after
+        changing the table is made up for by the next. Without new changes nothing is written.
+        """
+        if not self.exists():
+            raise InputError(f"{self._path} holds no index")
+        with workspace(self._spark, "person-changes") as keep:
+            changes = table.last_changes()
+            changes = changes.join(self._read("followed"), changes.columns, "anti")
+            changes, n_changes = materialize_counted(changes, "new-changes")
+            if not n_changes:
+                return small_table(self._spark, [], _REPORT)
+            before, records = self._affected(table.read(), changes.select("record_id"), n_changes)
+            report, retiring = self._hand_over(before, assign_clusters(records))
+            report = keep(report)
+            self._commit(_PATCH, members=report, retired=retiring, followed=changes)
+        if len(self._folder.since(_SNAPSHOT)) - 1 > self._max_patches:
+            self.compact()
         return report
 
+    def with_unaffected(self, report: DataFrame) -> DataFrame:
+        """The report of the latest `follow`, and every other record as `kept`."""
+        others = restrict_to(self._members(), report.select("record_id"), report.count(), "anti")
+        return report.union(others.selectExpr(*_MEMBER, "person_id", "'kept'"))
+
+    def compact(self) -> None:
+        """Merge all patches into a new snapshot, which makes reading cheaper."""
+        followed = self._read("followed")
+        self._commit(_SNAPSHOT, members=self._members(), retired=self.retired(), followed=followed)
+
+    def _affected(
+        self, records: DataFrame, changed: DataFrame, n_changed: int
+    ) -> tuple[DataFrame, DataFrame]:
+        """The stored members and the present records of all people whom the changes can affect.
+
+        Those are the people of the changed records and of their present neighbours. No cluster
+        reaches further, since two unchanged records that share a key were one person already.
+        """
+        members = self.members()
+        near = possible_neighbours(records, restrict_to(records, changed, n_changed))
+        touched = _among(members, changed.union(near))
+        before = materialize(_among(members, touched.select("person_id")), "affected-members")
+        return before, _among(records, changed.union(before.select("record_id")))
+
+    def _hand_over(self, before: DataFrame, clusters: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The report on passing the ids of some people to their new clusters, and the ids left."""
+        before = before.withColumnRenamed("person_id", "old_person_id")
+        records = before.join(clusters.select("record_id", "cluster_id"), "record_id", "full")
+        records = materialize(records, "old-and-new")
+        shares = records.groupBy("old_person_id", "cluster_id").count()
+        offers = (
+            shares.where("old_person_id IS NOT NULL")
+            .groupBy("old_person_id")
+            .agg(F.expr("min(struct(isnull(cluster_id), -count, cluster_id)) AS heir"))
+        )
+        offers = materialize(offers.select("old_person_id", "heir.cluster_id"), "offers")
+        ids = materialize(self._ids(records, offers), "person-ids")
+
+        report = lookup_join(records, ids, ["cluster_id"], salt_nulls_by="record_id")
+        retiring = (
+            lookup_join(offers, ids, ["cluster_id"], salt_nulls_by="old_person_id")
+            .where("NOT person_id <=> old_person_id")
+            .select("old_person_id", "person_id")
+            .toDF("person_id", "merged_into")
+        )
+        return report.selectExpr(*records.columns, "person_id", _OUTCOME), retiring
+
     def _ids(self, records: DataFrame, offers: DataFrame) -> DataFrame:
         """Each cluster's `person_id`. Fresh ones are counted on from beyond all ids ever used."""
-        used = offers.select("old_person_id").union(self.retired().select("person_id")).toDF("id")
-        lowest, highest = (bound or 0 for bound in used.selectExpr("min(id)", "max(id)").first())
+        used = self._read("members").select("person_id").union(self.retired().select("person_id"))
+        bounds = used.selectExpr("min(person_id)", "max(person_id)").first()
+        lowest, highest = (bound or 0 for bound in bounds)
         last, step = (highest, 1) if highest < 2**62 else (lowest, -1)
 
         # Lanes count in turn, so that no task has to number all new people.
@@ -104,12 +172,29 @@ class PersonIndex:
         )
         return taken.union(fresh).toDF("cluster_id", "person_id", "is_fresh")
 
-    def _read(self, section: str) -> DataFrame:
-        latest = self._folder.latest()
-        return self._folder.read(_SCHEMAS[section], [latest] if latest else [], [section])
-
-    def _commit(self, members: DataFrame, retired: DataFrame) -> None:
-        rows = members.withColumn(SECTION, F.lit("members")).unionByName(
-            retired.withColumn(SECTION, F.lit("retired")), allowMissingColumns=True
-        )
-        self._folder.append(rows, "snapshot", list(_SCHEMAS))
+    def _members(self) -> DataFrame:
+        """The snapshot with its patches applied. It is not shuffled while they are small."""
+        parts = self._folder.since(_SNAPSHOT)
+        snapshot = self._read("members", parts[:1]).select(*_MEMBER)
+        if not parts[1:]:
+            return snapshot
+        patches = self._read("members", parts[1:])
+        row = F.max_by(F.struct(*_MEMBER), "version").alias("row")
+        patched = patches.groupBy("record_id").agg(row).select("row.*").dropna()
+        others = restrict_to(snapshot, patches.select("record_id"), patches.count(), "anti")
+        return others.union(patched)
+
+    def _read(self, section: str, parts: list[Part] | None = None) -> DataFrame:
+        parts = self._folder.since(_SNAPSHOT) if parts is None else parts
+        return self._folder.read(_SCHEMAS[section], parts, [section])
+
+    def _commit(self, label: str, members: DataFrame, **others: DataFrame) -> None:
+        version = len(self._folder.since(_SNAPSHOT)) if label == _PATCH else 0
+        sections = {"members": members.selectExpr(*_MEMBER, f"{version}L AS version"), **others}
+        tables = (rows.withColumn(SECTION, F.lit(name)) for name, rows in sections.items())
+        rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)
+        self._folder.append(rows, label, list(_SCHEMAS))
+
+
+def _among(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    return restrict_to(rows, *materialize_counted(ids.distinct(), "affected-ids"))

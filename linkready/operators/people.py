@@ -5,10 +5,14 @@ from pyspark.sql import functions as F
 
 from linkready.scaling.components import connected_components
 from linkready.scaling.cooccurrence import count_cooccurrences
-from linkready.scaling.joins import lookup_join
-from linkready.scaling.scratch import materialize
+from linkready.scaling.joins import lookup_join, restrict_to
+from linkready.scaling.scratch import materialize, materialize_counted
 from linkready.schema import BASE_FIELDS, HAS_IDENTITY, HAS_PERSON_REF, IDENTITY, PERSON_REF
 
+# The two keys that connect records. Each is null where a part of it is missing.
+_REF_KEY = f"IF({HAS_PERSON_REF}, concat(length(sender), ':', {', '.join(PERSON_REF)}), NULL)"
+_IDENTITY_KEY = f"IF({HAS_IDENTITY}, concat_ws(' ', {', '.join(IDENTITY)}), NULL)"
+
 
 def dedupe(records: DataFrame) -> DataFrame:
     """One row per identity, under its lowest `record_id`. Incomplete records stay on their own."""
@@ -31,10 +35,7 @@ def assign_clusters(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame
     the representatives of its two groups, and a group of any size adds none of its own.
     """
     keyed = records.selectExpr(
-        "record_id",
-        *keep,
-        f"IF({HAS_PERSON_REF}, concat(length(sender), ':', {', '.join(PERSON_REF)}), NULL) AS ref",
-        f"IF({HAS_IDENTITY}, concat_ws(' ', {', '.join(IDENTITY)}), NULL) AS identity",
+        "record_id", *keep, f"{_REF_KEY} AS ref", f"{_IDENTITY_KEY} AS identity"
     )
     anchored = keyed = materialize(keyed, "keyed-records")
     for key in ("identity", "ref"):
@@ -53,6 +54,21 @@ def assign_clusters(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame
     )
 
 
+def possible_neighbours(records: DataFrame, others: DataFrame) -> DataFrame:
+    """The ids of all `records` that `assign_clusters` connects directly with one of the `others`.
+
+    Keys are compared by hash, which can add a record but never lose one. An id may come twice. If
+    the others have few keys, the records are scanned and not shuffled.
+    """
+
+    def keys_of(rows: DataFrame) -> DataFrame:
+        keys = rows.selectExpr("record_id", f"explode(array({_REF_KEY}, {_IDENTITY_KEY})) AS key")
+        return keys.dropna().withColumn("key", F.xxhash64("key"))
+
+    wanted, n_wanted = materialize_counted(keys_of(others).select("key").distinct(), "wanted-keys")
+    return restrict_to(keys_of(records), wanted, n_wanted).select("record_id")
+
+
 def with_cluster_sizes(clustered: DataFrame) -> DataFrame:
     """Add `cluster_size`, the number of rows with the same `cluster_id`."""
     sizes = clustered.groupBy("cluster_id").agg(F.expr("count(*) AS cluster_size"))

@@ -40,7 +40,7 @@ def maintain_person_ids(spark: SparkSession, folder: str, output: str | None = N
     if not index.exists():
         index.create(assign_clusters(table.read()))
     table.patch(Standardizer(data.folds).standardize(data["person_changes"], IDENTITY_FIELDS))
-    return index.update(assign_clusters(table.read()))
+    return index.with_unaffected(index.follow(table))
 
 
 def identity_history(spark: SparkSession, folder: str) -> DataFrame:

@@ -49,6 +49,15 @@ class PartFolder:
         """The part that was committed last."""
         return next(self.newest_first(), None)
 
+    def since(self, label: str) -> list[Part]:
+        """The latest part with the label and all parts after it, oldest first; or none at all."""
+        later = []
+        for part in self.newest_first():
+            if part.label == label:
+                return [part, *reversed(later)]
+            later.append(part)
+        return []
+
     def path_of(self, part: Part) -> str:
         """Where the files of a part lie."""
         return f"{self._path}/{part.name}"
