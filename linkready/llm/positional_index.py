@@ -27,12 +27,14 @@ class PositionalIndex:
     """Three tables, in which a `doc` is the pair of a `doc_id` and a `text_hash`.
 
     `postings` has that pair, the `position` in words from 0 and the `term`. `terms` has each term's
-    `count`, and `documents` the `doc` and `n_words` of each indexed row.
+    `count`, and `documents` the `doc` and `n_words` of each indexed row. An index that serves a
+    single search also knows the `texts` it was built from.
     """
 
     postings: DataFrame
     terms: DataFrame
     documents: DataFrame
+    texts: DataFrame | None = None
 
     @classmethod
     def build(cls, docs: DataFrame, path: str | None = None) -> "PositionalIndex":
@@ -43,15 +45,15 @@ class PositionalIndex:
         """
         spark = docs.sparkSession
         texts = texts_of(docs).withColumn("text_hash", F.xxhash64("text"))
-        words = F.posexplode(bare_words(F.col("text"))).alias("position", "term")
         n_words = F.regexp_count("text", F.lit(BARE_WORD)).cast("long").alias("n_words")
-        postings = texts.select("doc_id", "text_hash", words)
-        terms, documents = postings.groupBy("term").count(), texts.select(F.expr(_DOC), n_words)
+        postings, documents = _postings_of(texts), texts.select(F.expr(_DOC), n_words)
         if path is None:
             path = intermediate_path(spark, "postings")
             postings.write.parquet(path, compression="zstd")
-            return cls(spark.read.schema(postings.schema).parquet(path), terms, documents)
+            postings = spark.read.schema(postings.schema).parquet(path)
+            return cls(postings, postings.groupBy("term").count(), documents, texts)
 
+        terms = postings.groupBy("term").count()
         postings = postings.sortWithinPartitions("term", "text_hash", "position")
         for name, table in zip(_TABLES, (postings, terms.sortWithinPartitions("term"), documents)):
             writer = table.write.options(**small_pages(ROWS_PER_PAGE))
@@ -71,17 +73,16 @@ class PositionalIndex:
         tightest match around each occurrence of the phrase's rarest word.
 
         The lists of the two rarest words, shifted by their offsets, are intersected first. The
-        other lists are read only for the documents that are left. That makes two scans at most.
+        other lists are needed only for the documents that are left. The postings are scanned twice
+        at most: an index that spends a scan on counting terms takes those lists from the texts.
         """
         plans = self._rarest_first(phrases)
         anchors, n_anchors = materialize_counted(self._intersect_rarest(plans, slop), "anchors")
-        texts = anchors.select("doc.text_hash").distinct()
         wanted = measured_join(anchors, plans, ["phrase_id"], "inner").selectExpr(
             "doc", "phrase_id", "anchor", "n_before", "n_after", "inline(terms)"
         )
-        lists = narrowed(self.postings, plans.selectExpr("explode(terms.term) AS term"))
         found = (
-            _confirmed(wanted, restrict_to(narrowed(lists, texts), texts, n_anchors), slop)
+            _confirmed(wanted, self._other_lists(plans, anchors, n_anchors), slop)
             .groupBy("doc", "phrase_id", "anchor", "n_before", "n_after")
             .agg(F.expr("sort_array(collect_list(struct(abs(distance), distance, shift))) AS seen"))
             .withColumns({"left": _gaps(-1, "n_before"), "right": _gaps(1, "n_after")})
@@ -123,6 +124,19 @@ class PositionalIndex:
         confirmed = _confirmed(wanted, _with_terms(lists, rarest.select("second.term")), slop)
         return confirmed.select("doc", "phrase_id", "anchor").distinct()
 
+    def _other_lists(self, plans: DataFrame, anchors: DataFrame, n_anchors: int) -> DataFrame:
+        """At least the postings of the planned terms in the documents that have an anchor."""
+        anchored = anchors.select("doc.text_hash").distinct()
+        if self.texts is not None:
+            return _postings_of(restrict_to(self.texts, anchored, n_anchors))
+        lists = narrowed(self.postings, plans.selectExpr("explode(terms.term) AS term"))
+        return restrict_to(narrowed(lists, anchored), anchored, n_anchors)
+
+
+def _postings_of(texts: DataFrame) -> DataFrame:
+    words = F.posexplode(bare_words(F.col("text"))).alias("position", "term")
+    return texts.select("doc_id", "text_hash", words)
+
 
 def _with_terms(table: DataFrame, terms: DataFrame) -> DataFrame:
     terms = terms.select("term").distinct()
