@@ -3,7 +3,7 @@
 import re
 from collections.abc import Mapping, Sequence
 from functools import cached_property
-from urllib.parse import unquote
+from itertools import filterfalse, islice
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -17,6 +17,7 @@ from linkready.schema import InputError, quoted
 from linkready.sources import csv_records
 from linkready.sources.csv_writer import FILE_PATTERN
 from linkready.sources.folders import Folder
+from linkready.sources.tables import small_table
 
 # A file up to this size gains nothing from being split, so it is read whole straight away.
 _SMALL_FILE_BYTES = 8 * 2**20
@@ -26,7 +27,11 @@ _MEMORY_PER_BYTE = 16
 _MAX_WHOLE_FILE_BYTES = 128 * 2**20
 
 # What Spark and Hadoop leave beside the files that they write.
-_MARKER = re.compile(r"/(_SUCCESS|\.[^/]*\.crc)\Z")
+_MARKER_NAMES, _MARKER = "{_SUCCESS,.*.crc}", re.compile(r"/(_SUCCESS|\.[^/]*\.crc)\Z")
+
+# Spark reports paths with percent escapes, in which a plus sign stands for itself.
+_PLAIN_PATH = "url_decode(replace(path, '+', '%2B')) AS path"
+_PATHS_PER_SEARCH, _PATHS_PER_MESSAGE = 10_000, 20
 
 _RECORDS_PER_STRETCH = 1_000_000
 
@@ -73,13 +78,14 @@ class CsvFiles:
             .selectExpr(
                 f"min(path || ' ' || {_FAULT}) AS fault",
                 "sum(n_records) AS n_records",
+                "count(*) AS n_files",
                 "IF(min(header) = max(header), min(header), NULL) AS common_header",
             )
             .first()
         )
-        read = {unquote(file.path) for file in self._files.select("path").collect()}
-        unread = sorted(p for p in folder.contents() - read if not _MARKER.search(p))
-        if unread or not read:
+        is_complete = totals.n_files == folder.count_contents(_MARKER_NAMES)
+        unread = [] if is_complete and not folder.has_nested_contents() else self._unread(folder)
+        if unread or not totals.n_files:
             raise InputError(
                 f"{', '.join(unread) or path} is empty, hidden or a subfolder, and so lacks the "
                 f"columns: {', '.join(required)}"
@@ -87,6 +93,16 @@ class CsvFiles:
         if totals.fault:
             raise InputError(totals.fault)
 
+    def _unread(self, folder: Folder) -> list[str]:
+        """The first few entries that gave no header. A bounded number is looked up at a time."""
+        entries = filterfalse(_MARKER.search, folder.contents())
+        while some := list(islice(entries, _PATHS_PER_SEARCH)):
+            listed = small_table(self._files.sparkSession, zip(some), "path STRING")
+            unread = listed.join(self._files.selectExpr(_PLAIN_PATH), "path", "anti")
+            if first := unread.orderBy("path").take(_PATHS_PER_MESSAGE):
+                return [row.path for row in first]
+        return []
+
     @cached_property
     def columns(self) -> list[str]:
         """The sorted names that occur in any header."""
@@ -117,8 +133,7 @@ class CsvFiles:
             f"coalesce(get(fields, positions[{index}]), '') AS {quoted(column)}"
             for index, column in enumerate(columns)
         ]
-        name = "url_decode(replace(path, '+', '%2B')) AS path"
-        order = [f"struct({name}, position) AS {quoted(order_as)}"] if order_as else []
+        order = [f"struct({_PLAIN_PATH}, position) AS {quoted(order_as)}"] if order_as else []
         fields = applied(csv_text.split_fields, "text")
         return records.withColumn("fields", fields).selectExpr(*values, *order)
 

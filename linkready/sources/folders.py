@@ -9,7 +9,8 @@ class Folder:
     """A folder that may or may not exist yet."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path_of = spark._jvm.org.apache.hadoop.fs.Path
+        self._hadoop = spark._jvm.org.apache.hadoop.fs
+        self._path_of = self._hadoop.Path
         self._path = self._path_of(str(path))
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -28,13 +29,20 @@ class Folder:
         for index in reversed(range(len(entries))):
             yield entries[index].getPath().getName()
 
-    def contents(self) -> set[str]:
-        """The full paths that the path, which may be a glob, names: files, or what folders hold."""
-        found = set()
-        for match in self._files.globStatus(self._path) or []:
-            entries = self._files.listStatus(match.getPath()) if match.isDirectory() else [match]
-            found.update(entry.getPath().toString() for entry in entries)
-        return found
+    def contents(self) -> Iterator[str]:
+        """The full paths that the path, which may be a glob, names: files, or what folders hold.
+
+        Each is fetched only on demand.
+        """
+        return (entry.getPath().toString() for entry in self._listing())
+
+    def count_contents(self, ignored: str) -> int:
+        """How many `contents` have a name that the glob `ignored` misses. None is fetched."""
+        return len(self._listing()) - len(self._listing(self._hadoop.GlobFilter(ignored)))
+
+    def has_nested_contents(self) -> bool:
+        """Whether any of the `contents` is named like a partition, which Spark would look into."""
+        return len(self._listing(self._hadoop.GlobFilter("*=*"))) > 0
 
     def holds(self, pattern: str) -> bool:
         """Whether anything in the folder matches a glob pattern."""
@@ -67,6 +75,11 @@ class Folder:
         finally:
             stream.close()
 
+    def _listing(self, *name_filter) -> Sequence:
+        if not (matches := self._files.globStatus(self._path)):
+            return []
+        return self._files.listStatus(self._hadoop.FileUtil.stat2Paths(matches), *name_filter)
+
     def _matching(self, pattern: str) -> Sequence:
         return self._files.globStatus(self._path_of(self._path, pattern)) or []
 

@@ -10,8 +10,10 @@ from linkready import CLEAN_FIELDS, RAW_FIELDS, InputError, NicknameLookup, clea
 from linkready.operators import deliveries
 from linkready.plans import files, nicknames
 from linkready.plans.dataset import Dataset
+from linkready.sources import csv_reader
 from linkready.sources.csv_reader import CsvFiles, read_csv, read_lookup_csv, read_numbered_csv
 from linkready.sources.csv_writer import write_csv, write_one_csv_per_file
+from linkready.sources.folders import Folder
 from linkready.sources.tables import small_table, store
 from tests import awkward_tables
 from tests.support import executed_plan, parse_csv, part_files, physical_plan, rows_of, sql_rows
@@ -291,6 +293,26 @@ def test_a_file_that_spark_would_pass_over_is_refused_by_name(spark, tmp_path, n
         CsvFiles(spark, tmp_path, RAW_FIELDS)
 
 
+@pytest.mark.parametrize("pattern, n_rows", [("a", 3), ("*", 6), ("*/1*", 2), ("b/2 +%.csv", 1)])
+def test_the_paths_of_sound_files_are_only_counted(spark, monkeypatch, tmp_path, pattern, n_rows):
+    for folder, number in product("ab", range(3)):
+        (tmp_path / folder).mkdir(exist_ok=True)
+        (tmp_path / folder / "_SUCCESS").touch()
+        (tmp_path / folder / f"{number} +%.csv").write_text(f"x\n{number}\n")
+    monkeypatch.delattr(Folder, "contents")
+    assert CsvFiles(spark, tmp_path / pattern, ["x"]).n_records == n_rows
+
+
+def test_an_empty_file_is_found_among_more_paths_than_one_search_takes(
+    spark, monkeypatch, tmp_path
+):
+    for number in range(5):
+        (tmp_path / f"{number} +%.csv").write_text("x\n1\n" * (number != 3))
+    monkeypatch.setattr(csv_reader, "_PATHS_PER_SEARCH", 2)
+    with pytest.raises(InputError, match=r"\A[^,]*/3 \+%\.csv is empty"):
+        read_csv(spark, tmp_path, ["x"])
+
+
 def test_every_part_of_an_in_memory_table_has_the_header(spark, tmp_path):
     assert write_csv(small_table(spark, zip("abcdefgh"), "x STRING"), tmp_path) == 8
     tables = [parse_csv(file.read_bytes()) for file in sorted(tmp_path.glob("part-*"))]
