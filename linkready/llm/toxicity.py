@@ -8,7 +8,7 @@ language, and how a text's total clause weight and its length turn into a probab
 from dataclasses import dataclass, replace
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkready.llm.text import DOCUMENT_KEY, bind, pick, texts_of
@@ -17,7 +17,7 @@ from linkready.scaling.evaluation import evaluate_once
 from linkready.scaling.joins import lookup_join, measured_join
 from linkready.scaling.partitions import use_all_cores
 from linkready.scaling.scratch import materialize, materialize_counted, workspace
-from linkready.sources.tables import small_table
+from linkready.sources.tables import small_table, store
 
 # A clause takes its closing quote along. Lower-case tokens are words, two clitics and quotes.
 CLAUSE_END = r'[.!?;\n]+["”»]?'
@@ -64,6 +64,18 @@ class ToxicityModel:
             cells = model._weighed(examples, "toxic").groupBy(F.expr(f"array({cell})"), "toxic")
             return replace(model, coefficients=_fit(sorted(cells.count().collect())))
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "ToxicityModel":
+        """The model that `save` wrote. A save that broke off raises an error."""
+        [(coefficients,)] = spark.read.parquet(f"{path}/coefficients").take(2)
+        return cls(spark.read.parquet(f"{path}/lexicon"), tuple(coefficients))
+
+    def save(self, path: str) -> None:
+        """Keep the model in a new folder, so that later crawls are scored alike without labels."""
+        lexicon = store(self.lexicon, f"{path}/lexicon")
+        row = small_table(lexicon.sparkSession, [[self.coefficients]], "values array<double>")
+        store(row, f"{path}/coefficients")
+
     def score(self, docs: DataFrame) -> DataFrame:
         """`doc_id`, `score`, and the `n_clauses` matched and their `weight`, for each row.
 

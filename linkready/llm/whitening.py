@@ -7,7 +7,7 @@ covariance, and they are broadcast to project every row without a shuffle.
 
 import math
 from dataclasses import dataclass, replace
-from itertools import islice, takewhile
+from itertools import count, islice, takewhile
 
 import numpy as np
 import pyarrow as pa
@@ -19,11 +19,15 @@ from linkready.llm.spectral_split import eigenpairs
 from linkready.llm.text import pick
 from linkready.scaling.scratch import temporary_table
 from linkready.scaling.workers import share_package
+from linkready.sources.tables import small_table, store
 
 MAX_DIMENSIONS = 4096
 # A smaller share of the variance is rounding noise, which whitening would blow up.
 MIN_EXPLAINED = 1e-11
 
+_COMPONENTS = "component int, variance double, direction array<double>"
+_SUMMARY = "n long, sums array<double>, total_variance double, identity_error double"
+
 
 @dataclass(frozen=True)
 class Whitening:
@@ -77,6 +81,21 @@ class Whitening:
             errors = covariance(whitened, np.zeros(len(axes)), n) - np.eye(len(axes))
         return replace(model, identity_error=float(np.abs(errors).max(initial=0)))
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "Whitening":
+        """The model that `save` wrote, bit for bit. A save that broke off raises an error."""
+        [(n, sums, *measures)] = spark.read.parquet(f"{path}/summary").take(2)
+        stored = spark.read.parquet(f"{path}/components").toArrow().sort_by("component")
+        components = _as_matrix(stored["direction"].combine_chunks(), len(sums))
+        return cls(n, np.array(sums), components, stored["variance"].to_numpy(), *measures)
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Keep the model in a new folder. Only vectors whitened by one model can be compared."""
+        components = zip(count(1), self.variances, self.components)
+        store(small_table(spark, components, _COMPONENTS), f"{path}/components")
+        summary = self.n, self.sums, self.total_variance, self.identity_error
+        store(small_table(spark, [summary], _SUMMARY), f"{path}/summary")
+
     @property
     def explained(self) -> list[float]:
         """Each component's share of the total variance."""

@@ -4,6 +4,7 @@ import random
 import re
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from linkready.llm import queries
 from linkready.llm.toxic_grammar import CUE_WORDS
@@ -83,6 +84,15 @@ def test_matched_clauses_are_listed_for_review(spark, built_in):
     assert built_in.score(docs_of(spark, [])).collect() == []
 
 
+def test_a_saved_model_scores_alike_and_is_never_replaced(spark, built_in, tmp_path):
+    model = ToxicityModel(built_in.lexicon, (-1 / 3, 2.5, 0.1))
+    model.save(tmp_path)
+    with pytest.raises(AnalysisException, match="already exists"):
+        built_in.save(tmp_path)
+    docs = docs_of(spark, enumerate(["You idiot", "Fine day", None]))
+    assert rows_of(ToxicityModel.load(spark, tmp_path).score(docs)) == rows_of(model.score(docs))
+
+
 def test_every_built_in_word_has_one_role():
     words = " ".join(CUE_WORDS.values()).split()
     assert len(words) == len(set(words))

@@ -1,4 +1,5 @@
 import math
+from dataclasses import astuple
 
 import numpy as np
 import pytest
@@ -71,6 +72,15 @@ def report_on(spark, folder, vectors):
     return sorted(queries.whitened_embeddings(spark, str(folder)).collect())
 
 
+@pytest.mark.parametrize("n_vectors", [0, 1, 30])
+def test_a_saved_model_is_loaded_bit_for_bit(spark, tmp_path, n_vectors):
+    vectors = np.random.default_rng(5).normal(size=(n_vectors, 12))
+    model = Whitening.fit(embeddings_of(spark, list(enumerate(vectors.tolist()))), 11)
+    model.save(spark, tmp_path)
+    for loaded, saved in zip(astuple(Whitening.load(spark, tmp_path)), astuple(model)):
+        assert np.array_equal(loaded, saved)
+
+
 def test_report_equals_a_dense_eigendecomposition(spark, tmp_path):
     vectors = np.random.default_rng(4).normal(size=(60, 6)).astype(np.float32) * np.arange(1, 7)
     vectors = np.vstack([vectors, vectors[:9], np.zeros((1, 6)), -np.zeros((1, 6))]).astype("f4")
