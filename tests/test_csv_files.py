@@ -303,6 +303,13 @@ def test_the_paths_of_sound_files_are_only_counted(spark, monkeypatch, tmp_path,
     assert CsvFiles(spark, tmp_path / pattern, ["x"]).n_records == n_rows
 
 
+def test_a_partition_folder_is_not_counted_as_its_one_file(spark, tmp_path):
+    (tmp_path / "day=1").mkdir()
+    (tmp_path / "day=1" / "a.csv").write_text("x\n1\n")
+    with pytest.raises(InputError, match="day=1 is empty, hidden or a subfolder"):
+        read_csv(spark, tmp_path, ["x"])
+
+
 def test_an_empty_file_is_found_among_more_paths_than_one_search_takes(
     spark, monkeypatch, tmp_path
 ):
