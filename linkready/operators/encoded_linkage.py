@@ -6,18 +6,21 @@ name was entered in. Whoever knows the salt can test guesses against a code, so
 """
 
 import hashlib
+import math
 import struct
+from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from linkready.functions.hashing import salted_digest
-from linkready.operators.similar_names import LETTER_PAIRS, letter_pair_numbers
-from linkready.scaling.buckets import bucket_join
-from linkready.scaling.evaluation import evaluate_once
-from linkready.scaling.joins import lookup_join
+from linkready.operators.similar_names import LETTER_PAIRS
+from linkready.scaling.joins import measured_join
+from linkready.scaling.partitions import task_count
 from linkready.scaling.scratch import materialize
 from linkready.scaling.workers import share_package
 from linkready.schema import HAS_IDENTITY
@@ -27,102 +30,152 @@ MIN_SIMILARITY = 0.8
 # Two codes at the least similarity meet in no band once in 90 times, and at 0.85 once in 3,000.
 N_BANDS, HASHES_PER_BAND = 32, 5
 
-_IDENTITY = ["birth", "code"]
-_PARITY_WORDS = 3
+CODES_PER_TILE = 100_000
+
+_PAIRS_PER_STEP = 8192
 
 
 def encode_names(clean: DataFrame, id_column: str, salt: str) -> DataFrame:
     """The id, a digest of the `birth` and the `code` of each row with both names and a birth."""
-    places = [
-        [number % CODE_PLACES for number in struct.unpack_from(">4H", digest)]
-        for digest in (hashlib.sha256(f"{salt}|{pair}".encode()).digest() for pair in LETTER_PAIRS)
-    ]
-    pairs = letter_pair_numbers("given || ' ' || family")
-    return (
-        clean.where(HAS_IDENTITY)
-        .withColumn("places", F.from_json(F.lit(str(places)), "array<array<smallint>>"))
-        .select(
-            id_column,
-            salted_digest(F.concat_ws("|", "month", "year"), salt).alias("birth"),
-            F.expr(f"sort_array(array_distinct(flatten(transform({pairs}, p -> places[p])))) code"),
-        )
-    )
+    share_package(clean.sparkSession)
+    digests = (hashlib.sha256(f"{salt}|{pair}".encode()).digest() for pair in LETTER_PAIRS)
+    places = np.array([struct.unpack_from(">4H", digest) for digest in digests]) % CODE_PLACES
 
+    def encode(names: pa.Array) -> pa.Array:
+        return _codes(names.to_pylist(), places)
 
-def link_codes(records: DataFrame, registry: DataFrame) -> DataFrame:
-    """Each record's most similar registry row of the same birth, if its Dice `similarity` suffices.
+    return clean.where(HAS_IDENTITY).select(
+        id_column,
+        salted_digest(F.concat_ws("|", "month", "year"), salt).alias("birth"),
+        F.arrow_udf(encode, "array<smallint>")(F.concat_ws(" ", "given", "family")).alias("code"),
+    )
 
-    A tie goes to the lowest id. A code that the registry has too needs no search. The others are
-    searched once each, and compared only with the codes that they meet in a MinHash band.
-    """
-    theirs = materialize(_distinct_codes(registry, "registry_id"), "registry-codes")
-    unequalled = _distinct_codes(records, "record_id").join(theirs, _IDENTITY, "anti")
-    nearest = _nearest_codes(materialize(unequalled, "record-codes"), theirs)
-    best = nearest.unionByName(theirs.withColumn("similarity", F.lit(1.0)))
-    linked = lookup_join(records, best, _IDENTITY, "inner")
-    return linked.select("record_id", "registry_id", "similarity")
+
+def _codes(names: list[str], places: np.ndarray) -> pa.Array:
+    """The sorted, distinct `places` of the letter pairs of each clean name between spaces."""
+    letters = np.frombuffer(" ".join(["", *names, ""]).encode(), "u1").astype(int) % 32
+    pairs = letters[:-1] * math.isqrt(len(LETTER_PAIRS)) + letters[1:]
+    rows = np.repeat(np.arange(len(names)), [len(name) + 1 for name in names])
+    is_set = np.zeros((len(names), CODE_PLACES), bool)
+    is_set[rows[:, None], places[pairs]] = True
+    ones = np.flatnonzero(is_set)
+    starts = np.searchsorted(ones, np.arange(len(names) + 1) * CODE_PLACES)
+    return pa.ListArray.from_arrays(starts, (ones % CODE_PLACES).astype("i2"))
 
 
-def _distinct_codes(codes: DataFrame, id_column: str) -> DataFrame:
-    return codes.groupBy(_IDENTITY).agg(F.min(id_column).alias(id_column))
+def link_codes(
+    records: DataFrame, registry: DataFrame, codes_per_tile: int = CODES_PER_TILE
+) -> DataFrame:
+    """Each record's most similar registry row of the same birth, if its Dice `similarity` suffices.
 
+    A tie goes to the lowest id. Codes are shuffled by birth, and compared where they arrive with
+    those that they meet in a MinHash band, so that neither bands nor pairs reach the disk. A
+    crowded birth is cut into tiles on both sides, and every tile meets all of the other side's.
+    """
+    spark = records.sparkSession
+    share_package(spark)
+    sides = records.selectExpr("birth", "true AS ours").union(registry.selectExpr("birth", "false"))
+    tilings = sides.groupBy("birth").agg(
+        F.expr(f"ceil(count_if(ours) / {codes_per_tile}) AS n_record_tiles"),
+        F.expr(f"ceil(count_if(NOT ours) / {codes_per_tile}) AS n_registry_tiles"),
+    )
+    tilings = materialize(tilings.where("least(n_record_tiles, n_registry_tiles) > 0"), "tilings")
+
+    def tiled(codes: DataFrame, side: str, other: str) -> GroupedData:
+        tile = ("birth", "record_tile", "registry_tile")
+        dealt = measured_join(codes, tilings, ["birth"], "inner").selectExpr(
+            "birth AS birth",
+            "code",
+            f"{side}_id",
+            "monotonically_increasing_id() AS row",
+            f"pmod(xxhash64({side}_id), n_{side}_tiles) AS {side}_tile",
+            f"sequence(0, n_{other}_tiles - 1) AS partners",
+        )
+        visits = dealt.selectExpr("* EXCEPT (partners)", f"explode(partners) AS {other}_tile")
+        return visits.repartition(task_count(spark), *tile).groupBy(*tile)
 
-def _nearest_codes(ours: DataFrame, theirs: DataFrame) -> DataFrame:
-    """Our codes that are near one of theirs, with the best `registry_id` and `similarity`."""
-    pairs = lookup_join(candidates(ours, theirs), ours.drop("birth"), ["record_id"])
-    pairs = lookup_join(pairs, theirs.selectExpr("registry_id", "code AS other"), ["registry_id"])
-    dice = "2 * size(array_intersect(code, other)) / (size(code) + size(other))"
+    ids = [records.schema["record_id"], registry.schema["registry_id"]]
+    schema = StructType(ids).add("row", "long").add("similarity", "double").toNullable()
     return (
-        pairs.selectExpr("record_id", "registry_id", f"{dice} AS similarity")
-        .transform(evaluate_once, ["similarity"])
-        .where(f"similarity >= {MIN_SIMILARITY}")
-        .groupBy("record_id")
+        tiled(records, "record", "registry")
+        .cogroup(tiled(registry, "registry", "record"))
+        .applyInArrow(_link_tile, schema)
+        .groupBy("row", "record_id")
         .agg(F.expr("min(struct(-similarity, registry_id, similarity)) AS best"))
-        .join(ours, "record_id")
-        .select(*_IDENTITY, "best.registry_id", "best.similarity")
+        .select("record_id", "best.registry_id", "best.similarity")
     )
 
 
-def candidates(ours: DataFrame, theirs: DataFrame) -> DataFrame:
-    """`record_id` and `registry_id` of the codes that meet in a band and may be near.
-
-    Two codes differ in at least as many places as their sizes do, and as their parities do. That
-    test loses nothing and runs inside the join, so codes that only share a common name make no row.
-    """
-    share_package(ours.sparkSession)
-    parities = (f"bit_count(record.parity_{n} ^ registry.parity_{n})" for n in range(_PARITY_WORDS))
-    differing = f"greatest({' + '.join(parities)}, abs(record.size - registry.size))"
-    return (
-        bucket_join(_bands(ours, "record"), _bands(theirs, "registry"), "band")
-        .where(f"{differing} - 0.5D < {1 - MIN_SIMILARITY}D * (record.size + registry.size)")
-        .select("record_id", "registry_id")
-        .distinct()
+def _link_tile(records: pa.Table, registry: pa.Table) -> pa.Table:
+    """The best link of each record of a tile. Equal codes are searched for once, or not at all."""
+    registry = registry.sort_by("registry_id")
+    n_theirs = len(registry)
+    codes = pa.concat_arrays([*registry["code"].chunks, *records["code"].chunks])
+    bits = _bits(codes)
+    whole = bits.view(f"V{CODE_PLACES // 8}").ravel()
+    _, firsts, kinds = np.unique(whole, return_index=True, return_inverse=True)
+    theirs, ours = firsts[firsts < n_theirs], firsts[firsts >= n_theirs]
+
+    sizes = codes.value_lengths().to_numpy()
+    nearest = np.arange(len(codes))
+    best = (nearest < n_theirs).astype(float)
+    for left, right in _meetings(_band_keys(codes.take(ours)), _band_keys(codes.take(theirs))):
+        a, b = ours[left], theirs[right]
+        dice = 2 * np.bitwise_count(bits[a] & bits[b]).sum(1) / (sizes[a] + sizes[b])
+        is_near = dice >= MIN_SIMILARITY
+        a, b, dice = a[is_near], b[is_near], dice[is_near]
+        nearest[a[dice > best[a]]] = n_theirs
+        np.maximum.at(best, a, dice)
+        np.minimum.at(nearest, a, np.where(dice == best[a], b, n_theirs))
+
+    searched = firsts[kinds[n_theirs:]]
+    linked = np.flatnonzero(best[searched])
+    return pa.table(
+        {
+            "record_id": records["record_id"].take(linked),
+            "registry_id": registry["registry_id"].take(nearest[searched[linked]]),
+            "row": records["row"].take(linked),
+            "similarity": best[searched[linked]],
+        }
     )
 
 
-def _bands(codes: DataFrame, side: str) -> DataFrame:
-    """Each code's bands, beside its size and the parity of its places in each of some classes."""
-    parities = (
-        f"aggregate(filter(code, p -> p % {_PARITY_WORDS} = {n}), 0L,"
-        f" (bits, p) -> bits ^ shiftleft(1L, int(p div {_PARITY_WORDS} % 64))) AS parity_{n}"
-        for n in range(_PARITY_WORDS)
-    )
-    outline = f"struct(size(code) AS size, {', '.join(parities)}) AS {side}"
-    return (
-        codes.selectExpr(f"{side}_id", "code", "xxhash64(birth) AS birth", outline)
-        .select("*", F.posexplode(F.arrow_udf(_band_keys, "array<long>")("code")))
-        .selectExpr(f"{side}_id", side, "xxhash64(birth, pos, col) AS band")
-    )
+def _bits(codes: pa.Array) -> np.ndarray:
+    """Each code as a row of 64-bit words."""
+    places = codes.flatten().to_numpy()
+    rows = np.repeat(np.arange(len(codes), dtype="i4"), codes.value_lengths().to_numpy())
+    octets = np.zeros((len(codes), CODE_PLACES // 8), "u1")
+    np.bitwise_or.at(octets, (rows, places // 8), (1 << places % 8).astype("u1"))
+    return octets.view("u8")
 
 
-def _band_keys(codes: pa.Array) -> pa.Array:
-    """Per band, a code's first place under each of some fixed shuffles, packed into one number."""
+def _meetings(ours: np.ndarray, theirs: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The rows of two tables of band keys that agree in a band, a bounded number at a time."""
+    for sought, keys in zip(ours.T, theirs.T):
+        order = keys.argsort()
+        starts, ends = (np.searchsorted(keys[order], sought, side) for side in ("left", "right"))
+        found = np.flatnonzero(ends > starts)
+        steps = np.cumsum((ends - starts)[found]) // _PAIRS_PER_STEP
+        for rows in np.split(found, np.flatnonzero(np.diff(steps)) + 1):
+            counts = ends[rows] - starts[rows]
+            partners = np.arange(counts.sum()) + np.repeat(ends[rows] - np.cumsum(counts), counts)
+            yield np.repeat(rows, counts), order[partners]
+
+
+@cache
+def _ranks() -> np.ndarray:
     draws = hashlib.shake_128(b"bands").digest(4 * CODE_PLACES * N_BANDS * HASHES_PER_BAND)
-    ranks = np.frombuffer(draws, "<u4").reshape(CODE_PLACES, -1).argsort(0, "stable").astype("i2")
+    return np.frombuffer(draws, "<u4").reshape(CODE_PLACES, -1).argsort(0, "stable").astype("i2")
+
+
+def _band_keys(codes: pa.Array) -> np.ndarray:
+    """Per band, a code's first place under each of some fixed shuffles, packed into one number."""
+    ranks = _ranks()
     places, sizes = codes.flatten().to_numpy(), codes.value_lengths().to_numpy()
     starts = np.cumsum(sizes) - sizes
     firsts = ranks[places[starts]]
     for step in range(1, sizes.max(initial=0)):
-        np.minimum(firsts, ranks[places[starts + np.minimum(step, sizes - 1)]], out=firsts)
+        longer = np.flatnonzero(sizes > step)
+        firsts[longer] = np.minimum(firsts[longer], ranks[places[starts[longer] + step]])
     keys = firsts.reshape(-1, HASHES_PER_BAND) @ CODE_PLACES ** np.arange(HASHES_PER_BAND)
-    return pa.ListArray.from_arrays(np.arange(len(codes) + 1) * N_BANDS, keys)
+    return keys.reshape(-1, N_BANDS)

@@ -3,6 +3,8 @@
 import csv
 import io
 import math
+import random
+import string
 from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
@@ -12,6 +14,7 @@ import pyarrow as pa
 
 from linkready import NicknameLookup
 from linkready.plans import sql
+from linkready.session import default_settings
 from linkready.sources.tables import small_table
 
 RAW_SCHEMA = "name_first_middle STRING, name_last STRING, mob STRING, yob STRING"
@@ -64,6 +67,30 @@ def rows_read(spark):
         counts.append(context._jsc.sc().statusStore().lastStageAttempt(stage).inputRecords())
 
 
+@contextmanager
+def shuffled(spark):
+    """The `rows` and `bytes` that a block shuffles without automatic broadcasts."""
+    context, totals = spark.sparkContext, {"rows": 0, "bytes": 0}
+    tracker = context.statusTracker()
+    earlier = set(tracker.getJobIdsForGroup())
+    with default_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield totals
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    jobs = map(tracker.getJobInfo, set(tracker.getJobIdsForGroup()) - earlier)
+    # Spark forgets skipped stages first, and those shuffle nothing.
+    for stage in filter(tracker.getStageInfo, {stage for job in jobs for stage in job.stageIds}):
+        attempt = context._jsc.sc().statusStore().lastStageAttempt(stage)
+        totals["rows"] += attempt.shuffleWriteRecords()
+        totals["bytes"] += attempt.shuffleWriteBytes()
+
+
+def random_people(n_rows: int, n_letters: int) -> list[tuple]:
+    """The raw fields of people with one birth and two random names of so many letters."""
+    rng = random.Random(n_letters)
+    names = ("".join(rng.choices(string.ascii_lowercase, k=n_letters)) for _ in range(2 * n_rows))
+    return [(given, family, "4", "1961") for given, family in zip(names, names)]
+
+
 def parse_csv(body: bytes) -> list[list[str]]:
     """The header and records of a file according to the standard library."""
     rows = list(csv.reader(io.TextIOWrapper(io.BytesIO(body), encoding="utf-8-sig")))

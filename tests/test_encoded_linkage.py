@@ -1,9 +1,11 @@
 import hashlib
 from collections import defaultdict
 
+from linkready.operators.encoded_linkage import link_codes
 from linkready.plans import linkage
 from linkready.plans.dataset import EXAMPLE_SALT
-from tests.support import sql_rows
+from linkready.sources.tables import small_table
+from tests.support import random_people, rows_of, shuffled, sql_rows
 
 
 def code_of(*names):
@@ -31,3 +33,20 @@ def test_links_are_nearly_all_those_of_comparing_every_two(spark, sample_folder,
     assert sum(similarity < 1 for *_, similarity in found) > 500
     handed_over = spark.read.parquet(str(tmp_path / "record_codes"))
     assert handed_over.columns == ["record_id", "birth", "code"]
+
+
+def test_a_crowded_birth_is_linked_without_shuffling_bands_or_pairs(spark):
+    names = [given for given, *_ in random_people(150, 6)] * 2
+    records, registry = (
+        small_table(
+            spark,
+            [(n, "b", sorted(code_of(name + slip, "quistberg"))) for n, name in enumerate(names)],
+            f"{side}_id BIGINT, birth STRING, code ARRAY<SMALLINT>",
+        )
+        for side, slip in (("record", "a"), ("registry", ""))
+    )
+    with shuffled(spark) as written:
+        links = rows_of(link_codes(records, registry))
+    assert {row[:2] for row in links} == {(n, n % 150) for n in range(300)}
+    assert 0 < written["rows"] < 2 * 600
+    assert rows_of(link_codes(records, registry, codes_per_tile=70)) == links
