@@ -10,8 +10,13 @@ from pyspark.sql import functions as F
 
 from linkready.functions.csv_text import ends_inside_quotes, split_records
 from linkready.scaling.evaluation import applied
+from linkready.scaling.joins import measured_join
+from linkready.scaling.partitions import task_count
 from linkready.scaling.scratch import materialize
 
+LINES_PER_BLOCK = 4096
+LINES_PER_TASK = 250_000
+
 
 def records_of_small_files(spark: SparkSession, path: str, max_bytes: int) -> DataFrame:
     """The records of files of up to `max_bytes`, each of which is read in one piece."""
@@ -61,8 +66,13 @@ def stitch_records(lines: DataFrame) -> DataFrame:
     """Join lines into records, also where a quoted line break straddles two blocks.
 
     A task cannot know whether its block begins inside quotes. So every block is first worked out
-    both ways, and a pass over one summary row per block then tells which way was right.
+    both ways, and a pass over one summary row per block then tells which way was right. The
+    blocks of the scan are cut into short ones, which are dealt over as many tasks as the number
+    of lines calls for, so a task's memory depends neither on the files nor on their splits.
     """
+    n_tasks = max(task_count(lines.sparkSession), lines.count() // LINES_PER_TASK)
+    short_block = F.expr(f"struct(block AS start, line_id DIV {LINES_PER_BLOCK} AS part)")
+    lines = lines.withColumn("block", short_block).repartition(n_tasks, "path", "block")
     in_block = Window.partitionBy("path", "block").orderBy("line_id")
     in_file = Window.partitionBy("path").orderBy("block")
     line = F.col("line")
@@ -96,7 +106,8 @@ def stitch_records(lines: DataFrame) -> DataFrame:
     )
 
     ends_record = F.expr("int(NOT IF(starts_open, open_from_open, open_from_closed))")
-    numbered = lines.join(materialize(blocks, "csv-blocks"), ["path", "block"]).withColumn(
+    blocks = materialize(blocks, "csv-blocks")
+    numbered = measured_join(lines, blocks, ["path", "block"], "inner").withColumn(
         "number", F.col("ended_before") + ended - ends_record
     )
     is_whole_record = "IF(starts_open, whole_from_open, whole_from_closed)"

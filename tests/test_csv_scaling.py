@@ -1,6 +1,6 @@
 import pytest
 
-from linkready.sources import csv_writer
+from linkready.sources import csv_records, csv_writer
 
 
 def test_many_files_are_replaced_whole_without_a_side_file_each(spark, tmp_path):
@@ -20,3 +20,12 @@ def test_many_files_are_replaced_whole_without_a_side_file_each(spark, tmp_path)
     assert found == sorted(
         (f"file_id={n}", f"é{n},0\r\né{n},1\r\né{n},2\r\n".encode()) for n in range(1100)
     )
+
+
+def test_one_long_split_is_stitched_by_many_tasks(spark, tmp_path):
+    records = [f'{n},"two\nlines"' if n % 3 else f"{n},one" for n in range(60_000)]
+    (tmp_path / "in.csv").write_text("\n".join(records))
+    stitched = csv_records.stitch_records(csv_records.lines_of_large_files(spark, str(tmp_path), 0))
+    assert [row.text for row in stitched.orderBy("position").select("text").collect()] == records
+    by_task = spark.read.parquet(*(file for file in stitched.inputFiles() if "csv-lines" in file))
+    assert max(n for _, n in by_task.groupBy("_metadata.file_path").count().collect()) < 60_000
