@@ -50,6 +50,11 @@ class CleanTable:
         others = "* EXCEPT (record_id, change_id, changed_at, is_delete)"
         return self._state().where("NOT is_delete").selectExpr("record_id", "change_id", others)
 
+    def originals(self) -> DataFrame:
+        """The snapshot's unchanged rows, even those that a patch has replaced. Needs no shuffle."""
+        snapshot = self._folder.read(self._schema.toDDL(), self._current_parts()[:1])
+        return snapshot.where("change_id IS NULL").drop("changed_at", "is_delete")
+
     def last_changes(self) -> DataFrame:
         """The winning `change_id` of each `record_id` that was ever changed or deleted."""
         return self._state().select("record_id", "change_id").where("change_id IS NOT NULL")

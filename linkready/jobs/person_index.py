@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from linkready.jobs.clean_table import MAX_PATCHES, CleanTable
 from linkready.operators.people import assign_clusters, possible_neighbours
-from linkready.scaling.joins import lookup_join, restrict_to
+from linkready.scaling.joins import MAX_BROADCAST_IDS, lookup_join, restrict_to
 from linkready.scaling.partitions import task_count
 from linkready.scaling.scratch import materialize, materialize_counted, workspace
 from linkready.schema import InputError
@@ -96,7 +96,7 @@ class PersonIndex:
             changes, n_changes = materialize_counted(changes, "new-changes")
             if not n_changes:
                 return small_table(self._spark, [], _REPORT)
-            before, records = self._affected(table.read(), changes.select("record_id"), n_changes)
+            before, records = self._affected(table, changes.select("record_id"), n_changes)
             report, retiring = self._hand_over(before, assign_clusters(records))
             report = keep(report)
             self._commit(_PATCH, members=report, retired=retiring, followed=changes)
@@ -115,17 +115,21 @@ class PersonIndex:
         self._commit(_SNAPSHOT, members=self._members(), retired=self.retired(), followed=followed)
 
     def _affected(
-        self, records: DataFrame, changed: DataFrame, n_changed: int
+        self, table: CleanTable, changed: DataFrame, n_changed: int
     ) -> tuple[DataFrame, DataFrame]:
         """The stored members and the present records of all people whom the changes can affect.
 
         Those are the people of the changed records and of their present neighbours. No cluster
         reaches further, since two unchanged records that share a key were one person already.
+        Neighbours are sought among replaced rows too, which can add a person but saves a shuffle.
         """
-        members = self.members()
-        near = possible_neighbours(records, restrict_to(records, changed, n_changed))
+        members, records = self.members(), table.read()
+        revised = materialize(records.where("change_id IS NOT NULL"), "revised-records")
+        stored = table.originals().unionByName(revised)
+        near = possible_neighbours(stored, restrict_to(revised, changed, n_changed))
         touched = _among(members, changed.union(near))
-        before = materialize(_among(members, touched.select("person_id")), "affected-members")
+        people = materialize_counted(touched.select("person_id").distinct(), "affected-people")
+        before = materialize(restrict_to(members, *people), "affected-members")
         return before, _among(records, changed.union(before.select("record_id")))
 
     def _hand_over(self, before: DataFrame, clusters: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -197,4 +201,6 @@ class PersonIndex:
 
 
 def _among(rows: DataFrame, ids: DataFrame) -> DataFrame:
-    return restrict_to(rows, *materialize_counted(ids.distinct(), "affected-ids"))
+    """The rows with one of the record ids. None is hot, so an earlier shuffle by them will do."""
+    ids, n_ids = materialize_counted(ids.distinct(), "affected-ids")
+    return rows.join(F.broadcast(ids) if n_ids <= MAX_BROADCAST_IDS else ids, "record_id", "semi")

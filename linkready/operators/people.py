@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from linkready.scaling.components import connected_components
 from linkready.scaling.cooccurrence import count_cooccurrences
+from linkready.scaling.groups import with_least
 from linkready.scaling.joins import lookup_join, restrict_to
 from linkready.scaling.scratch import materialize, materialize_counted
 from linkready.schema import BASE_FIELDS, HAS_IDENTITY, HAS_PERSON_REF, IDENTITY, PERSON_REF
@@ -39,8 +40,7 @@ def assign_clusters(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame
     )
     anchored = keyed = materialize(keyed, "keyed-records")
     for key in ("identity", "ref"):
-        anchors = keyed.groupBy(key).agg(F.expr(f"min(record_id) AS {key}_anchor"))
-        anchored = lookup_join(anchored, anchors, [key], salt_nulls_by="record_id")
+        anchored = with_least(anchored, keyed, [key], "record_id", f"{key}_anchor").drop(key)
     anchored = anchored.selectExpr(
         "record_id",
         *keep,

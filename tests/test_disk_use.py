@@ -1,6 +1,9 @@
 """What the jobs on people shuffle and store. All names are made up."""
 
+from linkready.operators import people
 from linkready.plans import linkage
+from linkready.scaling.groups import with_least
+from tests.support import shuffled
 
 
 def test_digests_are_written_only_to_the_hand_over(spark, awkward_folder, tmp_path):
@@ -8,3 +11,29 @@ def test_digests_are_written_only_to_the_hand_over(spark, awkward_folder, tmp_pa
     digests = {row.complete for row in hashed.collect()} - {""}
     stored = {value for row in spark.read.parquet(*hashed.inputFiles()).collect() for value in row}
     assert digests and not digests & stored
+
+
+def two_records_each(spark, n_people):
+    names = ("person_ref", "given", "family", "complete")
+    return spark.range(2 * n_people).selectExpr(
+        "id AS record_id",
+        *(f"string(id % {n_people}) AS {name}" for name in names),
+        *("'a' AS sender", "'4' AS month", "'1961' AS year", "timestamp(id) AS received_at"),
+    )
+
+
+def test_clustering_shuffles_a_record_once_per_key(spark):
+    with shuffled(spark) as written:
+        clusters = people.assign_clusters(two_records_each(spark, 1000)).collect()
+    assert sorted(clusters) == [(n, n % 1000) for n in range(2000)]
+    assert 0 < written["rows"] < 3.5 * 2000
+
+
+def test_crowded_and_missing_keys_stay_spread_over_tasks(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    key = "CASE WHEN id < 100 THEN id DIV 2 WHEN id % 2 = 1 THEN -1 END AS key"
+    rows = spark.range(80_000).selectExpr("id", key)
+    found = with_least(rows, rows, ["key"], "id", "low")
+    assert found.where("low <=> IF(key = -1, 101, 2 * key)").count() == 80_000
+    by_task = found.selectExpr("low", "spark_partition_id() AS task").groupBy("task")
+    assert max(row["count(1)"] for row in by_task.agg({"low": "max", "*": "count"}).collect()) < 2e4
