@@ -5,12 +5,18 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkready.operators.match_keys import KEY_FIELDS, MATCH_KEYS, key_rows
+from linkready.operators.match_keys import (
+    FINGERPRINT,
+    KEY_FIELDS,
+    MATCH_KEYS,
+    fingerprint_tokens,
+    key_rows,
+)
 from linkready.scaling.joins import lookup_join
 from linkready.scaling.scratch import materialize, materialize_counted
 from linkready.schema import HAS_PERSON_REF, PERSON_REF
 
-_BLOCK = ("sender", "token")
+_BLOCK = ("sender", "block", "block_key")
 
 
 def link_one_to_one(records: DataFrame, registry: DataFrame) -> DataFrame:
@@ -23,35 +29,46 @@ def link_one_to_one(records: DataFrame, registry: DataFrame) -> DataFrame:
     registry rows with that token are still free, and the XOR of their ids, which is the id itself
     once a single row is left. Accepting a pair can only settle pairs with a looser key, so there
     are at most as many passes as keys.
+
+    A token of several rows goes by the lowest of them, `block`, and its key, `block_key`. All the
+    tokens that a row has to itself are one block, with key 0, in which a person's strictest counts.
     """
     registry = materialize(registry.select("registry_id", *KEY_FIELDS), "clean-registry")
-    blocks = (
-        key_rows(registry, ["registry_id"])
-        .groupBy("token")
-        .agg(F.expr("count(*) AS n_free"), F.expr("bit_xor(registry_id) AS free_xor"))
+    row_keys = fingerprint_tokens(key_rows(registry, ["registry_id"]))
+    blocks = row_keys.groupBy(*FINGERPRINT, "key_no").agg(
+        F.expr("count(*) AS n_free"),
+        F.expr("bit_xor(registry_id) AS free_xor"),
+        F.expr("min(registry_id) AS block"),
+    )
+    blocks = materialize(blocks, "blocks")
+    person_keys = fingerprint_tokens(key_rows(records.where(HAS_PERSON_REF), PERSON_REF))
+    options = (
+        person_keys.drop("key_no")
+        .join(blocks, list(FINGERPRINT))
+        .withColumn("block_key", F.expr("IF(n_free = 1, 0, key_no)"))
+        .groupBy(*PERSON_REF, "block", "block_key", "n_free", "free_xor")
+        .agg(F.expr("min(key_no) AS key_no"))
     )
-    person_keys = key_rows(records.where(HAS_PERSON_REF), PERSON_REF)
-    options = lookup_join(person_keys, blocks, ["token"], "inner").distinct()
     options = materialize(options, "options")
-    sought = key_rows(registry, ["registry_id"])
-    sought = lookup_join(sought, options.select("token").distinct(), ["token"], "semi")
-    registry = materialize(registry.join(sought, "registry_id", "semi"), "sought-registry")
+    crowded = blocks.where("n_free > 1").select(*FINGERPRINT, "block")
+    shared = row_keys.join(crowded, list(FINGERPRINT))
+    shared = materialize(shared.selectExpr("registry_id", "block", "key_no block_key"), "shared")
 
     passes = []
     for settled in MATCH_KEYS:
-        accepted, n_accepted = materialize_counted(_accept(options, registry), "accepted")
+        accepted, n_accepted = materialize_counted(_accept(options, shared), "accepted")
         passes.append(accepted)
         if not n_accepted:
             break
         hopeful = f"n_free = 1 AND key_no > {settled.number}"
-        remaining = _without(options, accepted, registry)
+        remaining = _without(options, accepted, shared)
         options, n_hopeful = materialize_counted(remaining, "options", where=hopeful)
         if not n_hopeful:
             break
     return reduce(DataFrame.union, passes)
 
 
-def _accept(options: DataFrame, registry: DataFrame) -> DataFrame:
+def _accept(options: DataFrame, shared: DataFrame) -> DataFrame:
     """The pairs that are strictly best for both sides.
 
     A person claims a row if their strictest key leads to that row alone. The claim stands if no
@@ -68,9 +85,10 @@ def _accept(options: DataFrame, registry: DataFrame) -> DataFrame:
         .where("n_partners = 1")
         .drop("n_partners")
     )
-    contested = _with_row_keys(claims, registry).where("key_no <= best_key")
+    suitors = options.groupBy(*_BLOCK, "key_no").count()
     return (
-        lookup_join(contested, options.groupBy(*_BLOCK).count(), _BLOCK, "inner")
+        lookup_join(_with_row_blocks(claims, shared), suitors, _BLOCK, "inner")
+        .where("key_no <= best_key")
         .groupBy(*claims.columns)
         .agg(F.expr("sum(count) AS n_suitors"))
         .where("n_suitors = 1")
@@ -78,10 +96,10 @@ def _accept(options: DataFrame, registry: DataFrame) -> DataFrame:
     )
 
 
-def _without(options: DataFrame, accepted: DataFrame, registry: DataFrame) -> DataFrame:
+def _without(options: DataFrame, accepted: DataFrame, shared: DataFrame) -> DataFrame:
     """The options that are left once the accepted people and registry rows are gone."""
     taken = (
-        _with_row_keys(accepted.select("sender", "registry_id"), registry)
+        _with_row_blocks(accepted.select("sender", "registry_id"), shared)
         .groupBy(*_BLOCK)
         .agg(F.expr("count(*) AS n_taken"), F.expr("bit_xor(registry_id) AS taken_xor"))
     )
@@ -91,7 +109,8 @@ def _without(options: DataFrame, accepted: DataFrame, registry: DataFrame) -> Da
         .selectExpr(
             *PERSON_REF,
             "key_no",
-            "token",
+            "block",
+            "block_key",
             "n_free - coalesce(n_taken, 0) AS n_free",
             "free_xor ^ coalesce(taken_xor, 0) AS free_xor",
         )
@@ -99,6 +118,7 @@ def _without(options: DataFrame, accepted: DataFrame, registry: DataFrame) -> Da
     )
 
 
-def _with_row_keys(pairs: DataFrame, registry: DataFrame) -> DataFrame:
-    """Each pair once for every key of its registry row."""
-    return key_rows(lookup_join(pairs, registry, ["registry_id"]), pairs.columns)
+def _with_row_blocks(pairs: DataFrame, shared: DataFrame) -> DataFrame:
+    """Each pair once for its registry row's own block, and once for each that the row shares."""
+    own = pairs.selectExpr("*", "registry_id AS block", "0 AS block_key")
+    return own.unionByName(lookup_join(pairs, shared, ["registry_id"], "inner"))

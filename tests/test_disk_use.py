@@ -1,9 +1,10 @@
 """What the jobs on people shuffle and store. All names are made up."""
 
 from linkready.operators import people
+from linkready.operators.one_to_one import link_one_to_one
 from linkready.plans import linkage
 from linkready.scaling.groups import with_least
-from tests.support import shuffled
+from tests.support import people_of, random_people, shuffled
 
 
 def test_digests_are_written_only_to_the_hand_over(spark, awkward_folder, tmp_path):
@@ -37,3 +38,16 @@ def test_crowded_and_missing_keys_stay_spread_over_tasks(spark, configure):
     assert found.where("low <=> IF(key = -1, 101, 2 * key)").count() == 80_000
     by_task = found.selectExpr("low", "spark_partition_id() AS task").groupBy("task")
     assert max(row["count(1)"] for row in by_task.agg({"low": "max", "*": "count"}).collect()) < 2e4
+
+
+def test_pairing_one_to_one_shuffles_no_names(spark, standardizer):
+    def n_bytes(n_letters):
+        registry = people_of(spark, random_people(500, n_letters), "registry_id")
+        registry = standardizer.standardize(registry)
+        records = registry.selectExpr("*", "'a' AS sender", "string(registry_id) AS person_ref")
+        with shuffled(spark) as written:
+            pairs = link_one_to_one(records.drop("registry_id"), registry).collect()
+        assert sorted(pairs) == sorted(("a", str(n), n, 1) for n in range(1, 501))
+        return written["bytes"]
+
+    assert n_bytes(100) < 1.2 * n_bytes(8)
