@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linkready.functions import csv_text
-from linkready.scaling.evaluation import applied
-from linkready.scaling.joins import lookup_join
+from linkready.scaling.evaluation import applied, evaluate_once
+from linkready.scaling.joins import lookup_join, measured_join
 from linkready.scaling.partitions import memory_per_task
 from linkready.scaling.scratch import materialize, materialize_counted
 from linkready.schema import InputError, quoted
@@ -33,6 +33,7 @@ _MARKER_NAMES, _MARKER = "{_SUCCESS,.*.crc}", re.compile(r"/(_SUCCESS|\.[^/]*\.c
 _PLAIN_PATH = "url_decode(replace(path, '+', '%2B')) AS path"
 _PATHS_PER_SEARCH, _PATHS_PER_MESSAGE = 10_000, 20
 
+_PLACE = "struct(file_no, position[0] AS block, position[1] AS line_no)"
 _RECORDS_PER_STRETCH = 1_000_000
 
 _FAULT = """
@@ -108,6 +109,13 @@ class CsvFiles:
         """The sorted names that occur in any header."""
         return sorted(set(self._totals.common_header or header_union(self._files)))
 
+    @cached_property
+    def _file_numbers(self) -> DataFrame:
+        """Each file's rank by name, so that records need not carry and compare its long path."""
+        named = self._files.selectExpr("path AS listed", _PLAIN_PATH)
+        ranked = named.select("listed", F.row_number().over(Window.orderBy("path")))
+        return materialize(ranked.toDF("path", "file_no"), "csv-file-numbers")
+
     @property
     def n_records(self) -> int:
         """The number of records after the headers."""
@@ -133,9 +141,13 @@ class CsvFiles:
             f"coalesce(get(fields, positions[{index}]), '') AS {quoted(column)}"
             for index, column in enumerate(columns)
         ]
-        order = [f"struct({_PLAIN_PATH}, position) AS {quoted(order_as)}"] if order_as else []
-        fields = applied(csv_text.split_fields, "text")
-        return records.withColumn("fields", fields).selectExpr(*values, *order)
+        order = [f"{_PLACE} AS {quoted(order_as)}"] if order_as else []
+        if order_as and self._totals.n_files == 1:
+            records = records.withColumn("file_no", F.lit(1))
+        elif order_as:
+            records = measured_join(records, self._file_numbers, ["path"])
+        records = records.withColumn("fields", applied(csv_text.split_fields, "text"))
+        return evaluate_once(records, ["fields"]).selectExpr(*values, *order)
 
 
 def _find_records(
@@ -211,12 +223,22 @@ def read_csv(spark: SparkSession, path: str, required: Sequence[str]) -> DataFra
 def read_numbered_csv(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
     """The `columns` of each record after its `record_no`, from 1 over the files in name order."""
     records = CsvFiles(spark, path, columns).select(dict(zip(columns, columns)), order_as="place")
-    stretch = f"struct(place.path, place.position[0], place.position[1] DIV {_RECORDS_PER_STRETCH})"
-    records = materialize(records.withColumn("stretch", F.expr(stretch)), "placed-records")
+    stretch = F.expr(f"array(place.file_no, place.block, place.line_no DIV {_RECORDS_PER_STRETCH})")
+    records = materialize(records, "placed-records").withColumn("stretch", stretch)
+    line_no = F.col("place.line_no")
     before = F.sum("count").over(Window.orderBy("stretch")) - F.col("count")
-    starts = records.groupBy("stretch").count().select("stretch", before.alias("n_before"))
-    within = F.row_number().over(Window.partitionBy("stretch").orderBy(F.col("place.position")[1]))
-    return lookup_join(records, starts, ["stretch"]).select(
+    starts = (
+        records.groupBy("stretch")
+        .agg(F.count("*").alias("count"), F.min(line_no).alias("low"), F.max(line_no).alias("high"))
+        .select("*", before.alias("n_before"))
+    )
+    starts, n_gapped = materialize_counted(starts, "stretches", where="high - low >= count")
+    # Only skipped empty lines leave gaps. Without any, a line's own number tells its place.
+    if n_gapped:
+        within = F.row_number().over(Window.partitionBy("stretch").orderBy(line_no))
+    else:
+        starts, within = starts.withColumn("n_before", F.expr("n_before - low + 1")), line_no
+    return measured_join(records, starts.select("stretch", "n_before"), ["stretch"]).select(
         (F.col("n_before") + within).alias("record_no"), *map(quoted, columns)
     )
 

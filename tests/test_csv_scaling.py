@@ -1,6 +1,8 @@
 import pytest
 
 from linkready.sources import csv_records, csv_writer
+from linkready.sources.csv_reader import read_numbered_csv
+from tests.support import physical_plan
 
 
 def test_many_files_are_replaced_whole_without_a_side_file_each(spark, tmp_path):
@@ -29,3 +31,15 @@ def test_one_long_split_is_stitched_by_many_tasks(spark, tmp_path):
     assert [row.text for row in stitched.orderBy("position").select("text").collect()] == records
     by_task = spark.read.parquet(*(file for file in stitched.inputFiles() if "csv-lines" in file))
     assert max(n for _, n in by_task.groupBy("_metadata.file_path").count().collect()) < 60_000
+
+
+@pytest.mark.parametrize("gap", ["", "\n"])
+def test_records_are_sorted_for_numbering_only_after_an_empty_line(
+    spark, tmp_path, monkeypatch, gap
+):
+    monkeypatch.setattr("linkready.sources.csv_reader._SMALL_FILE_BYTES", 0)
+    (tmp_path / "a b.csv").write_text(f"name\nu\n{gap}v\n")
+    (tmp_path / "a!.csv").write_text("name\nw\nx\n")
+    numbered = read_numbered_csv(spark, str(tmp_path), ["name"])
+    assert sorted(numbered.collect()) == list(enumerate("uvwx", 1))
+    assert ("Window" in physical_plan(numbered)) == bool(gap)
