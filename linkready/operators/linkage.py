@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkready.operators.match_keys import NO_MONTH_KEY
+from linkready.operators.match_keys import FINGERPRINT, NO_MONTH_KEY, fingerprint_tokens
 from linkready.scaling.joins import lookup_join, never_broadcast
 from linkready.schema import HAS_IDENTITY, IDENTITY, all_filled
 
@@ -61,8 +61,13 @@ def link_cascade(record_keys: DataFrame, token_index: DataFrame) -> DataFrame:
     and otherwise `incomplete`.
     """
     record = [name for name in record_keys.columns if name not in ("key_no", "token")]
+    index = token_index.select("token", "n_rows", "registry_id").where("token IS NOT NULL")
+    # Records without any key are dealt evenly, by a fingerprint that matches nothing.
+    high = F.expr(f"IF(key_no IS NULL, xxhash64(record_id), {FINGERPRINT[0]})")
     return (
-        lookup_join(record_keys, token_index, ["token"], salt_nulls_by="record_id")
+        fingerprint_tokens(record_keys)
+        .withColumn(FINGERPRINT[0], high)
+        .join(fingerprint_tokens(index), list(FINGERPRINT), "left")
         # Of a record's misses one is enough to keep it in the result.
         .where(f"n_rows IS NOT NULL OR key_no IS NULL OR key_no = {NO_MONTH_KEY.number}")
         .selectExpr("*", "IF(n_rows = 1, key_no, NULL) AS unique_key")

@@ -15,7 +15,7 @@ from linkready.operators.linkage import index_registry, link_cascade
 from linkready.operators.match_keys import KEY_FIELDS, MATCH_KEYS, key_rows
 from linkready.operators.quality import daily_quality
 from linkready.operators.standardize import Standardizer
-from linkready.scaling.joins import restrict_to
+from linkready.scaling.joins import MAX_BROADCAST_IDS, restrict_to
 from linkready.scaling.lookups import KEYS_PER_SCAN, in_groups, is_among, small_pages
 from linkready.scaling.scratch import temporary_table
 from linkready.schema import BASE_FIELDS, HAS_IDENTITY, IDENTITY, IDENTITY_FIELDS
@@ -139,6 +139,7 @@ class LinkToRegistry(StreamJob):
         """The entries for the `token` of each of the stored `keys`.
 
         Keys that are too many to list, or that would touch most pages anyway, get one full scan.
+        If they are even too many to broadcast, the other entries stay in, which saves a shuffle.
         """
         part = self._index.latest()
         n_shards, _, n_pages = part.label.partition("-")
@@ -147,7 +148,7 @@ class LinkToRegistry(StreamJob):
         n_keys = hashes.count()
         if not 0 < n_keys <= min(max(n_pages // 2, KEYS_PER_SCAN), MAX_SOUGHT_KEYS):
             whole = self._index.read(self._INDEX_SCHEMA, [part], range(n_shards))
-            return restrict_to(whole, hashes, n_keys)
+            return restrict_to(whole, hashes, n_keys) if n_keys <= MAX_BROADCAST_IDS else whole
 
         def seek(some: list[int]) -> DataFrame:
             shards = self._index.read(self._INDEX_SCHEMA, [part], {n % n_shards for n in some})
@@ -177,9 +178,9 @@ class LinkToRegistry(StreamJob):
 
     @contextmanager
     def _link(self, batch: DataFrame) -> Iterator[DataFrame]:
-        batch_keys = key_rows(batch, ["record_id"], keep_keyless=True)
         # A stateful stream's own session lacks adaptive execution, which splits hot join keys.
-        with temporary_table(self.spark, batch_keys, "batch-keys") as keys:
+        with temporary_table(self.spark, batch, "batch-records") as records:
+            keys = key_rows(records, ["record_id"], keep_keyless=True)
             yield link_cascade(keys, self.index_entries(keys)).selectExpr(
                 "*", f"IF(status = 'linked', 'crosswalk', 'review') AS {SECTION}"
             )

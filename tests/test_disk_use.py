@@ -1,9 +1,12 @@
 """What the jobs on people shuffle and store. All names are made up."""
 
 from linkready.operators import people
+from linkready.operators.linkage import index_registry, link_cascade
+from linkready.operators.match_keys import key_rows
 from linkready.operators.one_to_one import link_one_to_one
 from linkready.plans import linkage
 from linkready.scaling.groups import with_least
+from linkready.scaling.scratch import materialize
 from tests.support import people_of, random_people, shuffled
 
 
@@ -51,3 +54,17 @@ def test_pairing_one_to_one_shuffles_no_names(spark, standardizer):
         return written["bytes"]
 
     assert n_bytes(100) < 1.2 * n_bytes(8)
+
+
+def test_the_cascade_shuffles_no_names(spark, standardizer):
+    def n_bytes(n_letters):
+        clean = standardizer.standardize(people_of(spark, random_people(500, n_letters)))
+        keys = key_rows(clean, ["record_id"])
+        index = index_registry(keys.withColumnRenamed("record_id", "registry_id"), ["token"])
+        index = materialize(index, "index")
+        with shuffled(spark) as written:
+            links = link_cascade(keys, index).collect()
+        assert sorted(links) == [(n, "linked", n, 1) for n in range(1, 501)]
+        return written["bytes"]
+
+    assert n_bytes(100) < 1.2 * n_bytes(8)
