@@ -51,7 +51,8 @@ def candidate_names(names: DataFrame, known: DataFrame, threshold: float) -> Dat
 
     The sizes of two names fix how many letter pairs each may have that the other lacks: its slack.
     With pairs ordered from rare to common, their first k common pairs lie among the first k plus
-    slack of each. A signature is such a choice of k pairs together with both sizes. Every tenfold
+    slack of each. A signature is such a choice of k pairs. It is made once for all sizes of
+    partner, and the join tests that it skips no more pairs than the two sizes allow. Every tenfold
     of names adds one to k, so that the candidates per name stay few.
     """
     if not 0 < threshold <= 1:
@@ -65,10 +66,18 @@ def candidate_names(names: DataFrame, known: DataFrame, threshold: float) -> Dat
     longest = max(3, int(math.log10(sum(n for _, _, n in counts) + 1)))
     sizes = ([size for is_known, size, _ in counts if is_known == side] for side in (False, True))
     plans = [plan for two in product(*sizes) for plan in _signature_plans(*two, threshold, longest)]
-    signatures = _signatures(ranked, plans)
-    ours = signatures.where("NOT is_known").select("id", "signature")
-    theirs = signatures.where("is_known").selectExpr("id AS known_id", "signature")
-    pairs = bucket_join(ours, theirs, "signature").select("id", "known_id").distinct()
+    most_slack = {plan[:-1]: plan for plan in sorted(plans)}
+    signatures = _signatures(ranked, list(most_slack.values()))
+    ours = signatures.where("NOT is_known").drop("is_known")
+    theirs = signatures.where("is_known").drop("is_known")
+    theirs = theirs.toDF("known_id", "known_size", "known_skipped", "signature")
+    most_shared = "least(size - skipped, known_size - known_skipped)"
+    pairs = (
+        bucket_join(ours, theirs, "signature")
+        .where(f"{most_shared} + 1e-6 > {threshold / (1 + threshold)}D * (size + known_size)")
+        .select("id", "known_id")
+        .distinct()
+    )
     ranked = ranked.select("id", "name", "pairs")
     others = ranked.toDF("known_id", "known_name", "known_pairs")
     return lookup_join(lookup_join(pairs, ranked, ["id"]), others, ["known_id"])
@@ -90,29 +99,29 @@ def _with_ranked_pairs(names: DataFrame) -> DataFrame:
 
 
 def _signature_plans(ours: int, theirs: int, threshold: float, longest: int) -> list[tuple]:
-    """For both sides of a pair of sizes: side, size, the pair's number, the slack and k."""
+    """For both sides of a pair of sizes: side, size, k and the slack."""
     needed = max(math.ceil((ours + theirs) * threshold / (1 + threshold) - 1e-9), 1)
     if needed > min(ours, theirs):
         return []
     k = min(needed, longest)
     while k > 1 and math.comb(max(ours, theirs) - needed + k, k) > _SIGNATURES_PER_SIZE:
         k -= 1
-    number = ours * (len(LETTER_PAIRS) + 1) + theirs
-    return [(False, ours, number, ours - needed, k), (True, theirs, number, theirs - needed, k)]
+    return [(False, ours, k, ours - needed), (True, theirs, k, theirs - needed)]
 
 
 def _signatures(ranked: DataFrame, plans: list[tuple]) -> DataFrame:
     spark = ranked.sparkSession
     choices = [
-        (slack, k, list(combinations(range(slack + k), k))) for slack, k in {p[3:] for p in plans}
+        (slack, k, list(combinations(range(slack + k), k))) for k, slack in {p[2:] for p in plans}
     ]
     choices = small_table(spark, choices, "slack INT, k INT, choices ARRAY<ARRAY<INT>>")
-    planned = small_table(spark, plans, "is_known BOOLEAN, size INT, sizes INT, slack INT, k INT")
+    planned = small_table(spark, plans, "is_known BOOLEAN, size INT, k INT, slack INT")
     planned = measured_join(ranked, planned, ["is_known", "size"], "inner")
-    longest = max((k for *_, k in plans), default=1)
+    longest = max((k for *_, k, _ in plans), default=1)
     chosen = ", ".join(f"get(pairs, get(choice, {n}))" for n in range(longest))
     return (
         measured_join(planned, choices, ["slack", "k"], "inner")
-        .selectExpr("id", "is_known", "pairs", "sizes", "explode(choices) AS choice")
-        .selectExpr("id", "is_known", f"xxhash64(sizes, {chosen}) AS signature")
+        .selectExpr("id", "is_known", "size", "k", "pairs", "explode(choices) AS choice")
+        .withColumn("skipped", F.expr("choice[k - 1] - (k - 1)"))
+        .selectExpr("id", "is_known", "size", "skipped", f"hash({chosen}) AS signature")
     )

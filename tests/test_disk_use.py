@@ -4,9 +4,11 @@ from linkready.operators import people
 from linkready.operators.linkage import index_registry, link_cascade
 from linkready.operators.match_keys import key_rows
 from linkready.operators.one_to_one import link_one_to_one
+from linkready.operators.similar_names import similar_names
 from linkready.plans import linkage
 from linkready.scaling.groups import with_least
 from linkready.scaling.scratch import materialize
+from linkready.sources.tables import small_table
 from tests.support import people_of, random_people, shuffled
 
 
@@ -68,3 +70,13 @@ def test_the_cascade_shuffles_no_names(spark, standardizer):
         return written["bytes"]
 
     assert n_bytes(100) < 1.2 * n_bytes(8)
+
+
+def test_signatures_are_not_repeated_for_each_size_of_partner(spark):
+    names = [row[:1] for row in random_people(2000, 13)]
+    known = [row[1:2] for n_letters in range(9, 20) for row in random_people(3, n_letters)]
+    known.append((names[0][0] + "a",))
+    with shuffled(spark) as written:
+        sides = (small_table(spark, side, "name STRING") for side in (names, known))
+        assert [row[:2] for row in similar_names(*sides).collect()] == [names[0] + known[-1]]
+    assert 0 < written["rows"] < 60 * len(names)
