@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from linkready.scaling.components import connected_components
 from linkready.scaling.cooccurrence import count_cooccurrences
-from linkready.scaling.groups import with_least
-from linkready.scaling.joins import lookup_join, restrict_to
+from linkready.scaling.groups import crowded_keys, with_least
+from linkready.scaling.joins import lookup_join, measured_join, restrict_to
 from linkready.scaling.scratch import materialize, materialize_counted
 from linkready.schema import BASE_FIELDS, HAS_IDENTITY, HAS_PERSON_REF, IDENTITY, PERSON_REF
 
@@ -78,8 +78,19 @@ def with_cluster_sizes(clustered: DataFrame) -> DataFrame:
 def master_records(clustered: DataFrame) -> DataFrame:
     """One best record per `cluster_id`: for each field, the filled value with the most records.
 
-    A tie goes to the value that was received last, and then to the greatest `record_id`.
+    A tie goes to the value that was received last, and then to the greatest `record_id`. An
+    ordinary cluster is brought together once, and only crowded ones are counted value by value.
     """
+    clustered = clustered.select("cluster_id", "record_id", "received_at", *BASE_FIELDS)
+    clustered = materialize(clustered, "clustered-records")
+    crowded = crowded_keys(clustered, ["cluster_id"])
+    if not crowded:
+        return _elect(clustered.repartition("cluster_id"))
+    few, many = (measured_join(clustered, crowded, ["cluster_id"], how) for how in ("anti", "semi"))
+    return _elect(few.repartition("cluster_id")).union(_elect(many))
+
+
+def _elect(clustered: DataFrame) -> DataFrame:
     values = ", ".join(f"'{field}', {field}" for field in BASE_FIELDS)
     standing = "struct(value <> '', n_votes, latest)"
     return (

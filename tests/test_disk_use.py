@@ -80,3 +80,13 @@ def test_signatures_are_not_repeated_for_each_size_of_partner(spark):
         sides = (small_table(spark, side, "name STRING") for side in (names, known))
         assert [row[:2] for row in similar_names(*sides).collect()] == [names[0] + known[-1]]
     assert 0 < written["rows"] < 60 * len(names)
+
+
+def test_ordinary_clusters_vote_after_one_shuffle_beside_a_crowded_one(spark):
+    ordinary = two_records_each(spark, 1000).selectExpr("*", "bigint(person_ref) AS cluster_id")
+    crowd = two_records_each(spark, 1).selectExpr("*", "explode(array_repeat(-1L, 20000))")
+    with shuffled(spark) as written:
+        masters = people.master_records(ordinary.union(crowd)).collect()
+    expected = [(n, str(n), str(n), "4", "1961", f"{n}{n}", 2) for n in range(1000)]
+    assert sorted(masters) == [(-1, "0", "0", "4", "1961", "00", 40_000), *expected]
+    assert 0 < written["rows"] < 1.5 * 2000
