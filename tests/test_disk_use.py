@@ -1,5 +1,9 @@
 """What the jobs on people shuffle and store. All names are made up."""
 
+import shutil
+
+import pyarrow.parquet as pq
+
 from linkready.operators import people
 from linkready.operators.linkage import index_registry, link_cascade
 from linkready.operators.match_keys import key_rows
@@ -90,3 +94,14 @@ def test_ordinary_clusters_vote_after_one_shuffle_beside_a_crowded_one(spark):
     expected = [(n, str(n), str(n), "4", "1961", f"{n}{n}", 2) for n in range(1000)]
     assert sorted(masters) == [(-1, "0", "0", "4", "1961", "00", 40_000), *expected]
     assert 0 < written["rows"] < 1.5 * 2000
+
+
+def test_stored_tokens_stay_hexadecimal_in_well_under_their_length(spark, tmp_path, awkward_folder):
+    folder = shutil.copytree(awkward_folder, tmp_path / "in", ignore=shutil.ignore_patterns("reg*"))
+    registry = people_of(spark, random_people(5000, 8), "registry_id")
+    registry.write.parquet(f"{folder}/registry_records.parquet")
+    linkage.link_hashed_cascade(spark, str(folder), str(tmp_path / "out"))
+    stored = tmp_path / "out" / "registry_tokens"
+    tokens = pq.read_table(stored)["token"].to_pylist()
+    assert set(map(len, tokens)) == {64}
+    assert sum(file.stat().st_size for file in stored.glob("part-*")) < 45 * len(tokens)
